@@ -1,12 +1,17 @@
 """How tightly the nodes of an undirected network hold together: triangles, cores and modules."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medlattice.algorithms.network import Network, iterate, own, repeat, uphill
+from medlattice.algorithms.network import STEPS_PER_SNAPSHOT, Network, Step, own, received, uphill
 from medlattice.operators.sets import shared_members
 from medlattice.scratch import materialize
 
+# While no estimate of a core number is above this, neighbours are counted in one column per level.
+_COUNTED_LEVELS = 32
+
+_FULL_VOTE = 1_000_000
+
 
 def triangles(links: DataFrame) -> DataFrame:
     """``(id, degree, triangles, clustering)`` for symmetric links, exactly.
@@ -31,42 +36,62 @@ def core_numbers(network: Network) -> DataFrame:
     """``(id, degree, core_number)``, exactly (Montresor et al., 2013).
 
     Every node starts from its degree and keeps lowering its estimate to the largest k such that k
-    neighbours claim at least k. Neighbours are tallied by estimate on the map side, so a hub
-    receives one row per different estimate and not one per link.
+    neighbours claim at least k. Claims are tallied on the map side, so a hub never receives one row
+    per link.
     """
+    metrics = {"lowered": F.count_if("lowered"), "highest": F.max("estimate")}
+    start = network.degrees.withColumnRenamed("degree", "estimate")
+    latest = network.advance(start, _lower_by_ranking(network), 2, **metrics)
+    while latest.metrics["lowered"]:
+        highest, previous = latest.metrics["highest"], latest
+        few_levels = highest <= _COUNTED_LEVELS
+        step = _lower_by_counting(network, highest) if few_levels else _lower_by_ranking(network)
+        latest = network.advance(previous.rows, step, STEPS_PER_SNAPSHOT, **metrics)
+        previous.discard()
+    cores = latest.rows.select("id", F.col("estimate").cast("int").alias("core_number"))
+    return network.degrees.join(cores, "id")
+
+
+def _lowered_to(estimate: Column) -> list[Column]:
+    return [estimate.alias("estimate"), (estimate < own("estimate")).alias("lowered")]
+
+
+def _lower_by_ranking(network: Network) -> Step:
+    """A step for estimates of any size: tally the claims per value, then rank the few tallies."""
+    tallies = [F.count_if(~F.col("own")).alias("claims"), F.bool_or("own").alias("own")]
+    at_least = F.sum("claims").over(Window.partitionBy("id").orderBy(F.desc("estimate")))
+    supported, outcome = F.least("estimate", at_least), _lowered_to(F.max("supported"))
 
     def step(state: DataFrame) -> DataFrame:
-        tallies = (
-            network.send(state.select("id", "estimate"))
-            .groupBy("id", "estimate")
-            .agg(F.count_if(~F.col("own")).alias("claims"), F.bool_or("own").alias("own"))
-        )
-        at_least = F.sum("claims").over(Window.partitionBy("id").orderBy(F.desc("estimate")))
-        supported = tallies.withColumn("supported", F.least("estimate", at_least))
-        return supported.groupBy("id").agg(
-            F.max("supported").alias("estimate"),
-            (F.max("supported") < own("estimate")).alias("lowered"),
-        )
+        tallied = network.send(state).groupBy("id", "estimate").agg(*tallies)
+        return tallied.withColumn("supported", supported).groupBy("id").agg(*outcome)
 
-    start = network.degrees.withColumnRenamed("degree", "estimate")
-    progress = iterate(start, step, lowered=F.count_if("lowered"))
-    settled = next(snapshot for snapshot in progress if not snapshot.metrics["lowered"])
-    cores = settled.rows.select("id", F.col("estimate").cast("int").alias("core_number"))
-    return network.degrees.join(cores, "id")
+    return step
+
+
+def _lower_by_counting(network: Network, highest: int) -> Step:
+    """The same step in a single shuffle, for when all estimates have become small."""
+    levels = (f"if(count_if(estimate >= {k} AND NOT own) >= {k}, {k}, 0)" for k in range(1, highest + 1))
+    outcome = _lowered_to(F.greatest(F.lit(0), *map(F.expr, levels)))
+    return lambda state: network.send(state).groupBy("id").agg(*outcome)
 
 
-def propagate_labels(network: Network, steps: int = 10) -> DataFrame:
+def propagate_labels(
+    network: Network, steps: int = 10, hub_factor: float = 4, own_vote: bool = True
+) -> DataFrame:
     """``(id, label)``: communities found by letting nodes adopt their neighbours' commonest label.
 
-    A vote counts for less the more links its sender has, so a hub cannot pull the whole network
-    into one community. A node also votes for its own label, which keeps pairs from swapping labels
-    for ever. Votes are integers and ties go by hash, so the outcome depends on the links alone.
+    A node with more than ``hub_factor`` times the average degree has its vote thinned out over its
+    links, so it cannot pull the whole network into one community. With ``own_vote`` a node also
+    votes for its present label, which keeps two neighbours from swapping labels for ever. Votes are
+    integers and ties go by hash, so the outcome depends on the links alone.
     """
+    full_degree = hub_factor * network.link_count / max(network.id_count, 1)
+    vote = F.ceil(_FULL_VOTE * F.least(F.lit(1.0), full_degree / F.col("sender_degree")))
+    votes = F.sum(vote if own_vote else received(vote)).alias("votes")
+    strongest = F.max_by("label", F.struct("votes", F.xxhash64("label"), "label")).alias("label")
 
     def step(state: DataFrame) -> DataFrame:
-        vote = F.ceil(F.lit(1e6) / F.sqrt("sender_degree"))
-        tallies = network.send(state).groupBy("id", "label").agg(F.sum(vote).alias("votes"))
-        strongest = F.max_by("label", F.struct("votes", F.xxhash64("label"), "label"))
-        return tallies.groupBy("id").agg(strongest.alias("label"))
+        return network.send(state).groupBy("id", "label").agg(votes).groupBy("id").agg(strongest)
 
-    return repeat(network.degrees.select("id", F.col("id").alias("label")), step, steps)
+    return network.repeat(network.degrees.select("id", F.col("id").alias("label")), step, steps)

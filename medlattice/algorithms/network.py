@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.operators.joins import skew_join
-from medlattice.scratch import Snapshot
-from medlattice.session import shuffle_partitions
+from medlattice.scratch import Snapshot, materialize
+from medlattice.session import shuffle_partitions, tuned_session
 
 # About how many neighbours one adjacency row holds; a hub gets as many rows as it needs.
 NEIGHBOURS_PER_PIECE = 50_000
@@ -15,6 +15,18 @@ NEIGHBOURS_PER_PIECE = 50_000
 # How many steps run as one plan before the state is written out and its lineage cut.
 STEPS_PER_SNAPSHOT = 5
 
+Step = Callable[[DataFrame], DataFrame]
+
+_LINKS_PER_TASK = 1_000_000
+
+# Every step has the same plan and hubs are split beforehand, so planning anew at each shuffle has
+# nothing to gain, and all steps can share their generated code.
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 
 class Network:
     """Distinct directed links ``(id, neighbour)``, arranged once for many steps along them.
@@ -22,27 +34,32 @@ class Network:
     Links are packed into adjacency rows of bounded size, partitioned and cached, so a step shuffles
     only state and combined messages. A hub's rows lie in different partitions and each gets a copy
     of its state. The cache rests on a written copy and is rebuilt from it if an executor is lost.
-    Use as a context manager, and materialize what you need before leaving it.
+    Use as a context manager, which releases the cache.
     """
 
     def __init__(self, links: DataFrame, neighbours_per_piece: int = NEIGHBOURS_PER_PIECE):
+        self._caller = links.sparkSession
         stored = Snapshot(links.select("id", "neighbour"))
         counted = stored.rows.groupBy("id").agg(F.count("*").alias("degree"))
-        degrees = Snapshot(counted, largest=F.max("degree"))
-        self.links, self.link_count = stored.rows, stored.count
-        self.degrees, self.id_count = degrees.rows, degrees.count
-
-        self._hubs, self._keys = None, ["id"]
-        pieces, degree = self.links, F.count("*")
-        if (degrees.metrics["largest"] or 0) > neighbours_per_piece:
-            hubs = self.degrees.where(F.col("degree") > neighbours_per_piece)
-            hubs = hubs.withColumn("pieces", F.ceil(F.col("degree") / neighbours_per_piece))
+        is_hub = F.col("degree") > neighbours_per_piece
+        degrees = Snapshot(counted, hubs=F.count_if(is_hub))
+        self.degrees, self.id_count, self.link_count = degrees.rows, degrees.count, stored.count
+
+        self._hubs, self._keys, degree = None, ["id"], F.count("*")
+        if degrees.metrics["hubs"]:
+            pieces = F.ceil(F.col("degree") / neighbours_per_piece)
+            hubs = materialize(self.degrees.where(is_hub).withColumn("pieces", pieces))
             piece = F.pmod(F.xxhash64("neighbour"), F.coalesce("pieces", F.lit(1)))
+            stored = Snapshot(skew_join(stored.rows, hubs, "id", "left").withColumn("piece", piece))
             self._hubs, self._keys = hubs.drop("degree"), ["id", "piece"]
-            pieces = skew_join(self.links, hubs, "id", "left").withColumn("piece", piece)
             degree = F.coalesce(F.max("degree"), degree)
+
+        wanted = max(self._caller.sparkContext.defaultParallelism, stored.count // _LINKS_PER_TASK)
+        tasks = min(wanted, shuffle_partitions(self._caller))
+        settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}
         self._adjacency = (
-            pieces.repartition(shuffle_partitions(links.sparkSession), *self._keys)
+            stored.read_in(tuned_session(self._caller, settings))
+            .repartition(tasks, *self._keys)
             .groupBy(*self._keys)
             .agg(F.collect_list("neighbour").alias("neighbours"), degree.alias("sender_degree"))
             .sortWithinPartitions(*self._keys)
@@ -55,26 +72,49 @@ class Network:
     def __exit__(self, *error) -> None:
         self._adjacency.unpersist()
 
-    def send(self, state: DataFrame, active: Column | None = None) -> DataFrame:
-        """Copy every state row to its id's neighbours (only if ``active``) and to the id itself.
+    def send(self, state: DataFrame, active: str = "true") -> DataFrame:
+        """Copy every state row to its id, and to the id's neighbours where ``active`` (SQL) holds.
 
         In the result ``id`` is the receiver, ``own`` marks the copy to itself, and ``sender_degree``
         counts the sender's links. Because a node's own state arrives with its messages, a step
         reads the state once and steps can be chained without the plan doubling.
         """
-        columns = [column for column in state.columns if column != "id"]
+        payload = [column for column in state.columns if column != "id"]
         if self._hubs is not None:
-            pieces = F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)
-            state = state.join(self._hubs, "id", "left").withColumn("piece", F.explode(pieces))
-        reached = F.col("neighbours") if active is None else F.when(active, F.col("neighbours"))
-        receivers = F.concat(F.array("id"), F.coalesce(reached, F.array()))
-        sent = state.join(self._adjacency.hint("merge"), self._keys, "left").select(
-            "*", F.posexplode(receivers).alias("position", "receiver")
-        )
-        own = F.col("position") == 0
+            copies = "explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece"
+            state = state.join(self._hubs, "id", "left").selectExpr("*", copies)
+        receivers = f"concat(array(id), coalesce(if({active}, neighbours, NULL), array()))"
+        # Joining from the adjacency's side puts the step into the tuned session.
+        joined = self._adjacency.hint("merge").join(state, self._keys, "right")
+        sent = joined.selectExpr("*", f"posexplode({receivers}) AS (position, receiver)")
         if self._hubs is not None:
-            sent = sent.where(~own | (F.col("piece") == 0))
-        return sent.select(F.col("receiver").alias("id"), *columns, "sender_degree", own.alias("own"))
+            sent = sent.where("position > 0 OR piece = 0")
+        return sent.selectExpr("receiver AS id", *payload, "sender_degree", "position = 0 AS own")
+
+    def advance(self, state: DataFrame, step: Step, steps: int, **metrics: Column) -> Snapshot:
+        """Apply ``step`` several times as one plan and write the outcome."""
+        for _ in range(steps):
+            state = step(state)
+        return Snapshot(state, self._caller, **metrics)
+
+    def iterate(self, state: DataFrame, step: Step, **metrics: Column) -> Iterator[Snapshot]:
+        """Apply ``step`` without end, yielding the state every few steps. Only the last is kept."""
+        latest = self.advance(state, step, STEPS_PER_SNAPSHOT, **metrics)
+        while True:
+            yield latest
+            previous = latest
+            latest = self.advance(previous.rows, step, STEPS_PER_SNAPSHOT, **metrics)
+            previous.discard()
+
+    def repeat(self, state: DataFrame, step: Step, steps: int) -> DataFrame:
+        """Apply ``step`` exactly ``steps`` times and return the written outcome."""
+        snapshots, odd_steps = divmod(steps, STEPS_PER_SNAPSHOT)
+        if odd_steps:
+            state = self.advance(state, step, odd_steps).rows
+        progress = self.iterate(state, step)
+        for _ in range(snapshots):
+            state = next(progress).rows
+        return state
 
 
 def own(column: str) -> Column:
@@ -87,37 +127,6 @@ def received(value: Column) -> Column:
     return F.when(~F.col("own"), value)
 
 
-def advance(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int, **metrics: Column
-) -> Snapshot:
-    """Apply ``step`` several times as one plan and write the outcome."""
-    for _ in range(steps):
-        state = step(state)
-    return Snapshot(state, **metrics)
-
-
-def iterate(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], **metrics: Column
-) -> Iterator[Snapshot]:
-    """Apply ``step`` without end, yielding the state every few steps. Only the last is kept."""
-    latest = advance(state, step, STEPS_PER_SNAPSHOT, **metrics)
-    while True:
-        yield latest
-        previous, latest = latest, advance(latest.rows, step, STEPS_PER_SNAPSHOT, **metrics)
-        previous.discard()
-
-
-def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], steps: int) -> DataFrame:
-    """Apply ``step`` exactly ``steps`` times and return the written outcome."""
-    snapshots, odd_steps = divmod(steps, STEPS_PER_SNAPSHOT)
-    if odd_steps:
-        state = advance(state, step, odd_steps).rows
-    progress = iterate(state, step)
-    for _ in range(snapshots):
-        state = next(progress).rows
-    return state
-
-
 def uphill(links: DataFrame) -> DataFrame:
     """Of symmetric links, the direction that leads to the better-connected end.
 

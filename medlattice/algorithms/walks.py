@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.algorithms.network import (
-    STEPS_PER_SNAPSHOT,
-    Network,
-    advance,
-    own,
-    received,
-    repeat,
-)
+from medlattice.algorithms.network import STEPS_PER_SNAPSHOT, Network, own, received
 from medlattice.algorithms.numbering import number_ids, numbered_links
 from medlattice.operators.nodes import restrict
 from medlattice.scratch import Snapshot
@@ -30,22 +23,19 @@ def pagerank(
     the last few steps as in as many before, that holds for ever, and a geometric series bounds
     what each node has still to gain.
     """
+    inflow = F.sum(received(F.col("flow") / F.col("sender_degree")))
+    next_state = [
+        F.coalesce(damping * inflow, F.lit(0.0)).alias("flow"),
+        (own("gain") + own("flow")).alias("gain"),
+        own("earlier_gain").alias("earlier_gain"),
+        (own("total") + own("flow")).alias("total"),
+    ]
 
     def step(state: DataFrame) -> DataFrame:
-        inflow = F.sum(received(F.col("flow") / F.col("sender_degree")))
-        return (
-            network.send(state)
-            .groupBy("id")
-            .agg(
-                F.coalesce(damping * inflow, F.lit(0.0)).alias("flow"),
-                (own("gain") + own("flow")).alias("gain"),
-                own("earlier_gain").alias("earlier_gain"),
-                (own("total") + own("flow")).alias("total"),
-            )
-        )
+        return network.send(state).groupBy("id").agg(*next_state)
 
     def next_steps(state: DataFrame) -> Snapshot:
-        return advance(
+        return network.advance(
             state.withColumns({"earlier_gain": F.col("gain"), "gain": F.lit(0.0)}),
             step,
             STEPS_PER_SNAPSHOT,
@@ -81,15 +71,16 @@ def walk_with_restart(network: Network, seeds: DataFrame, restart: float, steps:
     One unit is divided among the seeds that have a link. In each step a share ``restart`` of it
     returns to them and the rest moves on to the neighbours, so the scores always sum to 1.
     """
+    inflow = F.sum(received(F.col("score") / F.col("sender_degree")))
+    start = F.coalesce(own("start"), F.lit(0.0))
+    score = restart * start + (1 - restart) * F.coalesce(inflow, F.lit(0.0))
 
     def step(state: DataFrame) -> DataFrame:
-        inflow = F.sum(received(F.col("score") / F.col("sender_degree")))
-        start = F.coalesce(own("start"), F.lit(0.0))
-        score = restart * start + (1 - restart) * F.coalesce(inflow, F.lit(0.0))
         return network.send(state).groupBy("id").agg(start.alias("start"), score.alias("score"))
 
     linked = Snapshot(restrict(network.degrees, "id", seeds))
     share = F.lit(1 / max(linked.count, 1))
-    final = repeat(linked.rows.select("id", share.alias("start"), share.alias("score")), step, steps)
+    first = linked.rows.select("id", share.alias("start"), share.alias("score"))
+    final = network.repeat(first, step, steps)
     is_seed = (F.col("start") > 0).alias("is_seed")
     return final.where(F.col("score") > 0).select("id", is_seed, "score")

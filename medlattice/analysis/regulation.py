@@ -35,6 +35,8 @@ from medlattice.vocabulary import (
 PAIR = ["disease_id", "compound_id"]
 _EFFECT = ["gene_id", "up"]
 
+Aggregate = Callable[[str], Column]
+
 
 def compound_effects(graph: Graph) -> DataFrame:
     """Distinct ``(compound_id, gene_id, up)``: which way compounds push genes."""
@@ -89,21 +91,19 @@ class Regulation:
         """Every opposing path: its four ids, and ``up`` for the compound's push."""
         return fanout_join(self.countered(), self.sites, "anatomy_id")
 
-    def opposed(self, **measures: Callable[[str], Column]) -> DataFrame:
+    def opposed(self, **measures: Aggregate) -> DataFrame:
         """Distinct ``(disease_id, compound_id)`` with an opposing path.
 
         Genes are folded away per anatomy before diseases are joined, so paths are never listed.
         Each keyword names a further column of ``effects`` and the mergeable aggregate (such as
         ``sum`` or ``min``) that combines it over the pair's paths.
         """
+        return _fold(self.leads(**measures), PAIR, measures)
 
-        def fold(rows: DataFrame, *keys: str) -> DataFrame:
-            if not measures:
-                return rows.select(*keys).distinct()
-            return rows.groupBy(*keys).agg(*(f(name).alias(name) for name, f in measures.items()))
-
-        per_anatomy = fold(self.countered(), "anatomy_id", "compound_id")
-        return fold(fanout_join(per_anatomy, self.sites, "anatomy_id"), *PAIR)
+    def leads(self, **measures: Aggregate) -> DataFrame:
+        """Like ``opposed``, but one shuffle short of it: a pair comes once per ``anatomy_id``."""
+        per_anatomy = _fold(self.countered(), ["anatomy_id", "compound_id"], measures)
+        return fanout_join(per_anatomy, self.sites, "anatomy_id")
 
     def path_counts(self) -> DataFrame:
         """``(disease_id, compound_id, paths)``: the number of opposing paths, where there are any."""
@@ -142,7 +142,13 @@ class Regulation:
         offered = _directions(self.effects, "compound_id", "pushes")
         if pairs is None:
             return fanout_join(wanted, offered, "gene_id")
-        return shared_members(pairs, materialize(wanted), offered, ["gene_id"])
+        return shared_members(pairs, materialize(wanted), materialize(offered), ["gene_id"])
+
+
+def _fold(rows: DataFrame, keys: list[str], measures: dict[str, Aggregate]) -> DataFrame:
+    if not measures:
+        return rows.select(*keys).distinct()
+    return rows.groupBy(*keys).agg(*(merge(name).alias(name) for name, merge in measures.items()))
 
 
 def _directions(rows: DataFrame, owner: str, verb: str) -> DataFrame:

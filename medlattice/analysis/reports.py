@@ -1,7 +1,6 @@
 """Answers to users' requests, as text."""
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -81,10 +80,7 @@ def candidate_reports(graph: Graph, ids: DataFrame) -> DataFrame:
     )
 
 
-REPORTS: dict[str, Callable[[Graph, DataFrame], DataFrame]] = {
-    PROFILE: profile_reports,
-    CANDIDATES: candidate_reports,
-}
+REPORTS = {PROFILE: profile_reports, CANDIDATES: candidate_reports}
 
 
 @dataclass(frozen=True)

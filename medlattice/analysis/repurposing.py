@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from medlattice.analysis.regulation import PAIR, Regulation
 from medlattice.functions.arrays import list_in_order
 from medlattice.graph import Graph
-from medlattice.analysis.regulation import PAIR, Regulation
 from medlattice.operators.degrees import degree
 from medlattice.operators.edges import ends
 from medlattice.operators.joins import skew_join
@@ -35,7 +35,8 @@ def candidate_names(graph: Graph, diseases: Ids = None) -> DataFrame:
     ``diseases`` is one id, a list, a table of ids, or None for all. Treatments are excluded by id
     before names are merged, so a name stays as long as one compound of that name is a candidate.
     """
-    candidates = Regulation.of(graph, diseases).candidates()
+    regulation = Regulation.of(graph, diseases)
+    candidates = regulation.untried(regulation.leads())
     names = of_kind(graph.nodes, COMPOUND).select("id", "name").distinct()
     named = with_name(candidates, "compound_id", names, "compound", "inner")
     return named.select("disease_id", "compound").distinct()

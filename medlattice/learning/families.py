@@ -17,27 +17,30 @@ from medlattice.operators.ranking import top_k_per_group
 from medlattice.scratch import materialize
 from medlattice.vocabulary import DISEASE
 
+# Most traits belong to two or three diseases, so only a far busier node is taken for a hub.
+_HUB_FACTOR = 16
+
 
 def disease_families(graph: Graph, hallmarks: int = 5) -> DataFrame:
     """Put every disease into a ``cluster``, named by its smallest disease id.
 
-    Diseases and the traits in their profiles form a network whose communities are the families, so
-    their number need not be chosen and grows with the data. A trait that many diseases have counts
-    for little, and a disease without traits stays alone. ``hallmarks`` names the traits that the
-    most members share, commonest first.
+    Diseases and the traits they share form a network whose communities are the families, so their
+    number need not be chosen and grows with the data. A trait that very many diseases have counts
+    for little, and a disease that shares none stays alone. ``hallmarks`` names the traits that the
+    most members have, commonest first.
     """
-    traits = having_kind(facet_links(graph.edges, DISEASE_FACETS), "id", graph.nodes, DISEASE)
-    traits = materialize(having_kind(traits, "neighbour", graph.nodes, None).drop("metaedge").distinct())
-    links = both_ways(traits.where(F.col("id") != F.col("neighbour"))).distinct()
-    with Network(links) as network:
-        labels = propagate_labels(network)
+    traits = materialize(_shared_traits(graph))
+    with Network(both_ways(traits).distinct()) as network:
+        # Labels pass to traits and back in turn; a vote for one's own would only make them stick.
+        labels = propagate_labels(network, hub_factor=_HUB_FACTOR, own_vote=False)
     diseases = smallest_names(graph.nodes, DISEASE).join(labels, "id", "left")
     members = materialize(name_groups(diseases.withColumn("label", F.coalesce("label", "id"))))
 
-    shared = skew_join(traits, members.select("id", "group"), "id").groupBy("group", "neighbour").count()
-    named = with_name(shared.where(F.col("count") > 1), "neighbour", smallest_names(graph.nodes), "trait")
+    per_family = skew_join(traits, members.select("id", "group"), "id")
+    common = per_family.groupBy("group", "neighbour").count().where(F.col("count") > 1)
+    named = with_name(common, "neighbour", smallest_names(graph.nodes), "trait").dropna()
     typical = (
-        top_k_per_group(named.dropna(), ["group"], [F.desc("count"), "neighbour"], hallmarks)
+        top_k_per_group(named, ["group"], [F.desc("count"), "neighbour"], hallmarks)
         .groupBy("group")
         .agg(list_in_order("trait", "place").alias("traits"))
     )
@@ -46,3 +49,12 @@ def disease_families(graph: Graph, hallmarks: int = 5) -> DataFrame:
         .select("id", "name", "group", "group_size", or_empty("traits"))
         .toDF("disease_id", "disease_name", "cluster", "cluster_size", "hallmarks")
     )
+
+
+def _shared_traits(graph: Graph) -> DataFrame:
+    """Distinct ``(id, neighbour)``: the drugs, genes and locations of two or more diseases."""
+    links = facet_links(graph.edges, DISEASE_FACETS).where(F.col("id") != F.col("neighbour"))
+    links = having_kind(links, "id", graph.nodes, DISEASE)
+    traits = having_kind(links, "neighbour", graph.nodes, None).drop("metaedge").distinct()
+    shared = traits.groupBy("neighbour").count().where(F.col("count") > 1)
+    return restrict(traits, "neighbour", shared.select("neighbour"))

@@ -45,7 +45,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal distinct rows evenly over all tasks, ahead of work that multiplies them."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    # By the columns themselves it would merge with the shuffle before and be coalesced with it.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
 def fanout_join(

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medlattice.scratch import materialize
+from medlattice.operators.joins import skew_join
+from medlattice.scratch import Snapshot, materialize
 
 Order = Sequence[Column | str]
 
+# The largest group that one task is asked to sort.
+WINDOW_ROWS = 100_000
+
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows. Each task keeps a heap of ``k``; nothing is sorted in full."""
@@ -26,14 +30,28 @@ def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int)
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, alias: str) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, alias: str, window_rows: int = WINDOW_ROWS
+) -> DataFrame:
     """Number all rows of every group from 1, even if a group is far larger than a task.
 
-    The rows are sorted into ranges, which cuts a large group into consecutive slices. ``keys`` must
-    not be null, and may be empty to number the whole table.
+    Groups of up to ``window_rows`` go through a window. Larger ones are sorted into ranges, which
+    cuts them into consecutive slices. ``keys`` must not be null, and may be empty to number the
+    whole table.
     """
-    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return number_slices(ordered, keys, F.spark_partition_id(), alias)
+
+    def in_slices(large_groups: DataFrame) -> DataFrame:
+        ranges = large_groups.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        return number_slices(ranges, keys, F.spark_partition_id(), alias)
+
+    if not keys:
+        return in_slices(rows)
+    large = Snapshot(rows.groupBy(*keys).count().where(F.col("count") > window_rows).select(*keys))
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
+    if not large.count:
+        return rows.withColumn(alias, number)
+    windowed = skew_join(rows, large.rows, keys, "left_anti").withColumn(alias, number)
+    return windowed.unionByName(in_slices(skew_join(rows, large.rows, keys, "left_semi")))
 
 
 def number_slices(rows: DataFrame, keys: Sequence[str], position: Column, alias: str) -> DataFrame:
@@ -51,4 +69,4 @@ def number_slices(rows: DataFrame, keys: Sequence[str], position: Column, alias:
     through = F.sum("length").over(Window.partitionBy(*keys).orderBy("_slice"))
     shifts = slices.select(*keys, "_slice", (through - F.col("last")).alias("_shift"))
     number = F.col("_counter") + F.col("_shift")
-    return counted.join(shifts, [*keys, "_slice"]).select(*rows.columns, number.alias(alias))
+    return skew_join(counted, shifts, [*keys, "_slice"]).select(*rows.columns, number.alias(alias))

@@ -36,7 +36,7 @@ def shared_members(
     Each pair walks its smaller set and probes the larger, so a huge set costs no more than its
     partner, and a member that most sets have costs one probe per pair.
     """
-    sized = with_sizes(pairs, left, right)
+    sized = materialize(with_sizes(pairs, left, right))
     left_is_smaller = F.col("left_size") <= F.col("right_size")
 
     def probe(chosen: Column, walked: DataFrame, probed: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def similar_sets(sets: DataFrame, min_shared: int, min_similarity: float) -> Dat
         min_shared,
         both_sizes * (min_similarity / (1 + min_similarity)),
     )
-    proposals = materialize(
+    proposals = (
         fanout_join(
             prefixes.toDF("a", "member", "size_a", "remaining_a"),
             prefixes.toDF("b", "member", "size_b", "remaining_b"),

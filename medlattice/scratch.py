@@ -36,11 +36,12 @@ def _scratch_root(spark: SparkSession) -> str:
 class Snapshot:
     """A DataFrame computed once and written to scratch.
 
-    ``rows`` reads it back. ``count`` and the aggregates given as keyword arguments (found under the
-    same names in ``metrics``) are measured during the write and cost no further pass.
+    ``rows`` reads it back, in the session ``reader`` if one is given. ``count`` and the aggregates
+    passed by keyword (found under the same names in ``metrics``) are measured during the write and
+    cost no further pass.
     """
 
-    def __init__(self, rows: DataFrame, **metrics: Column):
+    def __init__(self, rows: DataFrame, reader: SparkSession | None = None, /, **metrics: Column):
         spark = rows.sparkSession
         self._folder = FreshFolder(spark, _scratch_root(spark), "snapshot-")
         if (scope := _scope.get()) is not None:
@@ -52,7 +53,7 @@ class Snapshot:
         self.metrics = observation.get
         self.count: int = self.metrics["row_count"]
         self._schema = rows.schema
-        self.rows = self.read_in(spark)
+        self.rows = self.read_in(reader or spark)
 
     def read_in(self, spark: SparkSession) -> DataFrame:
         """The rows as a DataFrame of the given session."""

@@ -1,5 +1,7 @@
 """The Spark session of the command line, and the session settings that operators consult."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,16 @@ def build_session(app_name: str = "medlattice") -> SparkSession:
     )
 
 
+def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling session with some settings changed, which leaves the caller's session untouched."""
+    sibling = spark.newSession()
+    defaults = sibling.conf.getAll
+    inherited = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
+    for key, value in {**inherited, **settings}.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

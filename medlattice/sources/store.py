@@ -21,8 +21,8 @@ from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 # A table is rewritten as one commit when reading it would take more commits than this.
 MAX_LIVE_COMMITS = 200
 
-# Values that survive being used as a folder name on every file system.
-_FOLDER_NAME = r"\A[A-Za-z0-9][ -~]{0,59}\z"
+# Values that are safe as a folder name: short, printable, and not ending in a space or a dot.
+_FOLDER_NAME = r"\A[A-Za-z0-9][ -~]{0,59}(?<![ .])\z"
 
 
 class _Commit(NamedTuple):

@@ -69,9 +69,9 @@ class StreamJob(ABC):
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
             # Written once: state advances once, and joins to large tables see the batch's true size.
-            rows = Snapshot(batch)
-            if rows.count:
-                self.process(rows.read_in(self.spark), f"{query_id}-{batch_id}")
+            written = Snapshot(batch, self.spark)
+            if written.count:
+                self.process(written.rows, f"{query_id}-{batch_id}")
 
 
 def keep_earliest(table: Table, rows: DataFrame, time: str) -> None:
