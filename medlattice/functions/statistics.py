@@ -10,17 +10,34 @@ SMALLEST_PROBABILITY = 1e-300
 _LARGEST_EXACT_FACTORIAL = 20
 
 
-def log_factorial(n: Column) -> Column:
-    """ln(n!): exact while n! fits a long, by Stirling's series from there on."""
+def _stirling_correction(n: Column) -> Column:
     x = n.cast("double")
-    correction = 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7)
-    series = (x + 0.5) * F.log(x) - x + math.log(2 * math.pi) / 2 + correction
+    return 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5) - 1 / (1680 * x**7)
+
+
+def _log_factorial(n: Column) -> Column:
+    """ln(n!): exact while n! fits a long, by Stirling's series from there on."""
+    series = (n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2 + _stirling_correction(n)
     exact = F.log(F.factorial(n.cast("int")))
     return F.when(n <= _LARGEST_EXACT_FACTORIAL, exact).otherwise(series)
 
 
-def _sum_of_log_factorials(*counts: Column) -> Column:
-    return F.aggregate(F.array(*counts), F.lit(0.0), lambda total, n: total + log_factorial(n))
+def _log_arrangements(*choices: tuple[Column, Column]) -> Column:
+    """The sum of ln(n! / (n - k)!) over pairs (n, k).
+
+    For large n - k the two series are subtracted symbolically: their values are so close that
+    subtracting them as doubles would leave few correct digits.
+    """
+
+    def add(total: Column, choice: Column) -> Column:
+        n, k = choice[0], choice[1]
+        rest = n - k
+        corrections = _stirling_correction(n) - _stirling_correction(rest)
+        series = k * F.log(n) - (rest + 0.5) * F.log1p(-k / n) - k + corrections
+        direct = _log_factorial(n) - _log_factorial(rest)
+        return total + F.when(rest <= _LARGEST_EXACT_FACTORIAL, direct).otherwise(series)
+
+    return F.aggregate(F.array(*(F.array(*choice) for choice in choices)), F.lit(0.0), add)
 
 
 def hypergeometric_tail(hits: Column, draws: Column, marked: Column, universe: Column) -> Column:
@@ -36,9 +53,8 @@ def hypergeometric_tail(hits: Column, draws: Column, marked: Column, universe: C
     first = F.greatest(hits, F.floor(mean - reach))
     last = F.greatest(first, F.least(draws, marked, F.ceil(mean + reach)))
     spare = universe - marked - draws
-    log_first_term = _sum_of_log_factorials(
-        marked, universe - marked, draws, universe - draws
-    ) - _sum_of_log_factorials(universe, first, marked - first, draws - first, spare + first)
+    favourable = _log_arrangements((draws, first), (marked, first), (universe - marked, draws - first))
+    log_first_term = favourable - _log_arrangements((first, first), (universe, draws))
 
     def add_term(state: Column, k: Column) -> Column:
         next_ratio = ((marked - k) / (k + 1)) * ((draws - k) / (spare + k + 1))

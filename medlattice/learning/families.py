@@ -12,7 +12,7 @@ from medlattice.graph import Graph
 from medlattice.operators.edges import both_ways
 from medlattice.operators.joins import skew_join
 from medlattice.operators.neighbours import facet_links
-from medlattice.operators.nodes import having_kind, smallest_names, with_name
+from medlattice.operators.nodes import having_kind, restrict, smallest_names, with_name
 from medlattice.operators.ranking import top_k_per_group
 from medlattice.scratch import materialize
 from medlattice.vocabulary import DISEASE

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from medlattice.analysis import rankings, reports
 from medlattice.analysis.profiles import DISEASE_FACETS, disease_profiles
 from medlattice.analysis.regulation import Regulation
-from medlattice.functions.arrays import comma_separated, or_empty, sorted_list
+from medlattice.functions.arrays import comma_separated
 from medlattice.operators.degrees import degree
 from medlattice.operators.edges import complete_edges, ends, pairs, reverse
 from medlattice.operators.neighbours import facet_links, far_end_matches, neighbour_groups, neighbour_sets

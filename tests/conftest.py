@@ -9,14 +9,17 @@ from pyspark.sql import SparkSession
 from medlattice.plans import catalog
 from tests.comparison import connect
 from tests.samples import small_graph
+from tests.tangled import write_tangled_tables
 
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the data set under TEST_DATA_DIR to use")
+    parser.addoption("--tangled", type=int, metavar="SEED", help="use generated hostile data instead")
+    parser.addoption("--no-broadcast", action="store_true", help="plan as if every table were huge")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(request, tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
@@ -26,11 +29,14 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if request.config.getoption("--no-broadcast"):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield session
     session.stop()
 
@@ -64,7 +70,9 @@ def no_broadcast(settings):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
+def data_dir(request, tmp_path_factory):
+    if (seed := request.config.getoption("--tangled")) is not None:
+        return write_tangled_tables(tmp_path_factory.mktemp("tangled"), seed)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
 
 
