@@ -21,15 +21,15 @@ def triangles(links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     rising = materialize(uphill(links))
-    found = shared_members(
-        rising.toDF("low", "middle"), rising.toDF("low", "high"), rising.toDF("middle", "high"), ["high"]
-    )
+    above_low, above_middle = rising.toDF("low", "high"), rising.toDF("middle", "high")
+    found = shared_members(rising.toDF("low", "middle"), above_low, above_middle, ["high"])
     corners = found.select(F.explode(F.array("low", "middle", "high")).alias("id"))
     counted = corners.groupBy("id").agg(F.count("*").alias("triangles"))
     degrees = links.groupBy("id").agg(F.count("*").alias("degree"))
     possible = F.col("degree") * ((F.col("degree") - 1) / 2)
     clustering = F.coalesce(F.try_divide("triangles", possible), F.lit(0.0))
-    return degrees.join(counted, "id", "left").fillna(0, "triangles").withColumn("clustering", clustering)
+    with_zeros = degrees.join(counted, "id", "left").fillna(0, "triangles")
+    return with_zeros.withColumn("clustering", clustering)
 
 
 def core_numbers(network: Network) -> DataFrame:
@@ -71,7 +71,9 @@ def _lower_by_ranking(network: Network) -> Step:
 
 def _lower_by_counting(network: Network, highest: int) -> Step:
     """The same step in a single shuffle, for when all estimates have become small."""
-    levels = (f"if(count_if(estimate >= {k} AND NOT own) >= {k}, {k}, 0)" for k in range(1, highest + 1))
+    levels = (
+        f"if(count_if(estimate >= {k} AND NOT own) >= {k}, {k}, 0)" for k in range(1, highest + 1)
+    )
     outcome = _lowered_to(F.greatest(F.lit(0), *map(F.expr, levels)))
     return lambda state: network.send(state).groupBy("id").agg(*outcome)
 

@@ -25,7 +25,7 @@ def connected_components(ids: DataFrame, links: DataFrame) -> DataFrame:
         contracted = _follow(_follow(remaining.rows, "id", leaders), "neighbour", leaders)
         previous, remaining = remaining, Snapshot(_simplified(contracted))
         previous.discard()
-    roots = _roots(numbers.select(F.col("number").alias("id"), F.col("number").alias("leader")), merges)
+    roots = _roots(numbers.select("number", "number").toDF("id", "leader"), merges)
     labels = numbers.join(roots.withColumnRenamed("id", "number"), "number")
     return name_groups(materialize(labels.select("id", "label")))
 
@@ -39,7 +39,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     def priority(node):
         return F.xxhash64(node, F.lit(str(seed)))
 
-    best = both_ways(links).groupBy("id").agg(F.min_by("neighbour", priority("neighbour")).alias("best"))
+    first_neighbour = F.min_by("neighbour", priority("neighbour"))
+    best = both_ways(links).groupBy("id").agg(first_neighbour.alias("best"))
     leader = F.when(priority("best") < priority("id"), F.col("best")).otherwise(F.col("id"))
     return best.select("id", leader.alias("leader"))
 
@@ -50,7 +51,7 @@ def _follow(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
 
 
 def _roots(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
-    """``(id, label)``: where each node ends up. Composed from the last, smallest merge backwards."""
+    """``(id, label)``: where each node ends up, composed from the last and smallest merge back."""
     *earlier, last = [nodes, *merges]
     roots = last.toDF("id", "label")
     for leaders in reversed(earlier):
@@ -61,5 +62,7 @@ def _roots(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """From ``(id, label)``: ``(id, group, group_size)``, each group named by its smallest id."""
-    groups = labels.groupBy("label").agg(F.min("id").alias("group"), F.count("*").alias("group_size"))
+    groups = labels.groupBy("label").agg(
+        F.min("id").alias("group"), F.count("*").alias("group_size")
+    )
     return skew_join(labels, groups, "label").drop("label")

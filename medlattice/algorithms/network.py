@@ -75,9 +75,9 @@ class Network:
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
         """Copy every state row to its id, and to the id's neighbours where ``active`` (SQL) holds.
 
-        In the result ``id`` is the receiver, ``own`` marks the copy to itself, and ``sender_degree``
-        counts the sender's links. Because a node's own state arrives with its messages, a step
-        reads the state once and steps can be chained without the plan doubling.
+        In the result ``id`` is the receiver, ``own`` marks the copy to itself, and
+        ``sender_degree`` counts the sender's links. Because a node's own state arrives with its
+        messages, a step reads the state once and steps can be chained without the plan doubling.
         """
         payload = [column for column in state.columns if column != "id"]
         if self._hubs is not None:

@@ -46,7 +46,7 @@ def disease_genes(edges: DataFrame) -> DataFrame:
 
 
 def treatment_mechanisms(edges: DataFrame) -> DataFrame:
-    """For each known treatment, the disease's genes that the drug acts on, and how many it binds."""
+    """Per known treatment: the disease's genes that the drug acts on, and how many it binds."""
     treatments = pairs(edges, TREATS, *TRIED)
     targets = (
         complete_edges(edges, ACTS_ON_GENE)
@@ -62,7 +62,9 @@ def treatment_mechanisms(edges: DataFrame) -> DataFrame:
     return mechanisms.withColumn("shared_genes", or_empty("shared_genes"))
 
 
-def similar_compounds(edges: DataFrame, min_shared: int = 3, min_similarity: float = 0.5) -> DataFrame:
+def similar_compounds(
+    edges: DataFrame, min_shared: int = 3, min_similarity: float = 0.5
+) -> DataFrame:
     """All pairs of compounds whose sets of genes are alike, by the Jaccard index."""
     genes = pairs(edges, ACTS_ON_GENE, "compound_id", "gene_id")
     similar = similar_sets(genes, min_shared, min_similarity)
@@ -74,12 +76,14 @@ def drugs_of_similar_diseases(
 ) -> DataFrame:
     """For each disease, the drugs that treat a disease with like genes but not this one."""
     similar = similar_sets(disease_genes(edges), min_shared, min_similarity)
-    relatives = both_ways(similar.select("a", "b", "similarity").toDF("id", "neighbour", "similarity"))
+    relatives = both_ways(similar.withColumnsRenamed({"a": "id", "b": "neighbour"}))
     treatments = pairs(edges, TREATS, *TRIED)
     proposals = (
         fanout_join(relatives, treatments.toDF("compound_id", "neighbour"), "neighbour")
         .groupBy(F.col("id").alias("disease_id"), "compound_id")
-        .agg(F.count("*").alias("supporting_diseases"), F.max("similarity").alias("best_similarity"))
+        .agg(
+            F.count("*").alias("supporting_diseases"), F.max("similarity").alias("best_similarity")
+        )
     )
     return proposals.join(treatments, ["disease_id", "compound_id"], "left_anti")
 
@@ -94,12 +98,14 @@ def pathway_enrichment(edges: DataFrame, min_shared: int = 2) -> DataFrame:
     universe = members.select("gene_id").distinct()
     drawn = restrict(disease_genes(edges), "gene_id", universe)
     counts = ["shared_genes", "disease_genes", "pathway_genes"]
-    overlaps = overlapping_sets(drawn, members, min_shared).toDF("disease_id", "pathway_id", *counts)
+    overlaps = overlapping_sets(drawn, members, min_shared)
     p_value = hypergeometric_tail(*map(F.col, counts), F.lit(universe.count()).cast("long"))
-    return overlaps.withColumn("p_value", p_value)
+    return overlaps.toDF("disease_id", "pathway_id", *counts).withColumn("p_value", p_value)
 
 
-def side_effect_rules(edges: DataFrame, min_support: int = 3, min_confidence: float = 0.5) -> DataFrame:
+def side_effect_rules(
+    edges: DataFrame, min_support: int = 3, min_confidence: float = 0.5
+) -> DataFrame:
     """Rules 'binds this gene, so causes this effect', among compounds with both sorts of edges."""
     bound = bindings(edges)
     caused = pairs(edges, CAUSES, "compound_id", "effect_id")
@@ -144,11 +150,6 @@ def path_counts(edges: DataFrame, wanted: DataFrame) -> DataFrame:
     bound, associated = bindings(edges), disease_genes(edges)
     rising = materialize(uphill(undirected_links(edges, INTERACTS))).toDF("gene_id", "partner")
 
-    def half_paths(owner: str, **routes: DataFrame) -> DataFrame:
-        tagged = (rows.toDF(owner, "via").withColumn("route", F.lit(r)) for r, rows in routes.items())
-        halves = reduce(DataFrame.union, tagged).groupBy(owner, "route", "via")
-        return materialize(halves.agg(F.count("*").alias(f"{owner}_ways")))
-
     def own_and_partners(genes: DataFrame) -> tuple[DataFrame, DataFrame]:
         owner = genes.columns[0]
         asked = restrict(genes, owner, wanted.select(owner))
@@ -156,14 +157,14 @@ def path_counts(edges: DataFrame, wanted: DataFrame) -> DataFrame:
 
     targets, target_partners = own_and_partners(bound)
     genes, gene_partners = own_and_partners(associated)
-    from_compounds = half_paths(
+    from_compounds = _half_paths(
         "compound_id",
         gene=targets,
         to_disease_gene=target_partners,
         to_target=targets,
         analogue=undirected_links(edges, RESEMBLES),
     )
-    from_diseases = half_paths(
+    from_diseases = _half_paths(
         "disease_id",
         gene=genes,
         to_disease_gene=genes,
@@ -180,3 +181,12 @@ def path_counts(edges: DataFrame, wanted: DataFrame) -> DataFrame:
         F.count_if(route == "analogue").alias("analogue_paths"),
     )
     return wanted.join(counted, TRIED, "left").fillna(0)
+
+
+def _half_paths(owner: str, **routes: DataFrame) -> DataFrame:
+    """From ``(owner, via)`` tables by route: in how many ways each owner reaches each point."""
+    tagged = [
+        rows.toDF(owner, "via").withColumn("route", F.lit(route)) for route, rows in routes.items()
+    ]
+    halves = reduce(DataFrame.union, tagged).groupBy(owner, "route", "via")
+    return materialize(halves.agg(F.count("*").alias(f"{owner}_ways")))

@@ -109,7 +109,9 @@ def disease_subgraphs(graph: Graph, diseases: Ids = None) -> DataFrame:
         .withColumnRenamed("id", "disease_id")
     )
     names = smallest_names(graph.nodes)
-    return with_name(with_name(subgraphs, "source", names, "source_name"), "target", names, "target_name")
+    for end in ("source", "target"):
+        subgraphs = with_name(subgraphs, end, names, f"{end}_name")
+    return subgraphs
 
 
 def export_disease_subgraphs(graph: Graph, folder: str, diseases: Ids = None) -> DataFrame:
@@ -118,7 +120,7 @@ def export_disease_subgraphs(graph: Graph, folder: str, diseases: Ids = None) ->
 
 
 def look_up_pairs(graph: Graph, wanted: DataFrame) -> DataFrame:
-    """For distinct ``(compound_id, disease_id)``: both names, and the edges from one to the other."""
+    """For distinct ``(compound_id, disease_id)``: their names, and the edges between them."""
     keys = ["compound_id", "disease_id"]
     edges = graph.edges.withColumnsRenamed({"source": "compound_id", "target": "disease_id"})
     found = (

@@ -41,7 +41,8 @@ Aggregate = Callable[[str], Column]
 def compound_effects(graph: Graph) -> DataFrame:
     """Distinct ``(compound_id, gene_id, up)``: which way compounds push genes."""
     regulating = hop(graph, COMPOUND, REGULATES, GENE)
-    return regulating.select("source", "target", has_type(UPREGULATES)).toDF("compound_id", *_EFFECT)
+    effects = regulating.select("source", "target", has_type(UPREGULATES))
+    return effects.toDF("compound_id", *_EFFECT)
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ class Regulation:
 
     def materialized(self) -> "Regulation":
         """The same relations computed once, for jobs that ask several questions of them."""
-        return Regulation(*map(materialize, (self.sites, self.needs, self.effects, self.treatments)))
+        relations = self.sites, self.needs, self.effects, self.treatments
+        return Regulation(*map(materialize, relations))
 
     def with_effects(self, effects: DataFrame) -> "Regulation":
         """The same diseases and anatomies, facing other compound effects."""
@@ -106,7 +108,7 @@ class Regulation:
         return fanout_join(per_anatomy, self.sites, "anatomy_id")
 
     def path_counts(self) -> DataFrame:
-        """``(disease_id, compound_id, paths)``: the number of opposing paths, where there are any."""
+        """``(disease_id, compound_id, paths)``: the number of opposing paths, if there are any."""
         return self.with_effects(self.effects.withColumn("paths", F.lit(1))).opposed(paths=F.sum)
 
     def candidates(self) -> DataFrame:
@@ -122,7 +124,7 @@ class Regulation:
         return self._meetings(None).where(_is_opposed()).select(*PAIR, "gene_id")
 
     def gene_counts(self, pairs: DataFrame | None = None) -> DataFrame:
-        """``opposed_genes`` and ``aligned_genes`` of all pairs with a path, or of those in ``pairs``.
+        """``opposed_genes`` and ``aligned_genes`` of the pairs with a path, all or in ``pairs``.
 
         A gene that is regulated both ways can count in both.
         """

@@ -46,7 +46,8 @@ def profile_text() -> Column:
     """A disease profile as text. Every section has its title, even if it is empty."""
 
     def drug_line(names: str) -> Column:
-        return F.when(F.size(names) > 0, F.concat(comma_separated(names), F.lit("\n"))).otherwise("")
+        line = F.concat(comma_separated(names), F.lit("\n"))
+        return F.when(F.size(names) > 0, line).otherwise("")
 
     return F.format_string(
         PROFILE_TEXT,
@@ -70,7 +71,8 @@ def profile_reports(graph: Graph, ids: DataFrame) -> DataFrame:
 
 def candidate_reports(graph: Graph, ids: DataFrame) -> DataFrame:
     """``(disease_id, name_count, report)`` for a table of distinct ``disease_id``."""
-    lists = candidate_names(graph, ids).groupBy("disease_id").agg(sorted_list("compound").alias("names"))
+    candidates = candidate_names(graph, ids)
+    lists = candidates.groupBy("disease_id").agg(sorted_list("compound").alias("names"))
     name_count = F.size(or_empty("names")).cast("long")
     text = F.concat(F.lit(CANDIDATES_HEADING), comma_separated("names"))
     return ids.join(lists, "disease_id", "left").select(
@@ -92,7 +94,7 @@ class Answers:
 
 
 def answer_requests(graph: Graph, requests: DataFrame, question: str, folder: str) -> Answers:
-    """Answer all requests that ask ``question``, writing ``reports`` and ``rejected`` in a folder."""
+    """Answer the requests that ask ``question``; the folder gets ``reports`` and ``rejected``."""
     asked = requests.where(F.col("question") == question)
     rejected = publish(asked.where(~names_a_disease()).distinct(), f"{folder}/rejected")
     if rejections := rejected.count():

@@ -57,12 +57,14 @@ def opposing_paths(graph: Graph, diseases: Ids = None) -> DataFrame:
 
 
 def shortlist(graph: Graph, k: int = 10, diseases: Ids = None) -> DataFrame:
-    """Each disease's ``k`` best candidates by ``score``: genes reversed less genes pushed further."""
+    """Each disease's ``k`` best candidates by ``score``: genes reversed less genes pushed on."""
     regulation = Regulation.of(graph, diseases)
     candidates = regulation.untried(regulation.gene_counts().where(F.col("opposed_genes") > 0))
     scored = candidates.withColumn("score", F.col("opposed_genes") - F.col("aligned_genes"))
     best = top_k_per_group(scored, ["disease_id"], [F.desc("score"), "compound_id"], k)
-    return best.select("disease_id", "place", "compound_id", "opposed_genes", "aligned_genes", "score")
+    return best.select(
+        "disease_id", "place", "compound_id", "opposed_genes", "aligned_genes", "score"
+    )
 
 
 def new_indications(graph: Graph, k: int = 5) -> DataFrame:
@@ -80,7 +82,7 @@ def new_indications(graph: Graph, k: int = 5) -> DataFrame:
 
 
 def rule_recall(graph: Graph) -> DataFrame:
-    """Per disease: how many of its known treatments the rule would have proposed, among how many."""
+    """Per disease: how many of its known treatments the rule would propose, and among how many."""
     regulation = Regulation.of(graph)
     known = having_kind(regulation.treatments, "compound_id", graph.nodes, COMPOUND)
     proposals = (
@@ -90,8 +92,9 @@ def rule_recall(graph: Graph) -> DataFrame:
         .agg(F.count("*").alias("proposed"), F.count("is_known").alias("recovered"))
     )
     diseases = of_kind(graph.nodes, DISEASE).select(F.col("id").alias("disease_id")).distinct()
+    treated = known.groupBy("disease_id").agg(F.count("*").alias("known"))
     return (
-        diseases.join(known.groupBy("disease_id").agg(F.count("*").alias("known")), "disease_id", "left")
+        diseases.join(treated, "disease_id", "left")
         .join(proposals, "disease_id", "left")
         .fillna(0)
         .withColumn("recall", F.try_divide("recovered", "known"))
@@ -100,7 +103,7 @@ def rule_recall(graph: Graph) -> DataFrame:
 
 
 def untreated_diseases(graph: Graph) -> DataFrame:
-    """The diseases that nothing treats, with their palliative drugs, genes and candidates counted."""
+    """The diseases that nothing treats, with counts of palliative drugs, genes and candidates."""
     treated = ends(graph.edges, TREATS, "compound_id", "id").select("id").distinct()
     untreated = materialize(smallest_names(graph.nodes, DISEASE).join(treated, "id", "left_anti"))
     leads = Regulation.of(graph, untreated.select("id")).opposed().groupBy("disease_id").count()

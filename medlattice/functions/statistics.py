@@ -53,7 +53,8 @@ def hypergeometric_tail(hits: Column, draws: Column, marked: Column, universe: C
     first = F.greatest(hits, F.floor(mean - reach))
     last = F.greatest(first, F.least(draws, marked, F.ceil(mean + reach)))
     spare = universe - marked - draws
-    favourable = _log_arrangements((draws, first), (marked, first), (universe - marked, draws - first))
+    misses = universe - marked, draws - first
+    favourable = _log_arrangements((draws, first), (marked, first), misses)
     log_first_term = favourable - _log_arrangements((first, first), (universe, draws))
 
     def add_term(state: Column, k: Column) -> Column:

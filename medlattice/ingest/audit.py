@@ -25,7 +25,9 @@ def load_counts(node_lines: DataFrame, edge_lines: DataFrame) -> DataFrame:
     created = F.when(F.isnotnull("metaedge"), F.col("source_copies") * F.col("target_copies"))
     records = F.count("*").alias("record_count")
     edge_counts = edges.groupBy("file_id").agg(
-        records, F.sum(created).alias("relationships"), F.count_if(F.isnull(created)).alias("dropped")
+        records,
+        F.sum(created).alias("relationships"),
+        F.count_if(F.isnull(created)).alias("dropped"),
     )
 
     def per_file(lines: DataFrame, counts: DataFrame) -> DataFrame:

@@ -33,14 +33,17 @@ def refresh_candidates(table: Table, graph: Graph, updates: DataFrame) -> DataFr
     edges = materialize(apply_edge_updates(complete_edges(graph.edges, _RELEVANT_TYPES), updates))
     after = Regulation.of(Graph(graph.nodes, edges), affected).candidates()
     before = restrict(table.read(), "disease_id", affected)
-    both = before.withColumn("stored", F.lit(True)).unionByName(after.withColumn("stored", F.lit(False)))
+    both = before.withColumn("stored", F.lit(True)).unionByName(
+        after.withColumn("stored", F.lit(False))
+    )
     changes = materialize(
         both.groupBy(*PAIR)
         .agg(F.count("*").alias("sides"), F.bool_or("stored").alias("is_removal"))
         .where(F.col("sides") == 1)
     )
     table.upsert(changes)
-    return changes.select(*PAIR, F.when(F.col("is_removal"), "lost").otherwise("gained").alias("change"))
+    change = F.when(F.col("is_removal"), "lost").otherwise("gained")
+    return changes.select(*PAIR, change.alias("change"))
 
 
 def _affected_diseases(edges: DataFrame, updates: DataFrame) -> DataFrame:

@@ -36,7 +36,11 @@ def _put(table: Table, rows: DataFrame, overwrite: bool) -> int:
 
 
 def load_unchecked(
-    store: GraphStore, node_path: str, edge_path: str, overwrite: bool = False, multiline: bool = False
+    store: GraphStore,
+    node_path: str,
+    edge_path: str,
+    overwrite: bool = False,
+    multiline: bool = False,
 ) -> LoadReport:
     """Store every record with all its columns. Repeats, nulls and dangling edges stay."""
     nodes = read_delivery(store.spark, node_path, NODE_COLUMNS, multiline)
@@ -49,9 +53,13 @@ def load_unchecked(
 
 
 def load_checked(
-    store: GraphStore, node_path: str, edge_path: str, overwrite: bool = False, multiline: bool = False
+    store: GraphStore,
+    node_path: str,
+    edge_path: str,
+    overwrite: bool = False,
+    multiline: bool = False,
 ) -> LoadReport:
-    """Store the nodes under their kinds, then as relationships the edges whose two ends are stored."""
+    """Store the nodes by kind, then as relationships the edges whose two ends are stored."""
     nodes = read_delivery(store.spark, node_path, NODE_COLUMNS, multiline)
     edges = read_delivery(store.spark, edge_path, EDGE_COLUMNS, multiline)
     node_count = _put(store.nodes, nodes.records.select(*NODE_COLUMNS), overwrite)

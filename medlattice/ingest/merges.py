@@ -88,11 +88,14 @@ def merge_delivery(store: GraphStore, edge_path: str, rejects: str) -> DataFrame
     inserted = store.edges.append(delivered.join(confirmed, list(EDGE_COLUMNS), "left_anti"))
     log.info("inserted %d delivered edges into %s", inserted, store.edges.path)
 
-    both = before.withColumn("stored", F.lit(True)).union(delivered.withColumn("stored", F.lit(False)))
+    both = before.withColumn("stored", F.lit(True)).unionByName(
+        delivered.withColumn("stored", F.lit(False))
+    )
     copies = F.count_if("stored")
     status = F.when(copies == 0, "inserted").when(copies < F.count("*"), "confirmed")
     return both.groupBy(*EDGE_COLUMNS).agg(
-        status.otherwise("stored_only").alias("status"), F.greatest(copies, F.lit(1)).alias("copies")
+        status.otherwise("stored_only").alias("status"),
+        F.greatest(copies, F.lit(1)).alias("copies"),
     )
 
 

@@ -30,17 +30,20 @@ _BUSY_GENE_PATHS = 10_000
 
 
 def with_features(edges: DataFrame, gene_counts: DataFrame) -> DataFrame:
-    """Complete the ``FEATURES`` of distinct pairs that already have their opposed and aligned genes."""
+    """Complete the ``FEATURES`` of distinct pairs that have their opposed and aligned genes."""
     gene_counts = materialize(gene_counts)
     bound, associated = bindings(edges), disease_genes(edges)
     loaded = materialize(skew_join(bound, gene_path_loads(bound, associated), "gene_id"))
     is_busy = F.col("load") > _BUSY_GENE_PATHS
     through_quiet = loaded.where(~is_busy).join(associated, "gene_id")
-    through_busy = shared_members(gene_counts.select(*PAIR), loaded.where(is_busy), associated, ["gene_id"])
+    pairs = gene_counts.select(*PAIR)
+    through_busy = shared_members(pairs, loaded.where(is_busy), associated, ["gene_id"])
     paths = (
         through_quiet.unionByName(through_busy)
         .groupBy(*PAIR)
-        .agg(F.count("*").alias("gene_paths"), F.sum(1 / F.sqrt("load")).alias("weighted_gene_paths"))
+        .agg(
+            F.count("*").alias("gene_paths"), F.sum(1 / F.sqrt("load")).alias("weighted_gene_paths")
+        )
     )
     return gene_counts.join(paths, PAIR, "left").fillna(0)
 
@@ -65,7 +68,8 @@ def train(trials: DataFrame, model_path: str) -> LogisticRegressionModel:
     examples = trials.where(_has_outcome()).select(*FEATURES, "outcome")
     # Laplace's prior: one success and one failure without evidence keep the fit defined when the
     # history is empty or one-sided.
-    prior = trials.sparkSession.range(2, numPartitions=1).select(*(F.lit(0) for _ in FEATURES), "id")
+    no_evidence = [F.lit(0)] * len(FEATURES)
+    prior = trials.sparkSession.range(2, numPartitions=1).select(*no_evidence, "id")
     training = examples.union(prior).select(
         array_to_vector(F.array(*_inputs())).alias("features"), F.col("outcome").alias("label")
     )
@@ -118,7 +122,9 @@ def quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_candidates(graph: Graph, labels: DataFrame, cutoff: datetime.date, folder: str) -> DataFrame:
+def score_candidates(
+    graph: Graph, labels: DataFrame, cutoff: datetime.date, folder: str
+) -> DataFrame:
     """Train on the trials reported before ``cutoff`` and score every repurposing candidate.
 
     The folder receives the ``model`` and the ``scores``, which are made with the saved copy.

@@ -36,7 +36,7 @@ _PRIOR_PAIRS = 20
 
 @dataclass(frozen=True)
 class Recommendations:
-    """The model's ``learned`` lists, the ``most_bound`` genes as a baseline, and what was ``known``."""
+    """The ``learned`` lists, the ``most_bound`` genes as a baseline, and what was ``known``."""
 
     learned: DataFrame
     most_bound: DataFrame
@@ -53,11 +53,12 @@ def recommend_targets(edges: DataFrame, k: int = 10) -> Recommendations:
     ranks = F.explode(F.sequence(F.lit(1), F.col("targets") + k)).alias("rank")
     popular = skew_join(compounds.rows.select("compound_id", ranks), genes, "rank")
     rising = materialize(uphill(gene_links(edges))).toDF("target", "gene_id")
+    regulated = ends(edges, REGULATES, *_BINDING)
     clues = {
         "known": known,
         "popular": popular,
         "partner": fanout_join(known.toDF("compound_id", "target"), rising, "target"),
-        "regulated": restrict(ends(edges, REGULATES, *_BINDING), "compound_id", known.select("compound_id")),
+        "regulated": restrict(regulated, "compound_id", compounds.rows.select("compound_id")),
     }
     tagged = (rows.select(*_BINDING, F.lit(clue).alias("clue")) for clue, rows in clues.items())
     tallies = (F.count_if(F.col("clue") == clue).alias(clue) for clue in clues)
@@ -77,7 +78,8 @@ def recommend_targets(edges: DataFrame, k: int = 10) -> Recommendations:
     share = F.col("binders") / compounds.count
     rate = (F.col("hits") + _PRIOR_PAIRS * share) / (F.col("pairs") + _PRIOR_PAIRS)
     unknown = pool.where(F.col("known") == 0)
-    scored = skew_join(unknown, rates, list(pattern), "left").withColumn("score", F.greatest(rate, share))
+    rated = skew_join(unknown, rates, list(pattern), "left")
+    scored = rated.withColumn("score", F.greatest(rate, share))
     learned = top_k_per_group(scored, ["compound_id"], [F.desc("score"), "rank"], k)
     return Recommendations(
         learned.select("compound_id", "place", "gene_id", "score"),
@@ -87,7 +89,7 @@ def recommend_targets(edges: DataFrame, k: int = 10) -> Recommendations:
 
 
 def later_bindings_found(lists: Recommendations, updates: DataFrame) -> DataFrame:
-    """One row: the new bindings in a feed, and the share that the model and the baseline foresaw."""
+    """One row: the new bindings in a feed, and the shares that model and baseline foresaw."""
     later = bindings(updates.where(~F.col("is_removal"))).join(lists.known, _BINDING, "left_anti")
     for column in _BINDING:
         later = restrict(later, column, lists.known.select(column))
@@ -98,7 +100,9 @@ def later_bindings_found(lists: Recommendations, updates: DataFrame) -> DataFram
     return later.fillna(0).agg(F.count("*").alias("later_bindings"), *shares)
 
 
-def publish_recommendations(edges: DataFrame, updates: DataFrame, folder: str, k: int = 10) -> DataFrame:
+def publish_recommendations(
+    edges: DataFrame, updates: DataFrame, folder: str, k: int = 10
+) -> DataFrame:
     """Write ``recommendations`` learned from ``edges``, and their ``quality`` against the feed."""
     lists = recommend_targets(edges, k)
     learned = publish(lists.learned, f"{folder}/recommendations")

@@ -48,8 +48,10 @@ def neighbour_sets(graph: Graph, kind: str, facets: Sequence[Facet], ids: Ids =
     return names.groupBy("id", "metaedge").agg(sorted_list("name").alias("names"))
 
 
-def neighbour_groups(graph: Graph, kind: str, facets: Sequence[Facet], ids: Ids = None) -> DataFrame:
-    """``(id, groups)`` for every node of one kind: its ``neighbour_sets`` as an array of records."""
+def neighbour_groups(
+    graph: Graph, kind: str, facets: Sequence[Facet], ids: Ids = None
+) -> DataFrame:
+    """``(id, groups)`` for every node of one kind: its ``neighbour_sets``, nested in an array."""
     sets = neighbour_sets(graph, kind, facets, ids)
     nested = sets.groupBy("id").agg(sorted_list(F.struct("metaedge", "names")).alias("groups"))
     subjects = of_kind(graph.nodes, kind, ids).select("id").distinct()

@@ -83,21 +83,21 @@ def similar_sets(sets: DataFrame, min_shared: int, min_similarity: float) -> Dat
     """
     plain = sets.toDF("owner", "member")
     ranked = _by_rarity(plain, plain)
-    prefixes = ranked.where(_enough(F.col("remaining"), min_shared, min_similarity * F.col("size")))
+    overlap_share = min_similarity / (1 + min_similarity)
+
+    def prefixes(owner: str, share_of_size: float) -> DataFrame:
+        chosen = _enough(F.col("remaining"), min_shared, share_of_size * F.col("size"))
+        return ranked.where(chosen).toDF(owner, "member", f"size_{owner}", f"remaining_{owner}")
+
     both_sizes = F.col("size_a") + F.col("size_b")
-    reachable = _enough(
-        F.least("remaining_a", "remaining_b"),
-        min_shared,
-        both_sizes * (min_similarity / (1 + min_similarity)),
-    )
+    remaining = F.least("remaining_a", "remaining_b")
+    # The smaller set of a pair, a, must share more of itself, so fewer of its members propose.
     proposals = (
-        fanout_join(
-            prefixes.toDF("a", "member", "size_a", "remaining_a"),
-            prefixes.toDF("b", "member", "size_b", "remaining_b"),
-            "member",
-        )
-        .where((F.col("a") < F.col("b")) & reachable)
-        .select("a", "b", both_sizes.alias("both_sizes"))
+        fanout_join(prefixes("a", 2 * overlap_share), prefixes("b", min_similarity), "member")
+        .where(F.struct("size_a", "a") < F.struct("size_b", "b"))
+        .where(_enough(remaining, min_shared, overlap_share * both_sizes))
+        .select(F.least("a", "b"), F.greatest("a", "b"), both_sizes)
+        .toDF("a", "b", "both_sizes")
         .distinct()
     )
     members = ranked.select("owner", "member")

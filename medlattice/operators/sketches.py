@@ -28,7 +28,7 @@ def type_cardinalities(edges: DataFrame) -> DataFrame:
 
 
 def degree_quantiles(edges: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per type and direction: the median, 90th and 99th percentile degree, and the exact maximum."""
+    """Per type and direction: the 50th, 90th and 99th percentile degree, and the exact maximum."""
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("degree", list(shares.values()), accuracy)
     return (

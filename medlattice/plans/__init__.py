@@ -48,5 +48,6 @@ def catalog() -> dict[str, Plan]:
             is_own = inspect.isfunction(member) and member.__module__ == module.__name__
             if is_own and not name.startswith("_"):
                 purpose = inspect.getdoc(member).partition("\n")[0]
-                plans[name] = Plan(member, area, purpose, getattr(module, f"{name.upper()}_SQL", None))
+                sql = getattr(module, f"{name.upper()}_SQL", None)
+                plans[name] = Plan(member, area, purpose, sql)
     return plans

@@ -63,7 +63,8 @@ drawn AS (
     SELECT target AS gene, source AS disease_id, count(*) OVER (PARTITION BY source) AS d
     FROM links WHERE metaedge = 'DaG' AND target IN (SELECT gene FROM members)),
 outcomes AS (
-    SELECT *, (SELECT count(DISTINCT gene) FROM members) AS u, unnest(range(s, least(d, m) + 1)) AS k
+    SELECT *, (SELECT count(DISTINCT gene) FROM members) AS u,
+           unnest(range(s, least(d, m) + 1)) AS k
     FROM (SELECT disease_id, pathway_id, count(*) AS s, d, m
           FROM drawn JOIN members USING (gene) GROUP BY ALL HAVING s >= 2)),
 tails AS (

@@ -50,7 +50,8 @@ def rankings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RANKINGS_FROM_FILES_SQL = f"""WITH {sql.POSITIONAL}, {sql.RANKINGS}
-SELECT ranking, place::INT AS place, compound_id, compound_name, gene_count, disease_count, drug_count
+SELECT ranking, place::INT AS place,
+       compound_id, compound_name, gene_count, disease_count, drug_count
 FROM (
     SELECT 'compounds' AS ranking, *,
            row_number() OVER (ORDER BY gene_count DESC, compound_id) AS place FROM top_compounds
@@ -106,7 +107,7 @@ FROM (SELECT collection, file_id, count(*) AS line_count FROM split_lines GROUP
 
 
 def tsv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the delivered lines that are malformed or that two readers would read differently."""
+    """Quarantine the delivered lines that are malformed or that two readers read differently."""
     tables = Tables(spark, data_dir)
     flagged = audit.flagged_lines(tables.read("node_lines"), tables.read("edge_lines"))
     return published(flagged, "line-quarantine").drop("line_text")
@@ -144,7 +145,8 @@ FROM (SELECT 'nodes' AS collection, [id, name, kind] AS fields FROM graph_nodes
 def layout_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph bucketed by key, then look up every tried compound and disease pair in it."""
     tables = Tables(spark, data_dir)
-    arranged = write_bucketed(tables.graph, scratch_path(spark, "buckets"), f"by_key_{uuid.uuid4().hex}")
+    folder, name = scratch_path(spark, "buckets"), f"by_key_{uuid.uuid4().hex}"
+    arranged = write_bucketed(tables.graph, folder, name)
     return look_up_pairs(arranged, tried_pairs(tables.read("treatment_labels")))
 
 

@@ -71,15 +71,16 @@ SELECT disease_id, disease_name,
            AS treating_drugs,
        if(palliative_drugs = [], [], [struct_pack(metaedge := 'CpD', drugs := palliative_drugs)])
            AS palliative_drugs,
-       nullif(causing_genes, []) AS causing_genes, nullif(disease_locations, []) AS disease_locations
+       nullif(causing_genes, []) AS causing_genes,
+       nullif(disease_locations, []) AS disease_locations
 FROM profiles"""
 
 
 def disease_subgraph_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the neighbourhood of every requested disease as a small edge list."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "subgraphs")
     requested = tables.read("disease_requests").select("disease_id")
-    return profiles.export_disease_subgraphs(tables.graph, scratch_path(spark, "subgraphs"), requested)
+    return profiles.export_disease_subgraphs(tables.graph, folder, requested)
 
 
 DISEASE_SUBGRAPH_EXPORT_SQL = f"""WITH {sql.STORED},

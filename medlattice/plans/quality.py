@@ -44,7 +44,8 @@ def duplicate_node_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_NODE_IDS_SQL = """
 SELECT id, count(*) AS node_rows, list_sort(list_distinct(list(name))) AS names,
-       list_sort(list_distinct(list(kind))) AS kinds, count(DISTINCT [name, kind]) > 1 AS conflicting,
+       list_sort(list_distinct(list(kind))) AS kinds,
+       count(DISTINCT [name, kind]) > 1 AS conflicting,
        (SELECT count(*) FROM graph_edges WHERE source = id OR target = id) AS edge_rows
 FROM graph_nodes WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 
@@ -85,8 +86,8 @@ WHERE (u.metaedge = 'CuG' AND d.metaedge = 'CdG') OR (u.metaedge = 'AuG' AND d.m
 
 def missing_node_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make placeholder nodes for ids that only edges mention, with the kind those edges imply."""
-    tables = Tables(spark, data_dir)
-    return quality.write_node_stubs(tables.graph, tables.read("edge_types"), scratch_path(spark, "stubs"))
+    tables, folder = Tables(spark, data_dir), scratch_path(spark, "stubs")
+    return quality.write_node_stubs(tables.graph, tables.read("edge_types"), folder)
 
 
 MISSING_NODE_STUBS_SQL = """
@@ -95,7 +96,8 @@ WITH votes AS (
     FROM (SELECT unnest([source, target]) AS id, unnest([source_kind, target_kind]) AS kind
           FROM graph_edges LEFT JOIN edge_types USING (metaedge)) ANTI JOIN graph_nodes USING (id)
     WHERE id IS NOT NULL GROUP BY ALL)
-SELECT id, first(kind ORDER BY kind IS NULL, n DESC, kind) AS implied_kind, sum(n)::BIGINT AS mentions
+SELECT id, first(kind ORDER BY kind IS NULL, n DESC, kind) AS implied_kind,
+       sum(n)::BIGINT AS mentions
 FROM votes GROUP BY id"""
 
 

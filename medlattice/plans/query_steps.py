@@ -12,8 +12,20 @@ from medlattice.analysis.regulation import Regulation
 from medlattice.functions.arrays import comma_separated
 from medlattice.operators.degrees import degree
 from medlattice.operators.edges import complete_edges, ends, pairs, reverse
-from medlattice.operators.neighbours import facet_links, far_end_matches, neighbour_groups, neighbour_sets
-from medlattice.operators.nodes import having_kind, id_table, of_kind, restrict, smallest_names, with_name
+from medlattice.operators.neighbours import (
+    facet_links,
+    far_end_matches,
+    neighbour_groups,
+    neighbour_sets,
+)
+from medlattice.operators.nodes import (
+    having_kind,
+    id_table,
+    of_kind,
+    restrict,
+    smallest_names,
+    with_name,
+)
 from medlattice.operators.ranking import top_k
 from medlattice.plans import definitions as sql
 from medlattice.plans.profiles import EDGE_ENDPOINT_LOOKUP_SQL, PROFILE_TEXTS
@@ -32,7 +44,8 @@ _COMPLETE = "FROM graph_edges WHERE source IS NOT NULL AND target IS NOT NULL"
 _RANKINGS = f"WITH {sql.STORED}, {sql.RANKINGS}"
 _PATHS = f"WITH {sql.STORED}, {sql.PATHS}"
 _GROUPS = f"""WITH {sql.STORED}, {sql.PROFILES},
-name_sets AS (SELECT id, metaedge, list(name ORDER BY name) AS names FROM profile_names GROUP BY ALL),
+name_sets AS (
+    SELECT id, metaedge, list(name ORDER BY name) AS names FROM profile_names GROUP BY ALL),
 name_groups AS (
     SELECT id, coalesce(list(struct_pack(metaedge, names := s.names) ORDER BY metaedge)
                         FILTER (metaedge IS NOT NULL), []) AS groups
@@ -108,7 +121,8 @@ DRUGS_PER_DISEASE_SQL = f"{_RANKINGS} FROM drug_counts"
 
 def compound_counts_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put gene and disease counts side by side, null where a compound has only one of them."""
-    diseases = degree(Tables(spark, data_dir).edges, ACTS_ON_DISEASE).toDF("compound_id", "disease_count")
+    edges = Tables(spark, data_dir).edges
+    diseases = degree(edges, ACTS_ON_DISEASE).toDF("compound_id", "disease_count")
     return genes_per_compound(spark, data_dir).join(diseases, "compound_id", "full")
 
 
@@ -119,8 +133,8 @@ FROM compound_degrees"""
 
 def drugs_per_stored_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the drugs of every disease that has a node row, 0 where it has none."""
-    counted = disease_names(spark, data_dir).join(drugs_per_disease(spark, data_dir), "disease_id", "left")
-    return counted.fillna(0)
+    counts = drugs_per_disease(spark, data_dir)
+    return disease_names(spark, data_dir).join(counts, "disease_id", "left").fillna(0)
 
 
 DRUGS_PER_STORED_DISEASE_SQL = f"""{_RANKINGS}
@@ -130,7 +144,8 @@ FROM kinds LEFT JOIN drug_counts ON disease_id = id WHERE kind = 'Disease'"""
 
 def most_treated_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five diseases with the most drugs."""
-    return top_k(drugs_per_disease(spark, data_dir), [F.desc("drug_count"), "disease_id"], rankings.TOP)
+    order = [F.desc("drug_count"), "disease_id"]
+    return top_k(drugs_per_disease(spark, data_dir), order, rankings.TOP)
 
 
 MOST_TREATED_DISEASES_SQL = f"{DRUGS_PER_DISEASE_SQL} ORDER BY drug_count DESC, disease_id LIMIT 5"
@@ -154,8 +169,8 @@ COMPOUND_NAMES_SQL = f"SELECT DISTINCT name {COMPOUND_NODES_SQL}"
 
 def named_gene_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every compound node row its gene count; counts without such a row drop out."""
-    names = compound_nodes(spark, data_dir)
-    return with_name(genes_per_compound(spark, data_dir), "compound_id", names, "compound_name", "inner")
+    counts, names = genes_per_compound(spark, data_dir), compound_nodes(spark, data_dir)
+    return with_name(counts, "compound_id", names, "compound_name", "inner")
 
 
 NAMED_GENE_COUNTS_SQL = f"""
@@ -166,12 +181,13 @@ FROM ({GENES_PER_COMPOUND_SQL}) c JOIN ({COMPOUND_NODES_SQL}) ON id = compound_i
 def requested_diseases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the disease rows of all requested ids, after turning away the empty ones."""
     tables = Tables(spark, data_dir)
-    requested = tables.read("disease_requests").where(reports.names_a_disease()).select("disease_id")
-    return of_kind(tables.nodes, DISEASE, requested)
+    requests = tables.read("disease_requests").where(reports.names_a_disease())
+    return of_kind(tables.nodes, DISEASE, requests.select("disease_id"))
 
 
 REQUESTED_DISEASES_SQL = """
-FROM graph_nodes WHERE kind = 'Disease' AND id <> '' AND id IN (SELECT disease_id FROM disease_requests)"""
+FROM graph_nodes
+WHERE kind = 'Disease' AND id <> '' AND id IN (SELECT disease_id FROM disease_requests)"""
 
 
 def one_name_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +219,8 @@ SELECT disease_id, coalesce(disease_name, 'Unknown') AS title FROM ({DISEASE_NAM
 def disease_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edges that profiles follow, turned to lead away from their disease."""
     graph = Tables(spark, data_dir).graph
-    return having_kind(facet_links(graph.edges, DISEASE_FACETS), "id", graph.nodes, DISEASE).distinct()
+    links = facet_links(graph.edges, DISEASE_FACETS)
+    return having_kind(links, "id", graph.nodes, DISEASE).distinct()
 
 
 DISEASE_LINKS_SQL = f"""{_GROUPS}
@@ -224,7 +241,8 @@ def matched_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return drug_matches(spark, data_dir).withColumn("drug", F.explode("matches")).drop("matches")
 
 
-MATCHED_DRUGS_SQL = f"SELECT source, metaedge, target, unnest(matches) AS drug FROM ({DRUG_MATCHES_SQL})"
+MATCHED_DRUGS_SQL = f"""
+SELECT source, metaedge, target, unnest(matches) AS drug FROM ({DRUG_MATCHES_SQL})"""
 
 
 def matched_drug_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,10 +272,12 @@ GENE_NAME_SETS_SQL = f"{_GROUPS} SELECT id, s.names FROM name_sets s WHERE metae
 
 def name_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each set of neighbour names as the line that a report shows."""
-    return names_by_type(spark, data_dir).select("id", "metaedge", comma_separated("names").alias("line"))
+    line = comma_separated("names").alias("line")
+    return names_by_type(spark, data_dir).select("id", "metaedge", line)
 
 
-NAME_LINES_SQL = f"{_GROUPS} SELECT id, metaedge, array_to_string(s.names, ', ') AS line FROM name_sets s"
+NAME_LINES_SQL = f"""{_GROUPS}
+SELECT id, metaedge, array_to_string(s.names, ', ') AS line FROM name_sets s"""
 
 
 def name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +300,8 @@ SELECT id, list_filter(groups, lambda g: g.metaedge = 'CtD') AS groups FROM name
 
 def treatment_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the names out of that one group; null if the disease has no treating drug."""
-    return treatment_groups(spark, data_dir).select("id", F.get("groups", 0)["names"].alias("drugs"))
+    drugs = F.get("groups", 0)["names"].alias("drugs")
+    return treatment_groups(spark, data_dir).select("id", drugs)
 
 
 TREATMENT_NAMES_SQL = f"SELECT id, groups[1].names AS drugs FROM ({TREATMENT_GROUPS_SQL})"
@@ -291,7 +312,8 @@ def filled_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_groups(spark, data_dir).select("id", F.col("groups.metaedge").alias("metaedges"))
 
 
-FILLED_FACETS_SQL = f"{_GROUPS} SELECT id, [g.metaedge FOR g IN groups] AS metaedges FROM name_groups"
+FILLED_FACETS_SQL = f"""{_GROUPS}
+SELECT id, [g.metaedge FOR g IN groups] AS metaedges FROM name_groups"""
 
 
 def profile_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,7 +332,8 @@ def countered_genes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNTERED_GENES_SQL = f"""{_PATHS}
-SELECT DISTINCT anatomy_id, gene_id, compound_id, compound_edge = 'CuG' AS up FROM paths WHERE opposing"""
+SELECT DISTINCT anatomy_id, gene_id, compound_id, compound_edge = 'CuG' AS up
+FROM paths WHERE opposing"""
 
 
 def opposing_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def stream_new_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_NEW_CANDIDATES_SQL = f"""WITH {sql.STORED}, {sql.PATHS},
 completed AS (
-    SELECT site.source AS disease_id, added.source AS compound_id, min(arrived_at) AS first_arrived_at
+    SELECT site.source AS disease_id, added.source AS compound_id,
+           min(arrived_at) AS first_arrived_at
     FROM typed site
     JOIN typed state ON state.source = site.target
     JOIN edge_updates added ON added.target = state.target AND NOT is_removal

@@ -11,6 +11,8 @@ def build_session(app_name: str = "medlattice") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Ids compress very well; without this a file of millions of rows passes for a small one.
+        .config("spark.sql.sources.fileCompressionFactor", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
@@ -21,9 +23,9 @@ def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     """A sibling session with some settings changed, which leaves the caller's session untouched."""
     sibling = spark.newSession()
     defaults = sibling.conf.getAll
-    inherited = {key: value for key, value in spark.conf.getAll.items() if defaults.get(key) != value}
-    for key, value in {**inherited, **settings}.items():
-        sibling.conf.set(key, value)
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if value != defaults.get(key):
+            sibling.conf.set(key, value)
     return sibling
 
 

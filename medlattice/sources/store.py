@@ -147,8 +147,9 @@ class Table:
         if not self.divided_by:
             return rows
         # Two branches rather than one expression, so that filters still prune folders.
-        unfiled = rows.where(F.isnull(self.divided_by)).withColumn(self.divided_by, F.col("unfiled"))
-        return rows.where(F.isnotnull(self.divided_by)).unionByName(unfiled)
+        is_filed = F.isnotnull(self.divided_by)
+        unfiled = rows.where(~is_filed).withColumn(self.divided_by, F.col("unfiled"))
+        return rows.where(is_filed).unionByName(unfiled)
 
 
 def _live(commits: list[_Commit]) -> list[_Commit]:

@@ -34,8 +34,8 @@ class Delivery:
     """What a set of files holds.
 
     ``records`` has ``file_id``, the required columns, and ``extras``: a sorted list of
-    ``column=value`` for all further columns. ``refused`` has ``file_id`` and ``header`` of the files
-    that gave no records because they lack a required column.
+    ``column=value`` for all further columns. ``refused`` has ``file_id`` and ``header`` of the
+    files that gave no records because they lack a required column.
     """
 
     records: DataFrame

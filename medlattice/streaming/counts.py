@@ -86,7 +86,7 @@ class ChangeCounts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, forget_after: str | None = None):
         super().__init__(spark, path)
         self.forget_after = forget_after
-        schema = "hour_start timestamp, metaedge string, additions bigint, removals bigint, late bigint"
+        schema = "hour_start timestamp, metaedge string, additions long, removals long, late long"
         self.hours = self.table("hours", schema, ["hour_start", "metaedge"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class StreamJob(ABC):
         """What the job maintains, as of the last finished batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '1 minute', or else only until the input is used up."""
+        """Run a batch at an interval such as '1 minute', or else until the input is used up."""
         self.seed()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -60,7 +60,9 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = (), divided_by: str | None = None) -> Table:
+    def table(
+        self, name: str, schema: str, keys: Sequence[str] = (), divided_by: str | None = None
+    ) -> Table:
         """A table in the job's folder."""
         return Table(self.spark, f"{self.path}/{name}", schema, keys, divided_by)
 
@@ -68,15 +70,15 @@ class StreamJob(ABC):
         # The query id belongs to the checkpoint, so other streams can write to the same tables.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            # Written once: state advances once, and joins to large tables see the batch's true size.
+            # Written once, so that state advances once and joins see the batch's true size.
             written = Snapshot(batch, self.spark)
             if written.count:
                 self.process(written.rows, f"{query_id}-{batch_id}")
 
 
 def keep_earliest(table: Table, rows: DataFrame, time: str) -> None:
-    """Store those of ``rows``, one per key, that are new to the table or have an earlier ``time``."""
+    """Of ``rows``, one per key, store those that are new or have an earlier ``time``."""
     keys = list(table.keys)
-    stored = table.read().join(rows, keys, "left_semi").select(*keys, F.col(time).alias("stored_time"))
-    compared = rows.join(stored, keys, "left")
+    stored = table.read().join(rows, keys, "left_semi")
+    compared = rows.join(stored.select(*keys, F.col(time).alias("stored_time")), keys, "left")
     table.upsert(compared.where(F.isnull("stored_time") | (F.col(time) < F.col("stored_time"))))

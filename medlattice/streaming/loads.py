@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS, Graph
 from medlattice.operators.edges import complete_edges, is_complete
 from medlattice.operators.joins import skew_join
-from medlattice.operators.nodes import having_kind, resolve_endpoints, restrict
+from medlattice.operators.nodes import resolve_endpoints, restrict
 from medlattice.scratch import materialize
 from medlattice.sources.results import publish
 from medlattice.sources.store import GraphStore
@@ -53,15 +53,16 @@ class BatchedEdgeLoad(StreamJob):
 class WaitingEdgeLoad(StreamJob):
     """Holds each added edge until both of its ends are known, then stores it once.
 
-    Takes the node and the edge feed as one stream (see ``graph.side_by_side``); removals are ignored.
-    The ids of ``nodes`` are known from the start. Waiting has no time limit.
+    Takes the node and the edge feed as one stream (see ``graph.side_by_side``) and ignores
+    removals. The ids of ``nodes`` are known from the start. Waiting has no time limit.
     """
 
     def __init__(self, spark: SparkSession, path: str, nodes: DataFrame):
         super().__init__(spark, path)
         self.first_nodes = nodes.select(*NODE_COLUMNS)
         self.later_nodes = self.table("later_nodes", f"{NODE_SCHEMA}, known_at timestamp", ["id"])
-        self.arrivals = self.table("arrivals", f"{EDGE_SCHEMA}, first_arrived_at timestamp", EDGE_COLUMNS)
+        arrival_schema = f"{EDGE_SCHEMA}, first_arrived_at timestamp"
+        self.arrivals = self.table("arrivals", arrival_schema, EDGE_COLUMNS)
         self.waiting = self.table("waiting", EDGE_SCHEMA)
         self.ready = self.table("ready", EDGE_SCHEMA, EDGE_COLUMNS, divided_by="metaedge")
 
@@ -76,24 +77,26 @@ class WaitingEdgeLoad(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         self._learn_nodes(batch.where(F.isnotnull("id")))
         edge = list(EDGE_COLUMNS)
-        added = complete_edges(batch).groupBy(*edge).agg(F.min("arrived_at").alias("first_arrived_at"))
+        first_arrival = F.min("arrived_at").alias("first_arrived_at")
+        added = complete_edges(batch).groupBy(*edge).agg(first_arrival)
         seen = self.arrivals.read().join(added, edge, "left_semi")
         pending = added.join(seen, edge, "left_anti").select(*edge).union(self.waiting.read())
-        nodes = self.checked_graph().nodes
-        ready = materialize(having_kind(having_kind(pending, "source", nodes, None), "target", nodes, None))
+        known = self.checked_graph().nodes.select("id")
+        ready = materialize(restrict(restrict(pending, "source", known), "target", known))
         # Arrivals come last: until they are stored, a replay still takes these edges for new.
         self.ready.append(ready, tag)
         self.waiting.replace(pending.join(ready, edge, "left_anti"), tag)
         keep_earliest(self.arrivals, added, "first_arrived_at")
 
     def _learn_nodes(self, added: DataFrame) -> None:
-        from_the_start = restrict(self.first_nodes, "id", added.select("id")).select("id").distinct()
+        from_the_start = restrict(self.first_nodes.select("id"), "id", added.select("id"))
         earliest = F.min(F.struct(F.col("arrived_at").alias("known_at"), "name", "kind"))
         learned = added.groupBy("id").agg(earliest.alias("first")).select("id", "first.*")
-        keep_earliest(self.later_nodes, learned.join(from_the_start, "id", "left_anti"), "known_at")
+        new = learned.join(from_the_start.distinct(), "id", "left_anti")
+        keep_earliest(self.later_nodes, new, "known_at")
 
     def result(self) -> DataFrame:
-        """Every added edge with ``first_arrived_at`` and ``ready_at``, which is null while it waits."""
+        """Every added edge with ``first_arrived_at`` and ``ready_at``, null while it waits."""
         edges = self.arrivals.read()
         known = self.later_nodes.read().select("id", "known_at")
         for end in ("source", "target"):

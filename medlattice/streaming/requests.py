@@ -29,7 +29,8 @@ class RequestService(StreamJob):
     def __init__(self, spark: SparkSession, path: str, graph: Graph):
         super().__init__(spark, path)
         self.graph = graph
-        self.names = self.table("names", f"{_QUESTION_SCHEMA}, metaedge string, name string", _QUESTION)
+        name_schema = f"{_QUESTION_SCHEMA}, metaedge string, name string"
+        self.names = self.table("names", name_schema, _QUESTION)
         self.sizes = self.table("sizes", f"{_QUESTION_SCHEMA}, answer_size bigint", _QUESTION)
         log_schema = f"request_id bigint, {_QUESTION_SCHEMA}, status string, answer_size bigint"
         self.log = self.table("log", log_schema, ["request_id"])
@@ -69,5 +70,5 @@ class RequestService(StreamJob):
         return skew_join(self.names.read(), request, _QUESTION, "left_semi")
 
     def result(self) -> DataFrame:
-        """``(request_id, status, answer_size)``; status is 'answered', 'not_found' or 'rejected'."""
+        """``request_id``, ``status`` ('answered', 'not_found', 'rejected') and ``answer_size``."""
         return self.log.read().drop(*_QUESTION)

@@ -14,7 +14,7 @@ from tests.tangled import write_tangled_tables
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the data set under TEST_DATA_DIR to use")
-    parser.addoption("--tangled", type=int, metavar="SEED", help="use generated hostile data instead")
+    parser.addoption("--tangled", type=int, metavar="SEED", help="generate hostile data instead")
     parser.addoption("--no-broadcast", action="store_true", help="plan as if every table were huge")
 
 

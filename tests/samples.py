@@ -38,7 +38,7 @@ C9 CuG G1; C9 CbG G2; C9 CbG G3; C9 CbG G9  # C9 is not a node
 
 
 def parse(text: str) -> list[tuple]:
-    """Rows ended by ';' or a line break, fields split by spaces; '-' is null, '#' starts a remark."""
+    """Rows end at ';' or a line break and fields at a space; '-' is null, '#' starts a remark."""
     lines = ";".join(line.partition("#")[0] for line in text.splitlines())
     rows = (row.split() for row in lines.split(";") if row.strip())
     return [tuple(None if field == "-" else field for field in row) for row in rows]
@@ -65,7 +65,10 @@ def small_graph(spark: SparkSession, more_nodes: str = "", more_edges: str = "")
 
 def write_delivery(folder: Path, node_text: str = NODES, edge_text: str = EDGES) -> list[str]:
     """Write a node file and an edge file with headers, and return their paths."""
-    files = {"nodes.tsv": f"id name kind; {node_text}", "edges.tsv": f"source metaedge target; {edge_text}"}
+    files = {
+        "nodes.tsv": f"id name kind; {node_text}",
+        "edges.tsv": f"source metaedge target; {edge_text}",
+    }
     for name, text in files.items():
         lines = ("\t".join(field or "" for field in row) for row in parse(text))
         (folder / name).write_text("\n".join(lines))

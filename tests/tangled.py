@@ -16,9 +16,9 @@ from medlattice.plans.workspace import DEFAULT_DISEASE
 from medlattice.sources.tables import SCHEMAS
 from tests.samples import minute
 
-KINDS = {"A": "Anatomy", "C": "Compound", "D": "Disease", "E": "Side Effect", "G": "Gene", "P": "Pathway"}
+KINDS = {kind[0]: kind for kind in "Anatomy Compound Disease Effect Gene Pathway".split()}
 TYPES = "AdG AeG AuG CbG CcE CdG CpD CsC CtD CuG DaG DlA GiG GmP".split()
-ODD_TEXT = [None, "", " x", "x ", "007", "null", "(none)", 'a"b', '"q"', "a\tb", "#\\", "ｚ", "\U0001d538"]
+ODD_TEXT = [None, "", " x", "x ", "007", "null", "(none)", 'a"b', '"q"', "a\tb", "#\\", "ｚ", "𝔸"]
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),
@@ -75,8 +75,11 @@ class _Tangle(random.Random):
         nodes = [self.node() for _ in range(200)] + [(DEFAULT_DISEASE, None, "Disease")]
         nodes += [("lone", "b", "Disease"), ("lone", None, "Anatomy")]
         edges = [self.edge() for _ in range(2500)]
+        edges += [(f"{source} twin", *rest) for source, *rest in edges[:1800] if source == "n3"]
         questions = ["profile", "profile", "candidates", "candidates", "Profile"]
-        requests = [(n, minute(n), minute(n), self.choice(questions), self.id()) for n in range(300)]
+        requests = [
+            (n, minute(n), minute(n), self.choice(questions), self.id()) for n in range(300)
+        ]
         days = [datetime.date(2023, 12, 31), datetime.date(2024, 1, 1)]
         return {
             "graph_nodes": nodes + nodes[:20],

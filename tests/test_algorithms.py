@@ -69,7 +69,8 @@ def test_triangles(links):
 
 
 def test_core_numbers(network):
-    assert dict(rows_of(core_numbers(network).drop("degree"))) == brute_force.core_numbers(NEIGHBOURS)
+    found = dict(rows_of(core_numbers(network).drop("degree")))
+    assert found == brute_force.core_numbers(NEIGHBOURS)
 
 
 def test_core_numbers_of_a_dense_network(spark):
@@ -97,7 +98,8 @@ def test_betweenness_from_all_origins_is_exact(network):
 def test_walk_with_restart(spark, network):
     start = weights = Counter({"t08": 0.5, "x": 0.5})
     for _ in range(7):
-        inflow = {n: sum(weights[m] / len(NEIGHBOURS[m]) for m in NEIGHBOURS[n]) for n in NEIGHBOURS}
+        shares = {node: weights[node] / len(near) for node, near in NEIGHBOURS.items()}
+        inflow = {node: sum(map(shares.get, near)) for node, near in NEIGHBOURS.items()}
         weights = {node: 0.3 * start[node] + 0.7 * inflow[node] for node in NEIGHBOURS}
     found = walk_with_restart(network, id_table(spark, [*start, "loop"]), restart=0.3, steps=7)
     assert dict(rows_of(found.drop("is_seed"))) == pytest.approx(dict(+Counter(weights)))
@@ -115,7 +117,7 @@ def test_pagerank_with_dead_ends_cycles_and_lone_nodes(spark):
 
 def test_components_of_a_long_chain_and_islands(spark):
     chain = [f"c{n:03}" for n in random.Random(1).sample(range(200), 200)]
-    pairs = [*itertools.pairwise(chain), ("y", "x"), ("x", "unlisted"), ("unlisted", "z"), ("z", "z")]
+    pairs = [*itertools.pairwise(chain), ("y", "x"), ("x", "absent"), ("absent", "z"), ("z", "z")]
     found = connected_components(
         id_table(spark, [*chain, "x", "y", "z"]), frame(spark, pairs, "id string, neighbour string")
     )

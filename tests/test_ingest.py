@@ -33,7 +33,7 @@ def test_an_unchecked_load_appends_unless_told_to_overwrite(store, graph, tmp_pa
 
 
 @pytest.mark.parametrize(("more_nodes", "created"), [("", 26), ("C1 alpha Compound", 33)])
-def test_a_checked_load_makes_one_relationship_per_pair_of_ends(store, tmp_path, more_nodes, created):
+def test_a_checked_load_relates_every_pair_of_ends(store, tmp_path, more_nodes, created):
     assert load_checked(store, *write_delivery(tmp_path, NODES + more_nodes)).edges == created
     assert store.checked_graph().edges.count() == created
 
@@ -45,7 +45,7 @@ def test_swapped_files_are_refused_and_store_nothing(store, tmp_path):
 
 
 def test_a_node_feed_is_applied_once_and_keyless_updates_are_set_aside(spark, store, tmp_path):
-    store.nodes.append(nodes(spark, "A a Gene; A twin Gene; B b Gene; C c Gene; C c Gene; - x Gene"))
+    store.nodes.append(nodes(spark, "A a Gene; A z Gene; B b Gene; C c Gene; C c Gene; - x Gene"))
     feed = updates(
         spark,
         "node_updates",
@@ -56,7 +56,8 @@ def test_a_node_feed_is_applied_once_and_keyless_updates_are_set_aside(spark, st
     rejects = str(tmp_path / "rejects")
     assert apply_feed(store.nodes, feed, rejects) == MergeReport(inserted=1, replaced=1, removed=1)
     assert apply_feed(store.nodes, feed, rejects) == MergeReport(0, 0, 0)
-    assert rows_of(store.graph().nodes) == parse("- x Gene; A - Compound; C c Gene; C c Gene; N n Gene")
+    expected = parse("- x Gene; A - Compound; C c Gene; C c Gene; N n Gene")
+    assert rows_of(store.graph().nodes) == expected
     assert rows_of(spark.read.parquet(rejects).select("update_id")) == [(7,)]
 
 
@@ -91,5 +92,5 @@ def test_a_delivery_is_inserted_once(spark, store, tmp_path):
 def test_refreshed_candidates_equal_those_worked_out_afresh(spark, graph, tmp_path, feed):
     table, changes = candidate_table(spark, str(tmp_path)), updates(spark, "edge_updates", feed)
     assert refresh_candidates(table, graph, changes).count() > 0
-    afresh = Regulation.of(Graph(graph.nodes, apply_edge_updates(graph.edges, changes))).candidates()
-    assert rows_of(table.read()) == rows_of(afresh)
+    updated = Graph(graph.nodes, apply_edge_updates(graph.edges, changes))
+    assert rows_of(table.read()) == rows_of(Regulation.of(updated).candidates())

@@ -72,7 +72,7 @@ def test_candidate_rule(spark, more_nodes, more_edges, names):
 
 
 @pytest.mark.parametrize("lookup", [disease_profile_lookup, repurposing_lookup])
-def test_a_lookup_checks_its_id_first_and_pushes_it_into_the_scan(spark, data_dir, lookup, settings):
+def test_a_lookup_checks_its_id_and_pushes_it_into_the_scan(spark, data_dir, lookup, settings):
     with pytest.raises(ValueError, match="empty"):
         lookup(spark, "/no/such/folder", "")
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
@@ -98,7 +98,8 @@ def test_profile_reports_and_rejected_requests(spark, tmp_path):
     asked = ["D2", "D2", "D5", " ", "", None]
     rows = [(n, minute(n), minute(n), "profile", disease) for n, disease in enumerate(asked)]
     requests = frame(spark, rows, SCHEMAS["disease_requests"])
-    answers = answer_requests(small_graph(spark, "D5 - Disease"), requests, "profile", str(tmp_path))
+    graph = small_graph(spark, "D5 - Disease")
+    answers = answer_requests(graph, requests, "profile", str(tmp_path))
     sections = "Palliative Drugs:\n\nCausing Genes:\n\n\nDisease Locations:\n"
     assert rows_of(answers.reports) == [
         (" ", False, "No results found for this disease ID.\n"),

@@ -59,7 +59,8 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark):
 def test_groups_larger_than_a_task_are_numbered_in_slices(spark):
     rows = hot_table(spark, 900, "value")
     numbered = number_rows(rows, ["key"], ["value"], "number", window_rows=10)
-    assert rows_of(numbered) == ordered((n, n, 1) if n % 3 else (0, n, n // 3 + 1) for n in range(900))
+    expected = ordered((n, n, 1) if n % 3 else (0, n, n // 3 + 1) for n in range(900))
+    assert rows_of(numbered) == expected
     overall = number_rows(rows, [], [F.desc("value")], "number").drop("key")
     assert rows_of(overall) == [(n, 900 - n) for n in range(900)]
 
@@ -85,7 +86,8 @@ def test_similar_sets_miss_no_pair(spark, no_broadcast, min_shared, min_similari
         for a, b in itertools.combinations(sets, 2)
     )
     expected = [row for row in everything if row[2] >= min_shared and row[3] >= min_similarity]
-    assert rows_of(similar_sets(as_table(spark, sets, "owner"), min_shared, min_similarity)) == expected
+    found = similar_sets(as_table(spark, sets, "owner"), min_shared, min_similarity)
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize(("min_shared", "min_share"), [(2, 0.0), (3, 0.5)])
@@ -96,7 +98,8 @@ def test_overlapping_sets_miss_no_pair(spark, min_shared, min_share):
         for a, b in itertools.product(left, right)
         if len(left[a] & right[b]) >= max(min_shared, min_share * len(left[a]))
     ]
-    found = overlapping_sets(as_table(spark, left, "a"), as_table(spark, right, "b"), min_shared, min_share)
+    tables = as_table(spark, left, "a"), as_table(spark, right, "b")
+    found = overlapping_sets(*tables, min_shared, min_share)
     assert rows_of(found) == expected
 
 
@@ -109,4 +112,5 @@ def test_shared_members_of_given_pairs(spark):
         as_table(spark, right, "b"),
         ["member"],
     )
-    assert rows_of(found) == ordered((a, b, m) for a, b in pairs for m in left[a] & right.get(b, set()))
+    expected = ordered((a, b, m) for a, b in pairs for m in left[a] & right.get(b, set()))
+    assert rows_of(found) == expected

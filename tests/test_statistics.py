@@ -33,5 +33,6 @@ def exact_tail(hits, draws, marked, universe):
 
 def test_hypergeometric_tail(spark):
     cases = frame(spark, CASES, "hits long, draws long, marked long, universe long")
-    for *case, found in cases.select("*", hypergeometric_tail(*map(F.col, cases.columns))).collect():
+    tails = cases.select("*", hypergeometric_tail(*map(F.col, cases.columns)))
+    for *case, found in tails.collect():
         assert found == pytest.approx(exact_tail(*case), rel=1e-9, abs=0), case

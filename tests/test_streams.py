@@ -58,7 +58,7 @@ JOBS = {
 
 
 def deliver_half(data_dir, inbox, name, half):
-    """Put a random half of a table into the inbox; a feed's second half repeats some of the first."""
+    """Put a random half of a table in the inbox; a feed's second half repeats some of the first."""
     rows = pq.read_table(Path(data_dir, f"{name}.parquet"))
     shuffled = random.Random(name).sample(range(len(rows)), len(rows))
     repeats = shuffled[:40] if half and name != "graph_edges" else []
@@ -135,8 +135,9 @@ def test_an_edge_waits_until_its_node_arrives(spark, graph, tmp_path):
 @pytest.mark.parametrize(("forget_after", "first_hour"), [(None, (2, 1)), ("1 hour", (1, 0))])
 def test_late_updates_correct_their_utc_hour(spark, tmp_path, settings, forget_after, first_hour):
     job = ChangeCounts(spark, str(tmp_path / "job"), forget_after)
+    on_time = "1 5 65 add a T b; 2 600 600 add a T b"
     with settings({"spark.sql.session.timeZone": "Asia/Kolkata"}):
-        job.catch_up(arrive(spark, tmp_path, "edge_updates", "1 5 65 add a T b; 2 600 600 add a T b"))
+        job.catch_up(arrive(spark, tmp_path, "edge_updates", on_time))
         counts = job.catch_up(arrive(spark, tmp_path, "edge_updates", "3 59 700 add a T -"))
     found = rows_of(counts.select("hour_start", "additions", "late"))
     assert found == [(minute(0), *first_hour), (minute(600), 1, 0)]

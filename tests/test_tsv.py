@@ -89,10 +89,10 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
 
 
 def test_a_file_read_by_many_tasks_keeps_its_header_and_line_numbers(spark, tmp_path, settings):
-    lines = ["kind\tid\tname", *(f"Gene\tG{n}\tname {n}" for n in range(500))]
+    lines = ["kind\tid\tname", *(f"Gene\tG{n}\tg {n}" for n in range(500))]
     path = write_files(tmp_path, large=lines)
     with settings({"spark.sql.files.maxPartitionBytes": "1000"}):
-        assert records_at(spark, path) == ordered((f"G{n}", f"name {n}", "Gene") for n in range(500))
+        assert records_at(spark, path) == ordered((f"G{n}", f"g {n}", "Gene") for n in range(500))
         assert rows_of(archive_files(spark, path).drop("file_id")) == list(enumerate(lines, 1))
 
 
@@ -146,7 +146,7 @@ def test_audit_lists_problems_in_order_and_skips_refused_files(spark):
 def test_load_counts_multiply_repeated_nodes(spark):
     header = "source\tmetaedge\ttarget"
     nodes = archive(spark, [HEADER, "A\ta\tGene", "", "B\tb\tGene"], [HEADER, "A\ta\tGene"])
-    edges = archive(spark, [header, "A\tGiG\tA", "A\tGiG\tB", "A\t\tB", "A\tGiG\tZ"], ["source", "A"])
+    edges = archive(spark, [header, "A\tT\tA", "A\tT\tB", "A\t\tB", "A\tT\tZ"], ["source", "A"])
     assert rows_of(load_counts(nodes, edges)) == [
         ("edges", 1, 5, 4, 6, 2),
         ("edges", 2, 2, 0, 0, 0),
