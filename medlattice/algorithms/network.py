@@ -34,7 +34,7 @@ class Network:
     Links are packed into adjacency rows of bounded size, partitioned and cached, so a step shuffles
     only state and combined messages. A hub's rows lie in different partitions and each gets a copy
     of its state. The cache rests on a written copy and is rebuilt from it if an executor is lost.
-    Use as a context manager, which releases the cache.
+    Use as a context manager, which releases both.
     """
 
     def __init__(self, links: DataFrame, neighbours_per_piece: int = NEIGHBOURS_PER_PIECE):
@@ -50,13 +50,16 @@ class Network:
             pieces = F.ceil(F.col("degree") / neighbours_per_piece)
             hubs = materialize(self.degrees.where(is_hub).withColumn("pieces", pieces))
             piece = F.pmod(F.xxhash64("neighbour"), F.coalesce("pieces", F.lit(1)))
-            stored = Snapshot(skew_join(stored.rows, hubs, "id", "left").withColumn("piece", piece))
+            whole = stored
+            stored = Snapshot(skew_join(whole.rows, hubs, "id", "left").withColumn("piece", piece))
+            whole.discard()
             self._hubs, self._keys = hubs.drop("degree"), ["id", "piece"]
             degree = F.coalesce(F.max("degree"), degree)
 
         wanted = max(self._caller.sparkContext.defaultParallelism, stored.count // _LINKS_PER_TASK)
         tasks = min(wanted, shuffle_partitions(self._caller))
         settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": str(tasks)}
+        self._stored = stored
         self._adjacency = (
             stored.read_in(tuned_session(self._caller, settings))
             .repartition(tasks, *self._keys)
@@ -71,6 +74,7 @@ class Network:
 
     def __exit__(self, *error) -> None:
         self._adjacency.unpersist()
+        self._stored.discard()
 
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
         """Copy every state row to its id, and to the id's neighbours where ``active`` (SQL) holds.

@@ -1,6 +1,8 @@
 """Exact short distances between given pairs of node sets, in a network with hubs."""
 
 import math
+from functools import reduce
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,40 +23,46 @@ def set_distances(
 
     Stepping through a hub would put most of the network into most balls. So balls stop at hubs,
     each hub is searched from once, and every set learns its distance to each hub instead. A node is
-    a hub if pairing its neighbours would cost more than that one search. The last and dearest step
-    is taken only for the pairs that are still undecided.
+    a hub if pairing its neighbours would cost more than that one search. The two sides grow in
+    turn, each time only for the pairs that are still undecided.
     """
     if radius < 1:
         raise ValueError("radius must be at least 1")
-    left_owner, right_owner = owners = [left.columns[0], right.columns[0]]
+    sides = {left.columns[0]: left, right.columns[0]: right}
+    owners = list(sides)
     stored = Snapshot(links)
     degrees = stored.rows.groupBy("id").count()
     hubs = materialize(degrees.where(F.col("count") > math.isqrt(stored.count)).select("id"))
     ordinary_links = skew_join(stored.rows, hubs, "id", "left_anti")
     around_hubs = _grow(_centres(hubs.select("id", "id")), stored.rows, radius)
 
-    def surroundings(sets: DataFrame, steps: int) -> DataFrame:
-        centres = _centres(restrict(sets, sets.columns[0], pairs.select(sets.columns[0])))
+    def first_balls(sets: DataFrame, owner: str) -> DataFrame:
+        centres = _centres(restrict(sets, owner, pairs.select(owner)))
         to_hubs = skew_join(centres.drop("hops"), around_hubs.toDF("hub", "id", "hops"), "id")
-        near = _grow(centres, ordinary_links, steps)
-        return materialize(_nearest(near.union(to_hubs.select("owner", "hub", "hops"))))
-
-    def meet(chosen: DataFrame, left_balls: DataFrame, right_balls: DataFrame) -> DataFrame:
-        met = shared_members(
-            chosen,
-            left_balls.toDF(left_owner, "id", "left_hops"),
-            right_balls.toDF(right_owner, "id", "right_hops"),
-            ["id"],
-        )
-        hops = F.min(F.col("left_hops") + F.col("right_hops")).alias("hops")
-        return met.groupBy(*owners).agg(hops).where(F.col("hops") <= radius)
-
-    left_balls = surroundings(left, (radius - 1) // 2)
-    right_balls = surroundings(right, radius // 2)
-    decided = materialize(meet(pairs, left_balls, right_balls))
-    undecided = materialize(pairs.join(decided, owners, "left_anti"))
-    wider = _grow(restrict(left_balls, "owner", undecided.select(left_owner)), ordinary_links, 1)
-    return pairs.join(decided.union(meet(undecided, wider, right_balls)), owners, "left")
+        return materialize(_nearest(centres.union(to_hubs.select("owner", "hub", "hops"))))
+
+    balls = {owner: first_balls(sets, owner) for owner, sets in sides.items()}
+    undecided, decided = pairs, []
+    for owner, sets in sides.items():
+        undecided = restrict(undecided, owner, sets.select(owner))
+    for grown, owner in zip(range(1, radius + 1), cycle(owners)):
+        needed = restrict(balls[owner], "owner", undecided.select(owner))
+        balls[owner] = _grow(needed, ordinary_links, 1)
+        # All routes of up to ``grown`` links are seen, so one a link longer is shortest too.
+        is_shortest = F.col("hops") <= min(radius, grown + 1)
+        met = _meet(undecided, balls).where(is_shortest)
+        outcome = materialize(undecided.join(met, owners, "left"))
+        decided.append(outcome.where(F.isnotnull("hops")))
+        undecided = outcome.where(F.isnull("hops")).drop("hops")
+    return pairs.join(reduce(DataFrame.union, decided), owners, "left")
+
+
+def _meet(pairs: DataFrame, balls: dict[str, DataFrame]) -> DataFrame:
+    """``hops``: the shortest route through a node that lies in both balls of a pair."""
+    left, right = (rows.toDF(owner, "id", f"{owner}_hops") for owner, rows in balls.items())
+    length = F.col(left.columns[-1]) + F.col(right.columns[-1])
+    met = shared_members(pairs, left, right, ["id"])
+    return met.groupBy(*balls).agg(F.min(length).alias("hops"))
 
 
 def _centres(sets: DataFrame) -> DataFrame:

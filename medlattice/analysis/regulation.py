@@ -38,11 +38,9 @@ _EFFECT = ["gene_id", "up"]
 Aggregate = Callable[[str], Column]
 
 
-def compound_effects(graph: Graph) -> DataFrame:
-    """Distinct ``(compound_id, gene_id, up)``: which way compounds push genes."""
-    regulating = hop(graph, COMPOUND, REGULATES, GENE)
-    effects = regulating.select("source", "target", has_type(UPREGULATES))
-    return effects.toDF("compound_id", *_EFFECT)
+def _sites(graph: Graph, diseases: Ids) -> DataFrame:
+    located = hop(graph, DISEASE, LOCALIZES, ANATOMY, sources=diseases)
+    return located.select("source", "target").toDF("disease_id", "anatomy_id")
 
 
 @dataclass(frozen=True)
@@ -61,17 +59,19 @@ class Regulation:
 
     @classmethod
     def of(cls, graph: Graph, diseases: Ids = None) -> "Regulation":
-        """The pattern for some or all diseases; a selection is applied before anything fans out."""
-        located = hop(graph, DISEASE, LOCALIZES, ANATOMY, sources=diseases)
-        sites = located.select("source", "target").toDF("disease_id", "anatomy_id")
+        """The pattern for all diseases, or the part of it that can be reached from some."""
+        sites = _sites(graph, diseases)
         anatomies = None if diseases is None else sites.select("anatomy_id")
-        regulating = hop(graph, ANATOMY, ANATOMY_REGULATES, GENE, sources=anatomies)
-        needs = regulating.select("source", "target", has_type(ANATOMY_DOWNREGULATES))
+        states = hop(graph, ANATOMY, ANATOMY_REGULATES, GENE, sources=anatomies)
+        genes = None if diseases is None else states.select("target")
+        pushes = hop(graph, COMPOUND, REGULATES, GENE, targets=genes)
+        needs = states.select("source", "target", has_type(ANATOMY_DOWNREGULATES))
+        effects = pushes.select("source", "target", has_type(UPREGULATES))
         treatments = ends(graph.edges, TREATS, "compound_id", "disease_id").select(*PAIR)
         return cls(
             sites,
             needs.toDF("anatomy_id", *_EFFECT),
-            compound_effects(graph),
+            effects.toDF("compound_id", *_EFFECT),
             restrict(treatments, "disease_id", diseases).distinct(),
         )
 
@@ -169,10 +169,10 @@ def _is_aligned() -> Column:
 
 def gene_signatures(graph: Graph, diseases: Ids = None) -> DataFrame:
     """The genes that each disease's anatomies reach by any edge, and how they regulate them."""
-    located = hop(graph, DISEASE, LOCALIZES, ANATOMY, sources=diseases)
-    sites = located.select("source", "target").toDF("disease_id", "anatomy_id")
+    sites = _sites(graph, diseases)
+    anatomies = None if diseases is None else sites.select("anatomy_id")
     reached = (
-        hop(graph, ANATOMY, None, GENE, sources=sites.select("anatomy_id"))
+        hop(graph, ANATOMY, None, GENE, sources=anatomies)
         .groupBy(F.col("source").alias("anatomy_id"), F.col("target").alias("gene_id"))
         .agg(
             F.bool_or(has_type(ANATOMY_UPREGULATES)).alias("up"),

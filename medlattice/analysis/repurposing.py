@@ -37,7 +37,8 @@ def candidate_names(graph: Graph, diseases: Ids = None) -> DataFrame:
     """
     regulation = Regulation.of(graph, diseases)
     candidates = regulation.untried(regulation.leads())
-    names = of_kind(graph.nodes, COMPOUND).select("id", "name").distinct()
+    reached = None if diseases is None else regulation.effects.select("compound_id")
+    names = of_kind(graph.nodes, COMPOUND, reached).select("id", "name").distinct()
     named = with_name(candidates, "compound_id", names, "compound", "inner")
     return named.select("disease_id", "compound").distinct()
 

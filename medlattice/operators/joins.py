@@ -6,12 +6,16 @@ the *output* for one key is huge, which nothing sees in time (``fanout_join``).
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.scratch import materialize
 from medlattice.session import shuffle_partitions
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 # Rows per side of one tile of a many-to-many join: a tile yields about a million rows at most.
 TILE_ROWS = 1024
 
@@ -20,29 +24,46 @@ def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """A selection from a table, written out if need be so that joins learn how small it is.
+
+    The planner takes a filtered table to be as large as the whole.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
+def _matching(other: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Cut a large table down to the keys of a small one while it is scanned, before any shuffle."""
+    if fits_broadcast(other) or not fits_broadcast(rows):
+        return other
+    return other.join(rows.select(*keys), keys, "left_semi").select(*other.columns)
+
+
 def skew_join(
-    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
     """An equi-join in which a hot key of ``rows`` is split over many tasks.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle and no later step relies on the join's partitioning. Joining to an aggregate, or
     aggregating afterwards, silently breaks those conditions. Adding a hash of the key to the key
-    restores both without changing the result, and small sides are still broadcast.
+    restores both without changing the result. If either side is small, the large one is not
+    shuffled whole.
     """
     keys = _as_list(on)
     route = F.hash(*keys).alias("_route")
+    other = _matching(other, rows, keys)
     joined = rows.select("*", route).join(other.select("*", route), [*keys, "_route"], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_route")]
     return joined.select(*rows.columns, *added)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal distinct rows evenly over all tasks, ahead of work that multiplies them."""
     # By the columns themselves it would merge with the shuffle before and be coalesced with it.
@@ -61,9 +82,9 @@ def fanout_join(
     """
     keys = _as_list(on)
     if fits_broadcast(right):
-        return spread(left).join(F.broadcast(right), keys)
+        return spread(_matching(left, right, keys)).join(F.broadcast(right), keys)
     if fits_broadcast(left):
-        return F.broadcast(left).join(spread(right), keys)
+        return F.broadcast(left).join(spread(_matching(right, left, keys)), keys)
 
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))

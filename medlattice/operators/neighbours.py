@@ -10,7 +10,15 @@ from medlattice.functions.arrays import or_empty, sorted_list
 from medlattice.graph import EDGE_COLUMNS, Graph
 from medlattice.operators.edges import complete_edges, has_type, reverse
 from medlattice.operators.joins import skew_join
-from medlattice.operators.nodes import Ids, of_kind, restrict, smallest_names, with_name
+from medlattice.operators.nodes import (
+    Ids,
+    having_kind,
+    narrow,
+    of_kind,
+    restrict,
+    smallest_names,
+    with_name,
+)
 
 
 @dataclass(frozen=True)
@@ -36,8 +44,8 @@ def neighbour_names(graph: Graph, kind: str, facets: Sequence[Facet], ids: Ids =
     Neighbours may be of any kind; those without a node row or a name add nothing. This form has no
     row that grows with a degree, so prefer it where a single node may have millions of neighbours.
     """
-    subjects = of_kind(graph.nodes, kind, ids).select("id")
-    links = restrict(facet_links(graph.edges, facets), "id", subjects)
+    links = narrow(facet_links(graph.edges, facets), "id", ids)
+    links = having_kind(links, "id", graph.nodes, kind)
     names = graph.nodes.where(F.isnotnull("name")).select("id", "name").distinct()
     return with_name(links, "neighbour", names, "name", "inner").drop("neighbour").distinct()
 

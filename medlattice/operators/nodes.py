@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlattice.graph import NODE_COLUMNS
-from medlattice.operators.joins import fits_broadcast, skew_join
+from medlattice.operators.joins import JoinType, fits_broadcast, measured, skew_join
 
 # Which ids a question is about: one id, a short list, a one-column table, or None for all.
 Ids = str | Sequence[str] | DataFrame | None
@@ -38,6 +38,14 @@ def restrict(rows: DataFrame, column: str, ids: Ids) -> DataFrame:
     return rows.where(F.col(column).isin(checked_ids(ids)))
 
 
+def narrow(rows: DataFrame, column: str, ids: Ids) -> DataFrame:
+    """Like ``restrict``, for a selection that further joins start from.
+
+    Once they know that it is small, they scan the large tables instead of shuffling them.
+    """
+    return rows if ids is None else measured(restrict(rows, column, ids))
+
+
 def of_kind(nodes: DataFrame, kind: str | None, ids: Ids = None) -> DataFrame:
     """The node rows of one kind (of any if ``kind`` is None) that have an id among ``ids``."""
     chosen = restrict(nodes, "id", ids).where(F.isnotnull("id"))
@@ -55,7 +63,7 @@ def smallest_names(nodes: DataFrame, kind: str | None = None, ids: Ids = None) -
 
 
 def with_name(
-    rows: DataFrame, column: str, names: DataFrame, alias: str, how: str = "left"
+    rows: DataFrame, column: str, names: DataFrame, alias: str, how: JoinType = "left"
 ) -> DataFrame:
     """Add as ``alias`` the name that ``names`` ``(id, name)`` gives to the id in ``column``."""
     return skew_join(rows, names.select("id", "name").toDF(column, alias), column, how)

@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame
 
 from medlattice.graph import EDGE_COLUMNS, Graph
 from medlattice.operators.edges import Types, complete_edges
-from medlattice.operators.nodes import Ids, of_kind, restrict, smallest_names, with_name
+from medlattice.operators.nodes import Ids, having_kind, narrow, smallest_names, with_name
 
 
 def hop(
-    graph: Graph, source_kind: str, types: Types | None, target_kind: str, sources: Ids = None
+    graph: Graph,
+    source_kind: str,
+    types: Types | None,
+    target_kind: str,
+    sources: Ids = None,
+    targets: Ids = None,
 ) -> DataFrame:
     """The distinct edges of the given types (or any) that lead from one kind of node to another."""
     edges = complete_edges(graph.edges, types).select(*EDGE_COLUMNS)
-    edges = restrict(edges, "source", of_kind(graph.nodes, source_kind, sources).select("id"))
-    return restrict(edges, "target", of_kind(graph.nodes, target_kind).select("id")).distinct()
+    edges = narrow(narrow(edges, "source", sources), "target", targets)
+    edges = having_kind(edges, "source", graph.nodes, source_kind)
+    return having_kind(edges, "target", graph.nodes, target_kind).distinct()
 
 
 def named_hop(graph: Graph, source_kind: str, types: Types | None, target_kind: str) -> DataFrame:

@@ -21,7 +21,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     filesystem, path = _resolve(spark, folder)
     if not filesystem.exists(path):
         return []
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path))
+    # Joined in the JVM: fetching the names one by one would take several calls for each.
+    entries = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

@@ -18,8 +18,11 @@ from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS, Graph
 from medlattice.sources.filesystem import FreshFolder, create_marker, list_names
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 
-# A table is rewritten as one commit when reading it would take more commits than this.
-MAX_LIVE_COMMITS = 200
+# A table is rewritten as one commit when reading it has to apply more upserts than this.
+MAX_LIVE_UPSERTS = 200
+
+# Over how many tasks the rows of one folder are dealt before their size is looked at.
+_WRITERS_PER_FOLDER = 4
 
 # Values that are safe as a folder name: short, printable, and not ending in a space or a dot.
 _FOLDER_NAME = r"\A[A-Za-z0-9][ -~]{0,59}(?<![ .])\z"
@@ -75,12 +78,19 @@ class Table:
         """
         if not self.keys:
             raise ValueError("only a table with keys can take an upsert")
-        return self._commit(rows, "upsert", tag)
+        count = self._commit(rows, "upsert", tag)
+        if sum(commit.action == "upsert" for commit in _live(self._commits())) > MAX_LIVE_UPSERTS:
+            self.consolidate()
+        return count
 
     def replace(self, rows: DataFrame, tag: str = "") -> int:
         """Make ``rows``, which may be derived from this table, its whole content."""
         return self._commit(rows, "replace", tag)
 
+    def consolidate(self) -> None:
+        """Rewrite the table as one commit with the same rows, which makes reading it cheaper."""
+        self.replace(self.read(with_removals=True))
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the owner's retention policy to clear."""
         used = {f"commit={commit.name}" for commit in _live(self._commits())}
@@ -106,8 +116,6 @@ class Table:
             folder.discard()
             return 0
         create_marker(self.spark, f"{self.path}/_commits/{number}{folder.token}_{action}_{tag}")
-        if action != "replace" and len(_live(commits)) >= MAX_LIVE_COMMITS:
-            self.replace(self.read(with_removals=True))
         return count
 
     def _conform(self, rows: DataFrame) -> list[Column]:
@@ -129,7 +137,9 @@ class Table:
             fits = value.rlike(_FOLDER_NAME)
             filed = {self.divided_by: F.when(fits, value), "unfiled": F.when(~fits, value)}
             # Rebalancing gathers rare values into few files and splits frequent ones over many.
-            rows = rows.withColumns(filed).hint("rebalance", self.divided_by)
+            writer = F.pmod(F.xxhash64(*division, *self.keys), _WRITERS_PER_FOLDER)
+            rows = rows.withColumns({**filed, "writer": writer})
+            rows = rows.hint("rebalance", self.divided_by, "writer").drop("writer")
         if division or self.keys:
             rows = rows.sortWithinPartitions(*division, *self.keys)
         written = Observation()

@@ -45,6 +45,15 @@ def test_the_product_of_a_hot_key_is_spread_over_all_tasks(spark, settings, broa
         assert rows_of(joined) == rows_of(left.join(right, "key"))
 
 
+def test_a_large_table_is_cut_down_to_few_keys_before_its_shuffle(spark, settings):
+    few = hot_table(spark, 5, "asked")
+    large = hot_table(spark, 10_000, "value").groupBy("key").count()
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = skew_join(few, large, "key", "left")
+        assert "LeftSemi" in executed_plan(joined).partition("partial_count")[2]
+        assert rows_of(joined) == rows_of(few.join(large, "key", "left"))
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

@@ -74,8 +74,8 @@ def test_a_filter_on_the_type_prunes_folders(spark, graph, tmp_path):
     assert scans and all("CtD" in scan.partition("PartitionFilters")[2] for scan in scans)
 
 
-def test_many_commits_are_folded_into_one(spark, table, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LIVE_COMMITS", 2)
+def test_many_upserts_are_folded_into_one(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MAX_LIVE_UPSERTS", 2)
     for name in "abc":
         table.upsert(nodes(spark, f"A {name} Gene; {name} {name} Gene"), tag=name)
     assert len(table.unused_folders()) == 3
