@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.algorithms.numbering import number_ids, numbered_links
@@ -36,7 +36,7 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node):
+    def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(str(seed)))
 
     first_neighbour = F.min_by("neighbour", priority("neighbour"))

@@ -18,36 +18,7 @@ def pagerank(
     score over all nodes. That only rescales the solution, so it is left out of the iteration: every
     node emits one unit, the damped ``flow`` is followed and summed into ``total``, and the totals
     are normalised at the end. No step needs a global sum.
-
-    The stopping rule is a proof, not a heuristic: if no node gained more than q times as much in
-    the last few steps as in as many before, that holds for ever, and a geometric series bounds
-    what each node has still to gain.
     """
-    inflow = F.sum(received(F.col("flow") / F.col("sender_degree")))
-    next_state = [
-        F.coalesce(damping * inflow, F.lit(0.0)).alias("flow"),
-        (own("gain") + own("flow")).alias("gain"),
-        own("earlier_gain").alias("earlier_gain"),
-        (own("total") + own("flow")).alias("total"),
-    ]
-
-    def step(state: DataFrame) -> DataFrame:
-        return network.send(state).groupBy("id").agg(*next_state)
-
-    def next_steps(state: DataFrame) -> Snapshot:
-        return network.advance(
-            state.withColumns({"earlier_gain": F.col("gain"), "gain": F.lit(0.0)}),
-            step,
-            STEPS_PER_SNAPSHOT,
-            decay=F.max(F.try_divide("gain", "earlier_gain")),
-            growth=F.max(F.col("gain") / F.col("total")),
-            mass=F.sum("total"),
-        )
-
-    def is_close(snapshot: Snapshot) -> bool:
-        decay, growth = snapshot.metrics["decay"], snapshot.metrics["growth"]
-        return decay is not None and growth * decay <= tolerance * (1 - decay)
-
     numbers = number_ids(ids)
     start = numbers.select(
         F.col("number").alias("id"),
@@ -56,15 +27,44 @@ def pagerank(
         F.lit(0.0).alias("total"),
     )
     with Network(numbered_links(links, numbers).distinct()) as network:
-        latest = next_steps(start)
-        while latest.count and not is_close(latest):
-            previous, latest = latest, next_steps(latest.rows)
+        latest = _follow_flow(network, start, damping)
+        while latest.count and not _is_within(latest, tolerance):
+            previous, latest = latest, _follow_flow(network, latest.rows, damping)
             previous.discard()
     score = F.col("total") / F.lit(latest.metrics["mass"])
     totals = latest.rows.select(F.col("id").alias("number"), score.alias("score"))
     return numbers.join(totals, "number").select("id", "score")
 
 
+def _follow_flow(network: Network, state: DataFrame, damping: float) -> Snapshot:
+    """A few more steps; ``gain`` is what they add to each total, ``earlier_gain`` the last gain."""
+    inflow = F.sum(received(F.col("flow") / F.col("sender_degree")))
+    next_state = [
+        F.coalesce(damping * inflow, F.lit(0.0)).alias("flow"),
+        (own("gain") + own("flow")).alias("gain"),
+        own("earlier_gain").alias("earlier_gain"),
+        (own("total") + own("flow")).alias("total"),
+    ]
+    return network.advance(
+        state.withColumns({"earlier_gain": F.col("gain"), "gain": F.lit(0.0)}),
+        lambda rows: network.send(rows).groupBy("id").agg(*next_state),
+        STEPS_PER_SNAPSHOT,
+        decay=F.max(F.try_divide("gain", "earlier_gain")),
+        growth=F.max(F.col("gain") / F.col("total")),
+        mass=F.sum("total"),
+    )
+
+
+def _is_within(progress: Snapshot, tolerance: float) -> bool:
+    """Whether no total can still grow by more than ``tolerance`` of itself.
+
+    If no node gained more than ``decay`` times its earlier gain, that holds for all later gains as
+    well, so a geometric series bounds what is yet to come.
+    """
+    decay, growth = progress.metrics["decay"], progress.metrics["growth"]
+    return decay is not None and growth * decay <= tolerance * (1 - decay)
+
+
 def walk_with_restart(network: Network, seeds: DataFrame, restart: float, steps: int) -> DataFrame:
     """``(id, is_seed, score)`` for every node that weight from the seeds reaches in ``steps``.
 

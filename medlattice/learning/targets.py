@@ -21,7 +21,6 @@ from medlattice.operators.edges import ends
 from medlattice.operators.joins import fanout_join, skew_join
 from medlattice.operators.nodes import restrict
 from medlattice.operators.ranking import number_rows, top_k_per_group
-from medlattice.operators.sets import set_sizes
 from medlattice.scratch import Snapshot, materialize
 from medlattice.sources.results import publish
 from medlattice.vocabulary import REGULATES
@@ -29,6 +28,7 @@ from medlattice.vocabulary import REGULATES
 log = logging.getLogger(__name__)
 
 _BINDING = ["compound_id", "gene_id"]
+_PATTERN = ["regulated", "partners", "breadth"]
 
 # A pattern's rate is drawn towards the gene's overall share with the weight of this many pairs.
 _PRIOR_PAIRS = 20
@@ -46,39 +46,21 @@ class Recommendations:
 def recommend_targets(edges: DataFrame, k: int = 10) -> Recommendations:
     """For every compound with a binding, the ``k`` likeliest of the bound genes that it lacks."""
     known = materialize(bindings(edges))
-    compounds = Snapshot(set_sizes(known, "targets"))
-    binders = set_sizes(known.select("gene_id"), "binders")
+    # So far down the most-bound genes there are k that the compound lacks.
+    compounds = Snapshot(known.groupBy("compound_id").agg((F.count("*") + k).alias("depth")))
+    binders = known.groupBy("gene_id").agg(F.count("*").alias("binders"))
     genes = materialize(number_rows(binders, [], [F.desc("binders"), "gene_id"], "rank"))
-
-    ranks = F.explode(F.sequence(F.lit(1), F.col("targets") + k)).alias("rank")
-    popular = skew_join(compounds.rows.select("compound_id", ranks), genes, "rank")
-    rising = materialize(uphill(gene_links(edges))).toDF("target", "gene_id")
-    regulated = ends(edges, REGULATES, *_BINDING)
-    clues = {
-        "known": known,
-        "popular": popular,
-        "partner": fanout_join(known.toDF("compound_id", "target"), rising, "target"),
-        "regulated": restrict(regulated, "compound_id", compounds.rows.select("compound_id")),
-    }
-    tagged = (rows.select(*_BINDING, F.lit(clue).alias("clue")) for clue, rows in clues.items())
-    tallies = (F.count_if(F.col("clue") == clue).alias(clue) for clue in clues)
-    counted = reduce(DataFrame.union, tagged).groupBy(*_BINDING).agg(*tallies)
-    pattern = {
-        "regulated": F.col("regulated") > 0,
-        "partner": F.ceil(F.log2(F.col("partner") + 1)),
-        "breadth": F.floor(F.log2("binders")),
-    }
-    pool = materialize(skew_join(counted, genes, "gene_id").withColumns(pattern))
+    pool = materialize(_with_patterns(edges, known, compounds.rows, genes))
 
     rates = (
-        pool.where(F.col("regulated") | (F.col("partner") > 0))
-        .groupBy(*pattern)
-        .agg(F.sum("known").alias("hits"), F.count("*").alias("pairs"))
+        pool.where(F.col("regulated") | (F.col("partners") > 0))
+        .groupBy(*_PATTERN)
+        .agg(F.count_if("known").alias("hits"), F.count("*").alias("pairs"))
     )
     share = F.col("binders") / compounds.count
     rate = (F.col("hits") + _PRIOR_PAIRS * share) / (F.col("pairs") + _PRIOR_PAIRS)
-    unknown = pool.where(F.col("known") == 0)
-    rated = skew_join(unknown, rates, list(pattern), "left")
+    unknown = pool.where(~F.col("known"))
+    rated = skew_join(unknown, rates, _PATTERN, "left")
     scored = rated.withColumn("score", F.greatest(rate, share))
     learned = top_k_per_group(scored, ["compound_id"], [F.desc("score"), "rank"], k)
     return Recommendations(
@@ -88,6 +70,33 @@ def recommend_targets(edges: DataFrame, k: int = 10) -> Recommendations:
     )
 
 
+def _with_patterns(
+    edges: DataFrame, known: DataFrame, compounds: DataFrame, genes: DataFrame
+) -> DataFrame:
+    """The pairs worth scoring, with their pattern; its counts are coarsened to powers of two."""
+    ranks = F.explode(F.sequence(F.lit(1), "depth")).alias("rank")
+    rising = materialize(uphill(gene_links(edges))).toDF("target", "gene_id")
+    regulated = ends(edges, REGULATES, *_BINDING)
+    clues = {
+        "known": known,
+        "popular": skew_join(compounds.select("compound_id", ranks), genes, "rank"),
+        "partners": fanout_join(known.toDF("compound_id", "target"), rising, "target"),
+        "regulated": restrict(regulated, "compound_id", compounds.select("compound_id")),
+    }
+    tagged = (rows.select(*_BINDING, F.lit(clue).alias("clue")) for clue, rows in clues.items())
+    tallies = (F.count_if(F.col("clue") == clue).alias(clue) for clue in clues)
+    counted = reduce(DataFrame.union, tagged).groupBy(*_BINDING).agg(*tallies)
+    return skew_join(counted, genes, "gene_id").select(
+        *_BINDING,
+        "binders",
+        "rank",
+        (F.col("known") > 0).alias("known"),
+        (F.col("regulated") > 0).alias("regulated"),
+        F.ceil(F.log2(F.col("partners") + 1)).alias("partners"),
+        F.floor(F.log2("binders")).alias("breadth"),
+    )
+
+
 def later_bindings_found(lists: Recommendations, updates: DataFrame) -> DataFrame:
     """One row: the new bindings in a feed, and the shares that model and baseline foresaw."""
     later = bindings(updates.where(~F.col("is_removal"))).join(lists.known, _BINDING, "left_anti")

@@ -24,7 +24,7 @@ def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     sibling = spark.newSession()
     defaults = sibling.conf.getAll
     for key, value in {**spark.conf.getAll, **settings}.items():
-        if value != defaults.get(key):
+        if value != defaults.get(key) and sibling.conf.isModifiable(key):
             sibling.conf.set(key, value)
     return sibling
 

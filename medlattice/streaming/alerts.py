@@ -27,7 +27,7 @@ class CandidateAlerts(StreamJob):
         self.alerts = self.table("alerts", schema, PAIR)
 
     def seed(self) -> None:
-        self.regulation = Regulation.of(self.graph).materialized()
+        self.regulation = self.regulation.materialized()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return complete_edges(stream.where(~F.col("is_removal")), REGULATES).select(

@@ -23,6 +23,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # A batch that is read more than once is written out first, so that Spark's state advances once
+    # and joins to large tables see how small the batch is.
+    rereads_batch = True
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -70,10 +74,8 @@ class StreamJob(ABC):
         # The query id belongs to the checkpoint, so other streams can write to the same tables.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            # Written once, so that state advances once and joins see the batch's true size.
-            written = Snapshot(batch, self.spark)
-            if written.count:
-                self.process(written.rows, f"{query_id}-{batch_id}")
+            rows = Snapshot(batch, self.spark).rows if self.rereads_batch else batch
+            self.process(rows, f"{query_id}-{batch_id}")
 
 
 def keep_earliest(table: Table, rows: DataFrame, time: str) -> None:

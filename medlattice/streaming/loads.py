@@ -11,7 +11,6 @@ from medlattice.operators.edges import complete_edges, is_complete
 from medlattice.operators.joins import skew_join
 from medlattice.operators.nodes import resolve_endpoints, restrict
 from medlattice.scratch import materialize
-from medlattice.sources.results import publish
 from medlattice.sources.store import GraphStore
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA, stream_files
 from medlattice.streaming.job import StreamJob, keep_earliest
@@ -21,10 +20,10 @@ log = logging.getLogger(__name__)
 
 def in_batches(edges: DataFrame, folder: str, batches: int) -> DataFrame:
     """A table of edges as a stream of about so many batches, by way of files in a new folder."""
-    if len(edges.inputFiles()) < batches:
-        edges = edges.repartition(max(batches, edges.rdd.getNumPartitions()))
-    files = len(publish(edges.select(*EDGE_COLUMNS), folder).inputFiles())
-    return stream_files(edges.sparkSession, folder, EDGE_SCHEMA, math.ceil(files / batches))
+    spark, rows_per_batch = edges.sparkSession, math.ceil(edges.count() / batches)
+    edges.select(*EDGE_COLUMNS).write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
+    files = len(spark.read.schema(EDGE_SCHEMA).parquet(folder).inputFiles())
+    return stream_files(spark, folder, EDGE_SCHEMA, math.ceil(files / batches))
 
 
 class BatchedEdgeLoad(StreamJob):
@@ -34,6 +33,8 @@ class BatchedEdgeLoad(StreamJob):
     ``created`` counts the relationships that this run has stored.
     """
 
+    rereads_batch = False
+
     def __init__(self, store: GraphStore, path: str):
         super().__init__(store.spark, path)
         self.store = store
