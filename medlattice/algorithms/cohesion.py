@@ -1,14 +1,14 @@
 """How tightly the nodes of an undirected network hold together: triangles, cores and modules."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medlattice.algorithms.network import STEPS_PER_SNAPSHOT, Network, Step, own, received, uphill
+from medlattice.algorithms.network import Network, Step, own, received, uphill
 from medlattice.operators.sets import shared_members
 from medlattice.scratch import materialize
 
 # While no estimate of a core number is above this, neighbours are counted in one column per level.
-_COUNTED_LEVELS = 32
+_COUNTED_LEVELS = 64
 
 _FULL_VOTE = 1_000_000
 
@@ -39,43 +39,58 @@ def core_numbers(network: Network) -> DataFrame:
     neighbours claim at least k. Claims are tallied on the map side, so a hub never receives one row
     per link.
     """
-    metrics = {"lowered": F.count_if("lowered"), "highest": F.max("estimate")}
-    start = network.degrees.withColumnRenamed("degree", "estimate")
-    latest = network.advance(start, _lower_by_ranking(network), 2, **metrics)
-    while latest.metrics["lowered"]:
-        highest, previous = latest.metrics["highest"], latest
-        few_levels = highest <= _COUNTED_LEVELS
-        step = _lower_by_counting(network, highest) if few_levels else _lower_by_ranking(network)
-        latest = network.advance(previous.rows, step, STEPS_PER_SNAPSHOT, **metrics)
-        previous.discard()
+    metrics = {
+        "lowered": F.count_if(F.col("estimate") < F.col("announced")),
+        "highest": F.max("estimate"),
+    }
+    by_ranking = _lower_by_ranking(network)
+    latest = network.advance(network.degrees.toDF("id", "estimate"), by_ranking, 2, **metrics)
+    progress = network.iterate(latest.rows, by_ranking, **metrics)
+    while latest.metrics["lowered"] and latest.metrics["highest"] > _COUNTED_LEVELS:
+        latest = next(progress)
+    if latest.metrics["lowered"]:
+        levels = range(1, latest.metrics["highest"] + 1)
+        nothing_heard = dict.fromkeys(["announced", *(f"claims_{k}" for k in levels)], F.lit(0))
+        start = latest.rows.withColumns(nothing_heard)
+        progress = network.iterate(start, _lower_by_counting(network, levels), **metrics)
+        latest = next(snapshot for snapshot in progress if not snapshot.metrics["lowered"])
     cores = latest.rows.select("id", F.col("estimate").cast("int").alias("core_number"))
     return network.degrees.join(cores, "id")
 
 
-def _lowered_to(estimate: Column) -> list[Column]:
-    return [estimate.alias("estimate"), (estimate < own("estimate")).alias("lowered")]
-
-
 def _lower_by_ranking(network: Network) -> Step:
-    """A step for estimates of any size: tally the claims per value, then rank the few tallies."""
+    """A step for estimates of any size: tally all claims per value, then rank the few tallies."""
     tallies = [F.count_if(~F.col("own")).alias("claims"), F.bool_or("own").alias("own")]
     at_least = F.sum("claims").over(Window.partitionBy("id").orderBy(F.desc("estimate")))
-    supported, outcome = F.least("estimate", at_least), _lowered_to(F.max("supported"))
+    supported = F.least("estimate", at_least)
+    next_state = [F.max("supported").alias("estimate"), own("estimate").alias("announced")]
 
     def step(state: DataFrame) -> DataFrame:
         tallied = network.send(state).groupBy("id", "estimate").agg(*tallies)
-        return tallied.withColumn("supported", supported).groupBy("id").agg(*outcome)
+        return tallied.withColumn("supported", supported).groupBy("id").agg(*next_state)
 
     return step
 
 
-def _lower_by_counting(network: Network, highest: int) -> Step:
-    """The same step in a single shuffle, for when all estimates have become small."""
-    levels = (
-        f"if(count_if(estimate >= {k} AND NOT own) >= {k}, {k}, 0)" for k in range(1, highest + 1)
-    )
-    outcome = _lowered_to(F.greatest(F.lit(0), *map(F.expr, levels)))
-    return lambda state: network.send(state).groupBy("id").agg(*outcome)
+def _lower_by_counting(network: Network, levels: range) -> Step:
+    """A cheaper step for the long tail, when all estimates are small and few still change.
+
+    Every node remembers in ``claims_<k>`` how many neighbours claim at least k, so only a node
+    whose estimate differs from the one it last ``announced`` has anything to send.
+    """
+    claims = [
+        F.expr(f"sum(if(own, claims_{k}, int(estimate >= {k}) - int(announced >= {k}))) claims_{k}")
+        for k in levels
+    ]
+    supported = ", ".join(f"if(claims_{k} >= {k}, {k}, 0)" for k in levels)
+    announced = own("estimate").alias("announced")
+
+    def step(state: DataFrame) -> DataFrame:
+        sent = network.send(state, active="estimate != announced")
+        counted = sent.groupBy("id").agg(announced, *claims)
+        return counted.selectExpr("*", f"greatest(0, {supported}) AS estimate")
+
+    return step
 
 
 def propagate_labels(

@@ -1,9 +1,10 @@
 """Load, maintain and query a typed biomedical graph. Every location is a path or a Hadoop URI."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -73,7 +74,12 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made plan over a folder of the standard tables and write its result."""
-    publish(catalog()[args.plan].run(spark, args.data_dir), args.output, args.format).show()
+    plan = catalog()[args.plan].run
+    given = {"disease_id": args.disease_id, "folder": args.folder}
+    options = {name: value for name, value in given.items() if value}
+    if unknown := options.keys() - inspect.signature(plan).parameters.keys():
+        raise SystemExit(f"{args.plan} takes no {' or '.join(sorted(unknown))}")
+    publish(plan(spark, args.data_dir, **options), args.output, args.format).show()
 
 
 def _stored_graph(spark: SparkSession, args: Namespace) -> Graph:
@@ -94,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="medlattice", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action, *locations: str, **options) -> argparse.ArgumentParser:
+    def command(action: Callable, *locations: str, **options) -> argparse.ArgumentParser:
         summary = action.__doc__
         added = commands.add_parser(action.__name__, help=summary, description=summary, **options)
         added.set_defaults(action=action)
@@ -126,6 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("data_dir")
     running.add_argument("output")
     running.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    running.add_argument("--disease-id", type=_disease_id, help="for plans about one disease")
+    running.add_argument("--folder", help="where a stream keeps its state, or a model is saved")
     return parser
 
 

@@ -1,4 +1,7 @@
-"""Streaming jobs, run from a new folder until they have caught up with their input."""
+"""Streaming jobs, run until they have caught up with their input.
+
+A job starts afresh unless it is given the ``folder`` of an earlier run, from which it resumes.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,39 +33,51 @@ LOAD_EDGES_BATCHED_SQL = f"""WITH {sql.STORED}, {sql.RELATIONSHIPS}
 SELECT source, metaedge, target, count(*) AS relationships FROM relationships GROUP BY ALL"""
 
 
-def stream_compound_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_compound_degrees(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep every compound's gene and disease counts current while edges come and go."""
+    folder = folder or scratch_path(spark, "compound-degrees")
     tables = Tables(spark, data_dir)
-    job = CompoundDegrees(spark, scratch_path(spark, "compound-degrees"), tables.edges)
+    job = CompoundDegrees(spark, folder, tables.edges)
     return job.catch_up(tables.stream("edge_updates"))
 
 
 STREAM_COMPOUND_DEGREES_SQL = f"WITH {sql.AFTER_EDGE_FEED}, {sql.RANKINGS} FROM compound_degrees"
 
 
-def stream_drug_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drug_histogram(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep the distribution of drugs per disease current while edges stream in."""
-    job = DrugHistogram(spark, scratch_path(spark, "drug-histogram"))
+    folder = folder or scratch_path(spark, "drug-histogram")
+    job = DrugHistogram(spark, folder)
     return job.catch_up(Tables(spark, data_dir).stream("graph_edges"))
 
 
 STREAM_DRUG_HISTOGRAM_SQL = f"WITH {sql.STORED}, {sql.RANKINGS} FROM drug_histogram"
 
 
-def stream_disease_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_disease_profiles(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Keep stored disease profiles current while nodes and edges change."""
+    folder = folder or scratch_path(spark, "disease-profiles")
     tables = Tables(spark, data_dir)
-    job = DiseaseProfiles(spark, scratch_path(spark, "disease-profiles"), tables.graph)
+    job = DiseaseProfiles(spark, folder, tables.graph)
     return job.catch_up(_both_feeds(tables))
 
 
 STREAM_DISEASE_PROFILES_SQL = f"WITH {sql.AFTER_BOTH_FEEDS}, {sql.PROFILES} FROM profiles"
 
 
-def stream_new_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_candidates(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Raise an alert when a newly reported effect makes a compound a candidate for a disease."""
+    folder = folder or scratch_path(spark, "candidate-alerts")
     tables = Tables(spark, data_dir)
-    job = CandidateAlerts(spark, scratch_path(spark, "candidate-alerts"), tables.graph)
+    job = CandidateAlerts(spark, folder, tables.graph)
     return job.catch_up(tables.stream("edge_updates"))
 
 
@@ -81,10 +96,13 @@ FROM completed ANTI JOIN candidates USING (disease_id, compound_id)
 ANTI JOIN links ON source = compound_id AND metaedge = 'CtD' AND target = disease_id"""
 
 
-def stream_edges_await_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edges_await_nodes(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load streamed edges whose nodes may come later, holding each until both ends are known."""
+    folder = folder or scratch_path(spark, "waiting-edges")
     tables = Tables(spark, data_dir)
-    job = WaitingEdgeLoad(spark, scratch_path(spark, "waiting-edges"), tables.nodes)
+    job = WaitingEdgeLoad(spark, folder, tables.nodes)
     return job.catch_up(_both_feeds(tables))
 
 
@@ -104,10 +122,13 @@ SELECT added.*, CASE WHEN s.id IS NOT NULL AND t.id IS NOT NULL
 FROM added LEFT JOIN known s ON s.id = source LEFT JOIN known t ON t.id = target"""
 
 
-def stream_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_request_answers(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Serve a stream of profile and candidate requests, logging one outcome per request."""
+    folder = folder or scratch_path(spark, "requests")
     tables = Tables(spark, data_dir)
-    job = RequestService(spark, scratch_path(spark, "requests"), tables.graph)
+    job = RequestService(spark, folder, tables.graph)
     return job.catch_up(tables.stream("disease_requests"))
 
 
@@ -124,9 +145,12 @@ FROM disease_requests LEFT JOIN sizes USING (question, disease_id)
 LEFT JOIN kinds ON id = disease_id AND kind = 'Disease'"""
 
 
-def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_counts(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Monitor the edge feed: additions, removals and late arrivals per hour and edge type."""
-    job = ChangeCounts(spark, scratch_path(spark, "change-counts"))
+    folder = folder or scratch_path(spark, "change-counts")
+    job = ChangeCounts(spark, folder)
     return job.catch_up(Tables(spark, data_dir).stream("edge_updates"))
 
 

@@ -4,6 +4,7 @@ Writing an intermediate result as Parquet cuts its lineage, survives the loss of
 tells the planner its true size, so later joins are chosen on facts instead of estimates.
 """
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,12 +15,16 @@ from pyspark.sql import functions as F
 
 from medlattice.sources.filesystem import FreshFolder
 
+log = logging.getLogger(__name__)
+
 _scope: ContextVar[list["Snapshot"] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that every executor can reach."""
-    return FreshFolder(spark, _scratch_root(spark), f"{label}-").path
+    path = FreshFolder(spark, _scratch_root(spark), f"{label}-").path
+    log.info("%s: %s", label, path)
+    return path
 
 
 def _scratch_root(spark: SparkSession) -> str:
