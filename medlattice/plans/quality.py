@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from medlattice.analysis import quality
+from medlattice.analysis import quality, repairs
 from medlattice.plans import definitions as sql
 from medlattice.plans.workspace import new_store
 from medlattice.scratch import scratch_path
@@ -113,3 +113,50 @@ SELECT coalesce(s.kind, '(none)') AS source_kind, coalesce(metaedge, '(none)') A
        count(DISTINCT source) AS source_count, count(DISTINCT target) AS target_count
 FROM graph_edges LEFT JOIN kinds s ON s.id = source LEFT JOIN kinds t ON t.id = target
 GROUP BY 1, 2, 3"""
+
+
+def edge_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a fix for each failing edge that is merely padded, in the wrong case or reversed."""
+    tables = Tables(spark, data_dir)
+    return repairs.edge_repairs(tables.graph, tables.read("edge_types"))
+
+
+_MEANT = """coalesce(
+    (SELECT min({column}) FROM {known} WHERE {column} = {value}),
+    (SELECT min({column}) FROM {known} WHERE lower(trim({column}, ' ')) = lower(trim({value}, ' '))
+     HAVING count(*) = 1))"""
+
+EDGE_REPAIRS_SQL = f"""WITH {sql.STORED},
+respelled AS (
+    SELECT *, {_MEANT.format(value="e.source", known="names", column="id")} AS s,
+           {_MEANT.format(value="e.metaedge", known="edge_types", column="metaedge")} AS m,
+           {_MEANT.format(value="e.target", known="names", column="id")} AS t
+    FROM (SELECT source, metaedge, target, count(*) AS edge_rows
+          FROM ({EDGE_QUARANTINE_SQL}) GROUP BY ALL) e),
+proposals AS (
+    SELECT source, metaedge, target, edge_rows, unnest([s, t]) AS new_source, m AS new_metaedge,
+           unnest([t, s]) AS new_target, unnest([false, true]) AS is_reversed
+    FROM respelled)
+SELECT p.* FROM proposals p JOIN edge_types y ON y.metaedge = new_metaedge
+JOIN kinds s ON s.id = new_source AND s.kind = source_kind
+JOIN kinds t ON t.id = new_target AND t.kind = target_kind
+QUALIFY row_number() OVER (PARTITION BY source, p.metaedge, target ORDER BY is_reversed) = 1"""
+
+
+def unanswerable_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the requests for ids that name no disease, suggesting the id that was likely meant."""
+    tables = Tables(spark, data_dir)
+    return repairs.unanswerable_requests(tables.nodes, tables.read("disease_requests"))
+
+
+UNANSWERABLE_REQUESTS_SQL = f"""WITH {sql.STORED},
+diseases AS (SELECT id FROM kinds WHERE kind = 'Disease')
+SELECT disease_id, count(DISTINCT request_id) AS requests,
+       {_MEANT.format(value="disease_id", known="diseases", column="id")} AS suggested_id
+FROM disease_requests WHERE disease_id <> '' AND disease_id NOT IN (FROM diseases)
+GROUP BY disease_id"""
+
+
+def look_alike_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find names of one kind that differ only in case, spacing or Unicode form."""
+    return repairs.look_alike_names(Tables(spark, data_dir).nodes)
