@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from medlattice.graph import Graph
 from medlattice.operators.edges import ends, has_type
-from medlattice.operators.joins import fanout_join, skew_join
+from medlattice.operators.joins import fanout_join, fits_broadcast, skew_join
 from medlattice.operators.nodes import Ids, restrict
 from medlattice.operators.paths import hop
 from medlattice.operators.sets import shared_members
@@ -59,11 +59,12 @@ class Regulation:
 
     @classmethod
     def of(cls, graph: Graph, diseases: Ids = None) -> "Regulation":
-        """The pattern for all diseases, or the part of it that can be reached from some."""
+        """The pattern for some or all diseases; of a large graph only what they reach is kept."""
         sites = _sites(graph, diseases)
-        anatomies = None if diseases is None else sites.select("anatomy_id")
+        is_selective = diseases is not None and not fits_broadcast(graph.edges)
+        anatomies = sites.select("anatomy_id") if is_selective else None
         states = hop(graph, ANATOMY, ANATOMY_REGULATES, GENE, sources=anatomies)
-        genes = None if diseases is None else states.select("target")
+        genes = states.select("target") if is_selective else None
         pushes = hop(graph, COMPOUND, REGULATES, GENE, targets=genes)
         needs = states.select("source", "target", has_type(ANATOMY_DOWNREGULATES))
         effects = pushes.select("source", "target", has_type(UPREGULATES))

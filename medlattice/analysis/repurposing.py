@@ -14,8 +14,8 @@ from medlattice.functions.arrays import list_in_order
 from medlattice.graph import Graph
 from medlattice.operators.degrees import degree
 from medlattice.operators.edges import ends
-from medlattice.operators.joins import skew_join
-from medlattice.operators.nodes import Ids, having_kind, of_kind, smallest_names, with_name
+from medlattice.operators.joins import cut_down, skew_join
+from medlattice.operators.nodes import Ids, having_kind, of_kind, smallest_names
 from medlattice.operators.ranking import top_k_per_group
 from medlattice.scratch import materialize
 from medlattice.vocabulary import (
@@ -37,9 +37,9 @@ def candidate_names(graph: Graph, diseases: Ids = None) -> DataFrame:
     """
     regulation = Regulation.of(graph, diseases)
     candidates = regulation.untried(regulation.leads())
-    reached = None if diseases is None else regulation.effects.select("compound_id")
-    names = of_kind(graph.nodes, COMPOUND, reached).select("id", "name").distinct()
-    named = with_name(candidates, "compound_id", names, "compound", "inner")
+    names = of_kind(graph.nodes, COMPOUND).select("id", "name").toDF("compound_id", "compound")
+    names = cut_down(names, regulation.effects, ["compound_id"]).distinct()
+    named = skew_join(candidates, names, "compound_id")
     return named.select("disease_id", "compound").distinct()
 
 

@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("output")
     running.add_argument("--format", choices=["parquet", "json"], default="parquet")
     running.add_argument("--disease-id", type=_disease_id, help="for plans about one disease")
-    running.add_argument("--folder", help="where a stream keeps its state, or a model is saved")
+    running.add_argument("--folder", help="for a stream's state, a model or a rewired graph")
     return parser
 
 

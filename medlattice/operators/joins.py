@@ -38,8 +38,11 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def _matching(other: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Cut a large table down to the keys of a small one while it is scanned, before any shuffle."""
+def cut_down(other: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Ready ``other`` for a join with ``rows``.
+
+    If it is large and they are few, it loses all other keys while it is scanned, before a shuffle.
+    """
     if fits_broadcast(other) or not fits_broadcast(rows):
         return other
     return other.join(rows.select(*keys), keys, "left_semi").select(*other.columns)
@@ -58,7 +61,7 @@ def skew_join(
     """
     keys = _as_list(on)
     route = F.hash(*keys).alias("_route")
-    other = _matching(other, rows, keys)
+    other = cut_down(other, rows, keys)
     joined = rows.select("*", route).join(other.select("*", route), [*keys, "_route"], how)
     added = [name for name in joined.columns if name not in (*rows.columns, "_route")]
     return joined.select(*rows.columns, *added)
@@ -82,9 +85,9 @@ def fanout_join(
     """
     keys = _as_list(on)
     if fits_broadcast(right):
-        return spread(_matching(left, right, keys)).join(F.broadcast(right), keys)
+        return spread(cut_down(left, right, keys)).join(F.broadcast(right), keys)
     if fits_broadcast(left):
-        return F.broadcast(left).join(spread(_matching(right, left, keys)), keys)
+        return F.broadcast(left).join(spread(cut_down(right, left, keys)), keys)
 
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))

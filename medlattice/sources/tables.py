@@ -48,14 +48,18 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """One table, with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """One table as a stream of its files."""
         # A file stream takes a folder or a pattern; as a pattern, the table may be a single file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
+        pattern = self.path(f"{{{name}}}")
         return stream_files(self.spark, pattern, SCHEMAS[name], files_per_batch)
 
     @property

@@ -75,7 +75,8 @@ class _Tangle(random.Random):
         nodes = [self.node() for _ in range(200)] + [(DEFAULT_DISEASE, None, "Disease")]
         nodes += [("lone", "b", "Disease"), ("lone", None, "Anatomy")]
         edges = [self.edge() for _ in range(2500)]
-        edges += [(f"{source} twin", *rest) for source, *rest in edges[:1800] if source == "n3"]
+        copied = (edge for edge in edges[:2200] if "n3" in edge)
+        edges += [tuple("twin" if field == "n3" else field for field in edge) for edge in copied]
         questions = ["profile", "profile", "candidates", "candidates", "Profile"]
         requests = [
             (n, minute(n), minute(n), self.choice(questions), self.id()) for n in range(300)

@@ -181,3 +181,20 @@ def test_sketches_of_few_edges_are_exact(spark):
         ("T", "in", 3, 1, 3, 3, 3),
         ("T", "out", 3, 1, 3, 3, 3),
     ]
+
+
+def test_estimated_cardinalities_ignore_repeats_and_order(spark):
+    many = spark.range(100_000, numPartitions=1).selectExpr(
+        "string(id % 40000) AS source", "'T' AS metaedge", "string(id) AS target"
+    )
+    ((_, rows, *estimates),) = rows_of(type_cardinalities(many))
+    assert estimates == pytest.approx([40_000, 100_000, 100_000], rel=0.03)
+    repeated = type_cardinalities(many.union(many).repartition(7))
+    assert rows_of(repeated) == [("T", 2 * rows, *estimates)]
+
+
+def test_a_network_outlives_its_cache(spark, links):
+    with Network(links) as network:
+        before = rows_of(network.send(network.degrees))
+        spark.catalog.clearCache()
+        assert rows_of(network.send(network.degrees)) == before

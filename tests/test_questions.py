@@ -4,6 +4,7 @@ import pytest
 
 from medlattice.analysis import rankings
 from medlattice.analysis.profiles import disease_profiles, export_profile_documents
+from medlattice.analysis.regulation import Regulation
 from medlattice.analysis.reports import answer_requests, candidate_reports
 from medlattice.analysis.repurposing import candidate_names, drug_combinations, shortlist
 from medlattice.operators.nodes import id_table
@@ -55,6 +56,12 @@ def test_one_some_or_all_diseases(spark, graph, ids):
         assert all(rows_of(question(graph, selection)) == expected for selection in selections)
 
 
+def test_a_selection_is_followed_hop_by_hop_in_a_large_graph(graph, no_broadcast):
+    assert rows_of(Regulation.of(graph, "D2").effects.select("gene_id").distinct()) == [("G1",)]
+    assert rows_of(candidate_names(graph, "D2")) == CANDIDATES[2:]
+    assert rows_of(disease_profiles(graph, "D1")) == PROFILES[:1]
+
+
 @pytest.mark.parametrize(
     ("more_nodes", "more_edges", "names"),
     [

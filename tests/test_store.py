@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -39,6 +40,16 @@ def test_replacing_deletes_nothing_and_tells_what_is_unused(spark, table):
     assert Path(unused).exists()
     table.replace(table.read().limit(0))
     assert rows_of(table.read()) == []
+    table.upsert(nodes(spark, "C c Gene"))
+    assert rows_of(table.read()) == parse("C c Gene")
+
+
+def test_every_file_is_sorted_by_key(spark, table):
+    scrambled = spark.range(500).selectExpr("md5(string(id)) AS id", "string(id % 2) AS kind")
+    table.append(scrambled)
+    files = [pq.ParquetFile(file).read() for file in Path(table.path).rglob("*.parquet")]
+    assert sum(map(len, files)) == 500
+    assert all(rows["id"].to_pylist() == sorted(rows["id"].to_pylist()) for rows in files)
 
 
 def test_nothing_is_stored_for_no_rows(spark, table):
