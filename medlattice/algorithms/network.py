@@ -34,7 +34,7 @@ class Network:
     Links are packed into adjacency rows of bounded size, partitioned and cached, so a step shuffles
     only state and combined messages. A hub's rows lie in different partitions and each gets a copy
     of its state. The cache rests on a written copy and is rebuilt from it if an executor is lost.
-    Use as a context manager, which releases both.
+    Use it as a context manager, which releases the cache and the copy.
     """
 
     def __init__(self, links: DataFrame, neighbours_per_piece: int = NEIGHBOURS_PER_PIECE):

@@ -31,7 +31,7 @@ def merge_feed(table: Table, updates: DataFrame) -> MergeReport:
 
     Per key the newest update wins and takes the place of all stored rows. The table remembers it,
     removals included, so an older update that arrives later changes nothing, and neither does the
-    same feed applied again. Updates with a null in the key are skipped (see ``set_aside``).
+    same feed applied again. Updates with a null in the key are skipped (see ``apply_feed``).
     """
     keys = list(table.keys)
     winners = materialize(latest_updates(updates, keys))

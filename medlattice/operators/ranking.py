@@ -46,7 +46,8 @@ def number_rows(
 
     if not keys:
         return in_slices(rows)
-    large = Snapshot(rows.groupBy(*keys).count().where(F.col("count") > window_rows).select(*keys))
+    sizes = rows.groupBy(*keys).count()
+    large = Snapshot(sizes.where(F.col("count") > window_rows).select(*keys))
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     if not large.count:
         return rows.withColumn(alias, number)
