@@ -12,22 +12,31 @@ from medlattice.scratch import Snapshot, materialize
 def connected_components(ids: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, group, group_size)`` for the distinct ``ids``; ``group`` is its smallest member.
 
-    Links count in both directions; those that touch other ids connect nothing. In each pass every
-    node merges into the first node of its closed neighbourhood, in a fresh random order. The graph
-    shrinks by a constant factor per pass, so even long chains take logarithmically many.
+    Links count in both directions; those that touch other ids connect nothing.
     """
     numbers = number_ids(ids)
-    remaining = Snapshot(_simplified(numbered_links(links, numbers)))
+    _, merges = contract(numbered_links(links, numbers))
+    roots = follow_merges([numbers.select("number", "number").toDF("id", "leader"), *merges])
+    labels = numbers.join(roots.withColumnRenamed("id", "number"), "number")
+    return name_groups(materialize(labels.select("id", "label")))
+
+
+def contract(links: DataFrame, down_to: int = 0) -> tuple[DataFrame, list[DataFrame]]:
+    """Merge linked nodes until at most ``down_to`` links remain.
+
+    Returns those links and, for each pass, the merges ``(id, leader)``. In a pass every node merges
+    into the first node of its closed neighbourhood, in a fresh random order. The graph shrinks by a
+    constant factor per pass, so even long chains take logarithmically many.
+    """
+    remaining = Snapshot(_simplified(links))
     merges = []
-    while remaining.count:
+    while remaining.count > down_to:
         leaders = materialize(_leaders(remaining.rows, seed=len(merges)))
         merges.append(leaders)
         contracted = _follow(_follow(remaining.rows, "id", leaders), "neighbour", leaders)
         previous, remaining = remaining, Snapshot(_simplified(contracted))
         previous.discard()
-    roots = _roots(numbers.select("number", "number").toDF("id", "leader"), merges)
-    labels = numbers.join(roots.withColumnRenamed("id", "number"), "number")
-    return name_groups(materialize(labels.select("id", "label")))
+    return remaining.rows, merges
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -50,9 +59,9 @@ def _follow(links: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(end, F.col("leader")).drop("leader")
 
 
-def _roots(nodes: DataFrame, merges: list[DataFrame]) -> DataFrame:
+def follow_merges(merges: list[DataFrame]) -> DataFrame:
     """``(id, label)``: where each node ends up, composed from the last and smallest merge back."""
-    *earlier, last = [nodes, *merges]
+    *earlier, last = merges
     roots = last.toDF("id", "label")
     for leaders in reversed(earlier):
         followed = skew_join(leaders, roots.toDF("leader", "label"), "leader", "left")

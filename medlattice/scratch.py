@@ -4,19 +4,25 @@ Writing an intermediate result as Parquet cuts its lineage, survives the loss of
 tells the planner its true size, so later joins are chosen on facts instead of estimates.
 """
 
+import functools
 import logging
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from medlattice.session import changed_settings
 from medlattice.sources.filesystem import FreshFolder
 
 log = logging.getLogger(__name__)
 
+# Once a result is written its shuffle files are useless, yet they would stay until Spark happens
+# to collect its garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[list["Snapshot"] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -54,7 +60,8 @@ class Snapshot:
         observation = Observation()
         measures = [measure.alias(name) for name, measure in metrics.items()]
         observed = rows.observe(observation, F.count("*").alias("row_count"), *measures)
-        observed.write.parquet(self._folder.path)
+        with changed_settings(spark, _FREE_SHUFFLE_FILES):
+            observed.write.parquet(self._folder.path)
         self.metrics = observation.get
         self.count: int = self.metrics["row_count"]
         self._schema = rows.schema
@@ -85,3 +92,15 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(outer)
         for snapshot in made:
             snapshot.discard()
+
+
+def self_cleaning[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job write out its result and discard every snapshot that it made on the way."""
+
+    @functools.wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, job(*args, **kwargs))
+
+    return run

@@ -1,6 +1,7 @@
 """The Spark session of the command line, and the session settings that operators consult."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,22 @@ def tuned_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     return sibling
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of a session, and put them back on leaving."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,20 +5,21 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """The Hadoop file system and path objects of a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def as_uri(spark: SparkSession, location: str) -> str:
     """A path or URI with its scheme spelled out, so that it means the same on every machine."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     return filesystem.makeQualified(path).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    filesystem, path = _resolve(spark, folder)
+    filesystem, path = resolve(spark, folder)
     if not filesystem.exists(path):
         return []
     # Joined in the JVM: fetching the names one by one would take several calls for each.
@@ -29,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
-    filesystem, path = _resolve(spark, location)
+    filesystem, path = resolve(spark, location)
     filesystem.create(path, False).close()
 
 
@@ -43,5 +44,5 @@ class FreshFolder:
 
     def discard(self) -> None:
         """Remove the folder and whatever was written to it."""
-        filesystem, path = _resolve(self._spark, self.path)
+        filesystem, path = resolve(self._spark, self.path)
         filesystem.delete(path, True)

@@ -1,12 +1,13 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data sets."""
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
 from medlattice.plans import catalog
+from medlattice.session import changed_settings
 from tests.comparison import connect
 from tests.samples import small_graph
 from tests.tangled import write_tangled_tables
@@ -44,22 +45,7 @@ def spark(request, tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings and puts them back."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {key: spark.conf.get(key, None) for key in values}
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture
