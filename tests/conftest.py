@@ -62,6 +62,12 @@ def data_dir(request, tmp_path_factory):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
 
 
+@pytest.fixture(scope="session")
+def larger_data_dir():
+    """Sample data that is large enough for statements about accuracy."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def database(data_dir):
     with connect(data_dir) as connection:
