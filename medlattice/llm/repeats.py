@@ -1,14 +1,14 @@
 """Removing repeated lines and passages by grouping the digests of normalised units.
 
 Lines are the natural units, but a copied passage often starts and ends inside a line, so every
-window of some fifty words is a unit too. Hashing all windows would shuffle a row per word. Instead
-each window is represented by its smallest n-gram (winnowing; Schleimer, Wilkerson and Aiken, 2003),
-which neighbours mostly share, and becomes a unit only if that anchor is found twice. Equal windows
-have equal anchors, so nothing is missed.
+window of some fifty words is a unit too. Hashing all windows would shuffle a row per word. Instead,
+neighbouring windows with the same smallest n-gram, their anchor (winnowing; Schleimer, Wilkerson
+and Aiken, 2003), are first hashed together as one stretch. Equal windows have equal anchors, so
+only stretches that share an anchor and yet differ need a second pass, window by window.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,11 @@ from medlattice.llm.workers import map_chunks, ranges, text_function
 from medlattice.operators.joins import skew_join
 from medlattice.scratch import materialize, self_cleaning
 
+# Where a unit stands: its document, the number of its first word there, and its number of words.
+_PLACE = ("doc_id", "hash", "first", "count")
+# Units of one kind in a chunk: first words, numbers of words, and anchors if they have any.
+_Units = tuple[np.ndarray, np.ndarray, np.ndarray | None]
+
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CLEANED = pa.struct({"text": pa.string(), "removed": _SPANS, "n_words": pa.int64()})
 _CLEANED_SCHEMA = "text string, removed array<struct<start long, end long>>, n_words long"
@@ -54,74 +59,97 @@ def remove_repeats(docs: DataFrame, line_words: int = 20, passage_words: int = 5
             "n_removed_words": cleaned.n_words,
         }
 
-    document = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash())
-    return look_up(docs, document, _later_units(docs, line_words, passage_words), results)
+    repeats = _repeats_by_document(docs, line_words, passage_words)
+    return look_up(docs, _document(), repeats, results)
 
 
-def _text_hash() -> Column:
-    return F.xxhash64("text").alias("text_hash")
+def _document() -> Column:
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
 
 
 @self_cleaning
-def _later_units(docs: DataFrame, line_words: int, passage_words: int) -> DataFrame:
-    """Per document, the word ranges of the units that are not the earliest of their digest."""
-    texts = docs.select(F.col("doc_id").cast("long"), _text_hash(), whole_text().alias("text"))
-    marked = look_up(
-        texts.toDF("doc_id", "text_hash", "text"),
-        F.col("text_hash"),
-        _suspect_windows(texts, passage_words),
-        lambda entry: {"stretches": entry.stretches},
-    )
-    digest = partial(_digest_units, line_words=line_words, passage_words=passage_words)
-    schema = "digest binary, doc_id long, text_hash long, first long, count long"
-    units = materialize(map_chunks(marked, digest, schema))
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "first")
-    groups = units.groupBy("digest").agg(F.min(rank).alias("earliest"), F.count("*").alias("size"))
-    repeated = groups.where(F.col("size") > 1).drop("size")
-    later = skew_join(units, repeated, "digest").where(rank != F.col("earliest"))
-    return later.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
-        F.collect_set(F.struct("first", "count")).alias("units")
-    )
+def _repeats_by_document(docs: DataFrame, line_words: int, passage_words: int) -> DataFrame:
+    """Per document, the word ranges of the ``units`` that are not the earliest of their digest."""
+    texts = docs.select(_document().alias("key"), whole_text().alias("text"))
+    verdicts = _judge_lines_and_stretches(texts, line_words, passage_words)
+    doubtful = skew_join(texts, _by_document(verdicts.where("doubtful")), "key")
+    windows = _digested(doubtful, partial(_single_windows, passage_words=passage_words))
+    later = verdicts.where("NOT doubtful").drop("doubtful")
+    return _by_document(later.union(_later(windows, _grouped(windows))))
 
 
 @self_cleaning
-def _suspect_windows(texts: DataFrame, passage_words: int) -> DataFrame:
-    """Per text, the stretches of windows whose anchor also stands in another place or text.
+def _judge_lines_and_stretches(texts: DataFrame, line_words: int, passage_words: int) -> DataFrame:
+    """The units that repeat an earlier one, and as ``doubtful`` those that may do so in part."""
+    cut = partial(_lines_and_stretches, line_words=line_words, passage_words=passage_words)
+    units = _digested(texts, cut)
+    groups = materialize(_grouped(units))
+    stretches = groups.where(F.col("anchor").isNotNull()).select("anchor", "earliest.*", "count")
+    varied = stretches.groupBy("anchor").count().where(F.col("count") > 1)
+    doubtful = skew_join(stretches, varied, "anchor", "left_semi").select(*_PLACE, F.lit(True))
+    return _later(units, groups).withColumn("doubtful", F.lit(False)).union(doubtful)
+
+
+def _rank() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash", "first")
+
+
+def _grouped(units: DataFrame) -> DataFrame:
+    """An aggregate rather than a window, so each task reduces a common unit to one row first."""
+    by_content = units.groupBy("digest", "anchor", "count")
+    return by_content.agg(F.min(_rank()).alias("earliest"), F.count("*").alias("size"))
+
+
+def _later(units: DataFrame, groups: DataFrame) -> DataFrame:
+    repeated = groups.where(F.col("size") > 1).select("digest", "earliest")
+    return skew_join(units, repeated, "digest").where(_rank() != F.col("earliest")).select(*_PLACE)
+
+
+def _by_document(units: DataFrame) -> DataFrame:
+    listed = F.collect_set(F.struct("first", "count")).alias("units")
+    return units.groupBy(F.struct("doc_id", "hash").alias("key")).agg(listed)
+
+
+def _digested(
+    texts: DataFrame, cut: Callable[[Words, pa.RecordBatch], Iterator[_Units]]
+) -> DataFrame:
+    """A row for each unit that ``cut`` finds, with the 128-bit digest of its normalised words."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch["text"], fold=True)
+            hashes = memoryview(words.hashes)
+            for kind, (firsts, counts, anchors) in enumerate(cut(words, batch)):
+                spans = zip(firsts.tolist(), (firsts + counts).tolist(), strict=True)
+                digests = [xxh3_128_digest(hashes[first:stop], kind) for first, stop in spans]
+                owners = words.owner[firsts]
+                document = batch["key"].take(owners).flatten()
+                place = [*document, firsts - words.bounds[owners], counts]
+                anchors = pa.nulls(len(firsts), pa.int64()) if anchors is None else anchors
+                columns = [*place, anchors, pa.array(digests, pa.binary())]
+                yield pa.record_batch(columns, [*_PLACE, "anchor", "digest"])
+
+    numbers = ", ".join(f"{name} long" for name in (*_PLACE, "anchor"))
+    return materialize(map_chunks(texts, digest, f"{numbers}, digest binary"))
+
+
+def _lines_and_stretches(
+    words: Words, _: pa.RecordBatch, line_words: int, passage_words: int
+) -> Iterator[_Units]:
+    line_lengths = np.diff(words.line_bounds)
+    lines = np.flatnonzero(line_lengths >= line_words)
+    yield words.line_bounds[lines], line_lengths[lines], None
 
-    Copies of a whole text do not make each other suspect; one unit covers each of them.
-    """
-    find = partial(_find_anchors, passage_words=passage_words)
-    schema = "anchor long, text_hash long, first long, count long"
-    anchors = materialize(map_chunks(texts.select("text_hash", "text"), find, schema))
-    place = F.xxhash64("text_hash", "first")
-    spread = anchors.groupBy("anchor").agg((F.min(place) != F.max(place)).alias("recurs"))
-    suspects = skew_join(anchors, spread.where("recurs"), "anchor", "left_semi")
-    return suspects.groupBy(F.col("text_hash").alias("key")).agg(
-        F.collect_set(F.struct("first", "count")).alias("stretches")
-    )
-
-
-def _find_anchors(batches: Iterator[pa.RecordBatch], passage_words: int) -> Iterator[pa.RecordBatch]:
-    """One row for each stretch of consecutive windows that share their anchor."""
     gram_words = max(passage_words // 3, 1)
-    for batch in batches:
-        words = Words(batch["text"], fold=True)
-        grams = words.window_hashes(gram_words)
-        # The position in the low half breaks ties, and tells afterwards which n-gram won.
-        ranked = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
-        starts = words.window_starts(passage_words)
-        smallest = _sliding_minimum(ranked, passage_words - gram_words + 1)[starts]
-        winners = (smallest & 0xFFFFFFFF).astype(np.int64)
-        changes = np.flatnonzero(np.diff(winners, prepend=-1))
-        owners = words.owner[starts[changes]]
-        yield pa.record_batch(
-            {
-                "anchor": grams[winners[changes]].view(np.int64),
-                "text_hash": batch["text_hash"].take(owners),
-                "first": starts[changes] - words.bounds[owners],
-                "count": np.diff(changes, append=len(winners)),
-            }
-        )
+    grams = words.window_hashes(gram_words)
+    # The position in the low half breaks ties, and tells afterwards which n-gram won.
+    ranked = grams >> 32 << 32 | np.arange(len(grams), dtype=np.uint64)
+    starts = words.window_starts(passage_words)
+    smallest = _sliding_minimum(ranked, passage_words - gram_words + 1)[starts]
+    winners = (smallest & 0xFFFFFFFF).astype(np.int64)
+    changes = np.flatnonzero(np.diff(winners, prepend=-1))
+    lengths = np.diff(changes, append=len(winners)) + passage_words - 1
+    yield starts[changes], lengths, grams[winners[changes]].view(np.int64)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -133,39 +161,12 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _digest_units(
-    batches: Iterator[pa.RecordBatch], line_words: int, passage_words: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = Words(batch["text"], fold=True)
-        firsts, counts = _units(words, batch["stretches"], line_words, passage_words)
-        hashes = memoryview(words.hashes)
-        spans = zip(firsts.tolist(), (firsts + counts).tolist(), strict=True)
-        owners = words.owner[firsts]
-        yield pa.record_batch(
-            {
-                "digest": pa.array([xxh3_128_digest(hashes[a:b]) for a, b in spans], pa.binary()),
-                "doc_id": batch["doc_id"].take(owners),
-                "text_hash": batch["text_hash"].take(owners),
-                "first": firsts - words.bounds[owners],
-                "count": counts,
-            }
-        )
-
-
-def _units(
-    words: Words, stretches: pa.ListArray, line_words: int, passage_words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """First words and lengths of the long lines, the long whole texts and the suspect windows."""
-    line_lengths = np.diff(words.line_bounds)
-    lines = np.flatnonzero(line_lengths >= line_words)
-    texts = np.flatnonzero(words.counts >= passage_words)
-    firsts, counts = (field.to_numpy() for field in stretches.flatten().flatten())
-    windows = ranges(words.bounds[pc.list_parent_indices(stretches).to_numpy()] + firsts, counts)
-    return (
-        np.concatenate([words.line_bounds[lines], words.bounds[texts], windows]),
-        np.concatenate([line_lengths[lines], words.counts[texts], np.full_like(windows, passage_words)]),
-    )
+def _single_windows(words: Words, batch: pa.RecordBatch, passage_words: int) -> Iterator[_Units]:
+    """Every window of the stretches that the column ``units`` lists."""
+    firsts, counts = (field.to_numpy() for field in batch["units"].flatten().flatten())
+    owners = pc.list_parent_indices(batch["units"]).to_numpy()
+    windows = ranges(words.bounds[owners] + firsts, counts - passage_words + 1)
+    yield windows, np.full_like(windows, passage_words), None
 
 
 def _cut_out(texts: pa.Array, units: pa.ListArray) -> pa.StructArray:
