@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from medlattice.llm.frames import WORD, look_up, spare_name, text_key, whole_text
 from medlattice.llm.groups import linked_groups
 from medlattice.llm.partenum import PARTS, Similarity
-from medlattice.llm.verification import BLOCK_BYTES, verified_groups
+from medlattice.llm.verification import BLOCK_BYTES, verified_groups, verified_link_counts
 from medlattice.llm.workers import map_chunks, text_function
 from medlattice.operators.joins import skew_join
 from medlattice.scratch import materialize, self_cleaning
@@ -76,12 +76,37 @@ def drop_near_duplicates(
     return kept.drop(ties)
 
 
+def with_link_counts(
+    docs: DataFrame, similarity: Similarity = NEAR_COPIES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Add ``n_links``: with how many other rows each links directly, its own copies included.
+
+    Null texts and texts without words have none. Unlike components, this has to compare all the
+    different texts of a crowd of near copies with each other.
+    """
+    counts = _link_counts(docs, similarity, block_bytes)
+    return look_up(docs, text_key(), counts, lambda own: {"n_links": F.zeroifnull(own.n_links)})
+
+
+def _texts_with_words(docs: DataFrame) -> DataFrame:
+    worded = docs.where(F.col("text").rlike(WORD))
+    return worded.select("doc_id", text_key().alias("key"), whole_text().alias("text"))
+
+
+@self_cleaning
+def _link_counts(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
+    texts = _texts_with_words(docs)
+    copies = materialize(texts.groupBy("key").agg(F.count("*").alias("copies")))
+    candidates = _candidates(texts, _needed_signatures(texts, similarity)).join(copies, "key")
+    counted = copies.join(verified_link_counts(candidates, similarity, block_bytes), "key", "left")
+    totals = counted.selectExpr("key", "copies - 1 + coalesce(links, 0) AS n_links")
+    return totals.where(F.col("n_links") > 0)
+
+
 @self_cleaning
 def _duplicate_groups(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """``(key, size, first, holds_first)`` for the texts of all components of several rows."""
-    texts = docs.where(F.col("text").rlike(WORD)).select(
-        "doc_id", text_key().alias("key"), whole_text().alias("text")
-    )
+    texts = _texts_with_words(docs)
     candidates = _candidates(texts, _needed_signatures(texts, similarity))
     labels = verified_groups(candidates, similarity, block_bytes)
 
@@ -167,7 +192,9 @@ def _post_signatures(
 @self_cleaning
 def _candidates(texts: DataFrame, needed: DataFrame) -> DataFrame:
     """``(key, text, signatures, cluster, id)`` for each distinct text that may have a link."""
-    buckets = needed.groupBy("signature").agg(F.min("id").alias("neighbour"), F.count("*").alias("n"))
+    buckets = needed.groupBy("signature").agg(
+        F.min("id").alias("neighbour"), F.count("*").alias("n")
+    )
     meeting = materialize(skew_join(needed, buckets.where("n > 1").drop("n"), "signature"))
     clusters = linked_groups(meeting.select("id", "neighbour")).toDF("id", "cluster")
     wanted = skew_join(texts.withColumn("id", F.col("key.high")), clusters, "id")

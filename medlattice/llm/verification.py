@@ -1,14 +1,15 @@
 """Verifying clusters of candidate duplicates in tiles of bounded size.
 
-Only connectivity is wanted, so texts that are already known to belong together are not compared. A
-large cluster is cut into blocks, and a first pass compares each block with itself and the next.
-That is linear, and unites a crowd of near copies. A second pass compares what lies outside the
-cluster's largest group with the whole cluster, so that no link is lost.
+Where only connectivity is wanted, texts that are known to belong together are not compared. A large
+cluster is cut into blocks, and a first pass compares each block with itself and the next. That is
+linear, and unites a crowd of near copies. A second pass compares what lies outside the cluster's
+largest group with the whole cluster, so that no link is lost.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,21 +31,43 @@ def verified_groups(candidates: DataFrame, similarity: Similarity, block_bytes:
 
     ``candidates`` has a row ``(key, id, cluster, text, signatures)`` per text, with a unique id.
     """
-    weighed = candidates.withColumn("weight", F.octet_length("text") + _TEXT_OVERHEAD)
-    sizes = Snapshot(
-        weighed.groupBy("cluster").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks")),
-        large=F.count_if(F.col("blocks") > 2),
-    )
-    members = skew_join(weighed, sizes.rows, "cluster")
-    labels = linked_groups(_links(_neighbouring_tiles(members), similarity))
+    sizes = Snapshot(_blocks_needed(candidates, block_bytes), large=F.count_if(F.col("blocks") > 2))
+    members = skew_join(candidates, sizes.rows, "cluster")
+
+    def links(placed: DataFrame) -> DataFrame:
+        return _per_tile(placed, similarity, _Tile.spanning_links, "id long, neighbour long")
+
+    labels = linked_groups(links(_neighbouring_tiles(members)))
     if sizes.metrics["large"]:
         unfinished = members.where(F.col("blocks") > 2).join(labels, "id", "left")
         grouped = materialize(unfinished.withColumn("label", F.coalesce("label", "id")))
-        late_links = _links(_outsider_tiles(grouped, block_bytes), similarity)
-        labels = linked_groups(late_links.union(labels))
+        labels = linked_groups(links(_outsider_tiles(grouped, block_bytes)).union(labels))
     return candidates.join(labels, "id").select("key", "label")
 
 
+def verified_link_counts(
+    candidates: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """``(key, links)``: the sum of ``copies`` over the other candidates that each links with.
+
+    Every block of a cluster meets every other, but a tile returns only one count per text.
+    """
+    members = skew_join(candidates, _blocks_needed(candidates, block_bytes), "cluster")
+    placed = members.withColumns({"own": _block("blocks"), "label": F.col("id")})
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    counts = _per_tile(placed, similarity, _Tile.link_counts, "id long, links long")
+    totals = counts.groupBy("id").agg(F.sum("links").alias("links"))
+    return candidates.join(totals, "id").select("key", "links")
+
+
+def _weight() -> Column:
+    return F.sum(F.octet_length("text") + _TEXT_OVERHEAD)
+
+
+def _blocks_needed(candidates: DataFrame, block_bytes: int) -> DataFrame:
+    return candidates.groupBy("cluster").agg(F.ceil(_weight() / block_bytes).alias("blocks"))
+
+
 def _block(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("key"), blocks)
 
@@ -59,8 +82,8 @@ def _neighbouring_tiles(members: DataFrame) -> DataFrame:
 
 
 def _outsider_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Pair each block of outsiders with every block; those of the largest group come after theirs."""
-    groups = members.groupBy("cluster", "label").agg(F.sum("weight").alias("weight"))
+    """Pair each block of outsiders with every block. The largest group's are numbered last."""
+    groups = members.groupBy("cluster", "label").agg(_weight().alias("weight"))
     layouts = groups.groupBy("cluster").agg(
         F.max(F.struct("weight", "label")).label.alias("core"),
         F.ceil(F.max("weight") / block_bytes).alias("inner"),
@@ -76,16 +99,18 @@ def _outsider_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
-def _links(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between labels, from texts placed in the tiles of their ``own`` and an ``other`` block."""
+def _per_tile(
+    placed: DataFrame, similarity: Similarity, job: Callable[["_Tile"], pa.Table], schema: str
+) -> DataFrame:
+    """Run a job on every tile; each row lies in that of its ``own`` and an ``other`` block."""
     spark = placed.sparkSession
     ship_library(spark)
-    corner = [F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
-    tiles = placed.select("cluster", *corner, "own", "other", "label", "text", "signatures")
+    corner = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
     return (
-        tiles.repartition(shuffle_partitions(spark), "cluster", "low", "high")
-        .groupBy("cluster", "low", "high")
-        .applyInArrow(lambda tile: _spanning_links(tile, similarity), "id long, neighbour long")
+        placed.withColumns(corner)
+        .repartition(shuffle_partitions(spark), "cluster", *corner)
+        .groupBy("cluster", *corner)
+        .applyInArrow(lambda rows: job(_Tile(rows, similarity)), schema)
     )
 
 
@@ -107,24 +132,39 @@ class _Sets:
         return np.add.reduceat(found, theirs.offsets.to_numpy()[:-1]).astype(np.int64)
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Grow one group at a time, comparing its texts only with texts that no group has reached."""
-    shingles = _Sets(similarity.shingle_sets(tile["text"].combine_chunks()))
-    signatures = _Sets(tile["signatures"].combine_chunks())
-    labels, own, other = (tile[name].to_numpy() for name in ("label", "own", "other"))
-    leaders, unreached = labels.copy(), np.ones(len(tile), bool)
-    while unreached.any():
-        leader = labels[unreached.argmax()]
-        pending = np.flatnonzero(labels == leader).tolist()
-        unreached[pending] = False
-        while pending and unreached.any():
-            text = pending.pop()
-            near = np.flatnonzero(unreached & (own == other[text]))
-            near = near[signatures.overlaps(text, near) > 0]
-            common = shingles.overlaps(text, near)
-            near = near[similarity.is_met(common, shingles.sizes[text], shingles.sizes[near])]
-            joining = np.flatnonzero(np.isin(labels, labels[near]))
-            unreached[joining], leaders[joining] = False, leader
-            pending += joining.tolist()
-    links = pa.table({"id": labels, "neighbour": leaders})
-    return links.filter(pc.not_equal(links["id"], links["neighbour"]))
+class _Tile:
+    """Texts to be compared; each faces those whose ``own`` block is its ``other``."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        self._rows, self._similarity = rows, similarity
+        self._shingles = _Sets(similarity.shingle_sets(rows["text"].combine_chunks()))
+        self._signatures = _Sets(rows["signatures"].combine_chunks())
+        self._own, self._other = rows["own"].to_numpy(), rows["other"].to_numpy()
+        self._labels = rows["label"].to_numpy()
+
+    def spanning_links(self) -> pa.Table:
+        """Grow one group at a time, comparing its texts only with those that none has reached."""
+        labels = self._labels
+        leaders, unreached = labels.copy(), np.ones(len(labels), bool)
+        while unreached.any():
+            leader = labels[unreached.argmax()]
+            pending = np.flatnonzero(labels == leader).tolist()
+            unreached[pending] = False
+            while pending and unreached.any():
+                linked = self._linked(pending.pop(), unreached)
+                joining = np.flatnonzero(np.isin(labels, labels[linked]))
+                unreached[joining], leaders[joining] = False, leader
+                pending += joining.tolist()
+        return pa.table({"id": labels, "neighbour": leaders}).filter(labels != leaders)
+
+    def link_counts(self) -> pa.Table:
+        """For each text, the ``copies`` of the texts here that it links with."""
+        labels, copies = self._labels, self._rows["copies"].to_numpy()
+        links = [copies[self._linked(at, labels != own)].sum() for at, own in enumerate(labels)]
+        return pa.table({"id": labels, "links": links})
+
+    def _linked(self, text: int, eligible: np.ndarray) -> np.ndarray:
+        near = np.flatnonzero(eligible & (self._own == self._other[text]))
+        near = near[self._signatures.overlaps(text, near) > 0]
+        common, sizes = self._shingles.overlaps(text, near), self._shingles.sizes
+        return near[self._similarity.is_met(common, sizes[text], sizes[near])]

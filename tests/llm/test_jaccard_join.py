@@ -7,22 +7,31 @@ import pyarrow as pa
 import pytest
 
 from medlattice.llm.groups import linked_groups
-from medlattice.llm.jaccard_join import drop_near_duplicates, with_components
+from medlattice.llm.jaccard_join import drop_near_duplicates, with_components, with_link_counts
 from medlattice.llm.partenum import Similarity
 from tests.llm import corpus
 
 
-def plain_components(texts, similarity):
+def plain_links(texts, similarity):
+    """The shingle sets, and all pairs of them that link."""
     size, sets = similarity.shingle_words, []
     for text in texts:
         words = corpus.split((text or "").encode().lower().decode())
         starts = range(max(len(words) - size + 1, 1) if words else 0)
         sets.append({tuple(words[at : at + size]) for at in starts})
+    return sets, [
+        (a, b)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if one and 100 * len(one & other) >= similarity.percent * len(one | other)
+    ]
+
+
+def plain_components(texts, similarity):
+    sets, links = plain_links(texts, similarity)
     labels = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and 100 * len(one & other) >= similarity.percent * len(one | other):
-            low, high = sorted((labels[a], labels[b]))
-            labels = [low if label == high else label for label in labels]
+    for a, b in links:
+        low, high = sorted((labels[a], labels[b]))
+        labels = [low if label == high else label for label in labels]
     return [(len(own), label) for own, label in zip(sets, labels, strict=True)]
 
 
@@ -30,7 +39,9 @@ def families(seed):
     """Chains and crowds of edited texts around the threshold, many with the same boilerplate."""
     rng, texts = random.Random(seed), []
     for family, members in enumerate([120, *[6] * 40]):
-        versions = [corpus.prose(family, 110 if members > 6 else rng.choice([2, 7, 12, 25, 60, 200]))]
+        versions = [
+            corpus.prose(family, 110 if members > 6 else rng.choice([2, 7, 12, 25, 60, 200]))
+        ]
         for _ in range(members):
             words = list(rng.choice(versions[:8]))
             at = rng.choice([rng.randrange(len(words)), len(words)])
@@ -49,11 +60,22 @@ def test_components_match_brute_force(spark, similarity, block_bytes):
     texts = [*families(similarity.percent), *corpus.ODD_TEXTS * 2, "ONE", "É b", "é b"]
     rows = with_components(corpus.documents(spark, texts), similarity, block_bytes)
     rows = rows.orderBy("doc_id").collect()
-    assert [(row.n_shingles, row.component_id) for row in rows] == plain_components(texts, similarity)
+    assert [(row.n_shingles, row.component_id) for row in rows] == plain_components(
+        texts, similarity
+    )
     sizes = Counter(row.component_id for row in rows)
     assert all(row.component_size == sizes[row.component_id] for row in rows)
 
 
+def test_link_counts_match_brute_force(spark):
+    texts, similarity = [*families(1), *corpus.ODD_TEXTS * 2], Similarity(3, 85)
+    ends = Counter(end for link in plain_links(texts, similarity)[1] for end in link)
+    docs = corpus.with_awkward_columns(corpus.documents(spark, texts))
+    rows = with_link_counts(docs, similarity, block_bytes=60_000).orderBy("doc_id").collect()
+    assert [row.n_links for row in rows] == [ends[at] for at in range(len(texts))]
+    corpus.assert_awkward_columns_kept(rows)
+
+
 @pytest.mark.parametrize("percent", [50, 80, 90, 100])
 def test_sets_just_at_the_threshold_share_a_signature(percent):
     rng, similarity = np.random.default_rng(percent), Similarity(1, percent)
