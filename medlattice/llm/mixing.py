@@ -107,9 +107,9 @@ def _source_plans(items: DataFrame, weights: Weights, share: float, max_epochs:
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        entries = [((name,), float(weight)) for name, weight in weights.items()]
-        table = sources.sparkSession.createDataFrame(entries, "key struct<name string>, weight double")
-        return sources.join(table, "key", "left").fillna({"weight": 0.0})
+        is_named = F.col("key.name").eqNullSafe
+        listed = (F.when(is_named(name), float(weight)) for name, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*listed, F.lit(0.0)))
     numbered = number_rows(sources, [], [F.col("key.name").asc_nulls_last()], "number")
     cycle = F.lit([float(weight) for weight in weights])
     return numbered.withColumn("weight", cycle[(F.col("number") - 1) % len(weights)])
