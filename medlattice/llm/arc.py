@@ -64,7 +64,7 @@ class Fault:
 
 
 def index_captures(files: DataFrame) -> DataFrame:
-    """One row of ``INDEX_SCHEMA`` per capture in the ``(path, content)`` files, and one per fault."""
+    """One row of ``INDEX_SCHEMA`` per capture or fault in the ``(path, content)`` files."""
 
     def rows(path: str, content: bytes) -> Iterator[dict]:
         for found in read_records(path, content):

@@ -43,7 +43,7 @@ def extend(rows: DataFrame, value: Column, results: Results) -> DataFrame:
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, results: Results) -> DataFrame:
-    """Add the columns ``results(entry)``, where the entry is the row of ``table`` with that ``key``.
+    """Add the columns ``results(entry)``, the entry being the row of ``table`` with that key.
 
     The entry is a struct, or null if there is none. ``table.key`` must be unique. Nulls inside a
     struct key match each other, and a key that many rows share is split over many tasks.

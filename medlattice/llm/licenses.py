@@ -80,9 +80,9 @@ NOTICES = (
     Notice("lgpl", "[GNU Lesser General Public License]"),
     Notice("agpl", "[GNU Affero General Public License]"),
     Notice("mpl-2", "is subject to the terms of the [Mozilla Public License], v. [2.0]"),
-    Notice("bsd", "[Redistribution and use in source and binary forms], with or without modification"),
-    Notice("isc", "[Permission to use, copy, modify], and/or distribute this software for any purpose"),
-    Notice("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
+    Notice("bsd", "[Redistribution and use in source and binary forms], with or without"),
+    Notice("isc", "[Permission to use, copy, modify], and/or distribute this software"),
+    Notice("unlicense", "[free and unencumbered software] released into the [public domain]"),
     Notice("cc-by", "[CC BY 4.0]"),
     Notice("cc-by", "[Creative Commons Attribution 4.0]"),
     Notice("cc-by-sa", "[CC BY-SA]"),
@@ -152,7 +152,9 @@ def _candidates(words: Column, notices: Sequence[Notice], rarity: dict[str, floa
     index = F.map_from_arrays(F.lit(list(postings)), F.lit(list(postings.values())))
 
     def votes_of(word: Column, position: Column) -> Column:
-        places = F.transform(index[word], lambda shift: position.cast("long") * len(notices) + shift)
+        places = F.transform(
+            index[word], lambda shift: position.cast("long") * len(notices) + shift
+        )
         return F.when(word.isin(list(postings)), places)
 
     def agreed(votes: Column) -> Column:

@@ -46,11 +46,14 @@ def pack_pieces(
         misfits=F.count_if(~length.between(0, capacity)),
     )
     if numbered.metrics["misfits"] or capacity < 1:
-        raise ValueError(f"every length must lie between 0 and a positive capacity, here {capacity}")
+        raise ValueError(f"lengths must lie between 0 and a positive capacity, here {capacity}")
     items = numbered.rows.select(F.col(serial).alias("key"), length.alias("length"))
     places = _placements(items, numbered.count, capacity, partition_pieces)
     placed = look_up(
-        numbered.rows, F.col(serial), places, lambda place: {name: place[name] for name in _PLACEMENT}
+        numbered.rows,
+        F.col(serial),
+        places,
+        lambda place: {name: place[name] for name in _PLACEMENT},
     )
     return placed.drop(serial)
 
@@ -138,9 +141,9 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """A number of bins that no packing of the lengths can undercut.
 
     A dual feasible function changes lengths so that whatever fitted one bin still does; the changed
-    total over the changed capacity is then a bound. Tried here is every combination of two families:
-    rounding down to k-ths of a bin, and dropping lengths below a margin while those that leave less
-    than the margin fill their bin.
+    total over the changed capacity is then a bound. Tried here is every combination of two
+    families: rounding down to k-ths of a bin, and dropping lengths below a margin while those that
+    leave less than the margin fill their bin.
     """
     counts, sizes = np.bincount(lengths, minlength=capacity + 1), np.arange(capacity + 1)
     roundings = [

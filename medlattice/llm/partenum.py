@@ -27,7 +27,7 @@ _SURPLUS = 1.1
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts link if their sets of word shingles have a Jaccard similarity of ``percent`` or more."""
+    """Texts link if their word shingles have a Jaccard similarity of ``percent`` or more."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -58,7 +58,7 @@ class Similarity:
         return 100 * common >= self.percent * (size + other_size - common)
 
     def signatures(self, sets: pa.ListArray) -> dict[str, np.ndarray]:
-        """The columns ``owner`` (the set's index), ``band``, ``partition``, ``spare``, ``signature``.
+        """Every ``signature``, with its ``owner`` (a set's index), ``band`` and ``partition``.
 
         A pair meets in the band of its smaller set, so a set signs for every band that holds a
         possible smaller partner. ``spare`` is by how much the differences that would spoil all its

@@ -36,9 +36,9 @@ def judge_quality(
     ``base_failed`` marks texts with fewer than ``min_words`` words or with more than
     ``max_repeat_percent`` of repeat words (see ``text_counts``). ``log_ratio`` is the mean, over a
     text's n-grams, of the log of their probability in the texts of ``trusted`` over that in
-    ``docs``. A document is kept if it passes the base rules and its ratio is at least ``threshold``.
-    Ordinary text lies near 0; by default a text goes if its typical n-gram is about a fifth rarer
-    in trusted text.
+    ``docs``. A document is kept if it passes the base rules and its ratio is at least
+    ``threshold``. Ordinary text lies near 0; by default a text goes if its typical n-gram is about
+    a fifth rarer in trusted text.
 
     Null and empty texts have ratio 0 and fail on length. Without trusted text all ratios are 0.
     Repeated rows count in the corpus as often as they occur, and get equal verdicts.

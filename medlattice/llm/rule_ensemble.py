@@ -75,7 +75,8 @@ class RuleEnsemble:
         name = spare_name(docs, "_statistics")
         terms = (rule.indicator(name) * weight for rule, weight in self.weights.items())
         log_odds = sum(terms, F.lit(self.intercept))
-        return _with_statistics(docs, name).withColumn("score", 1 / (1 + F.exp(-log_odds))).drop(name)
+        chance = 1 / (1 + F.exp(-log_odds))
+        return _with_statistics(docs, name).withColumn("score", chance).drop(name)
 
 
 def fit_rule_ensemble(
@@ -105,7 +106,11 @@ def fit_rule_ensemble(
         if not rules:
             return RuleEnsemble(math.log((positives + 1) / (negatives + 1)), {})
         lasso = LogisticRegression(
-            regParam=penalty, elasticNetParam=1.0, standardization=False, weightCol="count", tol=1e-4
+            regParam=penalty,
+            elasticNetParam=1.0,
+            standardization=False,
+            weightCol="count",
+            tol=1e-4,
         ).fit(_patterns(sample.rows, rules))
     weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})

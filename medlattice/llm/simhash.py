@@ -107,7 +107,8 @@ def _near_counts(rows: DataFrame, radius: int, tile_rows: int) -> DataFrame:
     in_reach = F.aggregate("neighbours.copies", F.lit(0).cast("long"), lambda a, b: a + b)
     others = _neighbour_lists(classes, radius, tile_rows).select("fingerprint", in_reach)
     equals = classes.where(classes.copies > 1).select("fingerprint", classes.copies - 1)
-    return others.union(equals).toDF("key", "rows").groupBy("key").agg(F.sum("rows").alias("n_near"))
+    both = others.union(equals).toDF("key", "rows")
+    return both.groupBy("key").agg(F.sum("rows").alias("n_near"))
 
 
 def _classes(rows: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ class Words:
     def _encoded(self) -> pa.DictionaryArray:
         offsets = running_totals(self._ends - self._starts)
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.bytes[self._classes != 0])]
-        return pa.Array.from_buffers(pa.large_string(), len(self.owner), buffers).dictionary_encode()
+        words = pa.Array.from_buffers(pa.large_string(), len(self.owner), buffers)
+        return words.dictionary_encode()
 
     @property
     def vocabulary(self) -> pa.Array:

@@ -48,7 +48,10 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
 
 
 def text_function(
-    spark: SparkSession, kernel: Callable[..., pa.Array], returns: str, chunk_bytes: int = CHUNK_BYTES
+    spark: SparkSession,
+    kernel: Callable[..., pa.Array],
+    returns: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[..., Column]:
     """A column function of a text and any further columns; ``kernel`` gets them chunk by chunk."""
     ship_library(spark)

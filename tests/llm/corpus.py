@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Column names that operators use inside, or that are awkward to refer to.
-AWKWARD_NAMES = ("key", "id", "entry", "_entry", "_value", "label", "count", "a.b", "_route", "draw")
+AWKWARD_NAMES = (
+    "key", "id", "entry", "_entry", "_value", "label", "count", "a.b", "_route", "draw"
+)
 
 ODD_TEXTS = (None, "", " \t\n\r\x0b\x0c ", "one", "Ünï İ K \U0001f600 é x", "\0 a\0b", "!!!")
 

@@ -29,7 +29,9 @@ def test_the_index_finds_what_trying_every_place_finds(spark):
         return rng.choice([" ", "-", ",\n"]).join(words[rng.randint(0, 1) :]).title()
 
     texts = [" ".join(garbled() for _ in range(3)) for _ in range(40)]
-    texts += [*corpus.ODD_TEXTS, "cc by nc cc by nc", "under the mit licensé", "license mit the under"]
+    texts += [
+        *corpus.ODD_TEXTS, "cc by nc cc by nc", "under the mit licensé", "license mit the under"
+    ]
     rows = scan_licenses(corpus.documents(spark, texts)).orderBy("doc_id").collect()
     for text, row in zip(texts, rows, strict=True):
         expected = list(plain_matches(text))
@@ -45,7 +47,9 @@ def test_a_notice_ending_a_very_long_text_is_found_without_python_or_a_shuffle(s
     docs = corpus.documents(spark, texts, [None, None]).withColumn("Score", F.lit("old"))
     scanned = scan_licenses(corpus.with_awkward_columns(docs))
     rows = scanned.collect()
-    assert [(row.matches[0].start, row.licenses, row.score) for row in rows] == [(200_001, ["mit"], 1)] * 2
+    assert [(row.matches[0].start, row.licenses, row.score) for row in rows] == [
+        (200_001, ["mit"], 1)
+    ] * 2
     corpus.assert_awkward_columns_kept(rows)
     assert not re.search("Exchange|Python", corpus.plan_of(scanned))
 

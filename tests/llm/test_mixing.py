@@ -14,7 +14,9 @@ def plain_targets(sizes, weights, share, max_epochs):
     targets, budget = {}, share * sum(sizes.values())
     while free := [source for source in sizes if source not in targets]:
         level = (budget - sum(targets.values())) / sum(weights[source] for source in free)
-        full = {s: max_epochs * sizes[s] for s in free if level * weights[s] > max_epochs * sizes[s]}
+        full = {
+            s: max_epochs * sizes[s] for s in free if level * weights[s] > max_epochs * sizes[s]
+        }
         targets |= full or {source: level * weights[source] for source in free}
     return targets
 
@@ -43,7 +45,9 @@ def test_every_source_gives_exactly_its_target_whatever_the_partitioning(spark,
         words[use.doc_id] += len(corpus.split(use.text))
         assert originals[use.doc_id].startswith(use.text)
     assert words == {row.doc_id: row.taken for row in result if row.taken}
-    with settings({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(
+        {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         again = mix_sources(docs.repartition(5), (3, 1, 2), share=1.5, max_epochs=2)
         assert again.orderBy("doc_id").collect() == result
 

@@ -30,7 +30,9 @@ def checked_sequences(rows, capacity):
     return len(sequences)
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_hold_exactly_the_ids_of_the_tokenizer(spark, name, by_word):
     texts = [*corpus.ODD_TEXTS, "it's<|endoftext|>ΟΔΟΣ ́x 12\x85y", corpus.text(1, 50_000)]
     texts += [corpus.text(2, 70)] * 2
@@ -62,7 +64,9 @@ def test_the_bound_never_exceeds_the_optimum_and_beats_the_volume():
     for _ in range(120):
         capacity = rng.randint(1, 30)
         lengths = np.int64([rng.randint(0, capacity) for _ in range(rng.randint(1, 6))])
-        optimum = min(best_fit(np.int64(order), capacity)[0].max() + 1 for order in permutations(lengths))
+        optimum = min(
+            best_fit(np.int64(order), capacity)[0].max() + 1 for order in permutations(lengths)
+        )
         assert -(-lengths.sum() // capacity) <= lower_bound(lengths, capacity) <= optimum
     assert lower_bound(np.full(100, 34), 100) == 50
     assert lower_bound(np.int64([80] * 10 + [25] * 8), 100) == 12
@@ -71,7 +75,9 @@ def test_the_bound_never_exceeds_the_optimum_and_beats_the_volume():
 def test_partitions_with_gaps_gain_by_exchanging(spark):
     rng = random.Random(0)
     lengths = [rng.randint(15, 60) for _ in range(3000)] + [100] * 50 + [None, 0]
-    pieces = corpus.with_awkward_columns(spark.createDataFrame([(n,) for n in lengths], "length int"))
+    pieces = corpus.with_awkward_columns(
+        spark.createDataFrame([(n,) for n in lengths], "length int")
+    )
     rows = pack_pieces(pieces, 100, partition_pieces=100).collect()
     assert Counter(row.length for row in rows) == Counter(lengths)
     corpus.assert_awkward_columns_kept(rows)

@@ -18,7 +18,9 @@ from tests.llm.test_packing import checked_sequences
 
 def write_tables(spark, folder, **tables):
     for name, rows in tables.items():
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(2).write.parquet(
+            f"{folder}/{name}.parquet"
+        )
     return str(folder)
 
 
@@ -30,13 +32,16 @@ def test_components_match_their_sql(spark, larger_data_dir):
 
 
 @pytest.mark.parametrize(
-    ("plan", "label", "bar"), [(plans.toxicity_scores, "toxic", 0.85), (plans.quality_scores, "quality", 0.95)]
+    ("plan", "label", "bar"),
+    [(plans.toxicity_scores, "toxic", 0.85), (plans.quality_scores, "quality", 0.95)],
 )
 def test_held_out_documents_are_classified_well(spark, larger_data_dir, plan, label, bar):
     scores = plan(spark, larger_data_dir).toArrow().to_pandas()
     assert len(scores) == read_table(spark, larger_data_dir, "documents").count()
     held_out = scores[scores.held_out].merge(pd.read_parquet(f"{larger_data_dir}/labels.parquet"))
-    balanced_accuracy = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().mean()
+    balanced_accuracy = (
+        (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().mean()
+    )
     assert balanced_accuracy >= bar
 
 
@@ -63,11 +68,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         36: passage,
         None: corpus.text(37, 5000),
     }
-    rows = [(key, text, None, [None, "a", "b"][(key or 0) % 3], None) for key, text in texts.items()]
+    rows = [
+        (key, text, None, [None, "a", "b"][(key or 0) % 3], None) for key, text in texts.items()
+    ]
     labels = [(seed, 1, 0) for seed in range(20)]
     folder = write_tables(spark, tmp_path, documents=[*rows, rows[2]], labels=labels)
     clashing = dict.fromkeys(["kept", "size", "removed", "epoch"], F.lit("mine"))
-    docs = start = corpus.with_awkward_columns(read_table(spark, folder, "documents")).withColumns(clashing)
+    docs = start = corpus.with_awkward_columns(
+        read_table(spark, folder, "documents")
+    ).withColumns(clashing)
     results = []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == start.dtypes
@@ -76,15 +85,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     good, distinct, cut, mixed, packed = results
     assert Counter(row.doc_id for row in good) == Counter([*texts.keys() - {30, 31}, 2])
     assert Counter(row.doc_id for row in distinct) == Counter(texts.keys() - {30, 31, 32, 33})
-    expected = {row.doc_id: row.text for row in distinct if row.doc_id != 36} | {35: corpus.text(35)}
+    expected = {row.doc_id: row.text for row in distinct if row.doc_id != 36} | {
+        35: corpus.text(35)
+    }
     assert {row.doc_id: row.text for row in cut} == expected
     words = [sum(len(row.text.split()) for row in rows) for rows in (cut, mixed)]
     assert words[1] == pytest.approx(1.5 * words[0], abs=2)
-    assert all((row.n_chars, row.kept, row.size) == (len(row.text), "mine", "mine") for row in mixed)
+    assert all(
+        (row.n_chars, row.kept, row.size) == (len(row.text), "mine", "mine") for row in mixed
+    )
     corpus.assert_awkward_columns_kept(mixed)
-    assert Counter(row.doc_id for row in packed if not row.piece) == Counter(r.doc_id for r in mixed)
+    assert Counter(row.doc_id for row in packed if not row.piece) == Counter(
+        r.doc_id for r in mixed
+    )
     assert checked_sequences(packed, 4096)
 
 
 def test_an_empty_corpus_passes_the_pipeline(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=[], labels=[])).isEmpty()
+    assert (
+        corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=[], labels=[])).isEmpty()
+    )

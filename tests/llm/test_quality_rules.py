@@ -44,10 +44,17 @@ def test_counts_match_brute_force(spark):
 
 def test_the_ratio_is_that_of_the_unhashed_multinomials(spark):
     trusted, raw = ["a b, a b c"] * 9, ["a b, a", "c ## d ## d", "d", None] * 5
-    good, every = (Counter(gram for text in texts for gram in ngrams(text)) for texts in (trusted, raw))
+    good, every = (
+        Counter(gram for text in texts for gram in ngrams(text)) for texts in (trusted, raw)
+    )
     scale = good.total() / every.total()
-    for row in judge_quality(corpus.documents(spark, raw), corpus.documents(spark, trusted)).collect():
-        logs = [math.log((good[g] + SMOOTHING) / (every[g] * scale + SMOOTHING)) for g in ngrams(row.text)]
+    for row in judge_quality(
+        corpus.documents(spark, raw), corpus.documents(spark, trusted)
+    ).collect():
+        logs = [
+            math.log((good[g] + SMOOTHING) / (every[g] * scale + SMOOTHING))
+            for g in ngrams(row.text)
+        ]
         assert row.log_ratio == pytest.approx(sum(logs) / max(len(logs), 1))
 
 
@@ -63,4 +70,6 @@ def test_junk_that_passes_the_base_rules_goes_and_unseen_good_text_stays(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert judge_quality(corpus.documents(spark, []), corpus.documents(spark, ["a"])).collect() == []
+    assert (
+        judge_quality(corpus.documents(spark, []), corpus.documents(spark, ["a"])).collect() == []
+    )

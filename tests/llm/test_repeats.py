@@ -42,7 +42,10 @@ def test_tangled_texts_match_brute_force(spark, line_words, passage_words):
     snippets = [corpus.text(seed, rng.randint(1, 25)) for seed in range(150)]
     snippets += [snippets[0].upper(), "la " * 14, "a b " * 8, "é \U0001f600"]
     texts = [
-        "".join(rng.choice(snippets) + rng.choice([" ", "\n", " \r\n\n"]) for _ in range(rng.randint(1, 6)))
+        "".join(
+            rng.choice(snippets) + rng.choice([" ", "\n", " \r\n\n"])
+            for _ in range(rng.randint(1, 6))
+        )
         for _ in range(60)
     ]
     texts += [*texts[:5], *corpus.ODD_TEXTS]

@@ -8,7 +8,9 @@ from tests.llm import corpus
 def example(seed):
     """Good text, or junk made up for the test: shouted, strewn with symbols, or stuttering."""
     words = corpus.prose(seed, 30 + seed % 90)
-    spoilt = {0: " ".join(words).upper(), 1: "### ".join(words), 2: " ".join(sorted(words[:3] * 20))}
+    spoilt = {
+        0: " ".join(words).upper(), 1: "### ".join(words), 2: " ".join(sorted(words[:3] * 20))
+    }
     return spoilt.get(seed % 8, " ".join(words)), int(seed % 8 > 2)
 
 
@@ -51,7 +53,8 @@ def test_rules_compile_to_their_meaning_also_at_the_limit(spark):
 def test_every_path_of_a_tree_is_a_rule():
     outline = (
         "  If (feature 0 <= 5.5)\n   If (feature 1 <= 1.0E-4)\n    Predict: 0.0\n"
-        "   Else (feature 1 > 1.0E-4)\n    Predict: 1.0\n  Else (feature 0 > 5.5)\n   Predict: 1.0\n"
+        "   Else (feature 1 > 1.0E-4)\n    Predict: 1.0\n"
+        "  Else (feature 0 > 5.5)\n   Predict: 1.0\n"
     )
     assert list(map(str, tree_paths(outline))) == [
         "words <= 5.5",
@@ -61,7 +64,9 @@ def test_every_path_of_a_tree_is_a_rule():
     ]
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 1), (1, 0)], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75), ([(0, 1), (1, 0)], 0.5)]
+)
 def test_labels_that_teach_nothing_give_a_constant(spark, labels, score):
     docs = corpus.documents(spark, [None, ""])
     rows = fit_rule_ensemble(docs, labels_of(spark, labels)).score(docs).collect()
@@ -70,6 +75,10 @@ def test_labels_that_teach_nothing_give_a_constant(spark, labels, score):
 
 def test_the_sample_is_bounded_and_takes_the_majority(spark):
     docs = corpus.documents(spark, ["a", "b", "c", None])
-    labels = labels_of(spark, [(0, 1), (0, 1), (0, 0), (1, 1), (1, 0), (2, None), (3, 0), (None, 1)])
-    assert sorted(labelled_sample(docs, labels, "quality", 9).collect()) == [(0, "a", 1), (3, "", 0)]
+    labels = labels_of(
+        spark, [(0, 1), (0, 1), (0, 0), (1, 1), (1, 0), (2, None), (3, 0), (None, 1)]
+    )
+    assert sorted(labelled_sample(docs, labels, "quality", 9).collect()) == [
+        (0, "a", 1), (3, "", 0)
+    ]
     assert labelled_sample(docs, labels, "quality", 1).count() == 1

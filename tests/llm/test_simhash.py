@@ -6,7 +6,12 @@ import pytest
 import regex
 from xxhash import xxh64_intdigest
 
-from medlattice.llm.simhash import near_fingerprints, table_masks, with_fingerprints, with_near_counts
+from medlattice.llm.simhash import (
+    near_fingerprints,
+    table_masks,
+    with_fingerprints,
+    with_near_counts,
+)
 from tests.llm import corpus
 
 
@@ -23,14 +28,25 @@ def plain_fingerprint(text):
     for term, count in Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())).items():
         hashed = xxh64_intdigest(term.encode(), seed=42)
         for bit in range(64):
-            tallies[bit] += min(len(term), 12) * count.bit_length() * (1 if hashed >> bit & 1 else -1)
+            tallies[bit] += min(len(term), 12) * count.bit_length() * (
+                1 if hashed >> bit & 1 else -1
+            )
     return signed(sum(1 << bit for bit, tally in enumerate(tallies) if tally > 0))
 
 
 def test_fingerprints_equal_a_plain_vote_on_odd_and_repeated_rows(spark):
-    texts = [*corpus.ODD_TEXTS, "ab cd", "x " * 8, corpus.text(1), corpus.text(1), corpus.text(2, 200_000)]
+    texts = [
+        *corpus.ODD_TEXTS,
+        "ab cd",
+        "x " * 8,
+        corpus.text(1),
+        corpus.text(1),
+        corpus.text(2, 200_000),
+    ]
     ids = [None, *range(len(texts) - 4), 50, 50, 50]
-    rows = with_fingerprints(corpus.with_awkward_columns(corpus.documents(spark, texts, ids))).collect()
+    rows = with_fingerprints(
+        corpus.with_awkward_columns(corpus.documents(spark, texts, ids))
+    ).collect()
     assert Counter((row.doc_id, row.fingerprint) for row in rows) == Counter(
         zip(ids, map(plain_fingerprint, texts), strict=True)
     )
@@ -49,7 +65,9 @@ def test_block_tables_find_exactly_the_pairs_within_the_radius(spark, radius, ti
     rng = random.Random(radius)
     centres = [rng.getrandbits(64) for _ in range(3)]
     values = [
-        signed(rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))))
+        signed(
+            rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4)))
+        )
         for _ in range(300)
     ]
     rows = spark.createDataFrame([(value,) for value in [*values, None]], "fingerprint long")

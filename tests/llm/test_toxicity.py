@@ -33,7 +33,9 @@ def model(spark):
 
 
 def scores(spark, model, texts):
-    return [row.score for row in model.score(corpus.documents(spark, texts)).orderBy("doc_id").collect()]
+    return [
+        row.score for row in model.score(corpus.documents(spark, texts)).orderBy("doc_id").collect()
+    ]
 
 
 def test_unseen_documents_are_told_apart(spark, model):

@@ -12,12 +12,16 @@ from medlattice.llm.warc import convert_arc, read_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nContent-Type: text/html\r\n\r\n"
 # Binary data that also looks like the header of a further record.
-TRICKY = bytes(range(256)) + b"\nhttp://x.example/ 0 20010101000000 text/html 5\n\r\n\r\nWARC/1.1\r\n"
+TRICKY = (
+    bytes(range(256)) + b"\nhttp://x.example/ 0 20010101000000 text/html 5\n\r\n\r\nWARC/1.1\r\n"
+)
 
 
 def arc_file(version, captures):
     added = b" 200 - - 0 test.arc" if version == 2 else b""
-    description = (b"filedesc://test.arc", b"20010101000000", b"text/plain", b"%d 0 Test\nURL\n" % version)
+    description = (
+        b"filedesc://test.arc", b"20010101000000", b"text/plain", b"%d 0 Test\nURL\n" % version
+    )
     return b"".join(
         b"%b 192.0.2.7 %b %b%b %d\n%b\n" % (url, date, content_type, added, len(block), block)
         for url, date, content_type, block in [description, *captures]
@@ -47,10 +51,14 @@ def test_both_versions_convert_without_loss(convert):
     files = [arc_file(1, [*pages[:2], lookup]), gzip.compress(arc_file(2, pages[2:])), b""]
     records, faults, folder = convert(files)
     assert not faults and not any(record.fault for record in records)
-    assert sorted(r.record_type for r in records) == ["resource", *["response"] * 4, *["warcinfo"] * 2]
+    assert sorted(r.record_type for r in records) == [
+        "resource", *["response"] * 4, *["warcinfo"] * 2
+    ]
     assert len({record.record_id for record in records}) == len(records)
     found = {r.url.rpartition("/")[2]: r for r in records if r.record_type == "response"}
-    for name, payload in zip(["tricky", "empty", "a%20b%E9", "long"], payloads.values(), strict=True):
+    for name, payload in zip(
+        ["tricky", "empty", "a%20b%E9", "long"], payloads.values(), strict=True
+    ):
         record, digest = found[name], base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert (record.payload, record.payload_digest) == (payload, f"sha1:{digest}")
         assert (record.date, record.ip) == ("2001-02-01T03:04:05Z", "192.0.2.7")
@@ -60,7 +68,9 @@ def test_both_versions_convert_without_loss(convert):
         while rest:
             member = zlib.decompressobj(wbits=31)
             record, rest, members = member.decompress(rest), member.unused_data, members + 1
-            assert not record or (record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n"))
+            assert not record or (
+                record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
+            )
     assert members >= len(records)
 
 
@@ -68,7 +78,10 @@ def test_both_versions_convert_without_loss(convert):
     ("settings", "expected"),
     [
         (lambda: {}, {"late": "early", "tied": "early", "small2": "small1"}),
-        (lambda: {"revisit_from_bytes": 2, "rank": F.length("url")}, {"early": "late", "tied": "late"}),
+        (
+            lambda: {"revisit_from_bytes": 2, "rank": F.length("url")},
+            {"early": "late", "tied": "late"},
+        ),
         (lambda: {"revisit_from_bytes": None}, {}),
     ],
 )
@@ -83,7 +96,9 @@ def test_equal_payloads_revisit_one_response(convert, settings, expected):
 
 
 def test_damage_is_reported_and_the_rest_converted(convert):
-    noisy = arc_file(1, [page(b"a", 1, b"a")]) + b"noise\nmore\n" + arc_file(1, [page(b"b", 1, b"b")])
+    noisy = arc_file(1, [page(b"a", 1, b"a")]) + b"noise\nmore\n" + arc_file(
+        1, [page(b"b", 1, b"b")]
+    )
     cut = arc_file(2, [page(b"c", 1, b"c"), page(b"lost", 1, b"lost")])[:-4]
     records, faults, _ = convert([noisy, cut, gzip.compress(arc_file(1, []))[:-9]])
     assert sorted(r.payload for r in records if r.record_type == "response") == [b"a", b"b", b"c"]
