@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the standard
-corpus tables. All but the last return rows with the columns that they were given. An empty table
-passes through all of them, and nulls in ``doc_id``, ``lang``, ``source`` or ``n_chars`` drop no row.
+Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
+standard corpus tables. All but the last return rows with the columns that they were given. An empty
+table passes through all of them, and nulls in ``doc_id``, ``lang``, ``source`` or ``n_chars`` drop
+no row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from medlattice.scratch import self_cleaning
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows fare alike."""
+    """Drop what the quality rules reject, null and empty texts too. Repeated rows fare alike."""
     trusted = trusted_documents(spark, sf_dir)
     return keeping_columns(docs, ["text"], lambda rows: judge_quality(rows, trusted).where("kept"))
 
@@ -32,7 +33,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines and passages that stand earlier, and drop the documents that this leaves blank."""
     remains = (F.col("n_removed_words") == 0) | F.col("text").rlike(r"\S")
-    cut = keeping_columns(docs, ["doc_id", "text"], lambda rows: remove_repeats(rows).where(remains))
+    cut = keeping_columns(
+        docs, ["doc_id", "text"], lambda rows: remove_repeats(rows).where(remains)
+    )
     return _recounted(cut)
 
 
@@ -44,7 +47,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its token ids and its place; a null text is the end id alone."""
+    """Give every piece of every row its ids and its place; a null text is the end id alone."""
     return pack_documents(docs, keep_ids=True)
 
 
