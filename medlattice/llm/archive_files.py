@@ -5,7 +5,6 @@ behind. A task holds a few whole files in their compressed form; Spark reads non
 """
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -23,9 +22,11 @@ from medlattice.llm.workers import ship_library
 from medlattice.sources.filesystem import list_names, resolve
 
 # What reading a cut or corrupted gzip stream raises.
-STREAM_ERRORS = (EOFError, gzip.BadGzipFile, zlib.error)
+STREAM_ERRORS = (EOFError, zlib.error)
 
 _BATCH_BYTES = 4 << 20
+_PORTION_BYTES = 16 << 10
+_GZIP_START = b"\x1f\x8b"
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 
@@ -55,8 +56,35 @@ def gzip_members(records: Iterable[bytes], level: int) -> bytes:
 
 def open_content(content: bytes) -> BinaryIO:
     """A file's bytes as a stream, unpacked on the fly if they are gzipped."""
-    stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream
+    if not content.startswith(_GZIP_START):
+        return io.BytesIO(content)
+    return io.BufferedReader(_Members(content), _BATCH_BYTES)
+
+
+class _Members(io.RawIOBase):
+    """Unpacks consecutive gzip members, without the cost per member that ``gzip.GzipFile`` has."""
+
+    def __init__(self, content: bytes):
+        self._rest = memoryview(content)
+        self._member = zlib.decompressobj(wbits=31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while self._rest:
+            if self._member.eof:
+                self._member = zlib.decompressobj(wbits=31)
+            member, portion = self._member, self._rest[:_PORTION_BYTES]
+            unpacked = member.decompress(portion, len(buffer))
+            left = member.unused_data if member.eof else member.unconsumed_tail
+            self._rest = self._rest[len(portion) - len(left) :]
+            if unpacked:
+                buffer[: len(unpacked)] = unpacked
+                return len(unpacked)
+        if not self._member.eof:
+            raise EOFError("the last gzip member is cut short")
+        return 0
 
 
 def read_block(stream: BinaryIO, length: int) -> bytes:
@@ -74,7 +102,9 @@ def map_files(files: DataFrame, rows_of: Callable[..., Iterable[dict]], schema:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each_file = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+        each_file = (
+            batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))
+        )
         rows, size = [], 0
         for row in (row for file in each_file for row in rows_of(**file)):
             rows.append(row)
@@ -88,7 +118,7 @@ def map_files(files: DataFrame, rows_of: Callable[..., Iterable[dict]], schema:
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """The head of an HTTP response, with its blank line, and the payload; other data has no head."""
+    """The HTTP head, with its blank line, and the payload; other data has no head."""
     if not block.startswith(b"HTTP/"):
         return b"", block
     blank_line = _HEAD_END.search(block)

@@ -40,9 +40,8 @@ _FIELDS = {
     "refers_to": "warc-refers-to",
     "payload_digest": "warc-payload-digest",
 }
-RECORD_SCHEMA = ", ".join(
-    [*(f"{name} string" for name in ("path", *_FIELDS, "http_head", "fault")), "payload binary"]
-)
+_STRINGS = ", ".join(f"{name} string" for name in ("path", *_FIELDS, "http_head", "fault"))
+RECORD_SCHEMA = f"{_STRINGS}, payload_bytes long"
 
 
 @self_cleaning
@@ -138,13 +137,15 @@ def _record(record_type: str, fields: dict, block: bytes) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header, block)
 
 
-def read_warc(spark: SparkSession, source: str) -> DataFrame:
+def read_warc(spark: SparkSession, source: str, payloads: bool = True) -> DataFrame:
     """One row of ``RECORD_SCHEMA`` per record of the plain or gzipped WARC files at ``source``.
 
     ``fault`` is null for a sound record and set if a block contradicts its length or its SHA-1
     digest. A file that cannot be read to its end gives a last row with only its path and a fault.
+    Spark cannot prune the ``payload`` column by itself, so say if no ``payloads`` are needed.
     """
-    return map_files(read_files(spark, source), _read_file, RECORD_SCHEMA)
+    schema = f"{RECORD_SCHEMA}, payload binary" if payloads else RECORD_SCHEMA
+    return map_files(read_files(spark, source), _read_file, schema)
 
 
 def _read_file(path: str, content: bytes) -> Iterator[dict]:
@@ -173,4 +174,5 @@ def _columns(fields: dict[str, str], block: bytes) -> dict:
         columns["fault"] = "wrong block digest"
     is_http = fields.get("content-type", "").startswith("application/http")
     head, payload = split_http(block) if is_http else (b"", block)
-    return columns | {"http_head": head.decode("latin-1"), "payload": payload}
+    columns["http_head"] = head.decode("latin-1")
+    return columns | {"payload_bytes": len(payload), "payload": payload}
