@@ -94,7 +94,7 @@ def _lower_by_counting(network: Network, levels: range) -> Step:
 
 
 def propagate_labels(
-    network: Network, steps: int = 10, hub_factor: float = 4, own_vote: bool = True
+    network: Network, tolerance: float = 0.001, hub_factor: float = 4, own_vote: bool = True
 ) -> DataFrame:
     """``(id, label)``: communities found by letting nodes adopt their neighbours' commonest label.
 
@@ -102,13 +102,23 @@ def propagate_labels(
     links, so it cannot pull the whole network into one community. With ``own_vote`` a node also
     votes for its present label, which keeps two neighbours from swapping labels for ever. Votes are
     integers and ties go by hash, so the outcome depends on the links alone.
+
+    It ends when at most ``tolerance`` of the labels differ from those two steps before. Plurality
+    voting over symmetric links with a fixed order for ties always ends at rest or alternating
+    between two states (Poljak and Sůra, 1983), so that share reaches zero.
     """
     full_degree = hub_factor * network.link_count / max(network.id_count, 1)
     vote = F.ceil(_FULL_VOTE * F.least(F.lit(1.0), full_degree / F.col("sender_degree")))
     votes = F.sum(vote if own_vote else received(vote)).alias("votes")
     strongest = F.max_by("label", F.struct("votes", F.xxhash64("label"), "label")).alias("label")
+    history = [own("label").alias("last"), own("last").alias("earlier")]
+    remembered = [F.max("last").alias("last"), F.max("earlier").alias("earlier")]
 
     def step(state: DataFrame) -> DataFrame:
-        return network.send(state).groupBy("id", "label").agg(votes).groupBy("id").agg(strongest)
+        tallied = network.send(state).groupBy("id", "label").agg(votes, *history)
+        return tallied.groupBy("id").agg(strongest, *remembered)
 
-    return network.repeat(network.degrees.select("id", F.col("id").alias("label")), step, steps)
+    start = network.degrees.selectExpr("id", "id AS label", "id AS last")
+    progress = network.iterate(start, step, moving=F.count_if(F.col("label") != F.col("earlier")))
+    final = next(state for state in progress if state.metrics["moving"] <= tolerance * state.count)
+    return final.rows.select("id", "label")

@@ -21,10 +21,10 @@ def set_distances(
     ``left`` and ``right`` are ``(owner, id)`` tables and ``links`` is symmetric. ``hops`` is null
     beyond ``radius``. A ball is grown around every set and the two balls of a pair are intersected.
 
-    Stepping through a hub would put most of the network into most balls. So balls stop at hubs,
-    each hub is searched from once, and every set learns its distance to each hub instead. A node is
-    a hub if pairing its neighbours would cost more than that one search. The two sides grow in
-    turn, each time only for the pairs that are still undecided.
+    Stepping through a hub would put most of the network into most balls. So no search passes a hub.
+    A route that does is put together from three parts: the way from either set to its first hub,
+    and the way between those two. A node is a hub if pairing its neighbours would cost more than a
+    search from it. The two sides grow in turn, each time only for the pairs still undecided.
     """
     if radius < 1:
         raise ValueError("radius must be at least 1")
@@ -34,29 +34,64 @@ def set_distances(
     degrees = stored.rows.groupBy("id").count()
     hubs = materialize(degrees.where(F.col("count") > math.isqrt(stored.count)).select("id"))
     ordinary_links = skew_join(stored.rows, hubs, "id", "left_anti")
-    around_hubs = _grow(_centres(hubs.select("id", "id")), stored.rows, radius)
-
-    def first_balls(sets: DataFrame, owner: str) -> DataFrame:
-        centres = _centres(restrict(sets, owner, pairs.select(owner)))
-        to_hubs = skew_join(centres.drop("hops"), around_hubs.toDF("hub", "id", "hops"), "id")
-        return materialize(_nearest(centres.union(to_hubs.select("owner", "hub", "hops"))))
-
-    balls = {owner: first_balls(sets, owner) for owner, sets in sides.items()}
     undecided, decided = pairs, []
     for owner, sets in sides.items():
         undecided = restrict(undecided, owner, sets.select(owner))
+    undecided = materialize(undecided)
+    balls = {
+        owner: materialize(_centres(restrict(sets, owner, undecided.select(owner))))
+        for owner, sets in sides.items()
+    }
+    members = reduce(DataFrame.union, (ball.select("id") for ball in balls.values()))
+    from_hubs = _from_hubs(hubs, members.union(hubs), stored.rows, ordinary_links, radius)
+    by_hubs = materialize(_by_way_of_hubs(undecided, balls, hubs, from_hubs, radius))
     for grown, owner in zip(range(1, radius + 1), cycle(owners)):
         needed = restrict(balls[owner], "owner", undecided.select(owner))
-        balls[owner] = _grow(needed, ordinary_links, 1)
+        balls[owner] = _grow(needed, ordinary_links, frontier=(grown - 1) // 2)
         # All routes of up to ``grown`` links are seen, so one a link longer is shortest too.
         is_shortest = F.col("hops") <= min(radius, grown + 1)
-        met = _meet(undecided, balls).where(is_shortest)
+        met = _shortest(_meet(undecided, balls).union(by_hubs)).where(is_shortest)
         outcome = materialize(undecided.join(met, owners, "left"))
         decided.append(outcome.where(F.isnotnull("hops")))
         undecided = outcome.where(F.isnull("hops")).drop("hops")
     return pairs.join(reduce(DataFrame.union, decided), owners, "left")
 
 
+def _from_hubs(
+    hubs: DataFrame, wanted: DataFrame, links: DataFrame, ordinary_links: DataFrame, radius: int
+) -> DataFrame:
+    """``(hub, id, hops)`` where no other hub lies between; at the rim only ``wanted`` ids."""
+    balls = _centres(hubs.select("id", "id"))
+    for frontier in range(radius):
+        usable = ordinary_links if frontier else links
+        is_last = frontier == radius - 1
+        balls = _grow(balls, restrict(usable, "neighbour", wanted) if is_last else usable, frontier)
+    return balls.toDF("hub", "id", "hops")
+
+
+def _by_way_of_hubs(
+    pairs: DataFrame, sets: dict[str, DataFrame], hubs: DataFrame, from_hubs: DataFrame, radius: int
+) -> DataFrame:
+    """``hops``: the shortest route within ``radius`` that touches a hub, for the pairs with one."""
+    between = restrict(from_hubs, "id", hubs).toDF("first", "last", "hops")
+    for _ in range((radius - 1).bit_length()):
+        onward = between.toDF("last", "next", "further")
+        chained = fanout_join(between, onward, "last").selectExpr("first", "next", "hops + further")
+        between = _shortest(chained.toDF("first", "last", "hops").where(F.col("hops") <= radius))
+        between = materialize(between)
+
+    def first_hubs(members: DataFrame) -> DataFrame:
+        return _shortest(skew_join(members.drop("hops"), from_hubs, "id").drop("id"))
+
+    (left, starts), (right, finishes) = ((name, first_hubs(rows)) for name, rows in sets.items())
+    begun = fanout_join(pairs, starts.toDF(left, "first", "before"), left)
+    # The length left for the other side is part of the key, so distant hubs are never paired.
+    begun = begun.withColumn("after", F.explode(F.sequence(F.lit(0), radius - F.col("before"))))
+    ends = skew_join(begun, finishes.toDF(right, "last", "after"), [right, "after"])
+    routes = skew_join(ends, between, ["first", "last"])
+    return _shortest(routes.selectExpr(left, right, "before + hops + after AS hops"))
+
+
 def _meet(pairs: DataFrame, balls: dict[str, DataFrame]) -> DataFrame:
     """``hops``: the shortest route through a node that lies in both balls of a pair."""
     left, right = (rows.toDF(owner, "id", f"{owner}_hops") for owner, rows in balls.items())
@@ -69,13 +104,12 @@ def _centres(sets: DataFrame) -> DataFrame:
     return sets.toDF("owner", "id").withColumn("hops", F.lit(0))
 
 
-def _nearest(balls: DataFrame) -> DataFrame:
-    return balls.groupBy("owner", "id").agg(F.min("hops").alias("hops"))
+def _shortest(routes: DataFrame) -> DataFrame:
+    return routes.groupBy(*routes.drop("hops").columns).agg(F.min("hops").alias("hops"))
 
 
-def _grow(balls: DataFrame, links: DataFrame, steps: int) -> DataFrame:
-    """Widen balls ``(owner, id, hops)`` by a number of links."""
-    for _ in range(steps):
-        further = fanout_join(balls, links, "id").select("owner", "neighbour", F.col("hops") + 1)
-        balls = materialize(_nearest(balls.union(further)))
-    return balls
+def _grow(balls: DataFrame, links: DataFrame, frontier: int) -> DataFrame:
+    """Widen balls ``(owner, id, hops)`` by one link from their members at ``frontier`` hops."""
+    outermost = balls.where(F.col("hops") == frontier)
+    further = fanout_join(outermost, links, "id").select("owner", "neighbour", F.col("hops") + 1)
+    return materialize(_shortest(balls.union(further)))

@@ -52,6 +52,7 @@ def _follow_flow(network: Network, state: DataFrame, damping: float) -> Snapshot
         decay=F.max(F.try_divide("gain", "earlier_gain")),
         growth=F.max(F.col("gain") / F.col("total")),
         mass=F.sum("total"),
+        flow=F.max("flow"),
     )
 
 
@@ -59,8 +60,12 @@ def _is_within(progress: Snapshot, tolerance: float) -> bool:
     """Whether no total can still grow by more than ``tolerance`` of itself.
 
     If no node gained more than ``decay`` times its earlier gain, that holds for all later gains as
-    well, so a geometric series bounds what is yet to come.
+    well, so a geometric series bounds what is yet to come. Flow that circles a ring can defeat that
+    test for ever. But the totals came from one unit of flow at every node, so they can grow by no
+    larger share than the largest flow left, and that shrinks towards zero.
     """
+    if progress.metrics["flow"] <= tolerance / (1 + tolerance):
+        return True
     decay, growth = progress.metrics["decay"], progress.metrics["growth"]
     return decay is not None and growth * decay <= tolerance * (1 - decay)
 

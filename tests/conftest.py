@@ -4,9 +4,8 @@ import os
 from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from medlattice.plans import catalog
 from medlattice.session import changed_settings
 from tests.comparison import connect
 from tests.samples import small_graph
@@ -55,6 +54,19 @@ def no_broadcast(settings):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that gets written during the test, snapshots included."""
+    frames, begin = [], DataFrameWriter.__init__
+
+    def note_and_begin(writer, frame):
+        frames.append(frame)
+        begin(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_begin)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory):
     if (seed := request.config.getoption("--tangled")) is not None:
@@ -74,12 +86,6 @@ def database(data_dir):
         yield connection
 
 
-@pytest.fixture(scope="session")
-def run_plan(spark, data_dir):
-    """Run a plan on the sample data and return its result as a pandas frame."""
-    return lambda name: catalog()[name].run(spark, data_dir).toArrow().to_pandas()
-
-
 @pytest.fixture(scope="session")
 def graph(spark):
     return small_graph(spark)

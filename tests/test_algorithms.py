@@ -90,9 +90,11 @@ def test_nearest_seed(spark, network):
     assert rows_of(nearest_seed(network, id_table(spark, [*seeds, "absent"]))) == ordered(expected)
 
 
-def test_betweenness_from_all_origins_is_exact(network):
-    found = dict(rows_of(betweenness(network, origins=100).drop("degree")))
-    assert found == pytest.approx(brute_force.betweenness(NEIGHBOURS))
+def test_betweenness_that_tolerates_no_error_is_exact(links, monkeypatch):
+    monkeypatch.setattr("medlattice.algorithms.traversal._FIRST_WAVE", 40)
+    found = betweenness(links, relative_error=0).where("standard_error = 0")
+    expected = brute_force.betweenness(NEIGHBOURS)
+    assert dict(rows_of(found.select("id", "betweenness"))) == pytest.approx(expected)
 
 
 def test_walk_with_restart(spark, network):
@@ -115,6 +117,35 @@ def test_pagerank_with_dead_ends_cycles_and_lone_nodes(spark):
     assert dict(rows_of(found)) == pytest.approx(brute_force.pagerank(ids, pairs), rel=0.01)
 
 
+def test_pagerank_ends_on_closed_rings_with_feeders(spark):
+    pairs = [(f"{size}/{n}", f"{size}/{(n + 1) % size}") for size in (7, 50) for n in range(size)]
+    pairs += [(f"{size}/feeder{n}", f"{size}/0") for size in (7, 50) for n in range(10)]
+    ids = [source for source, _ in pairs]
+    found = pagerank(id_table(spark, ids), frame(spark, pairs, "id string, neighbour string"))
+    assert dict(rows_of(found)) == pytest.approx(brute_force.pagerank(ids, pairs), rel=0.01)
+
+
+def test_distances_among_many_hubs_need_no_table_of_hubs_by_nodes(spark, written):
+    hubs, leaves = range(16), range(40)
+    pairs = [(f"h{hub}", f"{hub}/{leaf}") for hub in hubs for leaf in leaves]
+    pairs += [("h0", f"h{hub}") for hub in hubs]
+    neighbours = brute_force.adjacency(pairs)
+    asked = [(node, other) for node in neighbours for other in ("h3", "0/0")]
+    sets = [(node, node) for node in neighbours]
+    found = set_distances(
+        frame(spark, asked, "a string, b string"),
+        frame(spark, sets, "a string, id string"),
+        frame(spark, sets, "b string, id string"),
+        undirected_links(as_edges(spark, pairs)),
+        radius=3,
+    )
+    away = {node: brute_force.distances(neighbours, [node]) for node in ("h3", "0/0")}
+    assert rows_of(found) == ordered(
+        (a, b, away[b][a] if away[b][a] <= 3 else None) for a, b in asked
+    )
+    assert max(rows.count() for rows in written) < len(hubs) * len(neighbours) / 4
+
+
 def test_components_of_a_long_chain_and_islands(spark):
     chain = [f"c{n:03}" for n in random.Random(1).sample(range(200), 200)]
     pairs = [*itertools.pairwise(chain), ("y", "x"), ("x", "absent"), ("absent", "z"), ("z", "z")]

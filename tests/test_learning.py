@@ -69,7 +69,7 @@ def test_candidates_of_their_own_group_score_highest(spark, planted, tmp_path):
 
 
 def test_only_paths_beyond_the_common_gene_are_significant(planted):
-    judged = candidate_significance(planted, replicas=5, passes=4).collect()
+    judged = candidate_significance(planted).collect()
     assert len(judged) == 2 * len(GROUPS) ** 2
     assert all((row.p_value < 0.05) == own_group(row) for row in judged)
     # The common gene gives every pair one path; the other 48 genes add 4 * 4 / 48 on average.
