@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from medlattice.graph import Graph
 from medlattice.operators.edges import ends, has_type
-from medlattice.operators.joins import fanout_join, fits_broadcast, skew_join
+from medlattice.operators.joins import fanout_join, fits_broadcast, measured, skew_join
 from medlattice.operators.nodes import Ids, restrict
-from medlattice.operators.paths import hop
+from medlattice.operators.paths import hop, well_typed
 from medlattice.operators.sets import shared_members
 from medlattice.scratch import materialize
 from medlattice.vocabulary import (
@@ -35,6 +35,12 @@ from medlattice.vocabulary import (
 PAIR = ["disease_id", "compound_id"]
 _EFFECT = ["gene_id", "up"]
 
+_HOPS = (
+    (DISEASE, (LOCALIZES,), ANATOMY),
+    (ANATOMY, ANATOMY_REGULATES, GENE),
+    (COMPOUND, REGULATES, GENE),
+)
+
 Aggregate = Callable[[str], Column]
 
 
@@ -43,6 +49,19 @@ def _sites(graph: Graph, diseases: Ids) -> DataFrame:
     return located.select("source", "target").toDF("disease_id", "anatomy_id")
 
 
+def _hops(graph: Graph, diseases: Ids) -> list[DataFrame]:
+    """The edges of the three ``_HOPS``; of a large graph, only those that the diseases reach."""
+    is_large = not fits_broadcast(graph.edges)
+    if is_large and diseases is None:
+        kinds = {name: (source, target) for source, types, target in _HOPS for name in types}
+        checked = materialize(well_typed(graph, kinds))
+        return [measured(checked.where(has_type(types))) for _, types, _ in _HOPS]
+    located = hop(graph, *_HOPS[0], sources=diseases)
+    states = hop(graph, *_HOPS[1], sources=located.select("target") if is_large else None)
+    pushes = hop(graph, *_HOPS[2], targets=states.select("target") if is_large else None)
+    return [located, states, pushes]
+
+
 @dataclass(frozen=True)
 class Regulation:
     """The four relations that the pattern is made of, each without repeats.
@@ -59,18 +78,13 @@ class Regulation:
 
     @classmethod
     def of(cls, graph: Graph, diseases: Ids = None) -> "Regulation":
-        """The pattern for some or all diseases; of a large graph only what they reach is kept."""
-        sites = _sites(graph, diseases)
-        is_selective = diseases is not None and not fits_broadcast(graph.edges)
-        anatomies = sites.select("anatomy_id") if is_selective else None
-        states = hop(graph, ANATOMY, ANATOMY_REGULATES, GENE, sources=anatomies)
-        genes = states.select("target") if is_selective else None
-        pushes = hop(graph, COMPOUND, REGULATES, GENE, targets=genes)
+        """The pattern for some or all diseases."""
+        located, states, pushes = _hops(graph, diseases)
         needs = states.select("source", "target", has_type(ANATOMY_DOWNREGULATES))
         effects = pushes.select("source", "target", has_type(UPREGULATES))
         treatments = ends(graph.edges, TREATS, "compound_id", "disease_id").select(*PAIR)
         return cls(
-            sites,
+            located.select("source", "target").toDF("disease_id", "anatomy_id"),
             needs.toDF("anatomy_id", *_EFFECT),
             effects.toDF("compound_id", *_EFFECT),
             restrict(treatments, "disease_id", diseases).distinct(),
@@ -105,7 +119,10 @@ class Regulation:
 
     def leads(self, **measures: Aggregate) -> DataFrame:
         """Like ``opposed``, but one shuffle short of it: a pair comes once per ``anatomy_id``."""
-        per_anatomy = _fold(self.countered(), ["anatomy_id", "compound_id"], measures)
+        # The last join drops anatomies without a disease anyway, so that is worth no shuffle.
+        is_free = fits_broadcast(self.sites)
+        countered = self.countered() if is_free else fanout_join(self.needs, self.effects, _EFFECT)
+        per_anatomy = _fold(countered, ["anatomy_id", "compound_id"], measures)
         return fanout_join(per_anatomy, self.sites, "anatomy_id")
 
     def path_counts(self) -> DataFrame:
@@ -114,7 +131,8 @@ class Regulation:
 
     def candidates(self) -> DataFrame:
         """Distinct ``(disease_id, compound_id)``: opposed, and not a known treatment."""
-        return self.untried(self.opposed())
+        # No pair comes twice, so none is hot, and the join can reuse the shuffle that saw to that.
+        return self.opposed().join(self.treatments, PAIR, "left_anti")
 
     def untried(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose compound already treats their disease."""
@@ -122,7 +140,9 @@ class Regulation:
 
     def opposed_genes(self) -> DataFrame:
         """Distinct ``(disease_id, compound_id, gene_id)`` on opposing paths."""
-        return self._meetings(None).where(_is_opposed()).select(*PAIR, "gene_id")
+        reached = fanout_join(self.needs, self.sites, "anatomy_id")
+        wanted = reached.select("disease_id", *_EFFECT).distinct()
+        return fanout_join(wanted, self.effects, _EFFECT).select(*PAIR, "gene_id").distinct()
 
     def gene_counts(self, pairs: DataFrame | None = None) -> DataFrame:
         """``opposed_genes`` and ``aligned_genes`` of the pairs with a path, all or in ``pairs``.

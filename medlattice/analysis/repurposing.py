@@ -14,7 +14,7 @@ from medlattice.functions.arrays import list_in_order
 from medlattice.graph import Graph
 from medlattice.operators.degrees import degree
 from medlattice.operators.edges import ends
-from medlattice.operators.joins import cut_down, skew_join
+from medlattice.operators.joins import cut_down, fits_broadcast, skew_join
 from medlattice.operators.nodes import Ids, having_kind, of_kind, smallest_names
 from medlattice.operators.ranking import top_k_per_group
 from medlattice.scratch import materialize
@@ -36,7 +36,9 @@ def candidate_names(graph: Graph, diseases: Ids = None) -> DataFrame:
     before names are merged, so a name stays as long as one compound of that name is a candidate.
     """
     regulation = Regulation.of(graph, diseases)
-    candidates = regulation.untried(regulation.leads())
+    # Where the joins shuffle nothing, repeated pairs may as well wait for the final ``distinct``.
+    is_small = fits_broadcast(graph.edges) and fits_broadcast(graph.nodes)
+    candidates = regulation.untried(regulation.leads()) if is_small else regulation.candidates()
     names = of_kind(graph.nodes, COMPOUND).select("id", "name").toDF("compound_id", "compound")
     names = cut_down(names, regulation.effects, ["compound_id"]).distinct()
     named = skew_join(candidates, names, "compound_id")

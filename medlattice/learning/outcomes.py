@@ -6,6 +6,7 @@ no outcome can leak into the score of another trial.
 
 import datetime
 import logging
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -25,21 +26,33 @@ log = logging.getLogger(__name__)
 
 FEATURES = ("opposed_genes", "aligned_genes", "gene_paths", "weighted_gene_paths")
 
-# A gene on more paths than this is looked up pair by pair instead of being joined through.
-_BUSY_GENE_PATHS = 10_000
 
+@dataclass(frozen=True)
+class GenePaths:
+    """The two halves of the compound-gene-disease paths; ``bound`` has each gene's ``load``."""
 
-def with_features(edges: DataFrame, gene_counts: DataFrame) -> DataFrame:
-    """Complete the ``FEATURES`` of distinct pairs that have their opposed and aligned genes."""
+    bound: DataFrame
+    associated: DataFrame
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "GenePaths":
+        """Both halves, computed once and without the genes that lie on no path."""
+        bound, associated = bindings(edges), disease_genes(edges)
+        loads = materialize(gene_path_loads(bound, associated))
+        return cls(
+            materialize(skew_join(bound, loads, "gene_id")),
+            materialize(skew_join(associated, loads, "gene_id", "left_semi")),
+        )
+
+
+def with_features(halves: GenePaths, gene_counts: DataFrame) -> DataFrame:
+    """Complete the ``FEATURES`` of distinct pairs that have their opposed and aligned genes.
+
+    Only these pairs are intersected; the compounds and diseases of a gene are never paired up.
+    """
     gene_counts = materialize(gene_counts)
-    bound, associated = bindings(edges), disease_genes(edges)
-    loaded = materialize(skew_join(bound, gene_path_loads(bound, associated), "gene_id"))
-    is_busy = F.col("load") > _BUSY_GENE_PATHS
-    through_quiet = loaded.where(~is_busy).join(associated, "gene_id")
-    pairs = gene_counts.select(*PAIR)
-    through_busy = shared_members(pairs, loaded.where(is_busy), associated, ["gene_id"])
     paths = (
-        through_quiet.unionByName(through_busy)
+        shared_members(gene_counts.select(*PAIR), halves.bound, halves.associated, ["gene_id"])
         .groupBy(*PAIR)
         .agg(
             F.count("*").alias("gene_paths"), F.sum(1 / F.sqrt("load")).alias("weighted_gene_paths")
@@ -48,10 +61,10 @@ def with_features(edges: DataFrame, gene_counts: DataFrame) -> DataFrame:
     return gene_counts.join(paths, PAIR, "left").fillna(0)
 
 
-def trial_features(graph: Graph, regulation: Regulation, labels: DataFrame) -> DataFrame:
+def trial_features(halves: GenePaths, regulation: Regulation, labels: DataFrame) -> DataFrame:
     """The trials that name a compound and a disease, with their ``FEATURES``; 0 if no evidence."""
     pairs = tried_pairs(labels)
-    features = with_features(graph.edges, pairs.join(regulation.gene_counts(pairs), PAIR, "left"))
+    features = with_features(halves, pairs.join(regulation.gene_counts(pairs), PAIR, "left"))
     return materialize(skew_join(labels, features, PAIR))
 
 
@@ -93,7 +106,7 @@ def score_later_trials(
 
     The folder receives the ``model`` and its ``quality`` on the later trials with a known outcome.
     """
-    trials = trial_features(graph, Regulation.of(graph), labels)
+    trials = trial_features(GenePaths.of(graph.edges), Regulation.of(graph), labels)
     is_earlier = F.col("reported_on") < cutoff
     model = train(trials.where(is_earlier), f"{folder}/model")
     scored = trials.where(~is_earlier).withColumn("score", probability(model))
@@ -129,10 +142,10 @@ def score_candidates(
 
     The folder receives the ``model`` and the ``scores``, which are made with the saved copy.
     """
-    regulation = Regulation.of(graph).materialized()
+    regulation, halves = Regulation.of(graph).materialized(), GenePaths.of(graph.edges)
     earlier = labels.where(F.col("reported_on") < cutoff)
-    train(trial_features(graph, regulation, earlier), f"{folder}/model")
+    train(trial_features(halves, regulation, earlier), f"{folder}/model")
     saved = LogisticRegressionModel.load(f"{folder}/model")
     candidates = regulation.untried(regulation.gene_counts().where(F.col("opposed_genes") > 0))
-    scores = with_features(graph.edges, candidates).select(*PAIR, probability(saved).alias("score"))
+    scores = with_features(halves, candidates).select(*PAIR, probability(saved).alias("score"))
     return publish(scores, f"{folder}/scores")

@@ -18,7 +18,7 @@ from medlattice.algorithms.network import uphill
 from medlattice.analysis.evidence import bindings
 from medlattice.analysis.networks import gene_links
 from medlattice.operators.edges import ends
-from medlattice.operators.joins import fanout_join, skew_join
+from medlattice.operators.joins import fanout_join, skew_join, spread
 from medlattice.operators.nodes import restrict
 from medlattice.operators.ranking import number_rows, top_k_per_group
 from medlattice.scratch import Snapshot, materialize
@@ -33,6 +33,9 @@ _PATTERN = ["regulated", "partners", "breadth"]
 # A pattern's rate is drawn towards the gene's overall share with the weight of this many pairs.
 _PRIOR_PAIRS = 20
 
+# The most ranks that one row is expanded into.
+_RANKS_PER_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Recommendations:
@@ -74,12 +77,11 @@ def _with_patterns(
     edges: DataFrame, known: DataFrame, compounds: DataFrame, genes: DataFrame
 ) -> DataFrame:
     """The pairs worth scoring, with their pattern; its counts are coarsened to powers of two."""
-    ranks = F.explode(F.sequence(F.lit(1), "depth")).alias("rank")
     rising = materialize(uphill(gene_links(edges))).toDF("target", "gene_id")
     regulated = ends(edges, REGULATES, *_BINDING)
     clues = {
         "known": known,
-        "popular": skew_join(compounds.select("compound_id", ranks), genes, "rank"),
+        "popular": skew_join(_leading_ranks(compounds), genes, "rank"),
         "partners": fanout_join(known.toDF("compound_id", "target"), rising, "target"),
         "regulated": restrict(regulated, "compound_id", compounds.select("compound_id")),
     }
@@ -97,6 +99,14 @@ def _with_patterns(
     )
 
 
+def _leading_ranks(compounds: DataFrame) -> DataFrame:
+    """Every ``rank`` from 1 to a compound's ``depth``; those of a hub are made by many tasks."""
+    firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_BLOCK))).alias("first")
+    last = F.least("depth", F.col("first") + _RANKS_PER_BLOCK - 1)
+    blocks = spread(compounds.select("compound_id", "depth", firsts))
+    return blocks.select("compound_id", F.explode(F.sequence("first", last)).alias("rank"))
+
+
 def later_bindings_found(lists: Recommendations, updates: DataFrame) -> DataFrame:
     """One row: the new bindings in a feed, and the shares that model and baseline foresaw."""
     later = bindings(updates.where(~F.col("is_removal"))).join(lists.known, _BINDING, "left_anti")

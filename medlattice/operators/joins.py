@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.scratch import materialize
+from medlattice.scratch import Snapshot, materialize
 from medlattice.session import shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -38,6 +38,14 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def _computed_once(rows: DataFrame) -> DataFrame:
+    """``rows``, written out unless reading them again costs no more than a scan."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return rows if plan.children().isEmpty() else materialize(rows)
+
+
 def cut_down(other: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Ready ``other`` for a join with ``rows``.
 
@@ -81,9 +89,12 @@ def fanout_join(
     If a side is small enough it is broadcast to an evenly dealt other side. Otherwise the product
     of every key with more than ``tile_rows`` rows on a side is cut into a grid of tiles: each left
     row is salted into one grid row and copied along it, each right row likewise into one grid
-    column, so every pair meets in exactly one tile. Other keys form one tile and are not copied.
+    column, so every pair meets in exactly one tile. All other keys are joined plainly. Two large
+    sides are computed at once, and their hot keys found once.
     """
     keys = _as_list(on)
+    if not (fits_broadcast(left) or fits_broadcast(right)):
+        left, right = _computed_once(left), _computed_once(right)
     if fits_broadcast(right):
         return spread(cut_down(left, right, keys)).join(F.broadcast(right), keys)
     if fits_broadcast(left):
@@ -92,7 +103,7 @@ def fanout_join(
     sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
         right.select(*keys, F.lit(False).alias("is_left"))
     )
-    grids = (
+    grids = Snapshot(
         sides.groupBy(*keys)
         .agg(
             F.ceil(F.count_if("is_left") / tile_rows).alias("_grid_row"),
@@ -100,18 +111,27 @@ def fanout_join(
         )
         .where(F.greatest("_grid_row", "_grid_column") > 1)
     )
-    left_tiles = _into_tiles(left, grids, keys, salted="_grid_row", copied="_grid_column")
-    right_tiles = _into_tiles(right, grids, keys, salted="_grid_column", copied="_grid_row")
+
+    def ordinary(side: DataFrame) -> DataFrame:
+        rest = skew_join(side, grids.rows, keys, "left_anti") if grids.count else side
+        # A stated number of tasks is not coalesced on account of the small input.
+        return rest.repartition(shuffle_partitions(side.sparkSession), *keys)
+
+    plain = ordinary(left).join(ordinary(right), keys)
+    if not grids.count:
+        return plain
+    left_tiles = _into_tiles(left, grids.rows, keys, salted="_grid_row", copied="_grid_column")
+    right_tiles = _into_tiles(right, grids.rows, keys, salted="_grid_column", copied="_grid_row")
     tiled = left_tiles.join(right_tiles, [*keys, "_grid_row", "_grid_column"])
-    return tiled.drop("_grid_row", "_grid_column")
+    return plain.unionByName(tiled.drop("_grid_row", "_grid_column"))
 
 
 def _into_tiles(
     side: DataFrame, grids: DataFrame, keys: list[str], salted: str, copied: str
 ) -> DataFrame:
-    """Replace the grid's two extents with the coordinates of the tiles that each row goes to."""
+    """The rows of hot keys, the grid's extents replaced by the tiles that each row goes to."""
     return (
-        skew_join(side, grids, keys, "left")
+        skew_join(side, grids, keys)
         .withColumn(salted, F.pmod(F.xxhash64(*side.columns), F.greatest(salted, F.lit(1))))
         .withColumn(copied, F.explode(F.sequence(F.lit(0), F.greatest(copied, F.lit(1)) - 1)))
         .repartition(shuffle_partitions(side.sparkSession), *keys, "_grid_row", "_grid_column")

@@ -1,9 +1,13 @@
 """Hops of a path pattern, with the kinds of their ends checked."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from medlattice.graph import EDGE_COLUMNS, Graph
 from medlattice.operators.edges import Types, complete_edges
+from medlattice.operators.joins import skew_join
 from medlattice.operators.nodes import Ids, having_kind, narrow, smallest_names, with_name
 
 
@@ -22,6 +26,18 @@ def hop(
     return having_kind(edges, "target", graph.nodes, target_kind).distinct()
 
 
+def well_typed(graph: Graph, end_kinds: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Several hops in one pass: the distinct edges whose ends have the kinds given for the type."""
+    edges = complete_edges(graph.edges, list(end_kinds)).select(*EDGE_COLUMNS)
+    wanted = sorted({kind for kinds in end_kinds.values() for kind in kinds})
+    nodes = graph.nodes.where(F.col("kind").isin(wanted)).select("id", "kind").distinct()
+    for end, kinds in zip(("source", "target"), zip(*end_kinds.values())):
+        expected = F.map_from_arrays(F.lit(list(end_kinds)), F.lit(list(kinds)))[F.col("metaedge")]
+        labelled = edges.withColumn("kind", expected)
+        edges = skew_join(labelled, nodes.toDF(end, "kind"), [end, "kind"], "left_semi")
+    return edges.drop("kind").distinct()
+
+
 def named_hop(graph: Graph, source_kind: str, types: Types | None, target_kind: str) -> DataFrame:
     """Like ``hop``, adding ``source_name`` and ``target_name`` from node rows of those kinds."""
     edges = complete_edges(graph.edges, types).select(*EDGE_COLUMNS)

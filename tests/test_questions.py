@@ -3,15 +3,38 @@
 import pytest
 
 from medlattice.analysis import rankings
-from medlattice.analysis.profiles import disease_profiles, export_profile_documents
+from medlattice.analysis.evidence import path_counts
+from medlattice.analysis.profiles import (
+    disease_profiles,
+    disease_subgraphs,
+    export_profile_documents,
+)
+from medlattice.analysis.quality import schema_summary
 from medlattice.analysis.regulation import Regulation
 from medlattice.analysis.reports import answer_requests, candidate_reports
-from medlattice.analysis.repurposing import candidate_names, drug_combinations, shortlist
+from medlattice.analysis.repurposing import (
+    candidate_names,
+    drug_combinations,
+    new_indications,
+    rule_recall,
+    shortlist,
+    untreated_diseases,
+)
 from medlattice.operators.nodes import id_table
 from medlattice.plans.profiles import disease_profile_lookup
 from medlattice.plans.repurposing import repurposing_lookup
 from medlattice.sources.tables import SCHEMAS
-from tests.samples import EDGES, NODES, executed_plan, frame, minute, parse, rows_of, small_graph
+from tests.samples import (
+    EDGES,
+    NODES,
+    edges,
+    executed_plan,
+    frame,
+    minute,
+    parse,
+    rows_of,
+    small_graph,
+)
 
 PROFILES = [
     ("D1", "flu", ["alpha"], ["alpha", "beta"], ["g1", "g2"], ["lung"]),
@@ -130,3 +153,47 @@ def test_documents_leave_out_null_fields(graph, tmp_path):
         '"treating_drugs":[{"metaedge":"CtD","drugs":["zeta"]}],'
         '"palliative_drugs":[],"disease_locations":["joint"]}\n'
     )
+
+
+def test_recall_and_untreated_diseases_worked_by_hand(graph):
+    assert rows_of(rule_recall(graph)) == [
+        ("D1", 1, 4, 1, 1.0, 0.25),
+        ("D2", 1, 2, 0, 0.0, 0.0),
+        ("D3", 0, 0, 0, None, None),
+        ("D4", 0, 0, 0, None, None),
+    ]
+    assert rows_of(untreated_diseases(graph)) == [
+        ("D3", "orphan", 0, 0, 0), ("D4", "acne", 1, 1, 0)
+    ]
+
+
+def test_new_indications_count_a_gene_once_however_it_is_opposed(spark):
+    graph = small_graph(spark, more_edges="C5 CdG G1; A1 AuG G1; C5 CuG G3; A2 AdG G3")
+    found = new_indications(graph).where("compound_id IN ('C1', 'C5')")
+    assert rows_of(found) == [("C1", 1, ["D2"]), ("C5", 2, ["D2", "D1"])]
+
+
+def test_a_subgraph_holds_own_edges_and_the_regulation_of_its_anatomies(graph):
+    found = disease_subgraphs(graph, "D2").select("hop", "source_name", "metaedge", "target_name")
+    assert rows_of(found) == [
+        (1, "gout", "DlA", "joint"),
+        (1, "zeta", "CtD", "gout"),
+        (2, "joint", "AdG", "g1"),
+    ]
+
+
+def test_paths_of_three_shapes_worked_by_hand(spark):
+    links = edges(spark, "C CbG g; E CbG g; D DaG g; D DaG h; h GiG g; C CsC E; E CtD D")
+    wanted = frame(spark, [("C", "D"), ("C", "X")], "compound_id string, disease_id string")
+    shapes = ("gene_paths", "weighted_gene_paths", "interaction_paths", "analogue_paths")
+    found = rows_of(path_counts(links, wanted).select("disease_id", *shapes))
+    assert found == [("D", 1, pytest.approx(2**-0.5), 1, 1), ("X", 0, 0, 0, 0)]
+
+
+def test_the_schema_summary_shows_the_kinds_that_a_type_really_connects(graph):
+    assert rows_of(schema_summary(graph).where("metaedge IN ('CtD', 'DaG')")) == [
+        ("Compound", "CtD", "Disease", 3, 2, 2),
+        ("Disease", "DaG", "(none)", 1, 1, 1),
+        ("Disease", "DaG", "Anatomy", 1, 1, 1),
+        ("Disease", "DaG", "Gene", 2, 1, 2),
+    ]

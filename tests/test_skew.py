@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from medlattice.analysis.repurposing import candidate_names
 from medlattice.operators.joins import fanout_join, fits_broadcast, skew_join
 from medlattice.operators.ranking import number_rows, top_k_per_group
 from medlattice.operators.sets import overlapping_sets, shared_members, similar_sets
@@ -45,6 +47,13 @@ def test_the_product_of_a_hot_key_is_spread_over_all_tasks(spark, settings, broa
         assert rows_of(joined) == rows_of(left.join(right, "key"))
 
 
+def test_candidates_of_a_large_graph_take_few_shuffles(graph, no_broadcast, written):
+    names = candidate_names(graph)
+    plans = "".join(executed_plan(rows.select("*")) for rows in [*written, names])
+    assert len(re.findall(r"\bExchange", plans)) <= 21
+    assert "_grid_row" not in executed_plan(names)
+
+
 def test_a_large_table_is_cut_down_to_few_keys_before_its_shuffle(spark, settings):
     few = hot_table(spark, 5, "asked")
     large = hot_table(spark, 10_000, "value").groupBy("key").count()
