@@ -130,7 +130,10 @@ def look_up_pairs(graph: Graph, wanted: DataFrame) -> DataFrame:
     )
     answers = wanted.join(found, keys, "left").fillna(0, "edge_rows")
     names = smallest_names(graph.nodes)
-    answers = with_name(answers, "compound_id", names, "compound_name")
-    answers = with_name(answers, "disease_id", names, "disease_name")
+    for subject in ("compound", "disease"):
+        # Distinct ids are not skewed, so they can meet bucketed nodes where those lie.
+        ids = wanted.select(F.col(f"{subject}_id").alias("id")).distinct()
+        found_names = names.join(ids, "id", "left_semi")
+        answers = with_name(answers, f"{subject}_id", found_names, f"{subject}_name")
     metaedges = or_empty("metaedges").alias("metaedges")
     return answers.select(*keys, "compound_name", "disease_name", "edge_rows", metaedges)

@@ -104,9 +104,18 @@ def remove_repeats(table: Table) -> DataFrame:
     rows = table.read(with_removals=True)
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     table.replace(counted)
+    if "is_removal" not in counted.columns:
+        return counted
     return counted.where(~F.col("is_removal").eqNullSafe(True))
 
 
 def compact_store(store: GraphStore) -> DataFrame:
-    """Undo repeated loads of nodes and edges; returns the rows of both with their ``copies``."""
-    return side_by_side(remove_repeats(store.nodes), remove_repeats(store.edges))
+    """Undo repeated loads, checked or not; returns the rows of all tables with their ``copies``."""
+    tables = {"nodes": store.nodes, "edges": store.edges, "relationships": store.relationships}
+    compacted = side_by_side(store.nodes.read(), store.edges.read()).limit(0)
+    compacted = compacted.withColumn("copies", F.lit(0).cast("long"))
+    for name, table in tables.items():
+        if table.exists():
+            rows = remove_repeats(table).withColumn("collection", F.lit(name))
+            compacted = compacted.unionByName(rows, allowMissingColumns=True)
+    return compacted

@@ -28,6 +28,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder exists at a path or pattern."""
+    filesystem, path = resolve(spark, pattern)
+    return bool(filesystem.globStatus(path))
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether an existing location is a file rather than a folder."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getFileStatus(path).isFile()
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     filesystem, path = resolve(spark, location)

@@ -1,8 +1,19 @@
 """Handing results over as folders of files."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def as_table(spark: SparkSession, records: Sequence[Mapping[str, int | str]]) -> DataFrame:
+    """A few records of counts and names as a table, made without a Python worker."""
+
+    def field(name: str, value: int | str):
+        return F.lit(value).cast("long" if isinstance(value, int) else "string").alias(name)
+
+    rows = (F.struct(*(field(*entry) for entry in record.items())) for record in records)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 def publish(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:

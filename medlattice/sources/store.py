@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS, Graph
 from medlattice.sources.filesystem import FreshFolder, create_marker, list_names
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
+from medlattice.vocabulary import ACTS_ON_DISEASE, REGULATES
 
 # A table is rewritten as one commit when reading it has to apply more upserts than this.
 MAX_LIVE_UPSERTS = 200
 
-# Over how many tasks the rows of one folder are dealt before their size is looked at.
-_WRITERS_PER_FOLDER = 4
+# So many appends in a row are merged into one commit, and so many of those again, and so on.
+MERGED_APPENDS = 100
 
 # Values that are safe as a folder name: short, printable, and not ending in a space or a dot.
 _FOLDER_NAME = r"\A[A-Za-z0-9][ -~]{0,59}(?<![ .])\z"
@@ -38,6 +39,9 @@ class _Commit(NamedTuple):
 class Table:
     """A stored table, optionally divided into folders by one column and sorted by its keys.
 
+    The files of one write cover consecutive ranges of ``lookup``, a SQL expression that defaults to
+    the first key, so that a search for one value can skip nearly all of them.
+
     A ``tag`` on a write makes it happen at most once, which lets a stream replay a batch safely.
     In a table with keys, rows whose ``is_removal`` is true mark deleted keys and are not read.
     """
@@ -47,18 +51,38 @@ class Table:
     schema: str
     keys: Sequence[str] = ()
     divided_by: str | None = None
+    lookup: str | None = None
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
         return bool(self._commits())
 
-    def read(self, with_removals: bool = False) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
+    def tags(self) -> list[str]:
+        """The tags of the writes since the content was last replaced, oldest first."""
+        return [commit.tag for commit in _since_replacement(self._commits()) if commit.tag]
+
+    def folders(self) -> list[str]:
+        """The folders that hold the present rows."""
+        return [self._folder(commit) for commit in _live(self._commits())]
+
+    @property
+    def lookup_key(self) -> Column:
+        """What the rows of a table with keys are ordered by first."""
+        return F.expr(self.lookup or self.keys[0])
+
+    def read(self, with_removals: bool = False, only: Sequence[str] | None = None) -> DataFrame:
+        """The rows as of now; later writes do not change the returned DataFrame.
+
+        ``only`` limits the reading to some of the table's files or folders. The result is right
+        for the keys that have all their rows in those.
+        """
         live = _live(self._commits())
-        rows = self._scan(live)
-        upserts = [commit for commit in live[1:] if commit.action == "upsert"]
+        paths = [self._folder(commit) for commit in live] if only is None else only
+        rows = self.scan(paths)
+        later = [commit.name for commit in live[1:] if commit.action == "upsert"]
+        upserts = [path for path in paths if any(name in path for name in later)]
         if upserts:
-            newer = self._scan(upserts).alias("newer")
+            newer = self.scan(upserts).alias("newer")
             same_key = [F.col(f"newer.{key}") == F.col(f"older.{key}") for key in self.keys]
             is_later = F.col("newer.commit") > F.col("older.commit")
             rows = rows.alias("older").join(newer, [*same_key, is_later], "left_anti")
@@ -67,9 +91,25 @@ class Table:
             return rows
         return rows.where(~F.col("is_removal").eqNullSafe(True)).drop("is_removal")
 
-    def append(self, rows: DataFrame, tag: str = "") -> int:
-        """Add rows and return how many. Nothing is stored for no rows."""
-        return self._commit(rows, "append", tag)
+    def scan(self, paths: Sequence[str]) -> DataFrame:
+        """Everything in some of the table's files or folders, superseded rows included."""
+        if not paths:
+            nothing = self.spark.range(1).drop("id").limit(0)
+            return nothing.select(*self._conform(nothing))
+        reader = self.spark.read.schema(f"{self.schema}, unfiled string, commit string")
+        rows = reader.option("basePath", self.path).parquet(*paths)
+        if not self.divided_by:
+            return rows
+        # Two branches rather than one expression, so that filters still prune folders.
+        is_filed = F.isnotnull(self.divided_by)
+        unfiled = rows.where(~is_filed).withColumn(self.divided_by, F.col("unfiled"))
+        return rows.where(is_filed).unionByName(unfiled)
+
+    def append(self, rows: DataFrame, tag: str = "", even_if_empty: bool = False) -> int:
+        """Add rows and return how many. Nothing is stored for no rows, unless that is asked for."""
+        count = self._commit(rows, "append", tag, even_if_empty)
+        self._merge_appends()
+        return count
 
     def upsert(self, rows: DataFrame, tag: str = "") -> int:
         """Add rows that take the place of all earlier rows with the same keys.
@@ -85,7 +125,7 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str = "") -> int:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        return self._commit(rows, "replace", tag)
+        return self._commit(rows, "replace", tag, even_if_empty=True)
 
     def consolidate(self) -> None:
         """Rewrite the table as one commit with the same rows, which makes reading it cheaper."""
@@ -105,14 +145,27 @@ class Table:
         markers = list_names(self.spark, f"{self.path}/_commits")
         return [_Commit(*marker.split("_", 2)) for marker in markers]
 
-    def _commit(self, rows: DataFrame, action: str, tag: str) -> int:
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/commit={commit.name}"
+
+    def _merge_appends(self) -> None:
+        """Keep the folders few while rewriting a row only logarithmically often."""
+        action = "append"
+        while True:
+            run = _live(self._commits())[-MERGED_APPENDS:]
+            if [commit.action.partition(".")[0] for commit in run] != [action] * MERGED_APPENDS:
+                return
+            action += "+"
+            self._commit(self.scan(list(map(self._folder, run))), f"{action}.{len(run)}", "", True)
+
+    def _commit(self, rows: DataFrame, action: str, tag: str, even_if_empty: bool = False) -> int:
         commits = self._commits()
         if tag and any(commit.tag == tag for commit in commits):
             return 0
         number = f"{len(commits):010d}-"
         folder = FreshFolder(self.spark, self.path, f"commit={number}")
         count = self._write(rows, folder.path)
-        if not count and action != "replace":
+        if not count and not even_if_empty:
             folder.discard()
             return 0
         create_marker(self.spark, f"{self.path}/_commits/{number}{folder.token}_{action}_{tag}")
@@ -136,38 +189,36 @@ class Table:
             value = F.col(self.divided_by)
             fits = value.rlike(_FOLDER_NAME)
             filed = {self.divided_by: F.when(fits, value), "unfiled": F.when(~fits, value)}
-            # Rebalancing gathers rare values into few files and splits frequent ones over many.
-            writer = F.pmod(F.xxhash64(*division, *self.keys), _WRITERS_PER_FOLDER)
-            rows = rows.withColumns({**filed, "writer": writer})
-            rows = rows.hint("rebalance", self.divided_by, "writer").drop("writer")
-        if division or self.keys:
-            rows = rows.sortWithinPartitions(*division, *self.keys)
+            rows = rows.withColumns(filed)
+        if self.keys:
+            order = [*division, self.lookup_key, *self.keys]
+            # The hash lets the rows of one very frequent key spread over several files.
+            ranges = rows.repartitionByRange(*order, F.hash(*rows.columns)) if division else rows
+            rows = ranges.sortWithinPartitions(*order)
         written = Observation()
         observed = rows.observe(written, F.count("*").alias("rows"))
         observed.write.partitionBy(*division).parquet(folder)
         return written.get["rows"]
 
-    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        if not commits:
-            nothing = self.spark.range(1).drop("id").limit(0)
-            return nothing.select(*self._conform(nothing))
-        reader = self.spark.read.schema(f"{self.schema}, unfiled string, commit string")
-        folders = [f"{self.path}/commit={commit.name}" for commit in commits]
-        rows = reader.option("basePath", self.path).parquet(*folders)
-        if not self.divided_by:
-            return rows
-        # Two branches rather than one expression, so that filters still prune folders.
-        is_filed = F.isnotnull(self.divided_by)
-        unfiled = rows.where(~is_filed).withColumn(self.divided_by, F.col("unfiled"))
-        return rows.where(is_filed).unionByName(unfiled)
-
 
-def _live(commits: list[_Commit]) -> list[_Commit]:
+def _since_replacement(commits: list[_Commit]) -> list[_Commit]:
     """The last replacement and everything after it."""
     starts = [index for index, commit in enumerate(commits) if commit.action == "replace"]
     return commits[max(starts, default=0) :]
 
 
+def _live(commits: list[_Commit]) -> list[_Commit]:
+    """The commits to read. An action that ends in ``.n`` takes the place of the n before it."""
+    live: list[_Commit] = []
+    for commit in _since_replacement(commits):
+        del live[len(live) - int(commit.action.partition(".")[2] or 0) :]
+        live.append(commit)
+    return live
+
+
+# The end by which questions about a disease come to an edge: they follow those of drugs backwards.
+_FOLLOWED_END = f"if(metaedge IN {(*ACTS_ON_DISEASE, *REGULATES)}, target, source)"
+
 # Further columns of a delivered record, and the last update that a feed made to the row.
 _PROVENANCE = "extras array<string>, changed_at timestamp, update_id bigint, is_removal boolean"
 _RESOLVED_ENDS = "source_name string, source_kind string, target_name string, target_kind string"
@@ -181,18 +232,10 @@ class GraphStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+        self.spark, self.path = spark, path
         self.nodes = Table(spark, f"{path}/nodes", f"{NODE_SCHEMA}, {_PROVENANCE}", ["id"], "kind")
-        self.edges = Table(
-            spark, f"{path}/edges", f"{EDGE_SCHEMA}, {_PROVENANCE}", EDGE_COLUMNS, "metaedge"
-        )
-        self.relationships = Table(
-            spark,
-            f"{path}/relationships",
-            f"{EDGE_SCHEMA}, {_RESOLVED_ENDS}",
-            EDGE_COLUMNS,
-            "metaedge",
-        )
+        self.edges = self._edge_table("edges", _PROVENANCE)
+        self.relationships = self._edge_table("relationships", _RESOLVED_ENDS)
 
     def graph(self) -> Graph:
         """The nodes with the unchecked edges."""
@@ -202,5 +245,9 @@ class GraphStore:
         """The nodes with the relationships."""
         return self._with_edges(self.relationships)
 
+    def _edge_table(self, name: str, further_columns: str) -> Table:
+        path, schema = f"{self.path}/{name}", f"{EDGE_SCHEMA}, {further_columns}"
+        return Table(self.spark, path, schema, EDGE_COLUMNS, "metaedge", _FOLLOWED_END)
+
     def _with_edges(self, edges: Table) -> Graph:
         return Graph(self.nodes.read().select(*NODE_COLUMNS), edges.read().select(*EDGE_COLUMNS))

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from medlattice.functions.tsv import field_at, split_plain, split_quoted
 from medlattice.operators.joins import skew_join
 from medlattice.scratch import Snapshot
+from medlattice.sources.filesystem import as_uri, create_marker, matches_any
 
 log = logging.getLogger(__name__)
 
+# An empty file by which an export asks to be read with line breaks inside quotes.
+_MULTILINE_MARKER = "_MULTILINE"
+
 _DIALECT = {
     "sep": "\t",
     "header": True,
@@ -61,8 +65,11 @@ def read_delivery(
 
     Spark's CSV reader binds all files to one header, so the fields are read by position and then
     matched to a table of headers. ``multiline`` allows line breaks inside quotes and keeps lines
-    of nothing but white space, at the price that one file is read by one task.
+    of nothing but white space, at the price that one file is read by one task. Files that lie in a
+    folder made by ``write_tsv`` are always read that way.
     """
+    folders = (path, as_uri(spark, path).rpartition("/")[0])
+    multiline = multiline or any(matches_any(spark, f"{at}/{_MULTILINE_MARKER}") for at in folders)
     accepted = names_all(required)
     headers = Snapshot(
         _first_lines(spark, path),
@@ -136,6 +143,7 @@ def write_tsv(rows: DataFrame, folder: str) -> DataFrame:
     writer = rows.observe(written, F.count("*").alias("rows")).write
     # Left at its default, the comment character would put quotes around values starting with '#'.
     writer.options(**_DIALECT, emptyValue="", lineSep="\n", comment='"').csv(folder)
+    create_marker(rows.sparkSession, f"{folder}/{_MULTILINE_MARKER}")
     read_back = _read_csv(rows.sparkSession, folder, rows.columns, multiline=True)
     expected, found = written.get["rows"], read_back.count()
     if found != expected:

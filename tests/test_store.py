@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from medlattice import GraphStore
+from medlattice.analysis.profiles import look_up_pairs
 from medlattice.graph import NODE_COLUMNS
-from medlattice.scratch import materialize, scratch_path, scratch_scope
+from medlattice.scratch import materialize, scratch_path, scratch_scope, self_cleaning
 from medlattice.sources import store
 from medlattice.sources.buckets import write_bucketed
 from medlattice.sources.results import publish
@@ -52,6 +53,30 @@ def test_every_file_is_sorted_by_key(spark, table):
     assert all(rows["id"].to_pylist() == sorted(rows["id"].to_pylist()) for rows in files)
 
 
+def test_the_files_of_a_load_and_type_cover_consecutive_ranges(spark, tmp_path, settings):
+    rows = spark.range(3000).selectExpr(
+        "md5(string(id)) source", "if(id % 2 = 0, 'DaG', 'CtD') metaedge", "sha(string(id)) target"
+    )
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        GraphStore(spark, str(tmp_path)).edges.append(rows)
+    for metaedge, end in (("DaG", "source"), ("CtD", "target")):
+        files = tmp_path.glob(f"edges/*/metaedge={metaedge}/*.parquet")
+        contents = sorted(pq.ParquetFile(file).read()[end].to_pylist() for file in files)
+        keys = [key for content in contents for key in content]
+        assert len(contents) > 2 and keys == sorted(keys)
+
+
+def test_runs_of_appends_are_merged_level_by_level(spark, table, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_APPENDS", 2)
+    folders = []
+    for name in "abcde":
+        table.append(nodes(spark, f"A {name} Gene; B {name} -"), tag=name)
+        folders.append(len(table.folders()))
+    assert folders == [1, 1, 2, 1, 2]
+    assert table.append(nodes(spark, "A again Gene"), tag="a") == 0
+    assert rows_of(table.read().select("id", "name")) == [(a, b) for a in "AB" for b in "abcde"]
+
+
 def test_nothing_is_stored_for_no_rows(spark, table):
     assert table.append(nodes(spark, "")) == 0
     assert not table.exists()
@@ -102,6 +127,16 @@ def test_bucketed_tables_hold_every_row_and_need_no_shuffle(graph, tmp_path):
     assert "Exchange" not in executed_plan(arranged.nodes.groupBy("id").count())
 
 
+def test_looking_up_pairs_leaves_bucketed_nodes_in_place(spark, graph, tmp_path, no_broadcast):
+    arranged = write_bucketed(graph, str(tmp_path), "looked_up", buckets=8)
+    wanted = frame(spark, [("C1", "D1"), ("C1", "D9")], "compound_id string, disease_id string")
+    answers = look_up_pairs(arranged, wanted)
+    above_scans = executed_plan(answers).split("looked_up_nodes")[:-1]
+    assert above_scans
+    assert not any("Exchange" in above.rpartition("Join")[2] for above in above_scans)
+    assert rows_of(answers.select("disease_name", "edge_rows")) == [(None, 0), ("flu", 3)]
+
+
 def test_publishing_leaves_an_existing_folder_alone(graph, tmp_path):
     (tmp_path / "kept").write_text("kept")
     with pytest.raises(AnalysisException):
@@ -115,7 +150,7 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_clears_only_its_own(
     with settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings({"spark.checkpoint.dir": str(tmp_path)}):
             assert scratch_path(spark, "job").startswith(str(tmp_path))
-            outside = materialize(graph.nodes)
+            outside = self_cleaning(lambda: materialize(materialize(graph.nodes)))()
             with scratch_scope():
                 materialize(graph.edges)
                 assert len(list(tmp_path.glob("*/snapshot-*"))) == 2

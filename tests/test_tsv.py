@@ -123,6 +123,7 @@ def test_export_quotes_only_what_it_must_and_loses_nothing(spark, tmp_path, alph
     assert records_at(spark, str(folder), multiline=True) == expected
     lines = [HEADER, *(row[0] for row in rows.select(join_quoted(NODE_COLUMNS)).collect())]
     (file,) = folder.glob("part-*")
+    assert records_at(spark, str(folder)) == records_at(spark, str(file)) == expected
     assert file.read_bytes().decode() == "".join(f"{line}\n" for line in lines)
 
 
