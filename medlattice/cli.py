@@ -8,28 +8,46 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from medlattice.analysis.asking import excerpt
 from medlattice.analysis.rankings import TOP, rank_files
 from medlattice.analysis.reports import REPORTS
-from medlattice.graph import Graph
 from medlattice.ingest.audit import flagged_lines, load_counts
+from medlattice.ingest.journal import load_resumably
 from medlattice.ingest.loads import load_checked, load_unchecked
 from medlattice.ingest.merges import apply_feed, compact_store
+from medlattice.ingest.release import publish_release
 from medlattice.operators.nodes import id_table
 from medlattice.plans import catalog
 from medlattice.scratch import scratch_scope
 from medlattice.session import build_session
 from medlattice.sources.archive import archive_files
+from medlattice.sources.lookup import index_store
 from medlattice.sources.results import publish
 from medlattice.sources.store import GraphStore
-from medlattice.sources.tables import SCHEMAS
+from medlattice.sources.tables import SCHEMAS, Tables
 from medlattice.sources.tsv import write_tsv
 
+log = logging.getLogger(__name__)
+
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load node and edge files into a store."""
     loader = load_checked if args.checked else load_unchecked
     store = GraphStore(spark, args.store)
     print(loader(store, args.nodes, args.edges, args.overwrite, args.multiline))
+    index_store(store)
+
+
+def resume(spark: SparkSession, args: Namespace) -> None:
+    """Load node and edge files as a checked graph in batches, going on where it last stopped."""
+    store = GraphStore(spark, args.store)
+    print(f"{load_resumably(store, args.nodes, args.edges)} relationships created")
+    index_store(store)
+
+
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Refresh the standard tables with node and edge files, and publish graph and answers."""
+    print(publish_release(Tables(spark, args.data_dir), args.nodes, args.edges, args.output).folder)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
@@ -48,7 +66,9 @@ def rank(spark: SparkSession, args: Namespace) -> None:
 def ask(spark: SparkSession, args: Namespace) -> None:
     """Print the profile or the repurposing candidates of a few diseases in a store."""
     ids = id_table(spark, args.disease_ids, "disease_id")
-    for answer in sorted(REPORTS[args.question](_stored_graph(spark, args), ids).collect()):
+    graph, reading = excerpt(_loaded_store(spark, args), args.disease_ids, args.checked)
+    log.info("opened %d of %d stored bytes", reading.bytes_opened, reading.bytes_stored)
+    for answer in sorted(REPORTS[args.question](graph, ids).collect()):
         print(f"[{answer.disease_id}]\n{answer.report}")
 
 
@@ -58,16 +78,20 @@ def update(spark: SparkSession, args: Namespace) -> None:
     table = store.nodes if args.subject == "node" else store.edges
     feed = spark.read.schema(SCHEMAS[f"{args.subject}_updates"]).parquet(args.feed)
     print(apply_feed(table, feed, f"{args.store}/rejected_{args.subject}_updates"))
+    index_store(store)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a store's nodes and edges without their exact repeats."""
-    compact_store(GraphStore(spark, args.store)).groupBy("collection").count().show()
+    """Rewrite a store's nodes, edges and relationships without their exact repeats."""
+    store = GraphStore(spark, args.store)
+    compact_store(store).groupBy("collection").count().show()
+    index_store(store)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a store out as tab-separated files that can be loaded again."""
-    graph = _stored_graph(spark, args)
+    store = _loaded_store(spark, args)
+    graph = store.checked_graph() if args.checked else store.graph()
     write_tsv(graph.nodes, f"{args.output}/nodes")
     write_tsv(graph.edges, f"{args.output}/edges")
 
@@ -82,12 +106,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
     publish(plan(spark, args.data_dir, **options), args.output, args.format).show()
 
 
-def _stored_graph(spark: SparkSession, args: Namespace) -> Graph:
+def _loaded_store(spark: SparkSession, args: Namespace) -> GraphStore:
     store = GraphStore(spark, args.store)
     edges = store.relationships if args.checked else store.edges
     if not edges.exists():
         raise SystemExit(f"nothing is stored at {edges.path}; check the path and --checked")
-    return store.checked_graph() if args.checked else store.graph()
+    return store
 
 
 def _disease_id(text: str) -> str:
@@ -111,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     loading = command(load, "nodes", "edges", "store")
     loading.add_argument("--overwrite", action="store_true", help="replace instead of appending")
     loading.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
+    command(resume, "nodes", "edges", "store")
+    command(release, "data_dir", "nodes", "edges", "output")
     command(audit, "nodes", "edges", "output")
     command(rank, "nodes", "edges", "output").add_argument("--top", type=int, default=TOP)
     asking = command(ask, "store")
@@ -133,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("output")
     running.add_argument("--format", choices=["parquet", "json"], default="parquet")
     running.add_argument("--disease-id", type=_disease_id, help="for plans about one disease")
-    running.add_argument("--folder", help="for a stream's state, a model or a rewired graph")
+    running.add_argument("--folder", help="for what the plan stores, and its counts")
     return parser
 
 

@@ -1,9 +1,9 @@
 """Ready-made jobs over a folder of the standard tables (see ``medlattice.sources.tables``).
 
 Every plan is a function ``(spark, data_dir) -> DataFrame`` that binds a library job to those
-tables. Whatever the job writes goes to a new scratch folder, which is logged, unless the plan takes
-a ``folder``. Where SQL can state a plan's result, the constant ``<NAME>_SQL`` beside it does so for
-DuckDB, plainly and without regard to cost; the tests hold the plan to it.
+tables. A plan that writes anything also takes a ``folder`` for its outputs and its counts; without
+one they go to new scratch, which is logged. Where SQL can state a plan's result, the constant
+``<NAME>_SQL`` beside it does so for DuckDB, without regard to cost; the tests hold the plan to it.
 """
 
 import importlib

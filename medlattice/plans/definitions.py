@@ -72,6 +72,16 @@ edges AS (
 AFTER_BOTH_FEEDS = f"{_UPDATED_NODES},{_UPDATED_EDGES},{_DERIVED}"
 AFTER_EDGE_FEED = f"nodes AS (SELECT * FROM graph_nodes),{_UPDATED_EDGES},{_DERIVED}"
 
+# The stored tables with the delivered records added, under their own names.
+_WITH_DELIVERY = f"""
+delivered_nodes AS (WITH {DELIVERED} SELECT id, name, kind FROM nodes),
+delivered_edges AS (WITH {DELIVERED} SELECT source, metaedge, target FROM edges),
+graph_nodes AS (FROM main.graph_nodes UNION ALL BY NAME FROM delivered_nodes),
+graph_edges AS (FROM main.graph_edges UNION ALL BY NAME FROM delivered_edges)"""
+
+STORED_AND_DELIVERED = f"{_WITH_DELIVERY},{STORED}"
+AFTER_DELIVERY_AND_FEEDS = f"{_WITH_DELIVERY},{AFTER_BOTH_FEEDS}"
+
 RELATIONSHIPS = """
 relationships AS (
     SELECT source, metaedge, target, s.name AS source_name, s.kind AS source_kind,

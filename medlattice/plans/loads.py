@@ -1,27 +1,43 @@
 """From delivered files to stored tables and back."""
 
+import sys
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from medlattice.analysis.asking import ask_store
 from medlattice.analysis.evidence import tried_pairs
 from medlattice.analysis.profiles import look_up_pairs
 from medlattice.analysis.rankings import rank_files
 from medlattice.functions.tsv import join_quoted
-from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS, side_by_side
-from medlattice.ingest import audit, loads
+from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS, Graph, side_by_side
+from medlattice.ingest import audit, journal, loads, receipts
+from medlattice.operators.nodes import checked_ids
 from medlattice.plans import definitions as sql
-from medlattice.plans.workspace import delivered_files, delivered_lines, new_store, published
-from medlattice.scratch import scratch_path
+from medlattice.plans.workspace import (
+    DEFAULT_DISEASE,
+    delivered_files,
+    delivered_lines,
+    new_store,
+    place,
+    published,
+    report,
+)
+from medlattice.sources.archive import restore_files
 from medlattice.sources.buckets import write_bucketed
+from medlattice.sources.lookup import index_store
 from medlattice.sources.tables import Tables
-from medlattice.sources.tsv import write_tsv
+from medlattice.sources.tsv import read_delivery, write_tsv
+from medlattice.sources.versions import Versions
 
 
-def document_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the delivered files unchecked, with all their columns, and list what is stored."""
-    store = new_store(spark)
-    loads.load_unchecked(store, *delivered_files(spark, data_dir, "node_lines", "edge_lines"))
+    store = new_store(spark, folder)
+    files = delivered_files(spark, data_dir, "node_lines", "edge_lines")
+    report(spark, folder, **asdict(loads.load_unchecked(store, *files)))
     stored = side_by_side(store.nodes.read(), store.edges.read())
     return stored.select("collection", *NODE_COLUMNS, *EDGE_COLUMNS, "extras")
 
@@ -33,20 +49,21 @@ UNION ALL
 SELECT 'edges', NULL, NULL, NULL, source, metaedge, target, extras FROM edges"""
 
 
-def graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the delivered files as a checked graph, and list its relationships."""
-    store = new_store(spark)
-    loads.load_checked(store, *delivered_files(spark, data_dir, "node_lines", "edge_lines"))
+    store = new_store(spark, folder)
+    files = delivered_files(spark, data_dir, "node_lines", "edge_lines")
+    report(spark, folder, **asdict(loads.load_checked(store, *files)))
     return store.relationships.read()
 
 
 GRAPH_LOAD_SQL = f"WITH {sql.DELIVERED}, {sql.RELATIONSHIPS} FROM relationships"
 
 
-def rankings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def rankings_from_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Rank compounds and drug counts straight from the delivered files, read by position."""
     files = delivered_lines(spark, data_dir, "node_lines", "edge_lines")
-    return rank_files(spark, *files, scratch_path(spark, "rankings"))
+    return rank_files(spark, *files, place(spark, folder, "rankings"))
 
 
 RANKINGS_FROM_FILES_SQL = f"""WITH {sql.POSITIONAL}, {sql.RANKINGS}
@@ -63,29 +80,33 @@ FROM (
            row_number() OVER (ORDER BY gene_count DESC, compound_name) AS place FROM top_names)"""
 
 
-def profiles_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def profiles_from_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the delivered files unchecked, then profile every delivered disease."""
     files = delivered_files(spark, data_dir, "node_lines", "edge_lines")
-    return loads.load_and_profile(new_store(spark), *files, scratch_path(spark, "profiles"))
+    output = place(spark, folder, "profiles")
+    return loads.load_and_profile(new_store(spark, folder), *files, output)
 
 
 PROFILES_FROM_FILES_SQL = f"WITH {sql.DELIVERED}, {sql.PROFILES} FROM profiles"
 
 
-def candidates_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidates_from_files(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load the delivered files as a checked graph, then find every disease's candidates."""
     files = delivered_files(spark, data_dir, "node_lines", "edge_lines")
-    return loads.load_and_repurpose(new_store(spark), *files, scratch_path(spark, "candidates"))
+    output = place(spark, folder, "candidates")
+    return loads.load_and_repurpose(new_store(spark, folder), *files, output)
 
 
 CANDIDATES_FROM_FILES_SQL = f"WITH {sql.DELIVERED}, {sql.PATHS} FROM candidate_names"
 
 
-def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Account for the delivery file by file: lines, records, relationships and dropped edges."""
     tables = Tables(spark, data_dir)
     counts = audit.load_counts(tables.read("node_lines"), tables.read("edge_lines"))
-    return published(counts, "load-report")
+    return published(counts, folder, "load-report")
 
 
 LOAD_COUNTS_SQL = f"""WITH {sql.DELIVERED},
@@ -106,11 +127,11 @@ SELECT collection, file_id, line_count,
 FROM (SELECT collection, file_id, count(*) AS line_count FROM split_lines GROUP BY ALL) f"""
 
 
-def tsv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def tsv_line_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine the delivered lines that are malformed or that two readers read differently."""
     tables = Tables(spark, data_dir)
     flagged = audit.flagged_lines(tables.read("node_lines"), tables.read("edge_lines"))
-    return published(flagged, "line-quarantine").drop("line_text")
+    return published(flagged, folder, "line-quarantine").drop("line_text")
 
 
 TSV_LINE_AUDIT_SQL = f"""WITH {sql.BODY_LINES}
@@ -125,11 +146,11 @@ SELECT collection, file_id, line_no,
 FROM body_lines WHERE len(problems) > 0"""
 
 
-def graph_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_tsv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the stored graph as tab-separated files, and list the records found in them."""
-    graph, folder = Tables(spark, data_dir).graph, scratch_path(spark, "export")
-    nodes = write_tsv(graph.nodes, f"{folder}/nodes").select(join_quoted(NODE_COLUMNS))
-    edges = write_tsv(graph.edges, f"{folder}/edges").select(join_quoted(EDGE_COLUMNS))
+    graph, export = Tables(spark, data_dir).graph, place(spark, folder, "export")
+    nodes = write_tsv(graph.nodes, f"{export}/nodes").select(join_quoted(NODE_COLUMNS))
+    edges = write_tsv(graph.edges, f"{export}/edges").select(join_quoted(EDGE_COLUMNS))
     return side_by_side(nodes.toDF("record_text"), edges.toDF("record_text"))
 
 
@@ -142,11 +163,15 @@ FROM (SELECT 'nodes' AS collection, [id, name, kind] AS fields FROM graph_nodes
       SELECT 'edges', [source, metaedge, target] FROM graph_edges)"""
 
 
-def layout_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the graph bucketed by key, then look up every tried compound and disease pair in it."""
-    tables = Tables(spark, data_dir)
-    folder, name = scratch_path(spark, "buckets"), f"by_key_{uuid.uuid4().hex}"
-    arranged = write_bucketed(tables.graph, folder, name)
+def layout_by_key(
+    spark: SparkSession, data_dir: str, folder: str | None = None, name: str | None = None
+) -> DataFrame:
+    """Store the graph bucketed by key, then look up every tried compound and disease pair in it.
+
+    With a ``name``, later jobs can open the tables by ``sources.buckets.read_bucketed``.
+    """
+    tables, name = Tables(spark, data_dir), name or f"by_key_{uuid.uuid4().hex}"
+    arranged = write_bucketed(tables.graph, place(spark, folder, "buckets"), name)
     return look_up_pairs(arranged, tried_pairs(tables.read("treatment_labels")))
 
 
@@ -158,3 +183,92 @@ LEFT JOIN names c ON c.id = compound_id
 LEFT JOIN names d ON d.id = disease_id
 LEFT JOIN edges ON source = compound_id AND target = disease_id
 GROUP BY ALL"""
+
+
+def resumable_file_load(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the delivered files as a checked graph in journalled batches, and list the journal.
+
+    Given the folder of a stopped run, it goes on from there.
+    """
+    tables, store = Tables(spark, data_dir), new_store(spark, folder)
+    # The journal knows files by location and line, so they are restored once, and uncut.
+    delivery = Versions(spark, place(spark, folder, "delivery"))
+    archives = ("node_lines", "edge_lines")
+    if not delivery.latest():
+        with delivery.publishing() as target:
+            for name in archives:
+                restore_files(tables.read(name), f"{target}/{name}", lines_per_part=sys.maxsize)
+    files = (f"{delivery.latest()}/{name}" for name in archives)
+    report(spark, folder, relationships=journal.load_resumably(store, *files))
+    number = F.regexp_extract("file_id", r"/file_id=(-?\d+)/part=0/[^/]+$", 1).cast("long")
+    return journal.read_journal(store).withColumn("file_id", number)
+
+
+RESUMABLE_FILE_LOAD_SQL = f"""WITH {sql.DELIVERED},
+created AS (
+    SELECT file_id, line_no,
+           (row_number() OVER (PARTITION BY file_id ORDER BY line_no) + 499) // 500 AS batch_no,
+           (coalesce(bound[2], '') <> '')::INT
+           * (SELECT count(*) FROM nodes WHERE id = bound[1])
+           * (SELECT count(*) FROM nodes WHERE id = bound[3]) AS n
+    FROM body_lines WHERE collection = 'edges' AND line_text <> '')
+SELECT file_id, batch_no, min(line_no) AS first_line, max(line_no) AS last_line,
+       count(*) AS record_count, sum(n)::BIGINT AS relationships, count(*) FILTER (n = 0) AS dropped
+FROM created GROUP BY ALL"""
+
+
+def _stored_and_delivered(spark: SparkSession, data_dir: str) -> dict[str, Graph]:
+    node_files, edge_files = delivered_files(spark, data_dir, "node_lines", "edge_lines")
+    delivered = Graph(
+        read_delivery(spark, node_files, NODE_COLUMNS).records,
+        read_delivery(spark, edge_files, EDGE_COLUMNS).records,
+    )
+    return {"stored": Tables(spark, data_dir).graph, "delivered": delivered}
+
+
+def load_receipts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Load the stored graph and then the delivery into one store, and list their receipts."""
+    store = new_store(spark, folder)
+    for graph in _stored_and_delivered(spark, data_dir).values():
+        receipts.load_with_receipts(store, graph)
+    return receipts.receipts_of(store).read()
+
+
+LOAD_RECEIPTS_SQL = f"""WITH {sql.DELIVERED},
+ids AS (SELECT 1 AS load_no, id FROM graph_nodes UNION ALL SELECT 2, id FROM nodes),
+ends AS (
+    SELECT 1 AS load_no, source, metaedge, target FROM graph_edges
+    UNION ALL SELECT 2, source, metaedge, target FROM edges),
+gains AS (
+    SELECT load_no, 'nodes' AS collection, 1 AS n FROM ids
+    UNION ALL SELECT load_no, 'edges', 1 FROM ends
+    UNION ALL SELECT load_no, 'relationships', (metaedge IS NOT NULL)::INT
+        * (SELECT count(*) FROM ids WHERE id = source AND ids.load_no <= ends.load_no)
+        * (SELECT count(*) FROM ids WHERE id = target AND ids.load_no <= ends.load_no) FROM ends)
+SELECT load_no, collection, count(*) AS rows_read, sum(n)::BIGINT AS rows_added,
+       count(*) FILTER (n = 0) AS rows_dropped,
+       (sum(sum(n)) OVER (PARTITION BY collection ORDER BY load_no))::BIGINT AS rows_total
+FROM gains GROUP BY load_no, collection"""
+
+
+def ask_loaded_store(
+    spark: SparkSession, data_dir: str, disease_id: str = DEFAULT_DISEASE, folder: str | None = None
+) -> DataFrame:
+    """Load the stored graph and the delivery, then answer for one disease from few files."""
+    checked_ids(disease_id)
+    store = new_store(spark, folder)
+    for name, graph in _stored_and_delivered(spark, data_dir).items():
+        store.nodes.append(graph.nodes, tag=name)
+        store.edges.append(graph.edges, tag=name)
+    index_store(store)
+    answer, reading = ask_store(spark, store.path, disease_id)
+    report(spark, folder, **asdict(reading))
+    return answer
+
+
+ASK_LOADED_STORE_SQL = f"""WITH {sql.STORED_AND_DELIVERED}, {sql.PROFILES}, {sql.PATHS}
+SELECT DISTINCT * FROM (
+    SELECT id AS disease_id, 'disease' AS section, name FROM nodes WHERE kind = 'Disease'
+    UNION ALL FROM profile_names
+    UNION ALL SELECT disease_id, 'candidate', compound FROM candidate_names)
+WHERE disease_id = '{DEFAULT_DISEASE}' AND name IS NOT NULL"""

@@ -9,16 +9,15 @@ from medlattice.analysis.reports import PROFILE, answer_requests
 from medlattice.operators.neighbours import far_end_matches
 from medlattice.operators.nodes import checked_ids
 from medlattice.plans import definitions as sql
-from medlattice.plans.workspace import DEFAULT_DISEASE, published
-from medlattice.scratch import scratch_path
+from medlattice.plans.workspace import DEFAULT_DISEASE, place, published
 from medlattice.sources.tables import Tables
 
 _PROFILES = f"WITH {sql.STORED}, {sql.PROFILES}"
 
 
-def disease_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def disease_profile(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Build and store every disease's profile: its drugs, genes and body locations."""
-    return published(profiles.disease_profiles(Tables(spark, data_dir).graph), "profiles")
+    return published(profiles.disease_profiles(Tables(spark, data_dir).graph), folder, "profiles")
 
 
 DISEASE_PROFILE_SQL = f"{_PROFILES} FROM profiles"
@@ -35,10 +34,10 @@ def disease_profile_lookup(
 DISEASE_PROFILE_LOOKUP_SQL = f"{DISEASE_PROFILE_SQL} WHERE disease_id = '{DEFAULT_DISEASE}'"
 
 
-def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_report(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Render the profile of every requested disease id as text, or a not-found message."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "profile-reports")
-    return answer_requests(tables.graph, tables.read("disease_requests"), PROFILE, folder).reports
+    tables, output = Tables(spark, data_dir), place(spark, folder, "profile-reports")
+    return answer_requests(tables.graph, tables.read("disease_requests"), PROFILE, output).reports
 
 
 PROFILE_TEXTS = rf"""{_PROFILES},
@@ -59,10 +58,12 @@ FROM disease_requests LEFT JOIN profile_texts USING (disease_id)
 WHERE question = 'profile' AND disease_id <> ''"""
 
 
-def profile_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_documents_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Export every disease profile as a nested JSON document, and read the documents back."""
     graph = Tables(spark, data_dir).graph
-    return profiles.export_profile_documents(graph, scratch_path(spark, "profile-documents"))
+    return profiles.export_profile_documents(graph, place(spark, folder, "profile-documents"))
 
 
 PROFILE_DOCUMENTS_EXPORT_SQL = f"""{_PROFILES}
@@ -76,11 +77,13 @@ SELECT disease_id, disease_name,
 FROM profiles"""
 
 
-def disease_subgraph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def disease_subgraph_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Export the neighbourhood of every requested disease as a small edge list."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "subgraphs")
+    tables, output = Tables(spark, data_dir), place(spark, folder, "subgraphs")
     requested = tables.read("disease_requests").select("disease_id")
-    return profiles.export_disease_subgraphs(tables.graph, folder, requested)
+    return profiles.export_disease_subgraphs(tables.graph, output, requested)
 
 
 DISEASE_SUBGRAPH_EXPORT_SQL = f"""WITH {sql.STORED},

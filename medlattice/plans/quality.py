@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medlattice.analysis import quality, repairs
 from medlattice.plans import definitions as sql
-from medlattice.plans.workspace import new_store
-from medlattice.scratch import scratch_path
+from medlattice.plans.workspace import new_store, place, report
 from medlattice.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
-def edge_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check every edge against the nodes and the known types, and set the bad ones aside."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "edge-quarantine")
-    checked = new_store(spark).edges
-    outcome = quality.quarantine_edges(tables.graph, tables.read("edge_types"), checked, folder)
+    tables, output = Tables(spark, data_dir), place(spark, folder, "edge-quarantine")
+    checked = new_store(spark, folder).edges
+    outcome = quality.quarantine_edges(tables.graph, tables.read("edge_types"), checked, output)
+    report(spark, folder, passed=outcome.passed, **outcome.reasons)
     log.info("%d edges passed; set aside: %s", outcome.passed, outcome.reasons)
     return outcome.failed
 
@@ -84,10 +84,10 @@ FROM counted u JOIN counted d USING (source, target)
 WHERE (u.metaedge = 'CuG' AND d.metaedge = 'CdG') OR (u.metaedge = 'AuG' AND d.metaedge = 'AdG')"""
 
 
-def missing_node_stubs(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_node_stubs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Make placeholder nodes for ids that only edges mention, with the kind those edges imply."""
-    tables, folder = Tables(spark, data_dir), scratch_path(spark, "stubs")
-    return quality.write_node_stubs(tables.graph, tables.read("edge_types"), folder)
+    tables, output = Tables(spark, data_dir), place(spark, folder, "stubs")
+    return quality.write_node_stubs(tables.graph, tables.read("edge_types"), output)
 
 
 MISSING_NODE_STUBS_SQL = """

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from medlattice.graph import side_by_side
 from medlattice.plans import definitions as sql
-from medlattice.plans.workspace import new_store
+from medlattice.plans.workspace import new_store, report
 from medlattice.scratch import scratch_path
 from medlattice.sources.tables import Tables
 from medlattice.streaming.alerts import CandidateAlerts
 from medlattice.streaming.counts import ChangeCounts, CompoundDegrees, DrugHistogram
+from medlattice.streaming.job import SEED
 from medlattice.streaming.loads import BatchedEdgeLoad, WaitingEdgeLoad, in_batches
 from medlattice.streaming.profiles import DiseaseProfiles
 from medlattice.streaming.requests import RequestService
@@ -21,12 +22,15 @@ def _both_feeds(tables: Tables) -> DataFrame:
     return side_by_side(tables.stream("node_updates"), tables.stream("edge_updates"))
 
 
-def load_edges_batched(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+def load_edges_batched(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the edges into a checked graph in separately committed batches."""
-    graph, store = Tables(spark, data_dir).graph, new_store(spark)
-    store.nodes.append(graph.nodes)
-    stream = in_batches(graph.edges, scratch_path(spark, "edge-batches"), batches)
-    return BatchedEdgeLoad(store, scratch_path(spark, "edge-load")).catch_up(stream)
+    folder = folder or scratch_path(spark, "edge-load")
+    tables, store = Tables(spark, data_dir), new_store(spark, folder)
+    store.nodes.append(tables.nodes, SEED)
+    job = BatchedEdgeLoad(store, folder)
+    stored = job.catch_up(in_batches(spark, tables.path("graph_edges"), f"{folder}/parts"))
+    report(spark, folder, relationships=job.created)
+    return stored
 
 
 LOAD_EDGES_BATCHED_SQL = f"""WITH {sql.STORED}, {sql.RELATIONSHIPS}

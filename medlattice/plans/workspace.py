@@ -1,10 +1,10 @@
-"""New scratch locations for what plans store, publish and restore."""
+"""Where plans store, publish and restore: in the caller's folder, or in new scratch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from medlattice.scratch import scratch_path
 from medlattice.sources.archive import restore_files, restore_lines
-from medlattice.sources.results import publish
+from medlattice.sources.results import as_table, publish
 from medlattice.sources.store import GraphStore
 from medlattice.sources.tables import Tables
 
@@ -12,14 +12,26 @@ from medlattice.sources.tables import Tables
 DEFAULT_DISEASE = "Disease::DX:1"
 
 
-def new_store(spark: SparkSession) -> GraphStore:
-    """An empty graph store."""
-    return GraphStore(spark, scratch_path(spark, "store"))
+def place(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where an output goes: under its name in the caller's folder, or else to new scratch."""
+    return f"{folder}/{name}" if folder else scratch_path(spark, name)
 
 
-def published(rows: DataFrame, label: str, file_format: str = "parquet") -> DataFrame:
+def new_store(spark: SparkSession, folder: str | None = None) -> GraphStore:
+    """The graph store in a plan's folder, or an empty one in scratch."""
+    return GraphStore(spark, place(spark, folder, "store"))
+
+
+def published(
+    rows: DataFrame, folder: str | None, name: str, file_format: str = "parquet"
+) -> DataFrame:
     """Write a result to a new folder and return it as read back."""
-    return publish(rows, scratch_path(rows.sparkSession, label), file_format)
+    return publish(rows, place(rows.sparkSession, folder, name), file_format)
+
+
+def report(spark: SparkSession, folder: str | None, **counts: int) -> None:
+    """Add the counts of this run, as one line of JSON, to ``report`` in a plan's folder."""
+    as_table(spark, [counts]).write.mode("append").json(place(spark, folder, "report"))
 
 
 def delivered_files(spark: SparkSession, data_dir: str, *archives: str) -> list[str]:

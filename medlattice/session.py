@@ -5,8 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def build_session(app_name: str = "medlattice") -> SparkSession:
     """Start or join a session; master, memory and partition count come from ``spark-submit``."""
@@ -16,8 +14,6 @@ def build_session(app_name: str = "medlattice") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         # Ids compress very well; without this a file of millions of rows passes for a small one.
         .config("spark.sql.sources.fileCompressionFactor", "4")
-        # Streams remember every key they have seen, which must not be limited by the heap.
-        .config("spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()

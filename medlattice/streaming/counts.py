@@ -77,21 +77,17 @@ class ChangeCounts(StreamJob):
     """Counts additions, removals and late arrivals in the edge feed per UTC hour and type.
 
     An update is late if it arrives more than an hour after it was made; it still corrects its own
-    hour. By default nothing is too late, so state is kept for ever. ``forget_after`` (such as
-    '30 days') sets a watermark that bounds the state and ignores what is later than that.
+    hour. Nothing is too late, so the state, which is kept on disk, grows with the feed.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, forget_after: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.forget_after = forget_after
         schema = "hour_start timestamp, metaedge string, additions long, removals long, late long"
         self.hours = self.table("hours", schema, ["hour_start", "metaedge"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if self.forget_after:
-            stream = stream.withWatermark("changed_at", self.forget_after)
         delay = F.unix_micros("arrived_at") - F.unix_micros("changed_at")
         return (
             stream.where(F.isnotnull("metaedge"))

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from medlattice.scratch import Snapshot, scratch_scope
+from medlattice.session import changed_settings
 from medlattice.sources.store import Table
 
 # Tag of the writes that give a job's tables their starting content.
 SEED = "seed"
 
+# Streams remember every key they have seen, which must not be limited by the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """Keeps the tables under ``path`` current from a stream.
@@ -47,17 +52,22 @@ class StreamJob(ABC):
         """What the job maintains, as of the last finished batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '1 minute', or else until the input is used up."""
+        """Run a batch at an interval such as '1 minute', or else until the input is used up.
+
+        State is kept in RocksDB, unless the session names another store.
+        """
         self.seed()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._on_batch)
-            .start()
-        )
+        spark = stream.sparkSession
+        with changed_settings(spark, {_STATE_STORE: spark.conf.get(_STATE_STORE, _STATE_ON_DISK)}):
+            return (
+                self.prepare(stream)
+                .writeStream.outputMode(self.output_mode)
+                .option("checkpointLocation", f"{self.path}/checkpoint")
+                .trigger(**trigger)
+                .foreachBatch(self._on_batch)
+                .start()
+            )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived, stop, and return the ``result``."""

@@ -1,7 +1,6 @@
 """Loading a stream of edges into a graph in which both ends of every edge exist."""
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,19 +10,40 @@ from medlattice.operators.edges import complete_edges, is_complete
 from medlattice.operators.joins import skew_join
 from medlattice.operators.nodes import resolve_endpoints, restrict
 from medlattice.scratch import materialize
+from medlattice.sources.filesystem import is_file, total_bytes
 from medlattice.sources.store import GraphStore
-from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA, stream_files
+from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
+from medlattice.sources.versions import Versions
 from medlattice.streaming.job import StreamJob, keep_earliest
 
 log = logging.getLogger(__name__)
 
+# The most input, in bytes of Parquet, that a stop may cost.
+BATCH_BYTES = 32 << 30
+_PART_BYTES = 128 << 20
+_FEWEST_BATCHES = 3
 
-def in_batches(edges: DataFrame, folder: str, batches: int) -> DataFrame:
-    """A table of edges as a stream of about so many batches, by way of files in a new folder."""
-    spark, rows_per_batch = edges.sparkSession, math.ceil(edges.count() / batches)
-    edges.select(*EDGE_COLUMNS).write.option("maxRecordsPerFile", rows_per_batch).parquet(folder)
-    files = len(spark.read.schema(EDGE_SCHEMA).parquet(folder).inputFiles())
-    return stream_files(spark, folder, EDGE_SCHEMA, math.ceil(files / batches))
+
+def in_batches(
+    spark: SparkSession, path: str, folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet edge table at ``path`` as a stream of batches of at most ``batch_bytes``.
+
+    A batch also takes at most a third of the table, but at least one file. A folder of files is
+    streamed as it lies, including files that come later. A single file is first cut into parts,
+    once, which are kept in ``folder``.
+    """
+    size = total_bytes(spark, path)
+    limit = max(min(batch_bytes, size // _FEWEST_BATCHES), 1)
+    if is_file(spark, path):
+        copies = Versions(spark, folder)
+        if not copies.latest():
+            parts = max(size // min(limit, _PART_BYTES), 1)
+            edges = spark.read.schema(EDGE_SCHEMA).parquet(path)
+            with copies.publishing() as target:
+                edges.repartition(parts).write.parquet(target)
+        path = copies.latest()
+    return spark.readStream.schema(EDGE_SCHEMA).option("maxBytesPerTrigger", limit).parquet(path)
 
 
 class BatchedEdgeLoad(StreamJob):
@@ -55,7 +75,9 @@ class WaitingEdgeLoad(StreamJob):
     """Holds each added edge until both of its ends are known, then stores it once.
 
     Takes the node and the edge feed as one stream (see ``graph.side_by_side``) and ignores
-    removals. The ids of ``nodes`` are known from the start. Waiting has no time limit.
+    removals. The ids of ``nodes`` are known from the start. Waiting has no time limit. A batch
+    retries only the edges of the nodes that it brings, and writes only those that start or stop
+    waiting, however many wait.
     """
 
     def __init__(self, spark: SparkSession, path: str, nodes: DataFrame):
@@ -64,7 +86,7 @@ class WaitingEdgeLoad(StreamJob):
         self.later_nodes = self.table("later_nodes", f"{NODE_SCHEMA}, known_at timestamp", ["id"])
         arrival_schema = f"{EDGE_SCHEMA}, first_arrived_at timestamp"
         self.arrivals = self.table("arrivals", arrival_schema, EDGE_COLUMNS)
-        self.waiting = self.table("waiting", EDGE_SCHEMA)
+        self.waiting = self.table("waiting", f"{EDGE_SCHEMA}, is_removal boolean", EDGE_COLUMNS)
         self.ready = self.table("ready", EDGE_SCHEMA, EDGE_COLUMNS, divided_by="metaedge")
 
     def checked_graph(self) -> Graph:
@@ -81,12 +103,17 @@ class WaitingEdgeLoad(StreamJob):
         first_arrival = F.min("arrived_at").alias("first_arrived_at")
         added = complete_edges(batch).groupBy(*edge).agg(first_arrival)
         seen = self.arrivals.read().join(added, edge, "left_semi")
-        pending = added.join(seen, edge, "left_anti").select(*edge).union(self.waiting.read())
+        new = added.join(seen, edge, "left_anti").select(*edge, F.lit(False).alias("waited"))
+        waiting, arrived = self.waiting.read().withColumn("waited", F.lit(True)), batch.select("id")
+        retried = restrict(waiting, "source", arrived).union(restrict(waiting, "target", arrived))
+        pending = materialize(new.union(retried.distinct()))
         known = self.checked_graph().nodes.select("id")
         ready = materialize(restrict(restrict(pending, "source", known), "target", known))
         # Arrivals come last: until they are stored, a replay still takes these edges for new.
         self.ready.append(ready, tag)
-        self.waiting.replace(pending.join(ready, edge, "left_anti"), tag)
+        held = pending.where("NOT waited").join(ready, edge, "left_anti")
+        changes = held.unionByName(ready.where("waited"))
+        self.waiting.upsert(changes.withColumnRenamed("waited", "is_removal"), tag)
         keep_earliest(self.arrivals, added, "first_arrived_at")
 
     def _learn_nodes(self, added: DataFrame) -> None:

@@ -1,8 +1,10 @@
 """Small hand-made inputs. All ids, names and events here are made up for the tests."""
 
 import datetime
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from medlattice import Graph
+from medlattice.sources.filesystem import create_marker
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA, SCHEMAS
 
 NODES = """
@@ -108,3 +111,17 @@ def executed_plan(result: DataFrame) -> str:
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stopping_after_commits(count: int) -> Iterator[None]:
+    """Make a job fail right after so many commits to stored tables."""
+
+    def commit_and_perhaps_stop(*arguments):
+        create_marker(*arguments)
+        if commits.call_count >= count:
+            raise RuntimeError("stopped on purpose")
+
+    with mock.patch("medlattice.sources.store.create_marker") as commits:
+        commits.side_effect = commit_and_perhaps_stop
+        yield

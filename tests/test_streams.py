@@ -17,7 +17,7 @@ from medlattice.streaming.loads import BatchedEdgeLoad, WaitingEdgeLoad, in_batc
 from medlattice.streaming.profiles import DiseaseProfiles
 from medlattice.streaming.requests import RequestService
 from tests.comparison import assert_matches_sql
-from tests.samples import frame, minute, parse, rows_of, updates
+from tests.samples import frame, minute, parse, rows_of, stopping_after_commits, updates
 
 BOTH_FEEDS = ["node_updates", "edge_updates"]
 
@@ -103,12 +103,27 @@ def test_a_job_stopped_after_every_commit_still_ends_right(
 def test_loads_commit_batch_by_batch_and_can_share_a_store(spark, graph, tmp_path):
     target = GraphStore(spark, str(tmp_path / "store"))
     target.nodes.append(graph.nodes)
-    stream = in_batches(graph.edges, str(tmp_path / "batches"), batches=2)
+    graph.edges.repartition(2).write.parquet(str(tmp_path / "edges"))
+    stream = in_batches(spark, str(tmp_path / "edges"), str(tmp_path / "parts"))
     loads = [BatchedEdgeLoad(target, str(tmp_path / name)) for name in ("one", "one", "other")]
     for load in loads:
         load.catch_up(stream)
     assert [load.created for load in loads] == [26, 0, 26]
     assert len(list(tmp_path.glob("store/relationships/_commits/0*"))) == 4
+    assert not (tmp_path / "parts").exists()
+
+
+def test_the_batched_load_plan_resumes_in_its_folder(spark, data_dir, database, tmp_path):
+    stored = GraphStore(spark, str(tmp_path / "store")).relationships
+    with stopping_after_commits(2), pytest.raises(StreamingQueryException, match="on purpose"):
+        streams.load_edges_batched(spark, data_dir, str(tmp_path))
+    at_the_stop = stored.read().count()
+    for _ in range(2):
+        result = streams.load_edges_batched(spark, data_dir, str(tmp_path))
+        assert_matches_sql(result, database, streams.LOAD_EDGES_BATCHED_SQL)
+    resumed = stored.read().count() - at_the_stop
+    assert at_the_stop > 0 and resumed > 0
+    assert rows_of(spark.read.json(str(tmp_path / "report"))) == [(0,), (resumed,)]
 
 
 def arrive(spark, folder, name, text):
@@ -132,15 +147,32 @@ def test_an_edge_waits_until_its_node_arrives(spark, graph, tmp_path):
     assert rows_of(job.waiting.read()) == []
 
 
-@pytest.mark.parametrize(("forget_after", "first_hour"), [(None, (2, 1)), ("1 hour", (1, 0))])
-def test_late_updates_correct_their_utc_hour(spark, tmp_path, settings, forget_after, first_hour):
-    job = ChangeCounts(spark, str(tmp_path / "job"), forget_after)
+def test_a_batch_writes_no_more_when_many_edges_wait(spark, graph, tmp_path):
+    job = WaitingEdgeLoad(spark, str(tmp_path / "job"), graph.nodes)
+    arrive(
+        spark, tmp_path, "edge_updates", ";".join(f"{n} 1 1 add C1 CbG N{n}" for n in range(500))
+    )
+    for batch in range(4):
+        feeds = side_by_side(
+            arrive(spark, tmp_path, "node_updates", f"{batch} 2 2 add N{batch} n Gene"),
+            arrive(spark, tmp_path, "edge_updates", f"{500 + batch} 2 2 add C1 CbG M{batch}"),
+        )
+        job.catch_up(feeds)
+    assert [job.waiting.scan([folder]).count() for folder in job.waiting.folders()] == [
+        500, 2, 2, 2
+    ]
+    assert (job.waiting.read().count(), job.ready.read().count()) == (500, 4)
+
+
+def test_late_updates_correct_their_utc_hour_from_state_on_disk(spark, tmp_path, settings):
+    job = ChangeCounts(spark, str(tmp_path / "job"))
     on_time = "1 5 65 add a T b; 2 600 600 add a T b"
     with settings({"spark.sql.session.timeZone": "Asia/Kolkata"}):
         job.catch_up(arrive(spark, tmp_path, "edge_updates", on_time))
         counts = job.catch_up(arrive(spark, tmp_path, "edge_updates", "3 59 700 add a T -"))
     found = rows_of(counts.select("hour_start", "additions", "late"))
-    assert found == [(minute(0), *first_hour), (minute(600), 1, 0)]
+    assert found == [(minute(0), 2, 1), (minute(600), 1, 0)]
+    assert "RocksDB" in (tmp_path / "job/checkpoint/offsets/1").read_text()
 
 
 def test_an_answered_request_leads_to_its_names(spark, graph, tmp_path):
