@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from medlattice.llm.workers import ship_library
+from medlattice.llm.workers import prepare_workers
 from medlattice.sources.filesystem import list_names, resolve
 
 # What reading a cut or corrupted gzip stream raises.
@@ -98,7 +98,7 @@ def read_block(stream: BinaryIO, length: int) -> bytes:
 
 def map_files(files: DataFrame, rows_of: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
     """The rows that ``rows_of`` makes of each file, given the file's columns by name."""
-    ship_library(files.sparkSession)
+    prepare_workers(files.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from medlattice.algorithms.components import contract, follow_merges
-from medlattice.llm.workers import ship_library
+from medlattice.llm.workers import prepare_workers
 from medlattice.scratch import self_cleaning
 
 # The most links that one task is asked to resolve: four megabytes.
@@ -21,7 +21,7 @@ def linked_groups(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     The graph is contracted across the cluster until at most ``task_links`` links are left, and
     one task finishes those.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
     rest, merges = contract(links, down_to=task_links)
     return follow_merges([*merges, rest.coalesce(1).mapInArrow(_resolve, "id long, leader long")])
 

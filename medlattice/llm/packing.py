@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.llm.frames import look_up, spare_name
-from medlattice.llm.workers import ship_library
+from medlattice.llm.workers import prepare_workers
 from medlattice.scratch import Snapshot, self_cleaning
 
 PARTITION_PIECES = 20_000
@@ -71,7 +71,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 @self_cleaning
 def _placements(items: DataFrame, count: int, capacity: int, partition_pieces: int) -> DataFrame:
-    ship_library(items.sparkSession)
+    prepare_workers(items.sparkSession)
     exchanged = (F.col("partition_sequences") > F.col("lower_bound")) & (F.col("room") > 0)
     # At first every piece is a sequence of its own.
     loose = items.withColumns({"sequence_id": F.col("key"), "offset": F.lit(0).cast("long")})

@@ -126,6 +126,7 @@ class _WordEncoder(_Encoder):
         places[places < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, self._id_lists(new)])
+        pa.default_memory_pool().release_unused()
         return self._ids.take(places)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medlattice.llm.groups import linked_groups
 from medlattice.llm.partenum import Similarity
-from medlattice.llm.workers import lists_of, ship_library
+from medlattice.llm.workers import lists_of, prepare_workers
 from medlattice.operators.joins import skew_join
 from medlattice.scratch import Snapshot, materialize, self_cleaning
 from medlattice.session import shuffle_partitions
@@ -104,7 +104,7 @@ def _per_tile(
 ) -> DataFrame:
     """Run a job on every tile; each row lies in that of its ``own`` and an ``other`` block."""
     spark = placed.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     corner = {"low": F.least("own", "other"), "high": F.greatest("own", "other")}
     return (
         placed.withColumns(corner)

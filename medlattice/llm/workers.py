@@ -16,13 +16,25 @@ from medlattice.scratch import scratch_path
 from medlattice.sources.filesystem import as_uri, resolve
 
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, where it need not be installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, and bound the batches that their workers get.
+
+    By default Spark hands over 64 MB of text at once, and keeps several copies of it outside the
+    heap. A session that has not chosen a batch size is therefore given a smaller one.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     # If it is no folder, it was itself submitted as an archive and the executors have that.
     if context.applicationId in _supplied_applications or not _LIBRARY.is_dir():
@@ -54,7 +66,7 @@ def text_function(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> Callable[..., Column]:
     """A column function of a text and any further columns; ``kernel`` gets them chunk by chunk."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
         parts = chunks(texts, chunk_bytes)
@@ -70,10 +82,12 @@ def map_chunks(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Like ``mapInArrow``, with the batches cut to size by their column ``text``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(batches):
-        return task(batch[at] for batch in batches for at in chunks(batch["text"], chunk_bytes))
+        yield from task(batch[at] for batch in batches for at in chunks(batch["text"], chunk_bytes))
+        # The worker lives on, and should not sit on what this task needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
