@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from medlattice.llm.frames import WORD, look_up, spare_name, text_key, whole_text
 from medlattice.llm.groups import linked_groups
-from medlattice.llm.partenum import PARTS, Similarity
+from medlattice.llm.partenum import PARTS, SECTION_PARTITIONS, Similarity
 from medlattice.llm.verification import BLOCK_BYTES, verified_groups, verified_link_counts
 from medlattice.llm.workers import map_chunks, text_function
 from medlattice.operators.joins import skew_join
@@ -138,7 +138,8 @@ def _needed_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     frequencies = shared.groupBy("signature").agg(F.count("*").alias("frequency"))
     by_text = skew_join(shared, frequencies, "signature").repartition("id")
     commonest_first = [F.desc("frequency"), F.col("signature")]
-    in_partition = Window.partitionBy("id", "band", "partition").orderBy(*commonest_first)
+    number = F.pmod("signature", F.lit(SECTION_PARTITIONS))
+    in_partition = Window.partitionBy("id", "band", "section", number).orderBy(*commonest_first)
     in_band = Window.partitionBy("id", "band").orderBy(*commonest_first)
     so_far = in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
@@ -154,7 +155,7 @@ def _shared_signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     postings = map_chunks(
         texts.select(F.col("key.high").alias("id"), "text"),
         partial(_post_signatures, similarity=similarity),
-        "signature long, id long, band long, spare long, partition long, salt long",
+        "signature long, id long, band long, spare long, section long, salt long",
     )
     together = Window.partitionBy("signature", "salt")
     differ = F.min("id").over(together) != F.max("id").over(together)
@@ -184,7 +185,7 @@ def _post_signatures(
         surplus = np.isin(signatures, crowded)
         surplus[order[2:]] |= signatures[order[2:]] == signatures[order[:-2]]
         crowded = np.unique(signatures[surplus])
-        details = {name: columns[name] for name in ("band", "spare", "partition")}
+        details = {name: columns[name] for name in ("band", "spare", "section")}
         salts = np.where(surplus, ids | 1, 0)
         yield pa.record_batch({"signature": signatures, "id": ids, **details, "salt": salts})
 

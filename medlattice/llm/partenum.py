@@ -19,6 +19,9 @@ from medlattice.llm.words import Words, scramble
 from medlattice.llm.workers import lists_of, ranges, running_totals
 
 PARTS = 3
+# Partitions are counted in sections of this many. A signature's low bits are its partition's number
+# in the section, so that all else in a set's postings repeats and compresses to nearly nothing.
+SECTION_PARTITIONS = 1 << 12
 # The largest set size of each band.
 BAND_LIMITS = np.unique((1.5 ** np.arange(56)).astype(np.int64))
 # Partitions beyond the need, which let a set ignore its commonest signatures.
@@ -58,7 +61,7 @@ class Similarity:
         return 100 * common >= self.percent * (size + other_size - common)
 
     def signatures(self, sets: pa.ListArray) -> dict[str, np.ndarray]:
-        """Every ``signature``, with its ``owner`` (a set's index), ``band`` and ``partition``.
+        """Every ``signature``, with its ``owner`` (a set's index), ``band`` and ``section``.
 
         A pair meets in the band of its smaller set, so a set signs for every band that holds a
         possible smaller partner. ``spare`` is by how much the differences that would spoil all its
@@ -75,12 +78,13 @@ class Similarity:
         signer = np.repeat(np.arange(len(owners)), PARTS * partitions)
         slots = ranges(0, PARTS * partitions)
         names = scramble((bands[signer] << 40 | slots).astype(np.uint64))
+        sections, numbers = np.divmod(slots // PARTS, SECTION_PARTITIONS)
         return {
             "owner": owners[signer],
             "band": bands[signer],
-            "partition": slots // PARTS,
+            "section": sections,
             "spare": spare[signer],
-            "signature": (subsets + names).view(np.int64),
+            "signature": scramble(subsets + names).view(np.int64) & -SECTION_PARTITIONS | numbers,
         }
 
     def _entries(self, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
