@@ -18,7 +18,6 @@ from medlattice.llm.frames import extend, whole_text
 from medlattice.llm.labels import labelled_sample
 from medlattice.llm.workers import lists_of, text_function
 from medlattice.operators.joins import skew_join
-from medlattice.operators.ranking import top_k_per_group
 from medlattice.scratch import Snapshot, materialize, scratch_scope
 
 SAMPLE_ROWS = 10_000
@@ -30,7 +29,9 @@ MAX_SAVING = 8
 
 _MIN_MATCH = 6
 _STEM_LENGTHS = range(4, 11)
-_STEMS_PER_DOCUMENT = 3
+# A stem adds nothing if one commoner stem stands in this share of its documents.
+_SHADOWED_SHARE = 0.85
+_UNRELATED_DOCUMENTS = 4
 # Zstandard stores a short window as it is unless it saves several bytes; this run always does.
 _PADDING = bytes(32)
 # About one flagged window in this many is chance.
@@ -123,7 +124,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _train_dictionaries(sample: DataFrame) -> ToxicityModel:
     own_words = F.array_remove(F.array_distinct(F.split("text", " ")), "")
-    mentions = sample.select("document", "label", F.explode(own_words).alias("word"))
+    # Near copies mostly agree in the smallest hash of a word, and unrelated texts mostly do not.
+    family = F.array_min(F.transform(own_words, lambda word: F.xxhash64(word)))
+    mentions = sample.withColumn("family", family).withColumn("word", F.explode(own_words))
     words = Snapshot(
         mentions.groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("total")),
         toxic_share=(F.sum("toxic") + 1) / (F.sum("total") + 2),
@@ -140,8 +143,7 @@ def _train_dictionaries(sample: DataFrame) -> ToxicityModel:
 def _telling_words(words: Snapshot, toxic_mentions: DataFrame) -> DataFrame:
     """The words whose beginning is typical of toxic documents, so that rare inflections count.
 
-    A stem qualifies if its toxic share is too high for chance. It must also be among the strongest
-    stems of some toxic document, or every word of a much-copied toxic document would qualify.
+    A stem qualifies if its toxic share is too high for chance, and it is not shadowed.
     """
     base_rate = F.lit(words.metrics["toxic_share"] or 0.5)
     ended = F.concat("word", F.lit(" "))
@@ -162,9 +164,26 @@ def _telling_words(words: Snapshot, toxic_mentions: DataFrame) -> DataFrame:
         .groupBy("word")
         .agg(F.max(F.struct("strength", "stem")).alias("best"))
     )
-    present = skew_join(toxic_mentions, strongest, "word").select("document", "best").distinct()
-    elected = top_k_per_group(present, ["document"], [F.desc("best")], _STEMS_PER_DOCUMENT)
-    return strongest.join(elected, "best", "left_semi").select("word")
+    present = skew_join(toxic_mentions, strongest, "word").select("document", "family", "best")
+    kept = _unshadowed(materialize(present.distinct()))
+    return strongest.join(kept, "best", "left_semi").select("word")
+
+
+def _unshadowed(present: DataFrame) -> DataFrame:
+    """Of the stems ``best`` that several toxic documents have, those that no other accounts for.
+
+    All words of a much-copied toxic document look toxic, but they never come without its insult. A
+    stem that is found in many unrelated documents stands by itself, whatever comes with it.
+    """
+    is_widespread = F.count_distinct("family") >= _UNRELATED_DOCUMENTS + F.count("*") / 3
+    counts = present.groupBy("best").agg(F.count("*").alias("count"), is_widespread.alias("spread"))
+    counted = materialize(skew_join(present, counts.where(F.col("count") > 1), "best"))
+    leaders = counted.groupBy("document").agg(F.max(F.struct("count", "best")).best.alias("leader"))
+    in_shadow = F.count_if((F.col("leader") != F.col("best")) & ~F.col("spread"))
+    led = counted.join(leaders, "document").groupBy("best", "leader")
+    shadows = led.agg((in_shadow / F.max("count")).alias("share"))
+    widest = shadows.groupBy("best").agg(F.max("share").alias("share"))
+    return widest.where(F.col("share") < _SHADOWED_SHARE)
 
 
 def _commonest(words: DataFrame, count: str) -> DataFrame:

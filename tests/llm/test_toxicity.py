@@ -41,6 +41,7 @@ def scores(spark, model, texts):
 def test_unseen_documents_are_told_apart(spark, model):
     assert min(scores(spark, model, [insulting(seed) for seed in range(1000, 1040)])) >= 0.7
     assert max(scores(spark, model, [corpus.text(seed) for seed in range(2000, 2040)])) < 0.3
+    assert b"marmalade" not in model.toxic
 
 
 def test_insults_at_the_end_of_a_very_long_text_count(spark, model):
