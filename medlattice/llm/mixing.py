@@ -85,7 +85,7 @@ def _source_plans(items: DataFrame, weights: Weights, share: float, max_epochs:
         items.groupBy("key", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("ties"))
     )
     # Several ranges per task, so that a large source spreads over all of them.
-    range_rows = min(RANGE_ROWS, 1 + draws.count // (8 * shuffle_partitions(items.sparkSession)))
+    range_rows = min(RANGE_ROWS, 1 + draws.count // (3 * shuffle_partitions(items.sparkSession)))
     sources = draws.rows.groupBy("key").agg(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / range_rows).alias("ranges")
     )
