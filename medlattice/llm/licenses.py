@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from medlattice.llm.frames import extend, let, whole_text
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small letters and all beyond ASCII. Java takes five times as long with the negated class.
+WORD = "[0-9a-z\x80-\U0010ffff]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Postings that must agree on a start before the words there are compared.
 _VOTES = 2

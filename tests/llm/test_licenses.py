@@ -4,9 +4,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from medlattice.llm.licenses import NOTICES, WORD, Notice, scan_licenses
+from medlattice.llm.licenses import NOTICES, Notice, scan_licenses
 from tests.llm import corpus
 
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
 
 def plain_words(text):
     return re.findall(WORD, re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
