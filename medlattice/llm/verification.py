@@ -23,6 +23,8 @@ from medlattice.session import shuffle_partitions
 BLOCK_BYTES = 2 << 20
 # Every text counts as this much longer, which also bounds the number of texts in a block.
 _TEXT_OVERHEAD = 2048
+# The first pass copies a text twice however many blocks there are, so its blocks can be small.
+_FIRST_PASS_TEXTS = 100
 
 
 @self_cleaning
@@ -31,7 +33,9 @@ def verified_groups(candidates: DataFrame, similarity: Similarity, block_bytes:
 
     ``candidates`` has a row ``(key, id, cluster, text, signatures)`` per text, with a unique id.
     """
-    sizes = Snapshot(_blocks_needed(candidates, block_bytes), large=F.count_if(F.col("blocks") > 2))
+    blocks = F.ceil(F.greatest(_weight() / block_bytes, F.count("*") / _FIRST_PASS_TEXTS))
+    clusters = candidates.groupBy("cluster").agg(blocks.alias("blocks"))
+    sizes = Snapshot(clusters, large=F.count_if(F.col("blocks") > 2))
     members = skew_join(candidates, sizes.rows, "cluster")
 
     def links(placed: DataFrame) -> DataFrame:
@@ -52,7 +56,8 @@ def verified_link_counts(
 
     Every block of a cluster meets every other, but a tile returns only one count per text.
     """
-    members = skew_join(candidates, _blocks_needed(candidates, block_bytes), "cluster")
+    clusters = candidates.groupBy("cluster").agg(F.ceil(_weight() / block_bytes).alias("blocks"))
+    members = skew_join(candidates, clusters, "cluster")
     placed = members.withColumns({"own": _block("blocks"), "label": F.col("id")})
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     counts = _per_tile(placed, similarity, _Tile.link_counts, "id long, links long")
@@ -64,10 +69,6 @@ def _weight() -> Column:
     return F.sum(F.octet_length("text") + _TEXT_OVERHEAD)
 
 
-def _blocks_needed(candidates: DataFrame, block_bytes: int) -> DataFrame:
-    return candidates.groupBy("cluster").agg(F.ceil(_weight() / block_bytes).alias("blocks"))
-
-
 def _block(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("key"), blocks)
 
