@@ -39,7 +39,9 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def extend(rows: DataFrame, value: Column, results: Results) -> DataFrame:
     """Add the columns ``results(value)``, computing the costly ``value`` once per row."""
     name = spare_name(rows, "_value")
-    return rows.withColumn(name, value).withColumns(results(F.col(name))).drop(name)
+    # A plain column would be computed again for every filter that the optimizer pushes past it.
+    computed = rows.withColumn(name, F.explode(F.array(value)))
+    return computed.withColumns(results(F.col(name))).drop(name)
 
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, results: Results) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from medlattice.llm.frames import WORD, look_up, whole_text
+from medlattice.llm.frames import WORD, extend, look_up, whole_text
 from medlattice.llm.words import Words
 from medlattice.llm.workers import map_chunks, ranges, text_function
 from medlattice.operators.joins import skew_join
@@ -51,8 +51,7 @@ def remove_repeats(docs: DataFrame, line_words: int = 20, passage_words: int = 5
         raise ValueError("a unit has at least one word")
     cut = text_function(docs.sparkSession, _cut_out, _CLEANED_SCHEMA)
 
-    def results(repeats: Column) -> dict[str, Column]:
-        cleaned = cut(F.when(repeats.isNotNull(), whole_text()), repeats.units)
+    def results(cleaned: Column) -> dict[str, Column]:
         return {
             "text": F.coalesce(cleaned.text, F.col("text")),
             "removed": cleaned.removed,
@@ -60,7 +59,8 @@ def remove_repeats(docs: DataFrame, line_words: int = 20, passage_words: int = 5
         }
 
     repeats = _repeats_by_document(docs, line_words, passage_words)
-    return look_up(docs, _document(), repeats, results)
+    marked = look_up(docs, _document(), repeats, lambda own: {"removed": own.units})
+    return extend(marked, cut(F.when(F.isnotnull("removed"), whole_text()), "removed"), results)
 
 
 def _document() -> Column:

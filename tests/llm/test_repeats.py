@@ -74,5 +74,10 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     corpus.assert_awkward_columns_kept(rows)
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_again(spark):
+    cut = remove_repeats(corpus.documents(spark, ["a"])).where("n_removed_words = 0")
+    assert corpus.plan_of(cut).count("EvalPython") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(corpus.documents(spark, [])).collect() == []
