@@ -1,25 +1,62 @@
-"""Choosing the labelled documents that a model learns from."""
+"""Finding the labelled documents that a model learns from.
+
+The column ``label`` of a table of ``labels`` holds 0 or 1. Null ids and labels are ignored. An id
+that is labelled several times gets the majority, and is left out on a tie.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.llm.frames import whole_text
+from medlattice.operators.joins import fits_broadcast, skew_join
+from medlattice.scratch import materialize
+
+# The most rows of a sieve, at 64 bits each. With a million ids, one other id in seventy passes.
+SIEVE_ROWS = 1 << 20
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, sample_rows: int) -> DataFrame:
     """``(doc_id, text, label)`` for at most ``sample_rows`` labelled ids, chosen by hash.
 
-    The column ``label`` of ``labels`` holds 0 or 1. Null ids and labels are ignored. An id that is
-    labelled several times gets the majority, and is left out on a tie. The chosen ids are
-    broadcast, which their bound allows, so no text is shuffled.
+    The chosen ids are broadcast, which their bound allows, so no text is shuffled.
+    """
+    chosen = _majorities(labels, label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return found.withColumn("text", whole_text())
+
+
+def labelled_positive(
+    docs: DataFrame, labels: DataFrame, label: str, sieve_rows: int = SIEVE_ROWS
+) -> DataFrame:
+    """``(doc_id, text)`` for every row whose id has the label 1, however many those are.
+
+    Ids that are too many to broadcast are joined by a shuffle. The texts then go through a
+    ``sieve`` first, so that few of the unlabelled ones take part in it.
     """
-    votes = (
+    ids = materialize(_majorities(labels, label).where(F.col("label") == 1).select("doc_id"))
+    texts = docs.select("doc_id", "text")
+    if not fits_broadcast(ids):
+        texts = sieve(texts, ids, sieve_rows)
+    return skew_join(texts, ids, "doc_id", "left_semi")
+
+
+def sieve(docs: DataFrame, ids: DataFrame, rows: int = SIEVE_ROWS) -> DataFrame:
+    """All documents whose ``doc_id`` is among the ``ids``, and some others, without a shuffle.
+
+    Every id sets one bit in a table of at most ``rows`` longs, which is broadcast.
+    """
+    hashed = "xxhash64(cast(doc_id AS long))"
+    slot, bit = F.expr(f"pmod({hashed} >> 6, {rows})"), F.expr(f"shiftleft(1L, {hashed} & 63)")
+    marks = ids.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (slot == marks.slot) & (marks.bits.bitwiseAND(bit) != 0)
+    return docs.join(F.broadcast(marks), is_marked, "left_semi")
+
+
+def _majorities(labels: DataFrame, label: str) -> DataFrame:
+    return (
         labels.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg(F.col(label).cast("double")).alias("share"))
         .where(F.col("share") != 0.5)
+        .select("doc_id", (F.col("share") > 0.5).cast("int").alias("label"))
     )
-    chosen = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    decided = chosen.select("doc_id", (F.col("share") > 0.5).cast("int").alias("label"))
-    found = docs.select("doc_id", "text").join(F.broadcast(decided), "doc_id")
-    return found.withColumn("text", whole_text())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medlattice.llm.jaccard_join import with_components
-from medlattice.llm.labels import labelled_sample
+from medlattice.llm.labels import labelled_positive
 from medlattice.llm.licenses import SHORT_NAMES, scan_licenses
 from medlattice.llm.mixing import mix_sources, word_count
 from medlattice.llm.packing import pack_pieces
@@ -25,14 +25,12 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 # The score from which a classifier predicts label 1.
 DECISION_SCORE = 0.7
-# The most documents labelled as good that stand for trusted text.
-TRUSTED_ROWS = 100_000
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ``TRUSTED_ROWS`` documents that are labelled as good."""
-    good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
-    return labelled_sample(read_table(spark, data_dir, "documents"), good, "quality", TRUSTED_ROWS)
+    """All documents that are labelled as good."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return labelled_positive(docs, labels, "quality")
 
 
 def pack_documents(docs: DataFrame, keep_ids: bool, tokenizer_dir: str | None = None) -> DataFrame:
