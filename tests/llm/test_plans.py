@@ -55,6 +55,37 @@ def test_the_licence_report_keeps_short_names_apart_from_other_notices(spark, tm
     ]
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    """Tables with nulls in every column, repeated rows and ids, and labels that disagree."""
+    texts = [*corpus.ODD_TEXTS, "x" * 20_000, *(corpus.text(seed % 4) for seed in range(6))]
+    rows = [(key, text, None, [None, ""][key % 2], None) for key, text in enumerate(texts)]
+    rows += [rows[-1], *((key, corpus.text(9), "en", "a", -1) for key in (None, 0, -(2**63)))]
+    labels = [(key, key % 2, key // 2 % 2) for key in range(20)]
+    labels += [(None, 1, 1), (3, None, None), (9, 0, 1)]
+    return write_tables(spark, tmp_path_factory.mktemp("odd"), documents=rows, labels=labels)
+
+
+@pytest.mark.parametrize(
+    ("plan", "holds"),
+    [
+        (plans.texts_without_repeats, "(n_removed_words = 0) = (size(removed) = 0)"),
+        (plans.license_report, "n_base = 0 AND first_word IS NULL AND labels = '' AND score = 0"),
+        (plans.toxicity_scores, "score BETWEEN 0 AND 1 AND held_out IS NOT NULL"),
+        (plans.quality_scores, "score BETWEEN 0 AND 1 AND held_out IS NOT NULL"),
+        (plans.source_mix, "taken BETWEEN 0 AND 2 * size AND target <= 2 * source_size"),
+        (plans.quality_verdicts, "base_failed = (n_words < 50) AND NOT (kept AND base_failed)"),
+        (plans.near_duplicate_components, "doc_id IS NULL OR component_id <= doc_id"),
+        (plans.sequence_layout, "length > 0 AND offset + length <= 4096"),
+    ],
+)
+def test_every_odd_row_gets_a_result(spark, odd_folder, plan, holds):
+    rows = plan(spark, odd_folder).withColumn("holds", F.expr(holds)).collect()
+    assert all(row.holds for row in rows)
+    given = Counter(row.doc_id for row in read_table(spark, odd_folder, "documents").collect())
+    assert Counter(row.doc_id for row in rows if not row.asDict().get("piece")) == given
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     passage = corpus.text(500, 60)
     texts = {seed: corpus.text(seed, 200) for seed in range(30)}
