@@ -72,16 +72,32 @@ def load_checked(
 
 
 def load_and_profile(
-    store: GraphStore, node_path: str, edge_path: str, output: str, overwrite: bool = False
-) -> DataFrame:
-    """Load files unchecked, then publish the profile of every disease in the store."""
-    load_unchecked(store, node_path, edge_path, overwrite)
-    return publish(disease_profiles(store.graph()), output)
+    store: GraphStore,
+    node_path: str,
+    edge_path: str,
+    output: str,
+    overwrite: bool = False,
+    multiline: bool = False,
+) -> tuple[DataFrame, LoadReport]:
+    """Load files unchecked, then publish the profile of every disease in the store.
+
+    Returns the profiles and the counts of the load.
+    """
+    counts = load_unchecked(store, node_path, edge_path, overwrite, multiline)
+    return publish(disease_profiles(store.graph()), output), counts
 
 
 def load_and_repurpose(
-    store: GraphStore, node_path: str, edge_path: str, output: str, overwrite: bool = False
-) -> DataFrame:
-    """Load files into the checked graph, then publish the candidates of every disease in it."""
-    load_checked(store, node_path, edge_path, overwrite)
-    return publish(candidate_names(store.checked_graph()), output)
+    store: GraphStore,
+    node_path: str,
+    edge_path: str,
+    output: str,
+    overwrite: bool = False,
+    multiline: bool = False,
+) -> tuple[DataFrame, LoadReport]:
+    """Load files into the checked graph, then publish the candidates of every disease in it.
+
+    Returns the candidates and the counts of the load.
+    """
+    counts = load_checked(store, node_path, edge_path, overwrite, multiline)
+    return publish(candidate_names(store.checked_graph()), output), counts

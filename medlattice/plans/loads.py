@@ -84,7 +84,9 @@ def profiles_from_files(spark: SparkSession, data_dir: str, folder: str | None =
     """Load the delivered files unchecked, then profile every delivered disease."""
     files = delivered_files(spark, data_dir, "node_lines", "edge_lines")
     output = place(spark, folder, "profiles")
-    return loads.load_and_profile(new_store(spark, folder), *files, output)
+    profiles, counts = loads.load_and_profile(new_store(spark, folder), *files, output)
+    report(spark, folder, **asdict(counts))
+    return profiles
 
 
 PROFILES_FROM_FILES_SQL = f"WITH {sql.DELIVERED}, {sql.PROFILES} FROM profiles"
@@ -96,7 +98,9 @@ def candidates_from_files(
     """Load the delivered files as a checked graph, then find every disease's candidates."""
     files = delivered_files(spark, data_dir, "node_lines", "edge_lines")
     output = place(spark, folder, "candidates")
-    return loads.load_and_repurpose(new_store(spark, folder), *files, output)
+    candidates, counts = loads.load_and_repurpose(new_store(spark, folder), *files, output)
+    report(spark, folder, **asdict(counts))
+    return candidates
 
 
 CANDIDATES_FROM_FILES_SQL = f"WITH {sql.DELIVERED}, {sql.PATHS} FROM candidate_names"

@@ -122,3 +122,21 @@ def test_a_plan_leaves_its_outputs_and_counts_in_the_given_folder(spark, data_di
     (counts,) = spark.read.json(str(tmp_path / "report")).collect()
     assert counts.edges == relationships.count() == store.relationships.read().count()
     assert counts.nodes == store.nodes.read().count()
+
+
+@pytest.mark.parametrize(
+    ("plan", "output", "edge_table"),
+    [
+        (loads.profiles_from_files, "profiles", "edges"),
+        (loads.candidates_from_files, "candidates", "relationships"),
+    ],
+)
+def test_an_answer_from_files_comes_with_the_counts_of_its_load(
+    spark, data_dir, tmp_path, plan, output, edge_table
+):
+    answer = plan(spark, data_dir, str(tmp_path))
+    store = GraphStore(spark, str(tmp_path / "store"))
+    (counts,) = spark.read.json(str(tmp_path / "report")).collect()
+    assert answer.count() == spark.read.parquet(str(tmp_path / output)).count() > 0
+    assert counts.nodes == store.nodes.read().count() > 0
+    assert counts.edges == getattr(store, edge_table).read().count() > 0
