@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medlattice.llm.frames import whole_text
-from medlattice.operators.joins import fits_broadcast, skew_join
+from medlattice.operators.joins import skew_join
 from medlattice.scratch import materialize
 
 # The most rows of a sieve, at 64 bits each. With a million ids, one other id in seventy passes.
@@ -30,26 +30,26 @@ def labelled_positive(
 ) -> DataFrame:
     """``(doc_id, text)`` for every row whose id has the label 1, however many those are.
 
-    Ids that are too many to broadcast are joined by a shuffle. The texts then go through a
-    ``sieve`` first, so that few of the unlabelled ones take part in it.
+    A sieve of those ids sets most other texts aside. The strays that pass it are found by their ids
+    alone and make a second sieve. Only texts that pass both are in doubt and have to be shuffled.
     """
     ids = materialize(_majorities(labels, label).where(F.col("label") == 1).select("doc_id"))
-    texts = docs.select("doc_id", "text")
-    if not fits_broadcast(ids):
-        texts = sieve(texts, ids, sieve_rows)
-    return skew_join(texts, ids, "doc_id", "left_semi")
+    likely, _ = sieve(docs.select("doc_id", "text"), ids, sieve_rows)
+    strays = materialize(skew_join(likely.select("doc_id"), ids, "doc_id", "left_anti"))
+    doubtful, certain = sieve(likely, strays, sieve_rows)
+    return certain.union(skew_join(doubtful, ids, "doc_id", "left_semi"))
 
 
-def sieve(docs: DataFrame, ids: DataFrame, rows: int = SIEVE_ROWS) -> DataFrame:
-    """All documents whose ``doc_id`` is among the ``ids``, and some others, without a shuffle.
+def sieve(docs: DataFrame, ids: DataFrame, rows: int = SIEVE_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``doc_id`` may be among the ``ids``, and those whose id surely is not.
 
-    Every id sets one bit in a table of at most ``rows`` longs, which is broadcast.
+    Every id, null too, sets one bit in a table of at most ``rows`` longs, which is broadcast.
     """
     hashed = "xxhash64(cast(doc_id AS long))"
     slot, bit = F.expr(f"pmod({hashed} >> 6, {rows})"), F.expr(f"shiftleft(1L, {hashed} & 63)")
-    marks = ids.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    marks = F.broadcast(ids.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")))
     is_marked = (slot == marks.slot) & (marks.bits.bitwiseAND(bit) != 0)
-    return docs.join(F.broadcast(marks), is_marked, "left_semi")
+    return docs.join(marks, is_marked, "left_semi"), docs.join(marks, is_marked, "left_anti")
 
 
 def _majorities(labels: DataFrame, label: str) -> DataFrame:

@@ -6,21 +6,20 @@ from tests.llm import corpus
 LABELS = "doc_id long, quality int"
 
 
-@pytest.mark.parametrize(
-    ("broadcast_limit", "sieve_rows"), [("10MB", SIEVE_ROWS), ("-1", SIEVE_ROWS), ("-1", 1)]
-)
-def test_every_positive_row_is_found_at_any_size(spark, settings, broadcast_limit, sieve_rows):
+@pytest.mark.parametrize("sieve_rows", [SIEVE_ROWS, 4, 1])
+def test_exactly_the_positive_rows_are_found_however_full_the_sieves(
+    spark, no_broadcast, sieve_rows
+):
     ids = [*range(-200, 200), 4, None]
-    votes = [(key, int(key % 4 == 0)) for key in range(-300, 300)]
+    votes = [(key, int(key % 4 == 0)) for key in range(-600, 600)]
     votes += [(None, 1), (1, None), (2, 1), (2, 1), (8, 0)]
     docs = corpus.documents(spark, [None] * len(ids), ids)
-    with settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = labelled_positive(docs, spark.createDataFrame(votes, LABELS), "quality", sieve_rows)
-        found_ids = sorted(row.doc_id for row in found.collect())
-    assert found_ids == sorted([*set(range(-200, 200, 4)) - {8}, 2, 4])
+    found = labelled_positive(docs, spark.createDataFrame(votes, LABELS), "quality", sieve_rows)
+    expected = [*set(range(-200, 200, 4)) - {8}, 2, 4]
+    assert sorted(row.doc_id for row in found.collect()) == sorted(expected)
 
 
-def test_without_labels_nothing_is_positive(spark, no_broadcast):
+def test_without_labels_nothing_is_positive(spark):
     docs, labels = corpus.documents(spark, ["a"]), spark.createDataFrame([], LABELS)
     assert labelled_positive(docs, labels, "quality").collect() == []
 
@@ -28,8 +27,8 @@ def test_without_labels_nothing_is_positive(spark, no_broadcast):
 def test_a_sieve_lets_few_other_documents_pass(spark, no_broadcast):
     docs = spark.range(100_000).toDF("doc_id")
     ids = spark.range(0, 100_000, 100).selectExpr("cast(id AS int) AS doc_id")
-    passing = sieve(docs, ids, rows=1024)
+    passing, held_back = sieve(docs, ids, rows=1024)
     passed = {row.doc_id for row in passing.collect()}
     assert passed >= set(range(0, 100_000, 100))
-    assert len(passed) < 3000
+    assert 100_000 - held_back.count() == len(passed) < 3000
     assert "BroadcastHashJoin" in corpus.plan_of(passing)
