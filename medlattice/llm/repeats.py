@@ -10,6 +10,7 @@ only stretches that share an anchor and yet differ need a second pass, window by
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,13 @@ _CLEANED_SCHEMA = "text string, removed array<struct<start long, end long>>, n_w
 def remove_repeats(docs: DataFrame, line_words: int = 20, passage_words: int = 50) -> DataFrame:
     """Cut every unit out of ``text`` that also occurs earlier in the corpus.
 
-    Units are the lines of at least ``line_words`` words and all runs of ``passage_words`` words.
-    Shorter lines, such as headings and notices, recur in unrelated texts; ``line_words=1`` removes
-    those too. Units are equal if their words are, up to case, Unicode form and spacing. The
-    earliest is that of the smallest ``doc_id`` (null last), and within a text the first.
+    Units are all lines, paragraphs and texts that have a word, and all runs of ``passage_words``
+    words. Units are equal if their words are, up to case, Unicode form and spacing. The earliest is
+    that of the smallest ``doc_id`` (null last), and within a text the first.
+
+    Two unrelated texts may share a heading by chance. So if exactly two distinct texts of the
+    corpus hold a unit of under ``line_words`` words, the later one keeps it too, once, unless it
+    has nothing else. A third text makes it boilerplate, of which only the earliest stays.
 
     Adds ``removed``, the spans ``[start, end)`` that were cut, in code points of the original text,
     and ``n_removed_words``. What lies outside the spans is unchanged. Null and empty texts stay as
@@ -75,19 +79,29 @@ def _repeats_by_document(docs: DataFrame, line_words: int, passage_words: int) -
     doubtful = skew_join(texts, _by_document(verdicts.where("doubtful")), "key")
     windows = _digested(doubtful, partial(_single_windows, passage_words=passage_words))
     later = verdicts.where("NOT doubtful").drop("doubtful")
-    return _by_document(later.union(_later(windows, _grouped(windows))))
+    return _by_document(later.union(_later(windows, _grouped(windows)).select(*_PLACE)))
 
 
 @self_cleaning
 def _judge_lines_and_stretches(texts: DataFrame, line_words: int, passage_words: int) -> DataFrame:
     """The units that repeat an earlier one, and as ``doubtful`` those that may do so in part."""
-    cut = partial(_lines_and_stretches, line_words=line_words, passage_words=passage_words)
-    units = _digested(texts, cut)
+    units = _digested(texts, partial(_lines_and_stretches, passage_words=passage_words))
     groups = materialize(_grouped(units))
     stretches = groups.where(F.col("anchor").isNotNull()).select("anchor", "earliest.*", "count")
     varied = stretches.groupBy("anchor").count().where(F.col("count") > 1)
     doubtful = skew_join(stretches, varied, "anchor", "left_semi").select(*_PLACE, F.lit(True))
-    return _later(units, groups).withColumn("doubtful", F.lit(False)).union(doubtful)
+    later = _beyond_chance(materialize(_later(units, groups)), line_words)
+    return later.select(*_PLACE, F.lit(False).alias("doubtful")).union(doubtful)
+
+
+def _beyond_chance(later: DataFrame, line_words: int) -> DataFrame:
+    """The repeats, less a short unit's first place in the only other text that holds it."""
+    short = later.where((F.col("count") < line_words) & F.col("elsewhere"))
+    others = short.groupBy("digest").agg(
+        F.min(_rank()).alias("spared"), (F.min("hash") == F.max("hash")).alias("alone")
+    )
+    judged = skew_join(later, others.where("alone").drop("alone"), "digest", "left")
+    return judged.where(F.col("whole") | ~_rank().eqNullSafe(F.col("spared")))
 
 
 def _rank() -> Column:
@@ -101,8 +115,11 @@ def _grouped(units: DataFrame) -> DataFrame:
 
 
 def _later(units: DataFrame, groups: DataFrame) -> DataFrame:
+    """The units that repeat an earlier one; ``elsewhere`` if the earliest is in another text."""
     repeated = groups.where(F.col("size") > 1).select("digest", "earliest")
-    return skew_join(units, repeated, "digest").where(_rank() != F.col("earliest")).select(*_PLACE)
+    later = skew_join(units, repeated, "digest").where(_rank() != F.col("earliest"))
+    elsewhere = F.col("hash") != F.col("earliest.hash")
+    return later.select(*_PLACE, "digest", "whole", elsewhere.alias("elsewhere"))
 
 
 def _by_document(units: DataFrame) -> DataFrame:
@@ -126,19 +143,28 @@ def _digested(
                 document = batch["key"].take(owners).flatten()
                 place = [*document, firsts - words.bounds[owners], counts]
                 anchors = pa.nulls(len(firsts), pa.int64()) if anchors is None else anchors
-                columns = [*place, anchors, pa.array(digests, pa.binary())]
-                yield pa.record_batch(columns, [*_PLACE, "anchor", "digest"])
+                whole = counts == words.counts[owners]
+                columns = [*place, anchors, pa.array(digests, pa.binary()), whole]
+                yield pa.record_batch(columns, [*_PLACE, "anchor", "digest", "whole"])
 
     numbers = ", ".join(f"{name} long" for name in (*_PLACE, "anchor"))
-    return materialize(map_chunks(texts, digest, f"{numbers}, digest binary"))
+    return materialize(map_chunks(texts, digest, f"{numbers}, digest binary, whole boolean"))
+
+
+def _lines_and_paragraphs(words: Words, passage_words: int) -> _Units:
+    """Every line, and the paragraphs and texts that neither a line nor the windows stand for."""
+    firsts, counts = [words.line_bounds[:-1]], [np.diff(words.line_bounds)]
+    levels = (words.line_bounds, words.paragraph_bounds, words.bounds)
+    for finer, bounds in pairwise(levels):
+        lengths, pieces = np.diff(bounds), np.diff(np.searchsorted(finer, bounds))
+        own = np.flatnonzero((pieces > 1) & (lengths < passage_words))
+        firsts.append(bounds[own])
+        counts.append(lengths[own])
+    return np.concatenate(firsts), np.concatenate(counts), None
 
 
-def _lines_and_stretches(
-    words: Words, _: pa.RecordBatch, line_words: int, passage_words: int
-) -> Iterator[_Units]:
-    line_lengths = np.diff(words.line_bounds)
-    lines = np.flatnonzero(line_lengths >= line_words)
-    yield words.line_bounds[lines], line_lengths[lines], None
+def _lines_and_stretches(words: Words, _: pa.RecordBatch, passage_words: int) -> Iterator[_Units]:
+    yield _lines_and_paragraphs(words, passage_words)
 
     gram_words = max(passage_words // 3, 1)
     grams = words.window_hashes(gram_words)

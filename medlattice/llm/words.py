@@ -84,6 +84,12 @@ class Words:
         breaks = np.flatnonzero(self.bytes == ord("\n"))
         return np.union1d(np.searchsorted(self._starts, breaks), [0])
 
+    @cached_property
+    def paragraph_bounds(self) -> np.ndarray:
+        """Like ``line_bounds``, for the runs of lines that blank lines and ends of texts divide."""
+        following = np.searchsorted(self._starts, np.flatnonzero(self.bytes == ord("\n")))
+        return np.union1d(following[1:][np.diff(following) == 0], self.bounds)
+
     def window_starts(self, size: int) -> np.ndarray:
         """The words from which ``size`` words follow within the same text."""
         last_owner = self.owner[size - 1 :]

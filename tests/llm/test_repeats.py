@@ -1,5 +1,7 @@
 import random
+import re
 import unicodedata
+from collections import defaultdict
 
 import pytest
 
@@ -7,25 +9,41 @@ from medlattice.llm.repeats import remove_repeats
 from tests.llm import corpus
 
 
+def plain_units(text, passage_words):
+    """The first word and the folded words of every window, line and paragraph, and of the text."""
+    folded = [unicodedata.normalize("NFKD", word).lower() for word in corpus.split(text)]
+    units = {(at, passage_words) for at in range(len(folded) - passage_words + 1)}
+    for pieces in (text.split("\n"), re.split(r"\n[ \t-\r]*\n", text), [text]):
+        first = 0
+        for count in map(len, map(corpus.split, pieces)):
+            units.add((first, count))
+            first += count
+    return [(at, tuple(folded[at : at + count])) for at, count in sorted(units) if count]
+
+
 def plain_survivors(texts, line_words, passage_words):
-    """The words of each text that lie in no unit seen before."""
-    seen, survivors = set(), []
+    """The words of each text that lie in no unit seen before, other than by chance."""
+    holders, seen, survivors = defaultdict(set), defaultdict(set), []
     for text in texts:
-        words = corpus.split(text)
-        folded = [unicodedata.normalize("NFKD", word).lower() for word in words]
-        units, first = {(at, passage_words) for at in range(len(words) - passage_words + 1)}, 0
-        for count in map(len, map(corpus.split, (text or "").split("\n"))):
-            units |= {(first, count)} if count >= line_words else set()
-            first += count
-        gone = set()
-        for first, count in sorted(units):
-            unit = tuple(folded[first : first + count])
-            gone.update(range(first, first + count) if unit in seen else [])
-            seen.add(unit)
+        for _, unit in plain_units(text or "", passage_words):
+            if len(unit) < line_words:
+                holders[unit].add(text)
+    for text in texts:
+        words, gone = corpus.split(text), set()
+        for first, unit in plain_units(text or "", passage_words):
+            by_chance = len(holders.get(unit, ())) == 2 and len(unit) < len(words)
+            if text in seen[unit] or (seen[unit] and not by_chance):
+                gone.update(range(first, first + len(unit)))
+            seen[unit].add(text)
         survivors.append([word for at, word in enumerate(words) if at not in gone])
     return survivors
 
 
+def cleaned(spark, texts, ids=None):
+    rows = remove_repeats(corpus.documents(spark, texts, ids)).orderBy("doc_id").collect()
+    return [row.text for row in rows]
+
+
 def check(spark, texts, **settings):
     rows = remove_repeats(corpus.documents(spark, texts), **settings).orderBy("doc_id").collect()
     for original, row, words in zip(texts, rows, plain_survivors(texts, **settings), strict=True):
@@ -52,6 +70,18 @@ def test_tangled_texts_match_brute_force(spark, line_words, passage_words):
     check(spark, texts, line_words=line_words, passage_words=passage_words)
 
 
+def test_a_short_line_goes_once_three_texts_share_it_or_one_repeats_it(spark):
+    texts = ["Menu\na", "MENU\nb", "menu\nc", "again\nagain\nd", "Intro\ne", *["Intro\nf"] * 2]
+    expected = ["Menu\na", "b", "c", "again\nd", *texts[4:]]
+    assert cleaned(spark, texts, [1, 2, 3, 4, 5, 6, 6]) == expected
+
+
+def test_short_copies_and_paragraphs_of_short_lines_go(spark):
+    paragraph = "\n".join(corpus.text(seed, 8) for seed in range(3))
+    texts = ["a b\n\nc", "a b\n\nc", "A b\n\nC", f"{paragraph}\n\nx", f"y\n\n{paragraph}\n\nz"]
+    assert cleaned(spark, texts) == [texts[0], "", "", texts[3], "y\n\nz"]
+
+
 def test_a_passage_at_the_end_of_a_very_long_line_is_found(spark):
     passage = corpus.text(1, 51)
     texts = [f"{corpus.text(2, 200_000)} {passage}", f"{corpus.text(3, 200_000)} {passage} end"]
