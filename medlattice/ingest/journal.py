@@ -15,7 +15,7 @@ from medlattice.operators.joins import skew_join
 from medlattice.operators.nodes import resolve_endpoints
 from medlattice.operators.ranking import number_rows
 from medlattice.scratch import Snapshot, materialize, scratch_path, scratch_scope
-from medlattice.sources.archive import archive_files, body_lines
+from medlattice.sources.archive import archive_files, body_lines, rejoin_parts, whole_file_id
 from medlattice.sources.filesystem import FreshFolder
 from medlattice.sources.store import GraphStore, Table
 from medlattice.sources.tsv import named_fields, read_delivery
@@ -41,16 +41,18 @@ def load_resumably(
     edge_path: str,
     batch_records: int = BATCH_RECORDS,
     commit_records: int = COMMIT_RECORDS,
+    lines_per_part: int | None = None,
 ) -> int:
     """Load what the journal lacks: node files first, then batches of each edge file's records.
 
     Returns the number of relationships that this call created. A commit holds whole batches, up to
     ``commit_records`` and up to a third of those left. The journal goes by line numbers, so an edge
-    record must lie on one line.
+    record must lie on one line. For files that ``restore_files`` wrote, pass its
+    ``lines_per_part``: batches and line numbers then run on through all parts of a file.
     """
     with scratch_scope():
         _load_nodes(store, node_path)
-        records = _unloaded_records(store, edge_path, batch_records)
+        records = _unloaded_records(store, edge_path, batch_records, lines_per_part)
         batches = Snapshot(number_rows(records.select(*_BATCH).distinct(), [], _BATCH, "number"))
         size = max(min(commit_records // batch_records, -(-batches.count // _FEWEST_COMMITS)), 1)
         turns = batches.rows.select(*_BATCH, F.ceil(F.col("number") / size).alias("turn"))
@@ -79,12 +81,19 @@ def _load_nodes(store: GraphStore, path: str) -> None:
         _append_with_page(store.nodes, new.rows, new.rows.select("file_id").distinct())
 
 
-def _unloaded_records(store: GraphStore, path: str, batch_records: int) -> DataFrame:
-    lines = body_lines(archive_files(store.spark, path), EDGE_COLUMNS).where("line_text != ''")
-    records = lines.select("file_id", "line_no", *named_fields(EDGE_COLUMNS))
+def _unloaded_records(
+    store: GraphStore, path: str, batch_records: int, lines_per_part: int | None
+) -> DataFrame:
+    lines, loaded = archive_files(store.spark, path), read_journal(store)
+    if lines_per_part:
+        lines = rejoin_parts(lines, lines_per_part)
+        # A journal that was begun on uncut files names each by its only part.
+        loaded = loaded.withColumn("file_id", whole_file_id())
+    filled = body_lines(lines, EDGE_COLUMNS).where("line_text != ''")
+    records = filled.select("file_id", "line_no", *named_fields(EDGE_COLUMNS))
     numbered = number_rows(records, ["file_id"], ["line_no"], "batch_no")
     batched = numbered.withColumn("batch_no", F.ceil(F.col("batch_no") / batch_records))
-    return materialize(skew_join(batched, read_journal(store), _BATCH, "left_anti"))
+    return materialize(skew_join(batched, loaded, _BATCH, "left_anti"))
 
 
 def _load_batches(store: GraphStore, records: DataFrame) -> int:

@@ -1,6 +1,5 @@
 """From delivered files to stored tables and back."""
 
-import sys
 import uuid
 from dataclasses import asdict
 
@@ -25,7 +24,7 @@ from medlattice.plans.workspace import (
     published,
     report,
 )
-from medlattice.sources.archive import restore_files
+from medlattice.sources.archive import LINES_PER_PART, restore_files, whole_file_id
 from medlattice.sources.buckets import write_bucketed
 from medlattice.sources.lookup import index_store
 from medlattice.sources.tables import Tables
@@ -195,16 +194,17 @@ def resumable_file_load(spark: SparkSession, data_dir: str, folder: str | None =
     Given the folder of a stopped run, it goes on from there.
     """
     tables, store = Tables(spark, data_dir), new_store(spark, folder)
-    # The journal knows files by location and line, so they are restored once, and uncut.
+    # The journal knows files by location and line, so they are restored only once.
     delivery = Versions(spark, place(spark, folder, "delivery"))
     archives = ("node_lines", "edge_lines")
     if not delivery.latest():
         with delivery.publishing() as target:
             for name in archives:
-                restore_files(tables.read(name), f"{target}/{name}", lines_per_part=sys.maxsize)
+                restore_files(tables.read(name), f"{target}/{name}", LINES_PER_PART)
     files = (f"{delivery.latest()}/{name}" for name in archives)
-    report(spark, folder, relationships=journal.load_resumably(store, *files))
-    number = F.regexp_extract("file_id", r"/file_id=(-?\d+)/part=0/[^/]+$", 1).cast("long")
+    created = journal.load_resumably(store, *files, lines_per_part=LINES_PER_PART)
+    report(spark, folder, relationships=created)
+    number = F.regexp_extract(whole_file_id(), r"/file_id=(-?\d+)$", 1).cast("long")
     return journal.read_journal(store).withColumn("file_id", number)
 
 

@@ -42,6 +42,18 @@ def test_a_stopped_file_load_goes_on_from_its_journal(spark, tmp_path):
     assert (store.nodes.read().count(), store.relationships.read().count()) == (3, 9)
 
 
+def test_long_files_are_restored_in_parts_and_journalled_whole(
+    spark, data_dir, database, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loads, "LINES_PER_PART", 170, raising=False)
+    with stopping_after_commits(2), pytest.raises(RuntimeError, match="on purpose"):
+        loads.resumable_file_load(spark, data_dir, str(tmp_path))
+    parts = list(tmp_path.glob("delivery/*/edge_lines/*/*/*.txt"))
+    assert max(part.read_bytes().count(b"\n") for part in parts) <= 171
+    journal = loads.resumable_file_load(spark, data_dir, str(tmp_path))
+    assert rows_of(journal) == sorted(database.sql(loads.RESUMABLE_FILE_LOAD_SQL).fetchall())
+
+
 def test_receipts_are_returned_and_kept(spark, tmp_path):
     store = GraphStore(spark, str(tmp_path))
     first = load_with_receipts(store, Graph(nodes(spark, "A a K"), edges(spark, "A T B; A T A")))
