@@ -1,21 +1,18 @@
 """Finding a few ids in a large store without opening the files that cannot hold them."""
 
-from bisect import bisect_left
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.operators.joins import spread
 from medlattice.operators.nodes import restrict
 from medlattice.scratch import materialize
 from medlattice.sources.filesystem import total_bytes
 from medlattice.sources.store import GraphStore, Table
 from medlattice.sources.versions import Versions
 
-# The most ids that are fetched to choose files by; more are spread over nearly all files anyway.
-LISTED_IDS = 50_000
-
 _RANGES_SCHEMA = "file string, division string, low string, high string"
 
 
@@ -44,7 +41,7 @@ class Lookup:
     """Searches a table by its lookup key, and keeps track of what it ``opened``.
 
     Folders that ``index_store`` has not seen are searched whole. The index, one row per file, is
-    held in memory just like Spark's own listing of the files.
+    joined with the ids, however many they are; only the names of the matching files are fetched.
     """
 
     def __init__(self, table: Table):
@@ -52,20 +49,19 @@ class Lookup:
         indexes = {folder: _index_of(table, folder).latest() for folder in table.folders()}
         self._unindexed = {folder for folder, index in indexes.items() if not index}
         ranges = table.spark.read.schema(_RANGES_SCHEMA).parquet(*filter(None, indexes.values()))
-        self._ranges = ranges.where(F.isnotnull("low")).collect()
+        self._ranges = ranges.where(F.isnotnull("low"))
         self.opened: set[str] = set()
 
     def find(self, ids: DataFrame, divisions: Sequence[str] = ()) -> DataFrame:
         """The rows whose lookup key is in the table ``ids``, of some divisions or of all."""
         table = self._table
-        listed = sorted(row[0] for row in ids.dropna().distinct().limit(LISTED_IDS + 1).collect())
-
-        def may_hold(file: Row) -> bool:
-            at = bisect_left(listed, file.low)
-            return len(listed) > LISTED_IDS or (at < len(listed) and listed[at] <= file.high)
-
-        eligible = (file for file in self._ranges if not divisions or file.division in divisions)
-        paths = self._unindexed | {unquote(file.file) for file in eligible if may_hold(file)}
+        files = self._ranges
+        if divisions:
+            files = files.where(F.col("division").isin(*divisions))
+        wanted = spread(ids.toDF("key").distinct())
+        hits = wanted.join(F.broadcast(files), F.col("key").between(F.col("low"), F.col("high")))
+        chosen = hits.select("file").distinct().collect()
+        paths = self._unindexed | {unquote(row.file) for row in chosen}
         self.opened |= paths
         rows = table.read(only=sorted(paths)).withColumn("key", table.lookup_key)
         if divisions:

@@ -13,6 +13,7 @@ from medlattice.graph import NODE_COLUMNS
 from medlattice.scratch import materialize, scratch_path, scratch_scope, self_cleaning
 from medlattice.sources import store
 from medlattice.sources.buckets import write_bucketed
+from medlattice.sources.lookup import Lookup, index_store
 from medlattice.sources.results import publish
 from medlattice.sources.store import Table
 from medlattice.sources.tables import NODE_SCHEMA
@@ -66,6 +67,17 @@ def test_the_files_of_a_load_and_type_cover_consecutive_ranges(spark, tmp_path,
         assert len(contents) > 2 and keys == sorted(keys)
 
 
+def test_a_search_for_very_many_ids_still_skips_files(spark, tmp_path, settings):
+    stored = GraphStore(spark, str(tmp_path))
+    rows = spark.range(200_000).selectExpr("format_string('%06d', id) AS id", "'Gene' AS kind")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored.nodes.append(rows)
+    index_store(stored)
+    lookup = Lookup(stored.nodes)
+    assert lookup.find(rows.where("id < '060000'").select("id")).count() == 60_000
+    assert 0 < lookup.bytes_opened() < 0.6 * lookup.bytes_stored()
+
+
 def test_runs_of_appends_are_merged_level_by_level(spark, table, monkeypatch):
     monkeypatch.setattr(store, "MERGED_APPENDS", 2)
     folders = []
