@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from medlattice.analysis import networks
+from medlattice.learning.targets import publish_recommendations
 from medlattice.sources.tables import EDGE_SCHEMA
-from tests.samples import frame
+from tests.samples import frame, updates
 
 
 @contextmanager
@@ -50,3 +51,23 @@ def test_embeddings_stay_the_same_when_a_hub_is_gathered_by_all_tasks(spark, mon
     spread = dict(networks.node_embeddings(frame(spark, rows, EDGE_SCHEMA)).collect())
     assert spread.keys() == plain.keys()
     assert [np.dot(spread[node], plain[node]) for node in plain] == pytest.approx([1] * len(plain))
+
+
+def most_rows_broadcast(rows):
+    def counts(plan):
+        if plan.nodeName() == "BroadcastExchange":
+            yield plan.metrics().apply("numOutputRows").value()
+        if "QueryStage" in plan.nodeName():
+            yield from counts(plan.plan())
+        for n in range(plan.children().size()):
+            yield from counts(plan.children().apply(n))
+
+    rows.collect()
+    return max(counts(rows._jdf.queryExecution().executedPlan().executedPlan()), default=0)
+
+
+def test_recommendations_broadcast_no_lists_of_genes(spark, tmp_path, written):
+    known = frame(spark, [(f"C{n}", "CbG", f"G{n}") for n in range(300)], EDGE_SCHEMA)
+    feed = updates(spark, "edge_updates", "1 1 1 add C1 CbG G0")
+    assert publish_recommendations(known, feed, str(tmp_path)).count() == 3000
+    assert max(most_rows_broadcast(rows.select("*")) for rows in written) <= 300
