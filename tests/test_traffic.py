@@ -7,9 +7,10 @@ from contextlib import contextmanager
 import numpy as np
 import pytest
 
-from medlattice.analysis import networks
+from medlattice import Graph
+from medlattice.analysis import networks, significance
 from medlattice.learning.targets import publish_recommendations
-from medlattice.sources.tables import EDGE_SCHEMA
+from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 from tests.samples import frame, updates
 
 
@@ -71,3 +72,28 @@ def test_recommendations_broadcast_no_lists_of_genes(spark, tmp_path, written):
     feed = updates(spark, "edge_updates", "1 1 1 add C1 CbG G0")
     assert publish_recommendations(known, feed, str(tmp_path)).count() == 3000
     assert max(most_rows_broadcast(rows.select("*")) for rows in written) <= 300
+
+
+def typed_graph(spark, rows):
+    kinds = {"A": "Anatomy", "C": "Compound", "D": "Disease", "G": "Gene"}
+    ids = {end for source, _, target in rows for end in (source, target)}
+    nodes = [(node, node.lower(), kinds[node[0]]) for node in ids if node[0] in kinds]
+    return Graph(frame(spark, nodes, NODE_SCHEMA), frame(spark, rows, EDGE_SCHEMA))
+
+
+def all_opposed(diseases, genes, compounds):
+    """Edges by which every compound opposes every disease through every gene."""
+    return [
+        *linking(named("D", diseases), "DlA", ["A"]),
+        *linking(["A"], "AdG", named("G", genes)),
+        *linking(named("C", compounds), "CuG", named("G", genes)),
+    ]
+
+
+def test_large_graphs_are_rewired_in_turns_and_all_count(spark, monkeypatch, written):
+    rows = all_opposed(2, 3, 2)
+    monkeypatch.setattr(significance, "_EDGES_PER_BATCH", 12 * len(rows), raising=False)
+    judged = significance.candidate_significance(typed_graph(spark, rows)).collect()
+    assert [(row.expected_paths, row.p_value, row.null_draws) for row in judged] == [(3, 1, 80)] * 4
+    edge_tables = [table for table in written if "moved" in table.columns]
+    assert len(edge_tables) == 2 * 2, "two turns, each stuck after two passes"
