@@ -11,7 +11,8 @@ from medlattice import Graph
 from medlattice.analysis import networks, significance
 from medlattice.learning.targets import publish_recommendations
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
-from tests.samples import frame, updates
+from tests import brute_force
+from tests.samples import frame, rows_of, updates
 
 
 @contextmanager
@@ -97,3 +98,21 @@ def test_large_graphs_are_rewired_in_turns_and_all_count(spark, monkeypatch, wri
     assert [(row.expected_paths, row.p_value, row.null_draws) for row in judged] == [(3, 1, 80)] * 4
     edge_tables = [table for table in written if "moved" in table.columns]
     assert len(edge_tables) == 2 * 2, "two turns, each stuck after two passes"
+
+
+def test_betweenness_sends_route_counts_only_along_shortest_routes(spark):
+    pairs = [*itertools.combinations(named("G", 100), 2), ("G0", "tail"), ("tail", "tip")]
+    edges = frame(spark, [(a, "GiG", b) for a, b in pairs], EDGE_SCHEMA)
+    with shuffled(spark) as traffic:
+        found = networks.gene_bottlenecks(edges).select("gene_id", "betweenness")
+    expected = brute_force.betweenness(brute_force.adjacency(pairs))
+    assert dict(rows_of(found)) == pytest.approx(expected)
+    assert traffic["rows"] < 20 * len(expected) ** 2
+
+
+def test_betweenness_is_exact_when_the_links_of_a_hub_are_divided(spark, monkeypatch):
+    monkeypatch.setattr("medlattice.algorithms.traversal.TILE_ROWS", 4)
+    rows = linking(named("G", 8), "GiG", ["hub"]) + linking(named("G", 5), "GiG", ["other"])
+    found = networks.gene_bottlenecks(frame(spark, rows, EDGE_SCHEMA))
+    expected = brute_force.betweenness(brute_force.adjacency([row[::2] for row in rows]))
+    assert dict(rows_of(found.select("gene_id", "betweenness"))) == pytest.approx(expected)
