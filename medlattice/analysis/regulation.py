@@ -131,8 +131,11 @@ class Regulation:
 
     def candidates(self) -> DataFrame:
         """Distinct ``(disease_id, compound_id)``: opposed, and not a known treatment."""
-        # No pair comes twice, so none is hot, and the join can reuse the shuffle that saw to that.
-        return self.opposed().join(self.treatments, PAIR, "left_anti")
+        return self.untried_pairs(self.opposed())
+
+    def untried_pairs(self, grouped: DataFrame) -> DataFrame:
+        """Like ``untried``, for rows just grouped by pair: the join reuses their shuffle."""
+        return grouped.join(self.treatments, PAIR, "left_anti")
 
     def untried(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose compound already treats their disease."""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from medlattice.analysis.evidence import bindings, disease_genes, gene_path_loads, tried_pairs
 from medlattice.analysis.regulation import PAIR, Regulation
 from medlattice.graph import Graph
-from medlattice.operators.joins import skew_join
+from medlattice.operators.joins import fanout_join, skew_join
+from medlattice.operators.nodes import restrict
 from medlattice.operators.sets import shared_members
 from medlattice.scratch import Snapshot, materialize
 from medlattice.sources.results import publish
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 
 FEATURES = ("opposed_genes", "aligned_genes", "gene_paths", "weighted_gene_paths")
 
+# The paths through a gene with at most this load may be listed: at most 50 for each of its edges.
+_LISTED_LOAD = 10_000
+
 
 @dataclass(frozen=True)
 class GenePaths:
@@ -51,14 +55,33 @@ def with_features(halves: GenePaths, gene_counts: DataFrame) -> DataFrame:
     Only these pairs are intersected; the compounds and diseases of a gene are never paired up.
     """
     gene_counts = materialize(gene_counts)
-    paths = (
-        shared_members(gene_counts.select(*PAIR), halves.bound, halves.associated, ["gene_id"])
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("gene_paths"), F.sum(1 / F.sqrt("load")).alias("weighted_gene_paths")
-        )
+    met = shared_members(gene_counts.select(*PAIR), halves.bound, halves.associated, ["gene_id"])
+    return _with_paths(gene_counts, met)
+
+
+def candidate_features(halves: GenePaths, regulation: Regulation) -> DataFrame:
+    """The ``FEATURES`` of all candidates, which far outnumber the edges.
+
+    The few paths through an ordinary gene are listed. Hub genes are found by intersection, for just
+    the candidates whose disease has one.
+    """
+    opposed = regulation.gene_counts().where(F.col("opposed_genes") > 0)
+    candidates = materialize(regulation.untried_pairs(opposed))
+    is_listed = F.col("load") <= _LISTED_LOAD
+    listed = fanout_join(halves.bound.where(is_listed), halves.associated, "gene_id")
+    bound = materialize(halves.bound.where(~is_listed))
+    associated = materialize(restrict(halves.associated, "gene_id", bound.select("gene_id")))
+    diseases = materialize(associated.select("disease_id").distinct())
+    asked = restrict(candidates.select(*PAIR), "disease_id", diseases)
+    met = shared_members(asked, bound, associated, ["gene_id"])
+    return _with_paths(candidates, listed.unionByName(met))
+
+
+def _with_paths(gene_counts: DataFrame, paths: DataFrame) -> DataFrame:
+    counted = paths.groupBy(*PAIR).agg(
+        F.count("*").alias("gene_paths"), F.sum(1 / F.sqrt("load")).alias("weighted_gene_paths")
     )
-    return gene_counts.join(paths, PAIR, "left").fillna(0)
+    return gene_counts.join(counted, PAIR, "left").fillna(0)
 
 
 def trial_features(halves: GenePaths, regulation: Regulation, labels: DataFrame) -> DataFrame:
@@ -146,6 +169,5 @@ def score_candidates(
     earlier = labels.where(F.col("reported_on") < cutoff)
     train(trial_features(halves, regulation, earlier), f"{folder}/model")
     saved = LogisticRegressionModel.load(f"{folder}/model")
-    candidates = regulation.untried(regulation.gene_counts().where(F.col("opposed_genes") > 0))
-    scores = with_features(halves, candidates).select(*PAIR, probability(saved).alias("score"))
+    scores = candidate_features(halves, regulation).select(*PAIR, probability(saved).alias("score"))
     return publish(scores, f"{folder}/scores")

@@ -9,6 +9,8 @@ import pytest
 
 from medlattice import Graph
 from medlattice.analysis import networks, significance
+from medlattice.analysis.regulation import Regulation
+from medlattice.learning import outcomes
 from medlattice.learning.targets import publish_recommendations
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 from tests import brute_force
@@ -116,3 +118,18 @@ def test_betweenness_is_exact_when_the_links_of_a_hub_are_divided(spark, monkeyp
     found = networks.gene_bottlenecks(frame(spark, rows, EDGE_SCHEMA))
     expected = brute_force.betweenness(brute_force.adjacency([row[::2] for row in rows]))
     assert dict(rows_of(found.select("gene_id", "betweenness"))) == pytest.approx(expected)
+
+
+def test_candidates_are_not_expanded_by_their_ordinary_genes(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(outcomes, "_LISTED_LOAD", 3)
+    rows = all_opposed(100, 1, 100)
+    for n in range(100):
+        genes = named(f"G{n}.", 20) + ["Ghub"] * (n < 2)
+        rows += linking([f"C{n}"], "CbG", genes) + linking([f"D{n}"], "DaG", genes)
+    graph = typed_graph(spark, rows)
+    halves, regulation = outcomes.GenePaths.of(graph.edges), Regulation.of(graph)
+    with shuffled(spark) as traffic:
+        found = outcomes.candidate_features(halves, regulation).collect()
+    paths = Counter((row.gene_paths, row.weighted_gene_paths) for row in found)
+    assert paths == {(0, 0): 9898, (1, 0.5): 2, (20, 20): 98, (21, 20.5): 2}
+    assert traffic["rows"] < 5 * len(found)
