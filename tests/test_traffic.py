@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from medlattice import Graph
+from medlattice.algorithms.rewiring import rewire
 from medlattice.analysis import networks, significance
 from medlattice.analysis.regulation import Regulation
 from medlattice.learning import outcomes
@@ -133,3 +134,14 @@ def test_candidates_are_not_expanded_by_their_ordinary_genes(spark, monkeypatch,
     paths = Counter((row.gene_paths, row.weighted_gene_paths) for row in found)
     assert paths == {(0, 0): 9898, (1, 0.5): 2, (20, 20): 98, (21, 20.5): 2}
     assert traffic["rows"] < 5 * len(found)
+
+
+def test_a_pass_of_rewiring_shuffles_the_ids_once(spark, no_broadcast):
+    edges = spark.range(5000).selectExpr(
+        "'T' AS metaedge", "sha2(string(id), 512) AS source", "sha2(string(~id), 512) AS target"
+    )
+    with shuffled(spark) as traffic:
+        rewired = rewire(edges, ["metaedge"], unmixed=0.05, seed=0)
+    assert rewired.intersect(edges).count() <= 0.05 * 5000
+    # Before the only pass, they are shuffled once more to learn their number of pools.
+    assert traffic["bytes"] < 3 * 5000 * 256
