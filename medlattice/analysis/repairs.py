@@ -6,7 +6,7 @@ Everything here is a proposal for a curator. No other job relaxes its comparison
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medlattice.analysis.quality import check_edges
+from medlattice.analysis.quality import check_edges, failing_edges
 from medlattice.analysis.reports import names_a_disease
 from medlattice.functions.arrays import sorted_list
 from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS, Graph
@@ -45,12 +45,7 @@ def edge_repairs(graph: Graph, edge_types: DataFrame) -> DataFrame:
     Returns each with its number of ``edge_rows``, the proposed ``new_source``, ``new_metaedge`` and
     ``new_target``, and whether the proposal ``is_reversed``.
     """
-
-    def checked(edges: DataFrame) -> DataFrame:
-        return check_edges(Graph(graph.nodes, edges), edge_types)
-
-    failing = checked(complete_edges(graph.edges)).where(F.isnotnull("reason"))
-    counted = materialize(failing.groupBy(*EDGE_COLUMNS).agg(F.count("*").alias("edge_rows")))
+    counted = materialize(failing_edges(graph, edge_types))
     proposals = counted.select(F.struct("*").alias("original"), *EDGE_COLUMNS)
     ids, types = graph.nodes.select("id"), edge_types.select("metaedge")
     for column, known in zip(EDGE_COLUMNS, (ids, types, ids), strict=True):
@@ -61,7 +56,7 @@ def edge_repairs(graph: Graph, edge_types: DataFrame) -> DataFrame:
     )
     repair = F.struct(*(F.col(c).alias(f"new_{c}") for c in EDGE_COLUMNS), "is_reversed")
     return (
-        checked(both_ways)
+        check_edges(Graph(graph.nodes, both_ways), edge_types)
         .where(F.isnull("reason"))
         .groupBy("original")
         .agg(F.min_by(repair, "is_reversed").alias("repair"))

@@ -11,9 +11,11 @@ from medlattice import Graph
 from medlattice.algorithms.rewiring import rewire
 from medlattice.analysis import networks, significance
 from medlattice.analysis.regulation import Regulation
+from medlattice.analysis.repairs import edge_repairs
 from medlattice.learning import outcomes
 from medlattice.learning.targets import publish_recommendations
-from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
+from medlattice.scratch import materialize
+from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA, SCHEMAS
 from tests import brute_force
 from tests.samples import frame, rows_of, updates
 
@@ -145,3 +147,18 @@ def test_a_pass_of_rewiring_shuffles_the_ids_once(spark, no_broadcast):
     assert rewired.intersect(edges).count() <= 0.05 * 5000
     # Before the only pass, they are shuffled once more to learn their number of pools.
     assert traffic["bytes"] < 3 * 5000 * 256
+
+
+def test_repairs_do_not_shuffle_the_sound_edges(spark, settings):
+    sound = linking(named("C", 300), "CbG", named("G", 300))
+    graph = typed_graph(spark, [*sound, *[("G1", "CbG", "C1")] * 2, ("C2", "cbg", "G2")])
+    others = spark.range(2000).selectExpr("md5(string(id))", "'other'", "'Gene'")
+    graph = Graph(materialize(graph.nodes.union(others)), materialize(graph.edges))
+    types = frame(spark, [("CbG", "Compound", "binds", "Gene", True)], SCHEMAS["edge_types"])
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "8k"}), shuffled(spark) as traffic:
+        found = rows_of(edge_repairs(graph, types))
+    assert found == [
+        ("C2", "cbg", "G2", 1, "C2", "CbG", "G2", False),
+        ("G1", "CbG", "C1", 2, "C1", "CbG", "G1", True),
+    ]
+    assert traffic["rows"] < len(sound) / 2
