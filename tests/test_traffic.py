@@ -9,7 +9,7 @@ import pytest
 
 from medlattice import Graph
 from medlattice.algorithms.rewiring import rewire
-from medlattice.analysis import networks, significance
+from medlattice.analysis import networks, repurposing, significance
 from medlattice.analysis.regulation import Regulation
 from medlattice.analysis.repairs import edge_repairs
 from medlattice.learning import outcomes
@@ -162,3 +162,13 @@ def test_repairs_do_not_shuffle_the_sound_edges(spark, settings):
         ("G1", "CbG", "C1", 2, "C1", "CbG", "G1", True),
     ]
     assert traffic["rows"] < len(sound) / 2
+
+
+def test_only_the_paths_of_much_treated_diseases_are_shuffled(spark, no_broadcast):
+    treated = linking(named("C", 70), "CtD", ["D0"]) + linking(named("C", 64), "CtD", ["D1"])
+    graph = typed_graph(spark, all_opposed(200, 2, 80) + treated)
+    with shuffled(spark) as traffic:
+        paths = rows_of(repurposing.opposing_paths(graph))
+    assert len(set(paths)) == len(paths) == 200 * 2 * 80
+    assert all(path[5] == ((path[3], "CtD", path[0]) in treated) for path in paths)
+    assert traffic["rows"] < len(paths) / 2
