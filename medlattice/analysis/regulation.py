@@ -143,9 +143,19 @@ class Regulation:
 
     def opposed_genes(self) -> DataFrame:
         """Distinct ``(disease_id, compound_id, gene_id)`` on opposing paths."""
+        return self.reversals().select(*PAIR, "gene_id").distinct()
+
+    def reversals(self) -> DataFrame:
+        """The distinct opposing paths without their anatomy; further columns of ``sites`` stay."""
         reached = fanout_join(self.needs, self.sites, "anatomy_id")
-        wanted = reached.select("disease_id", *_EFFECT).distinct()
-        return fanout_join(wanted, self.effects, _EFFECT).select(*PAIR, "gene_id").distinct()
+        return fanout_join(reached.drop("anatomy_id").distinct(), self.effects, _EFFECT)
+
+    def paths_per_disease(self) -> DataFrame:
+        """``(disease_id, paths)``: the number of all its opposing paths, without forming any."""
+        paths = F.sum("paths").alias("paths")
+        per_gene = self.effects.groupBy(*_EFFECT).agg(F.count("*").alias("paths"))
+        per_anatomy = skew_join(self.needs, per_gene, _EFFECT).groupBy("anatomy_id").agg(paths)
+        return skew_join(self.sites, per_anatomy, "anatomy_id").groupBy("disease_id").agg(paths)
 
     def gene_counts(self, pairs: DataFrame | None = None) -> DataFrame:
         """``opposed_genes`` and ``aligned_genes`` of the pairs with a path, all or in ``pairs``.

@@ -172,3 +172,14 @@ def test_only_the_paths_of_much_treated_diseases_are_shuffled(spark, no_broadcas
     assert len(set(paths)) == len(paths) == 200 * 2 * 80
     assert all(path[5] == ((path[3], "CtD", path[0]) in treated) for path in paths)
     assert traffic["rows"] < len(paths) / 2
+
+
+def test_combinations_shuffle_the_genes_of_candidates_once(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(repurposing, "_PATHS_PER_PIECE", 700, raising=False)
+    rows = all_opposed(40, 10, 100) + linking(["A"], "AdG", ["Gx", "Gy", "Gz"])
+    rows += linking(["Cx"], "CuG", ["G0", "Gx", "Gy"]) + linking(["Cz"], "CuG", ["Gy", "Gz"])
+    graph = typed_graph(spark, rows + linking(["C0"], "CtD", named("D", 40)))
+    with shuffled(spark) as traffic:
+        picks = Counter(row[1:] for row in rows_of(repurposing.drug_combinations(graph)))
+    assert picks == {(1, "C1", 10, 10): 40, (2, "Cx", 2, 12): 40, (3, "Cz", 1, 13): 40}
+    assert traffic["rows"] < 2 * 40 * 10 * 100
