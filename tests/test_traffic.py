@@ -9,7 +9,7 @@ import pytest
 
 from medlattice import Graph
 from medlattice.algorithms.rewiring import rewire
-from medlattice.analysis import networks, repurposing, significance
+from medlattice.analysis import networks, quality, repurposing, significance
 from medlattice.analysis.regulation import Regulation
 from medlattice.analysis.repairs import edge_repairs
 from medlattice.learning import outcomes
@@ -22,7 +22,7 @@ from tests.samples import frame, rows_of, updates
 
 @contextmanager
 def shuffled(spark):
-    """Counts the ``bytes`` and ``rows`` that the jobs run inside write to shuffles."""
+    """The ``bytes`` and ``rows`` that the jobs run inside shuffle, and the most ``per_task``."""
     context, totals = spark.sparkContext, Counter()
     tracker, scala = context.statusTracker(), context._jsc.sc()
     scala.listenerBus().waitUntilEmpty()
@@ -33,6 +33,8 @@ def shuffled(spark):
     for number in filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}):
         stage = scala.statusStore().lastStageAttempt(number)
         totals.update(bytes=stage.shuffleWriteBytes(), rows=stage.shuffleWriteRecords())
+        tasks = max(stage.numTasks(), 1)
+        totals["per_task"] = max(totals["per_task"], stage.shuffleReadRecords() / tasks)
 
 
 def linking(sources, metaedge, targets):
@@ -183,3 +185,12 @@ def test_combinations_shuffle_the_genes_of_candidates_once(spark, monkeypatch, n
         picks = Counter(row[1:] for row in rows_of(repurposing.drug_combinations(graph)))
     assert picks == {(1, "C1", 10, 10): 40, (2, "Cx", 2, 12): 40, (3, "Cz", 1, 13): 40}
     assert traffic["rows"] < 2 * 40 * 10 * 100
+
+
+def test_the_summary_takes_more_tasks_for_more_edges(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(quality, "_ROWS_PER_TASK", 500, raising=False)
+    graph = typed_graph(spark, linking(named("C", 100), "CbG", named("G", 100)))
+    with shuffled(spark) as traffic:
+        summary = rows_of(quality.schema_summary(graph))
+    assert summary == [("Compound", "CbG", "Gene", 10_000, 100, 100)]
+    assert traffic["per_task"] < 600
