@@ -10,6 +10,7 @@ from medlattice.operators.edges import complete_edges, mentions, pairs
 from medlattice.operators.joins import fanout_join
 from medlattice.operators.neighbours import Facet, profiles
 from medlattice.operators.nodes import Ids, of_kind, restrict, smallest_names, with_name
+from medlattice.scratch import materialize
 from medlattice.sources.results import publish, publish_sorted
 from medlattice.vocabulary import (
     ACTS_ON_GENE,
@@ -93,25 +94,27 @@ def export_profile_documents(graph: Graph, folder: str, diseases: Ids = None) ->
 
 
 def disease_subgraphs(graph: Graph, diseases: Ids = None) -> DataFrame:
-    """Each disease's own edges (``hop`` 1) and how its anatomies regulate genes (``hop`` 2)."""
-    chosen = of_kind(graph.nodes, DISEASE, diseases).select("id")
+    """Each disease's own edges (``hop`` 1) and how its anatomies regulate genes (``hop`` 2).
+
+    The edges of an anatomy are named before they are copied to each of its diseases.
+    """
+    chosen = materialize(of_kind(graph.nodes, DISEASE, diseases).select("id").distinct())
     edges = complete_edges(graph.edges).select(*EDGE_COLUMNS)
-    incident = restrict(mentions(edges), "id", chosen)
-    sites = restrict(pairs(edges, LOCALIZES, "id", "source"), "id", chosen)
-    onward = fanout_join(complete_edges(edges, ANATOMY_REGULATES).distinct(), sites, "source")
-    columns = ["id", *EDGE_COLUMNS]
-    touches = (F.col("id") == F.col("source")) | (F.col("id") == F.col("target"))
-    subgraphs = (
-        incident.select(*columns)
-        .distinct()
-        .union(onward.select(*columns).where(~touches))
-        .withColumn("hop", F.when(touches, 1).otherwise(2))
-        .withColumnRenamed("id", "disease_id")
-    )
+    incident = restrict(mentions(edges), "id", chosen).select("id", *EDGE_COLUMNS)
+    sites = materialize(restrict(pairs(edges, LOCALIZES, "id", "source"), "id", chosen))
+    states = restrict(complete_edges(edges, ANATOMY_REGULATES), "source", sites.select("source"))
+    named = incident.unionByName(states, allowMissingColumns=True).distinct()
     names = smallest_names(graph.nodes)
     for end in ("source", "target"):
-        subgraphs = with_name(subgraphs, end, names, f"{end}_name")
-    return subgraphs
+        named = with_name(named, end, names, f"{end}_name")
+    named = materialize(named)
+    onward = fanout_join(named.where(F.isnull("id")).drop("id"), sites, "source")
+    touches = (F.col("id") == F.col("source")) | (F.col("id") == F.col("target"))
+    subgraphs = named.where(F.isnotnull("id")).unionByName(onward.where(~touches))
+    hop = F.when(touches, 1).otherwise(2).alias("hop")
+    return subgraphs.select(
+        F.col("id").alias("disease_id"), *EDGE_COLUMNS, hop, "source_name", "target_name"
+    )
 
 
 def export_disease_subgraphs(graph: Graph, folder: str, diseases: Ids = None) -> DataFrame:

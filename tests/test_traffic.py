@@ -10,6 +10,7 @@ import pytest
 from medlattice import Graph
 from medlattice.algorithms.rewiring import rewire
 from medlattice.analysis import networks, quality, repurposing, significance
+from medlattice.analysis.profiles import disease_subgraphs
 from medlattice.analysis.regulation import Regulation
 from medlattice.analysis.repairs import edge_repairs
 from medlattice.learning import outcomes
@@ -194,3 +195,12 @@ def test_the_summary_takes_more_tasks_for_more_edges(spark, monkeypatch, no_broa
         summary = rows_of(quality.schema_summary(graph))
     assert summary == [("Compound", "CbG", "Gene", 10_000, 100, 100)]
     assert traffic["per_task"] < 600
+
+
+def test_subgraphs_are_named_before_they_are_multiplied(spark, no_broadcast):
+    graph = typed_graph(spark, all_opposed(150, 150, 0))
+    with shuffled(spark) as traffic:
+        found = disease_subgraphs(graph).collect()
+    assert Counter(row.hop for row in found) == {1: 150, 2: 150 * 150}
+    assert all(row[5:] == (row.source.lower(), row.target.lower()) for row in found)
+    assert traffic["rows"] < len(found) / 2
