@@ -143,7 +143,8 @@ class Regulation:
 
     def opposed_genes(self) -> DataFrame:
         """Distinct ``(disease_id, compound_id, gene_id)`` on opposing paths."""
-        return self.reversals().select(*PAIR, "gene_id").distinct()
+        # Dealt by pair, so that counting or joining by pair needs no further shuffle.
+        return self.reversals().select(*PAIR, "gene_id").repartition(*PAIR).distinct()
 
     def reversals(self) -> DataFrame:
         """The distinct opposing paths without their anatomy; further columns of ``sites`` stay."""

@@ -204,3 +204,11 @@ def test_subgraphs_are_named_before_they_are_multiplied(spark, no_broadcast):
     assert Counter(row.hop for row in found) == {1: 150, 2: 150 * 150}
     assert all(row[5:] == (row.source.lower(), row.target.lower()) for row in found)
     assert traffic["rows"] < len(found) / 2
+
+
+def test_new_indications_shuffle_the_pairs_once(spark, no_broadcast):
+    graph = typed_graph(spark, all_opposed(300, 1, 100))
+    with shuffled(spark) as traffic:
+        found = repurposing.new_indications(graph).collect()
+    assert [row[1:] for row in found] == [(300, sorted(named("D", 300))[:5])] * 100
+    assert traffic["rows"] < 1.5 * 300 * 100
