@@ -1,13 +1,22 @@
 """Scores from random walks: PageRank, and walks that restart at chosen nodes."""
 
+import sys
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.algorithms.blocks import Arrays, Blocks, Messages, Outcome, Tiles, degrees, measure
 from medlattice.algorithms.network import STEPS_PER_SNAPSHOT, Network, own, received
-from medlattice.algorithms.numbering import number_ids, numbered_links
+from medlattice.algorithms.numbering import numbered_links
 from medlattice.operators.nodes import restrict
 from medlattice.scratch import Snapshot
 
+# Executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def pagerank(
     ids: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.01
@@ -19,7 +28,74 @@ def pagerank(
     node emits one unit, the damped ``flow`` is followed and summed into ``total``, and the totals
     are normalised at the end. No step needs a global sum.
     """
-    numbers = number_ids(ids)
+    with Blocks(links, ids) as blocks:
+        if blocks.fits:
+            totals, metrics = _totals_by_blocks(blocks, damping, tolerance)
+        else:
+            totals, metrics = _totals_by_rows(links, blocks.numbers, damping, tolerance)
+    return totals.select("id", (F.col("total") / F.lit(metrics["mass"])).alias("score"))
+
+
+def _totals_by_blocks(blocks: Blocks, damping: float, tolerance: float) -> tuple[DataFrame, dict]:
+    step = partial(_pass_flow, damping=damping)
+    return blocks.run(
+        [_emit_units],
+        [step] * (STEPS_PER_SNAPSHOT - 1) + [partial(step, settle=True)],
+        lambda latest: _is_within(latest, tolerance),
+        "total double",
+        aside=["total", "earlier_gain"],
+        mass=F.sum(measure("mass")),
+        **{name: F.max(measure(name)) for name in ("decay", "growth", "flow")},
+    )
+
+
+def _emit_units(state: Arrays, tiles: Tiles, inbox: Messages) -> Outcome:
+    flow = np.ones(len(state["number"]))
+    state = {**state, "gain": flow, "earlier_gain": 0 * flow, "total": 0 * flow}
+    return state, _outflow(flow, state, tiles), {}
+
+
+def _pass_flow(
+    state: Arrays, tiles: Tiles, inbox: Messages, damping: float, settle: bool = False
+) -> Outcome:
+    """One step of a block. To ``settle`` is to add the gain so far to the totals and measure it."""
+    gain = state["gain"]
+    flow = np.zeros(len(gain))
+    for message in inbox.values():
+        flow[np.cumsum(message["gap"])] += message["flow"]
+    flow *= damping
+    if not settle:
+        return {**state, "gain": _rounded(gain + flow)}, _outflow(flow, state, tiles), {}
+    total, earlier = _rounded(state["total"] + gain), state["earlier_gain"]
+    measures = {"growth": (gain / total).max(), "mass": total.sum(), "flow": flow.max()}
+    if earlier.any():
+        measures["decay"] = (gain[earlier > 0] / earlier[earlier > 0]).max()
+    state = {**state, "gain": _rounded(flow), "earlier_gain": gain, "total": total}
+    return state, _outflow(flow, state, tiles), measures
+
+
+def _outflow(flow: np.ndarray, state: Arrays, tiles: Tiles) -> Messages:
+    """Each node's flow divided among its links, and summed per receiver."""
+    share = flow / np.maximum(degrees(state, tiles), 1)
+    return {
+        other: {
+            "gap": np.diff(far, prepend=np.int32(0)),
+            "flow": _rounded(np.bincount(slot, share[near])),
+        }
+        for other, (near, slot, far) in tiles.items()
+    }
+
+
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """To eleven significant digits, which leaves two bytes of each value zero in the shuffle."""
+    fraction, exponent = np.frexp(values)
+    return np.ldexp(np.rint(fraction * 2.0**37), exponent - 37)
+
+
+def _totals_by_rows(
+    links: DataFrame, numbers: DataFrame, damping: float, tolerance: float
+) -> tuple[DataFrame, dict]:
+    """The same totals where a hub has more links than one task can hold."""
     start = numbers.select(
         F.col("number").alias("id"),
         F.lit(1.0).alias("flow"),
@@ -31,9 +107,8 @@ def pagerank(
         while latest.count and not _is_within(latest, tolerance):
             previous, latest = latest, _follow_flow(network, latest.rows, damping)
             previous.discard()
-    score = F.col("total") / F.lit(latest.metrics["mass"])
-    totals = latest.rows.select(F.col("id").alias("number"), score.alias("score"))
-    return numbers.join(totals, "number").select("id", "score")
+    totals = latest.rows.select(F.col("id").alias("number"), "total")
+    return numbers.join(totals, "number"), latest.metrics
 
 
 def _follow_flow(network: Network, state: DataFrame, damping: float) -> Snapshot:
