@@ -9,8 +9,9 @@ from medlattice.algorithms import blocks
 from medlattice.algorithms.walks import pagerank
 from medlattice.operators import parcels
 from medlattice.operators.nodes import id_table
+from medlattice.operators.sketches import two_hop_reach
 from tests import brute_force
-from tests.samples import frame, rows_of
+from tests.samples import frame, ordered, rows_of
 from tests.test_traffic import named, shuffled
 
 LINK_SCHEMA = "id string, neighbour string"
@@ -51,3 +52,21 @@ def test_a_lookup_spreads_a_hot_key_and_keeps_nulls_and_repeats(spark, small_ran
     found = parcels.look_up(rows, table, ["key"], keep_unmatched=True)
     assert rows_of(found) == rows_of(rows.join(table, "key", "left").select("n", "key", "value"))
     assert found.where("key = 'hot'").select(F.spark_partition_id()).distinct().count() > 2
+
+
+def symmetric(spark, neighbours):
+    return frame(spark, [(a, b) for a, near in neighbours.items() for b in near], LINK_SCHEMA)
+
+
+def test_reach_sends_a_sketch_once_per_block(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_IDS_PER_BLOCK", 1000)
+    stars = [(f"hub{n % 7 == 0}", f"leaf{n}") for n in range(5000)]
+    neighbours = brute_force.adjacency([*PAIRS, *stars, ("n0", "leaf0"), ("n1", "leaf1")])
+    with shuffled(spark) as traffic:
+        found = rows_of(two_hop_reach(symmetric(spark, neighbours)))
+    assert [row[:2] for row in found] == ordered((a, len(near)) for a, near in neighbours.items())
+    for node, _, reach in found:
+        exact = len(neighbours[node].union(*(neighbours[other] for other in neighbours[node])))
+        is_sampled = "hubFalse" in {node, *neighbours[node]}
+        assert reach == pytest.approx(exact, rel=0.05 if is_sampled else 0)
+    assert traffic["rows"] < len(PAIRS)
