@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from medlattice.analysis.profiles import disease_profiles
 from medlattice.analysis.repurposing import candidate_names
 from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS
-from medlattice.operators.nodes import resolve_endpoints
 from medlattice.sources.results import publish
 from medlattice.sources.store import GraphStore, Table
 from medlattice.sources.tsv import read_delivery
@@ -29,8 +28,8 @@ class LoadReport:
     refused_files: int
 
 
-def _put(table: Table, rows: DataFrame, overwrite: bool) -> int:
-    count = table.replace(rows) if overwrite else table.append(rows)
+def _put(table: Table, rows: DataFrame, overwrite: bool, ranged: bool = False) -> int:
+    count = (table.replace if overwrite else table.append)(rows, ranged=ranged)
     log.info("stored %d rows in %s", count, table.path)
     return count
 
@@ -63,10 +62,10 @@ def load_checked(
     nodes = read_delivery(store.spark, node_path, NODE_COLUMNS, multiline)
     edges = read_delivery(store.spark, edge_path, EDGE_COLUMNS, multiline)
     node_count = _put(store.nodes, nodes.records.select(*NODE_COLUMNS), overwrite)
-    relationships = resolve_endpoints(edges.records.select(*EDGE_COLUMNS), store.nodes.read())
+    relationships = store.resolve(edges.records.select(*EDGE_COLUMNS))
     return LoadReport(
         nodes=node_count,
-        edges=_put(store.relationships, relationships, overwrite),
+        edges=_put(store.relationships, relationships, overwrite, ranged=True),
         refused_files=nodes.refused_count + edges.refused_count,
     )
 

@@ -2,11 +2,11 @@
 
 from typing import NamedTuple
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from medlattice.graph import EDGE_COLUMNS, Graph
 from medlattice.operators.edges import complete_edges
-from medlattice.operators.nodes import having_kind, resolve_endpoints
 from medlattice.scratch import Snapshot, scratch_scope
 from medlattice.sources.results import as_table
 from medlattice.sources.store import GraphStore, Table
@@ -42,13 +42,14 @@ def load_with_receipts(store: GraphStore, graph: Graph) -> list[Receipt]:
     (last,) = ledger.read().agg(F.max("load_no")).first()
     with scratch_scope():
         node_count, edges = store.nodes.append(graph.nodes), Snapshot(graph.edges)
-        nodes, typed = store.nodes.read(), complete_edges(edges.rows).select(*EDGE_COLUMNS)
-        created = store.relationships.append(resolve_endpoints(typed, nodes))
-        matched = having_kind(having_kind(typed, "source", nodes, None), "target", nodes, None)
+        resolved = store.resolve(complete_edges(edges.rows).select(*EDGE_COLUMNS))
+        matched = Observation()
+        resolved = resolved.observe(matched, F.count_if("is_marked").alias("edges"))
+        created = store.relationships.append(resolved, ranged=True)
         counts = {
             "nodes": (store.nodes, node_count, node_count, node_count),
             "edges": (store.edges, edges.count, store.edges.append(edges.rows), edges.count),
-            "relationships": (store.relationships, edges.count, created, matched.count()),
+            "relationships": (store.relationships, edges.count, created, matched.get["edges"]),
         }
     receipts = [
         Receipt((last or 0) + 1, name, read, added, read - used, table.read().count())

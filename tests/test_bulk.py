@@ -2,16 +2,20 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from medlattice import Graph, GraphStore
 from medlattice.algorithms import blocks
 from medlattice.algorithms.walks import pagerank
+from medlattice.ingest.receipts import load_with_receipts
 from medlattice.operators import parcels
-from medlattice.operators.nodes import id_table
+from medlattice.operators.nodes import id_table, resolve_endpoints
 from medlattice.operators.sketches import two_hop_reach
+from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 from tests import brute_force
-from tests.samples import frame, ordered, rows_of
+from tests.samples import edges, frame, ordered, rows_of
 from tests.test_traffic import named, shuffled
 
 LINK_SCHEMA = "id string, neighbour string"
@@ -70,3 +74,33 @@ def test_reach_sends_a_sketch_once_per_block(spark, monkeypatch):
         is_sampled = "hubFalse" in {node, *neighbours[node]}
         assert reach == pytest.approx(exact, rel=0.05 if is_sampled else 0)
     assert traffic["rows"] < len(PAIRS)
+
+
+def repetitive_graph(spark):
+    """Two ids lack a node row, one has two, and one of the two types is followed backwards."""
+    stored = [(node, node.upper(), "Gene") for node in IDS[2:]] + [("n7", None, "Disease")]
+    rows = [(a, ("CtD", "DaG")[n % 2], b) for n, (a, b) in enumerate(PAIRS)]
+    rows += [rows[-1], (None, "DaG", "n7"), ("n7", None, "n8"), ("n7", "CtD", None)]
+    return Graph(frame(spark, stored, NODE_SCHEMA), frame(spark, rows, EDGE_SCHEMA))
+
+
+def test_a_load_with_receipts_shuffles_no_edge_singly(spark, tmp_path, no_broadcast, small_ranges):
+    graph, store = repetitive_graph(spark), GraphStore(spark, str(tmp_path))
+    with shuffled(spark) as traffic:
+        *_, receipt = load_with_receipts(store, graph)
+    assert traffic["rows"] < len(PAIRS) / 4
+    assert receipt.rows_dropped == 3 + sum(bool({"n0", "n1"} & {a, b}) for a, b in PAIRS)
+    expected = resolve_endpoints(graph.edges, graph.nodes)
+    assert rows_of(store.relationships.read()) == rows_of(expected)
+    for metaedge, end in (("DaG", "source"), ("CtD", "target")):
+        files = tmp_path.glob(f"relationships/*/metaedge={metaedge}/*.parquet")
+        contents = sorted(pq.ParquetFile(file).read()[end].to_pylist() for file in files)
+        keys = [key for content in contents for key in content]
+        assert len(contents) > 2 and keys == sorted(keys)
+
+
+def test_loads_without_edges_or_nodes_get_receipts(spark, tmp_path):
+    store, nobody = GraphStore(spark, str(tmp_path)), frame(spark, [], NODE_SCHEMA)
+    for load_no, text, read in ((1, "", 0), (2, "A T B", 1)):
+        *_, receipt = load_with_receipts(store, Graph(nobody, edges(spark, text)))
+        assert receipt == (load_no, "relationships", read, 0, read, 0)
