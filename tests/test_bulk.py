@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from medlattice import Graph, GraphStore
 from medlattice.algorithms import blocks
 from medlattice.algorithms.walks import pagerank
+from medlattice.analysis.quality import check_edges
 from medlattice.ingest.receipts import load_with_receipts
 from medlattice.operators import parcels
+from medlattice.operators.changes import apply_updates
 from medlattice.operators.nodes import id_table, resolve_endpoints
 from medlattice.operators.sketches import two_hop_reach
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 from tests import brute_force
-from tests.samples import edges, frame, ordered, rows_of
+from tests.samples import edges, frame, ordered, rows_of, updates
 from tests.test_traffic import named, shuffled
 
 LINK_SCHEMA = "id string, neighbour string"
@@ -104,3 +106,17 @@ def test_loads_without_edges_or_nodes_get_receipts(spark, tmp_path):
     for load_no, text, read in ((1, "", 0), (2, "A T B", 1)):
         *_, receipt = load_with_receipts(store, Graph(nobody, edges(spark, text)))
         assert receipt == (load_no, "relationships", read, 0, read, 0)
+
+
+def test_refreshing_and_checking_shuffle_no_edge_singly(spark, settings, small_ranges):
+    graph, keys = repetitive_graph(spark), ["source", "metaedge", "target"]
+    a, b = PAIRS[50]
+    feed = updates(spark, "edge_updates", f"1 1 1 remove {a} CtD {b}; 2 1 1 add n9 CtD n7")
+    schema = "metaedge string, source_kind string, target_kind string"
+    types = frame(spark, [("CtD", "Gene", "Disease")], schema).hint("broadcast")
+    plain = apply_updates(graph.edges, feed, keys).distinct()
+    expected = rows_of(check_edges(Graph(graph.nodes, plain), types))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffled(spark) as traffic:
+        refreshed = apply_updates(graph.edges, feed, keys, distinct=True)
+        assert rows_of(check_edges(Graph(graph.nodes, refreshed), types)) == expected
+    assert traffic["rows"] < len(PAIRS) / 4
