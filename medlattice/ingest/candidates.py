@@ -7,13 +7,16 @@ from medlattice.analysis.regulation import PAIR, Regulation
 from medlattice.graph import Graph
 from medlattice.operators.changes import apply_edge_updates
 from medlattice.operators.edges import complete_edges, ends
-from medlattice.operators.nodes import restrict
+from medlattice.operators.nodes import of_kind, restrict
 from medlattice.scratch import materialize
 from medlattice.sources.store import Table
-from medlattice.vocabulary import ANATOMY_REGULATES, LOCALIZES, REGULATES, TREATS
+from medlattice.vocabulary import ANATOMY_REGULATES, DISEASE, LOCALIZES, REGULATES, TREATS
 
 _RELEVANT_TYPES = (LOCALIZES, TREATS, *ANATOMY_REGULATES, *REGULATES)
 
+# If a feed reaches a larger share of the diseases, picking them out costs more than it saves.
+_PICKED_SHARE = 0.25
+
 
 def candidate_table(spark: SparkSession, path: str) -> Table:
     """The table of ``(disease_id, compound_id)`` at a path."""
@@ -23,24 +26,19 @@ def candidate_table(spark: SparkSession, path: str) -> Table:
 def refresh_candidates(table: Table, graph: Graph, updates: DataFrame) -> DataFrame:
     """Bring the table from the candidates of ``graph`` to those after ``updates``.
 
-    A new table is first filled from ``graph``. Only diseases that an update can reach are worked
-    out again. Returns the pairs that were 'gained' or 'lost', so none if the feed is applied twice.
+    A new table is first filled from ``graph``. Only diseases that an update can reach are
+    changed. Returns the pairs that were 'gained' or 'lost', so none if the feed is applied twice.
     """
     if not table.exists():
-        table.replace(Regulation.of(graph).candidates())
+        table.replace(Regulation.of(graph).candidates(in_bulk=True))
     updates = complete_edges(updates, _RELEVANT_TYPES)
     affected = materialize(_affected_diseases(graph.edges, updates))
     edges = materialize(apply_edge_updates(complete_edges(graph.edges, _RELEVANT_TYPES), updates))
-    after = Regulation.of(Graph(graph.nodes, edges), affected).candidates()
-    before = restrict(table.read(), "disease_id", affected)
-    both = before.withColumn("stored", F.lit(True)).unionByName(
-        after.withColumn("stored", F.lit(False))
-    )
-    changes = materialize(
-        both.groupBy(*PAIR)
-        .agg(F.count("*").alias("sides"), F.bool_or("stored").alias("is_removal"))
-        .where(F.col("sides") == 1)
-    )
+    is_few = affected.count() <= _PICKED_SHARE * of_kind(graph.nodes, DISEASE).count()
+    diseases = affected if is_few else None
+    after = Regulation.of(Graph(graph.nodes, edges), diseases)
+    changes = materialize(after.candidate_changes(restrict(table.read(), "disease_id", diseases)))
+    changes = restrict(changes, "disease_id", affected)
     table.upsert(changes)
     change = F.when(F.col("is_removal"), "lost").otherwise("gained")
     return changes.select(*PAIR, change.alias("change"))

@@ -10,6 +10,7 @@ from medlattice import Graph, GraphStore
 from medlattice.algorithms import blocks
 from medlattice.algorithms.walks import pagerank
 from medlattice.analysis.quality import check_edges
+from medlattice.ingest.candidates import candidate_table, refresh_candidates
 from medlattice.ingest.receipts import load_with_receipts
 from medlattice.operators import parcels
 from medlattice.operators.changes import apply_updates
@@ -18,7 +19,7 @@ from medlattice.operators.sketches import two_hop_reach
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 from tests import brute_force
 from tests.samples import edges, frame, ordered, rows_of, updates
-from tests.test_traffic import named, shuffled
+from tests.test_traffic import linking, named, shuffled, typed_graph
 
 LINK_SCHEMA = "id string, neighbour string"
 IDS = named("n", 300)
@@ -120,3 +121,14 @@ def test_refreshing_and_checking_shuffle_no_edge_singly(spark, settings, small_r
         refreshed = apply_updates(graph.edges, feed, keys, distinct=True)
         assert rows_of(check_edges(Graph(graph.nodes, refreshed), types)) == expected
     assert traffic["rows"] < len(PAIRS) / 4
+
+
+def test_refreshing_candidates_shuffles_no_pair_singly(spark, tmp_path):
+    diseases, compounds = named("D", 200), named("C", 200)
+    rows = linking(diseases, "DlA", ["A"]) + [("A", "AdG", "G")] + linking(compounds, "CuG", ["G"])
+    graph, table = typed_graph(spark, rows), candidate_table(spark, str(tmp_path))
+    feed = updates(spark, "edge_updates", "1 1 1 remove C1 CuG G; 2 1 1 add C2 CtD D3")
+    with shuffled(spark) as traffic:
+        changes = rows_of(refresh_candidates(table, graph, feed))
+    assert changes == ordered([("D3", "C2", "lost"), *((d, "C1", "lost") for d in diseases)])
+    assert traffic["rows"] < len(diseases) * len(compounds) / 2
