@@ -2,13 +2,15 @@
 
 import math
 from functools import reduce
-from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from medlattice.algorithms.numbering import number_ids, numbered_links
+from medlattice.operators.edges import both_ways
 from medlattice.operators.joins import fanout_join, skew_join
 from medlattice.operators.nodes import restrict
+from medlattice.operators.parcels import look_up
 from medlattice.operators.sets import shared_members
 from medlattice.scratch import Snapshot, materialize
 
@@ -28,12 +30,32 @@ def set_distances(
     """
     if radius < 1:
         raise ValueError("radius must be at least 1")
-    sides = {left.columns[0]: left, right.columns[0]: right}
+    owners = [left.columns[0], right.columns[0]]
+    left, right = (materialize(sets.toDF("owner", "id")) for sets in (left, right))
+    one_way = materialize(links.select("id", "neighbour").where("id < neighbour"))
+    everywhere = (rows.select("id") for rows in (left, right, both_ways(one_way)))
+    numbers = number_ids(reduce(DataFrame.union, everywhere))
+    asked, sides = materialize(pairs.select(*owners)), {}
+    for owner, sets in zip(owners, (left, right)):
+        owner_numbers = number_ids(asked.select(F.col(owner).alias("id")))
+        asked = materialize(look_up(asked, owner_numbers, [owner]))
+        for end, table in (("id", numbers), ("owner", owner_numbers)):
+            sets = materialize(look_up(sets, table, [end], replace=True))
+        sides[f"{owner}_number"] = sets.toDF(f"{owner}_number", "id")
+    numbered = both_ways(numbered_links(one_way, numbers))
+    found = _search(asked.select(*sides), sides, numbered, radius)
+    return pairs.join(asked.join(found, list(sides)).drop(*sides), owners, "left")
+
+
+def _search(
+    pairs: DataFrame, sides: dict[str, DataFrame], links: DataFrame, radius: int
+) -> DataFrame:
+    """The pairs within ``radius`` with their ``hops``. Owners and ids are numbers here."""
     owners = list(sides)
     stored = Snapshot(links)
     degrees = stored.rows.groupBy("id").count()
     hubs = materialize(degrees.where(F.col("count") > math.isqrt(stored.count)).select("id"))
-    ordinary_links = skew_join(stored.rows, hubs, "id", "left_anti")
+    ordinary_links = materialize(skew_join(stored.rows, hubs, "id", "left_anti"))
     undecided, decided = pairs, []
     for owner, sets in sides.items():
         undecided = restrict(undecided, owner, sets.select(owner))
@@ -45,16 +67,19 @@ def set_distances(
     members = reduce(DataFrame.union, (ball.select("id") for ball in balls.values()))
     from_hubs = _from_hubs(hubs, members.union(hubs), stored.rows, ordinary_links, radius)
     by_hubs = materialize(_by_way_of_hubs(undecided, balls, hubs, from_hubs, radius))
-    for grown, owner in zip(range(1, radius + 1), cycle(owners)):
-        needed = restrict(balls[owner], "owner", undecided.select(owner))
-        balls[owner] = _grow(needed, ordinary_links, frontier=(grown - 1) // 2)
+    for grown in range(radius + 1):
+        if grown:
+            owner = owners[(grown - 1) % 2]
+            for side, ball in balls.items():
+                balls[side] = materialize(restrict(ball, "owner", undecided.select(side)))
+            balls[owner] = _grow(balls[owner], ordinary_links, frontier=(grown - 1) // 2)
         # All routes of up to ``grown`` links are seen, so one a link longer is shortest too.
         is_shortest = F.col("hops") <= min(radius, grown + 1)
         met = _shortest(_meet(undecided, balls).union(by_hubs)).where(is_shortest)
         outcome = materialize(undecided.join(met, owners, "left"))
         decided.append(outcome.where(F.isnotnull("hops")))
-        undecided = outcome.where(F.isnull("hops")).drop("hops")
-    return pairs.join(reduce(DataFrame.union, decided), owners, "left")
+        undecided = materialize(outcome.where(F.isnull("hops")).drop("hops"))
+    return reduce(DataFrame.union, decided)
 
 
 def _from_hubs(

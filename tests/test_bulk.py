@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from medlattice import Graph, GraphStore
 from medlattice.algorithms import blocks
+from medlattice.algorithms.proximity import set_distances
 from medlattice.algorithms.walks import pagerank
 from medlattice.analysis.quality import check_edges
 from medlattice.ingest.candidates import candidate_table, refresh_candidates
@@ -132,3 +133,18 @@ def test_refreshing_candidates_shuffles_no_pair_singly(spark, tmp_path):
         changes = rows_of(refresh_candidates(table, graph, feed))
     assert changes == ordered([("D3", "C2", "lost"), *((d, "C1", "lost") for d in diseases)])
     assert traffic["rows"] < len(diseases) * len(compounds) / 2
+
+
+def test_pairs_that_a_hub_links_directly_grow_no_balls(spark, written):
+    ring = [(f"n{n}", f"n{(n + step) % 300}") for n in range(300) for step in range(1, 11)]
+    neighbours = brute_force.adjacency([*ring, *(("hub", node) for node in IDS)])
+    bound = [(owner, node) for owner in range(100) for node in ("hub", *IDS[::20])]
+    found = set_distances(
+        frame(spark, [(owner, 0) for owner in range(100)], "a int, b int"),
+        frame(spark, bound, "a int, id string"),
+        frame(spark, [(0, "n1")], "b int, id string"),
+        symmetric(spark, neighbours),
+        radius=1,
+    )
+    assert rows_of(found) == [(owner, 0, 1) for owner in range(100)]
+    assert max(rows.count() for rows in written) <= sum(map(len, neighbours.values()))
