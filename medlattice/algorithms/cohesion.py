@@ -1,12 +1,24 @@
 """How tightly the nodes of an undirected network hold together: triangles, cores and modules."""
 
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from medlattice.algorithms.network import Network, Step, own, received, uphill
+from medlattice.algorithms.blocks import Arrays, Blocks, Messages, Outcome, Tiles, announce, measure
+from medlattice.algorithms.blocks import degrees as block_degrees
+from medlattice.algorithms.network import STEPS_PER_SNAPSHOT, Network, Step, own, received, uphill
 from medlattice.operators.sets import shared_members
 from medlattice.scratch import materialize
 
+# Executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Tallying what the neighbours say takes a task several numbers per link.
+_TALLIED_LINKS = 6_000_000
+
 # While no estimate of a core number is above this, neighbours are counted in one column per level.
 _COUNTED_LEVELS = 64
 
@@ -36,8 +48,46 @@ def core_numbers(network: Network) -> DataFrame:
     """``(id, degree, core_number)``, exactly (Montresor et al., 2013).
 
     Every node starts from its degree and keeps lowering its estimate to the largest k such that k
-    neighbours claim at least k. Claims are tallied on the map side, so a hub never receives one row
-    per link.
+    neighbours claim at least k.
+    """
+    with Blocks(network.links, links_per_block=_TALLIED_LINKS) as blocks:
+        if not blocks.fits:
+            return _core_numbers_by_rows(network)
+        cores, _ = blocks.run(
+            [_claim_degrees],
+            [_lower_estimates] * STEPS_PER_SNAPSHOT,
+            lambda latest: not latest.metrics["lowered"],
+            "estimate int",
+            lowered=F.sum(measure("lowered")),
+        )
+    return network.degrees.join(cores.toDF("id", "core_number"), "id")
+
+
+def _claim_degrees(state: Arrays, tiles: Tiles, inbox: Messages) -> Outcome:
+    estimate = block_degrees(state, tiles).astype("i4")
+    return {**state, "estimate": estimate}, announce(tiles, claim=estimate), {}
+
+
+def _lower_estimates(state: Arrays, tiles: Tiles, inbox: Messages) -> Outcome:
+    """Rank the claims made to those nodes that too few neighbours support."""
+    near = np.concatenate([tile.near for tile in tiles.values()])
+    claim = np.concatenate([inbox[other]["claim"][tile.slot] for other, tile in tiles.items()])
+    estimate = state["estimate"]
+    is_short = np.bincount(near[claim >= estimate[near]], minlength=len(estimate)) < estimate
+    doubted = is_short[near]
+    ranked = np.sort((near[doubted].astype("i8") << 32) | claim[doubted])
+    near, claim = (ranked >> 32).astype("i4"), ranked.astype("i4")
+    at_least = np.cumsum(np.bincount(near), dtype="i4")[near] - np.arange(len(near), dtype="i4")
+    estimate = np.where(is_short, 0, estimate)
+    np.maximum.at(estimate, near, np.minimum(claim, at_least))
+    outbox = announce(tiles, claim=estimate)
+    return {**state, "estimate": estimate}, outbox, {"lowered": is_short.sum()}
+
+
+def _core_numbers_by_rows(network: Network) -> DataFrame:
+    """The same numbers where a hub has more links than one task can hold.
+
+    Claims are tallied on the map side, so a hub never receives one row per link.
     """
     metrics = {
         "lowered": F.count_if(F.col("estimate") < F.col("announced")),

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from medlattice import Graph, GraphStore
-from medlattice.algorithms import blocks
+from medlattice.algorithms import blocks, cohesion
+from medlattice.algorithms.network import Network
 from medlattice.algorithms.proximity import set_distances
 from medlattice.algorithms.walks import pagerank
 from medlattice.analysis.quality import check_edges
@@ -148,3 +149,19 @@ def test_pairs_that_a_hub_links_directly_grow_no_balls(spark, written):
     )
     assert rows_of(found) == [(owner, 0, 1) for owner in range(100)]
     assert max(rows.count() for rows in written) <= sum(map(len, neighbours.values()))
+
+
+def test_core_numbers_shuffle_no_claim_singly(spark, small_blocks):
+    neighbours = brute_force.adjacency(PAIRS)
+    with Network(symmetric(spark, neighbours)) as network, shuffled(spark) as traffic:
+        found = dict(rows_of(cohesion.core_numbers(network).drop("degree")))
+    assert found == brute_force.core_numbers(neighbours)
+    assert traffic["rows"] < len(PAIRS) / 4
+
+
+def test_core_numbers_when_no_block_fits_a_task(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_OVERLOAD", 0)
+    neighbours = brute_force.adjacency(PAIRS[:400])
+    with Network(symmetric(spark, neighbours), neighbours_per_piece=10) as network:
+        found = dict(rows_of(cohesion.core_numbers(network).drop("degree")))
+    assert found == brute_force.core_numbers(neighbours)
