@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from medlattice.algorithms.numbering import number_ids, numbered_links
 from medlattice.operators.edges import both_ways
 from medlattice.operators.joins import skew_join
+from medlattice.operators.parcels import greatest_per_key, in_ranges, look_up
 from medlattice.scratch import Snapshot, materialize
 
+# More links than this are shuffled in compressed parcels.
+_MANY_LINKS = 300_000
+
 
 def connected_components(ids: DataFrame, links: DataFrame) -> DataFrame:
     """``(id, group, group_size)`` for the distinct ``ids``; ``group`` is its smallest member.
@@ -28,20 +32,36 @@ def contract(links: DataFrame, down_to: int = 0) -> tuple[DataFrame, list[DataFr
     into the first node of its closed neighbourhood, in a fresh random order. The graph shrinks by a
     constant factor per pass, so even long chains take logarithmically many.
     """
-    remaining = Snapshot(_simplified(links))
+    # Every pass drops repeats, so they matter beforehand only if there may be no pass.
+    remaining = Snapshot(_ordered(links).distinct() if down_to else _ordered(links))
     merges = []
     while remaining.count > down_to:
-        leaders = materialize(_leaders(remaining.rows, seed=len(merges)))
+        merge = _merge_in_parcels if remaining.count > _MANY_LINKS else _merge
+        previous = remaining
+        leaders, remaining = merge(previous.rows, seed=len(merges))
         merges.append(leaders)
-        contracted = _follow(_follow(remaining.rows, "id", leaders), "neighbour", leaders)
-        previous, remaining = remaining, Snapshot(_simplified(contracted))
         previous.discard()
     return remaining.rows, merges
 
 
-def _simplified(links: DataFrame) -> DataFrame:
+def _merge(links: DataFrame, seed: int) -> tuple[DataFrame, Snapshot]:
+    """One pass: each node's leader, and the links that remain between leaders."""
+    leaders = materialize(_leaders(both_ways(links), seed))
+    contracted = _follow(_follow(links, "id", leaders), "neighbour", leaders)
+    return leaders, Snapshot(_ordered(contracted).distinct())
+
+
+def _merge_in_parcels(links: DataFrame, seed: int) -> tuple[DataFrame, Snapshot]:
+    leaders = materialize(_leaders(in_ranges(both_ways(links), F.col("id")), seed))
+    contracted = Snapshot(_ordered(look_up(links, leaders, links.columns, replace=True)))
+    remaining = Snapshot(greatest_per_key(contracted.rows, links.columns))
+    contracted.discard()
+    return leaders, remaining
+
+
+def _ordered(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("id", "neighbour"), F.greatest("id", "neighbour"))
-    return ordered.toDF("id", "neighbour").where(F.col("id") != F.col("neighbour")).distinct()
+    return ordered.toDF("id", "neighbour").where(F.col("id") != F.col("neighbour"))
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -49,7 +69,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(node, F.lit(str(seed)))
 
     first_neighbour = F.min_by("neighbour", priority("neighbour"))
-    best = both_ways(links).groupBy("id").agg(first_neighbour.alias("best"))
+    best = links.groupBy("id").agg(first_neighbour.alias("best"))
     leader = F.when(priority("best") < priority("id"), F.col("best")).otherwise(F.col("id"))
     return best.select("id", leader.alias("leader"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from medlattice import Graph, GraphStore
 from medlattice.algorithms import blocks, cohesion
+from medlattice.algorithms.components import connected_components
 from medlattice.algorithms.network import Network
 from medlattice.algorithms.proximity import set_distances
 from medlattice.algorithms.walks import pagerank
@@ -165,3 +166,12 @@ def test_core_numbers_when_no_block_fits_a_task(spark, monkeypatch):
     with Network(symmetric(spark, neighbours), neighbours_per_piece=10) as network:
         found = dict(rows_of(cohesion.core_numbers(network).drop("degree")))
     assert found == brute_force.core_numbers(neighbours)
+
+
+def test_components_shuffle_no_link_singly_while_there_are_many(spark, small_ranges, monkeypatch):
+    monkeypatch.setattr("medlattice.algorithms.components._MANY_LINKS", 1000, raising=False)
+    links = frame(spark, [*PAIRS, ("y", "x"), ("x", "y")], LINK_SCHEMA)
+    with shuffled(spark) as traffic:
+        found = rows_of(connected_components(id_table(spark, [*IDS, "x", "y"]), links))
+    assert found == ordered((node, "n0", 300) for node in IDS) + [("x", "x", 2), ("y", "x", 2)]
+    assert traffic["rows"] < len(PAIRS) / 2
