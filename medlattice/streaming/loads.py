@@ -61,8 +61,8 @@ class BatchedEdgeLoad(StreamJob):
         self.created = 0
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        resolved = resolve_endpoints(batch, self.store.nodes.read())
-        self.created += self.store.relationships.append(resolved, tag)
+        resolved = self.store.resolve(batch)
+        self.created += self.store.relationships.append(resolved, tag, ranged=True)
         log.info("%d relationships created so far", self.created)
 
     def result(self) -> DataFrame:

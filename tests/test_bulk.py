@@ -20,6 +20,7 @@ from medlattice.operators.changes import apply_updates
 from medlattice.operators.nodes import id_table, resolve_endpoints
 from medlattice.operators.sketches import two_hop_reach
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
+from medlattice.streaming.loads import BatchedEdgeLoad
 from tests import brute_force
 from tests.samples import edges, frame, ordered, rows_of, updates
 from tests.test_traffic import linking, named, shuffled, typed_graph
@@ -175,3 +176,14 @@ def test_components_shuffle_no_link_singly_while_there_are_many(spark, small_ran
         found = rows_of(connected_components(id_table(spark, [*IDS, "x", "y"]), links))
     assert found == ordered((node, "n0", 300) for node in IDS) + [("x", "x", 2), ("y", "x", 2)]
     assert traffic["rows"] < len(PAIRS) / 2
+
+
+def test_a_streamed_batch_shuffles_no_edge_singly(spark, tmp_path, small_ranges):
+    graph, store = repetitive_graph(spark), GraphStore(spark, str(tmp_path / "store"))
+    store.nodes.append(graph.nodes)
+    job = BatchedEdgeLoad(store, str(tmp_path / "job"))
+    with shuffled(spark) as traffic:
+        for _ in range(2):
+            job.process(graph.edges, "first")
+    assert job.created == resolve_endpoints(graph.edges, graph.nodes).count()
+    assert traffic["rows"] < len(PAIRS) / 4
