@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,23 @@ def index_store(store: GraphStore) -> None:
                 F.col(table.divided_by).alias("division"),
                 table.lookup_key.alias("key"),
             )
-            ranges = keys.groupBy("file", "division").agg(F.min("key"), F.max("key"))
+            ranges = _extremes(keys).groupBy("file", "division").agg(F.min("low"), F.max("high"))
             with index.publishing() as target:
                 ranges.toDF("file", "division", "low", "high").write.parquet(target)
 
 
+def _extremes(keys: DataFrame) -> DataFrame:
+    """The lowest and highest key per batch and file; for strings, Spark would sort all rows."""
+
+    def per_batch(batches):
+        for batch in batches:
+            groups = pa.table(batch).group_by(["file", "division"], use_threads=False)
+            found = groups.aggregate([("key", "min"), ("key", "max")])
+            yield from found.rename_columns({"key_min": "low", "key_max": "high"}).to_batches()
+
+    return keys.mapInArrow(per_batch, _RANGES_SCHEMA)
+
+
 def _index_of(table: Table, folder: str) -> Versions:
     return Versions(table.spark, f"{table.path}-index/{folder.rpartition('=')[2]}")
 

@@ -204,22 +204,26 @@ class Table:
             filed = {self.divided_by: F.when(fits, value), "unfiled": F.when(~fits, value)}
             rows = rows.withColumns(filed)
         if self.keys:
-            order = [*division, self.lookup_key, *self.keys]
+            order = [*division, *(key for key in self.keys if key not in division)]
+            if self.lookup:
+                # As a column it is worked out once per row, not in every comparison of the sort.
+                rows = rows.withColumn("_lookup", self.lookup_key)
+                order.insert(len(division), "_lookup")
             if division and not ranged:
                 rows = self._in_ranges(rows, order)
-            rows = rows.sortWithinPartitions(*order)
+            rows = rows.sortWithinPartitions(*order).drop("_lookup")
         written = Observation()
         observed = rows.observe(written, F.count("*").alias("rows"))
         observed.write.partitionBy(*division).parquet(folder)
         return written.get["rows"]
 
-    def _in_ranges(self, rows: DataFrame, order: list[Column | str]) -> DataFrame:
+    def _in_ranges(self, rows: DataFrame, order: list[str]) -> DataFrame:
         if reads_little(rows) or rows.select(self.lookup_key).dtypes[0][1] != "string":
             # The hash lets the rows of one very frequent key spread over several files.
             return rows.repartitionByRange(*order, F.hash(*rows.columns))
         # A tab sorts before every character that a folder name may have.
         folder = F.coalesce(self.divided_by, F.lit(""))
-        return in_ranges(rows, F.concat_ws("\t", folder, self.lookup_key))
+        return in_ranges(rows, F.concat_ws("\t", folder, self.lookup_key), order)
 
 
 def _since_replacement(commits: list[_Commit]) -> list[_Commit]:

@@ -19,6 +19,7 @@ from medlattice.operators import parcels
 from medlattice.operators.changes import apply_updates
 from medlattice.operators.nodes import id_table, resolve_endpoints
 from medlattice.operators.sketches import two_hop_reach
+from medlattice.sources.lookup import Lookup, index_store
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 from medlattice.streaming.loads import BatchedEdgeLoad
 from tests import brute_force
@@ -187,3 +188,16 @@ def test_a_streamed_batch_shuffles_no_edge_singly(spark, tmp_path, small_ranges)
             job.process(graph.edges, "first")
     assert job.created == resolve_endpoints(graph.edges, graph.nodes).count()
     assert traffic["rows"] < len(PAIRS) / 4
+
+
+def test_loading_and_indexing_leave_sorts_little_to_do(spark, tmp_path, no_broadcast, written):
+    graph, store = repetitive_graph(spark), GraphStore(spark, str(tmp_path))
+    store.edges.append(graph.edges)
+    index_store(store)
+    load, index = (rows._jdf.queryExecution().sparkPlan().toString() for rows in written)
+    sorts = [line for line in load.splitlines() if " Sort " in line]
+    assert sorts and not any(" IN " in line for line in sorts)
+    assert "partial_min(low" in index
+    found = Lookup(store.edges).find(id_table(spark, "n7")).select(*graph.edges.columns)
+    expected = graph.edges.where("if(metaedge = 'CtD', target, source) = 'n7'")
+    assert rows_of(found) == rows_of(expected)
