@@ -1,6 +1,7 @@
 """How tightly the nodes of an undirected network hold together: triangles, cores and modules."""
 
 import sys
+from functools import partial
 
 import numpy as np
 from pyspark import cloudpickle
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from medlattice.algorithms.blocks import Arrays, Blocks, Messages, Outcome, Tiles, announce, measure
 from medlattice.algorithms.blocks import degrees as block_degrees
 from medlattice.algorithms.network import STEPS_PER_SNAPSHOT, Network, Step, own, received, uphill
+from medlattice.operators.joins import skew_join
 from medlattice.operators.sets import shared_members
 from medlattice.scratch import materialize
 
@@ -158,6 +160,55 @@ def propagate_labels(
     between two states (Poljak and Sůra, 1983), so that share reaches zero.
     """
     full_degree = hub_factor * network.link_count / max(network.id_count, 1)
+    with Blocks(network.links, links_per_block=_TALLIED_LINKS) as blocks:
+        if not blocks.fits:
+            return _labels_by_rows(network, tolerance, full_degree, own_vote)
+        labels, _ = blocks.run(
+            [partial(_stand_for_election, full_degree=full_degree)],
+            [partial(_elect_labels, own_vote=own_vote)] * STEPS_PER_SNAPSHOT,
+            lambda latest: latest.metrics["moving"] <= tolerance * network.id_count,
+            "choice long",
+            moving=F.sum(measure("moving")),
+        )
+    return skew_join(labels, blocks.numbers.toDF("label", "choice"), "choice").drop("choice")
+
+
+def _stand_for_election(
+    state: Arrays, tiles: Tiles, inbox: Messages, full_degree: float
+) -> Outcome:
+    weight = np.minimum(1.0, full_degree / block_degrees(state, tiles))
+    choice, vote = state["number"], np.ceil(_FULL_VOTE * weight).astype("i4")
+    state = {**state, "choice": choice, "last": choice, "vote": vote}
+    return state, announce(tiles, choice=choice, vote=vote), {}
+
+
+def _elect_labels(state: Arrays, tiles: Tiles, inbox: Messages, own_vote: bool) -> Outcome:
+    """Each node chooses the label with the most votes; of several, that with the highest number."""
+    nodes = np.arange(len(state["number"]), dtype="i4")
+    ballots = [(nodes, state["choice"], state["vote"] * own_vote)]
+    for other, (near, slot, _) in tiles.items():
+        ballots.append((near, inbox[other]["choice"][slot], inbox[other]["vote"][slot]))
+    near, choice, vote = map(np.concatenate, zip(*ballots))
+    del ballots
+    # Two plain sorts take a fraction of the time of one by two keys.
+    order = np.argsort(choice)
+    order = order[np.sort((near[order].astype("i8") << 32) | np.arange(len(near))).astype("i4")]
+    near, choice = near[order], choice[order]
+    starts = np.flatnonzero(np.append(True, (near[1:] != near[:-1]) | (choice[1:] != choice[:-1])))
+    votes = np.add.reduceat(vote[order], starts, dtype="i8")
+    near, choice = near[starts], choice[starts]
+    starts = np.flatnonzero(np.append(True, near[1:] != near[:-1]))
+    is_strongest = votes == np.maximum.reduceat(votes, starts)[near]
+    choice = np.maximum.reduceat(np.where(is_strongest, choice, -1), starts)
+    measures = {"moving": np.count_nonzero(choice != state["last"])}
+    state = {**state, "choice": choice, "last": state["choice"]}
+    return state, announce(tiles, choice=choice, vote=state["vote"]), measures
+
+
+def _labels_by_rows(
+    network: Network, tolerance: float, full_degree: float, own_vote: bool
+) -> DataFrame:
+    """The same labels where a hub has more links than one task can hold."""
     vote = F.ceil(_FULL_VOTE * F.least(F.lit(1.0), full_degree / F.col("sender_degree")))
     votes = F.sum(vote if own_vote else received(vote)).alias("votes")
     strongest = F.max_by("label", F.struct("votes", F.xxhash64("label"), "label")).alias("label")

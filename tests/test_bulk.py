@@ -201,3 +201,14 @@ def test_loading_and_indexing_leave_sorts_little_to_do(spark, tmp_path, no_broad
     found = Lookup(store.edges).find(id_table(spark, "n7")).select(*graph.edges.columns)
     expected = graph.edges.where("if(metaedge = 'CtD', target, source) = 'n7'")
     assert rows_of(found) == rows_of(expected)
+
+
+@pytest.mark.parametrize("own_vote", [True, False])
+def test_labels_by_blocks_equal_those_by_rows(spark, small_blocks, monkeypatch, own_vote):
+    groups = [(a, b) for a, b in PAIRS if a[-1] == b[-1] or "n299" in (a, b)] + PAIRS[:200]
+    with Network(symmetric(spark, brute_force.adjacency(groups))) as network:
+        with shuffled(spark) as traffic:
+            labels = rows_of(cohesion.propagate_labels(network, own_vote=own_vote))
+        monkeypatch.setattr(blocks, "_OVERLOAD", 0)
+        assert labels == rows_of(cohesion.propagate_labels(network, own_vote=own_vote))
+    assert traffic["rows"] < network.link_count
