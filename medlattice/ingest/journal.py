@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from medlattice.graph import EDGE_COLUMNS, NODE_COLUMNS
 from medlattice.operators.joins import skew_join
-from medlattice.operators.nodes import resolve_endpoints
 from medlattice.operators.ranking import number_rows
 from medlattice.scratch import Snapshot, materialize, scratch_path, scratch_scope
 from medlattice.sources.archive import archive_files, body_lines, rejoin_parts, whole_file_id
@@ -98,14 +97,14 @@ def _unloaded_records(
 
 def _load_batches(store: GraphStore, records: DataFrame) -> int:
     with scratch_scope():
-        relationships = materialize(resolve_endpoints(records, store.nodes.read()))
+        relationships = materialize(store.resolve(records.drop("line_no")))
         extents = records.groupBy(*_BATCH).agg(
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
             F.count("*").alias("record_count"),
         )
         yields = relationships.groupBy(*_BATCH).agg(
-            F.count("*").alias("relationships"), F.count_distinct("line_no").alias("used")
+            F.count("*").alias("relationships"), F.count_if("is_marked").alias("used")
         )
         page = extents.join(yields, _BATCH, "left").fillna(0)
         page = page.withColumn("dropped", page.record_count - page.used).drop("used")

@@ -14,6 +14,7 @@ from medlattice.algorithms.proximity import set_distances
 from medlattice.algorithms.walks import pagerank
 from medlattice.analysis.quality import check_edges
 from medlattice.ingest.candidates import candidate_table, refresh_candidates
+from medlattice.ingest.journal import load_resumably, read_journal
 from medlattice.ingest.receipts import load_with_receipts
 from medlattice.operators import parcels
 from medlattice.operators.changes import apply_updates
@@ -23,7 +24,7 @@ from medlattice.sources.lookup import Lookup, index_store
 from medlattice.sources.tables import EDGE_SCHEMA, NODE_SCHEMA
 from medlattice.streaming.loads import BatchedEdgeLoad
 from tests import brute_force
-from tests.samples import edges, frame, ordered, rows_of, updates
+from tests.samples import edges, frame, ordered, rows_of, updates, write_delivery
 from tests.test_traffic import linking, named, shuffled, typed_graph
 
 LINK_SCHEMA = "id string, neighbour string"
@@ -212,3 +213,14 @@ def test_labels_by_blocks_equal_those_by_rows(spark, small_blocks, monkeypatch,
         monkeypatch.setattr(blocks, "_OVERLOAD", 0)
         assert labels == rows_of(cohesion.propagate_labels(network, own_vote=own_vote))
     assert traffic["rows"] < network.link_count
+
+
+def test_a_journalled_load_shuffles_its_records_singly_once(spark, tmp_path, settings):
+    known = "; ".join(f"{node} name K" for node in [*IDS[1:], "n7"])
+    files = write_delivery(tmp_path, known, "; ".join(f"{a} T {b}" for a, b in PAIRS))
+    store = GraphStore(spark, str(tmp_path / "store"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "12k"}), shuffled(spark) as traffic:
+        created = load_resumably(store, *files)
+    assert created == sum(2 ** pair.count("n7") for pair in PAIRS if "n0" not in pair)
+    assert read_journal(store).agg(F.sum("dropped")).first()[0] == sum("n0" in p for p in PAIRS)
+    assert traffic["rows"] < 1.5 * len(PAIRS)
