@@ -7,7 +7,7 @@ from medlattice.algorithms.blocks import Blocks
 from medlattice.algorithms.reach import sketched_reach
 from medlattice.operators.degrees import directed_degrees
 from medlattice.operators.edges import complete_edges
-from medlattice.operators.joins import skew_join
+from medlattice.operators.joins import reads_little, skew_join
 from medlattice.scratch import self_cleaning
 
 
@@ -50,16 +50,18 @@ def two_hop_reach(links: DataFrame, precision: int = 11) -> DataFrame:
     """``(id, neighbours, reach)``: about how many ids lie within two of the symmetric links.
 
     Repeated links count once. Each node merges sketches of its neighbours' neighbourhoods, of
-    about ``2 ** precision`` entries at most. A sketch travels once per block of nodes that need it.
+    about ``2 ** precision`` entries at most. In a large network these are theta sketches, which
+    travel once per block of nodes; their estimates are as close as HyperLogLog's, but not equal.
     """
-    with Blocks(links) as blocks:
-        if blocks.fits:
-            return sketched_reach(blocks, 2**precision)
+    if not reads_little(links):
+        with Blocks(links) as blocks:
+            if blocks.fits:
+                return sketched_reach(blocks, 2**precision)
     return _reach_by_rows(links.distinct(), precision)
 
 
 def _reach_by_rows(links: DataFrame, precision: int) -> DataFrame:
-    """As close an estimate where a hub has more links than one task can hold.
+    """The estimate for a small network, or where a hub has more links than one task can hold.
 
     Each node's closed neighbourhood becomes a HyperLogLog sketch of at most ``2 ** precision``
     registers, and each node merges its neighbours' sketches. A hub thus hands every neighbour a

@@ -71,7 +71,7 @@ def symmetric(spark, neighbours):
     return frame(spark, [(a, b) for a, near in neighbours.items() for b in near], LINK_SCHEMA)
 
 
-def test_reach_sends_a_sketch_once_per_block(spark, monkeypatch):
+def test_reach_sends_a_sketch_once_per_block(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(blocks, "_IDS_PER_BLOCK", 1000)
     stars = [(f"hub{n % 7 == 0}", f"leaf{n}") for n in range(5000)]
     neighbours = brute_force.adjacency([*PAIRS, *stars, ("n0", "leaf0"), ("n1", "leaf1")])
